@@ -38,8 +38,9 @@ def squared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if dim > 16 and np.broadcast(a, b).size <= _ONE_CALL_VALUES:
             return np.square(a - b).cumsum(axis=-1)[..., -1]
         total = np.square(a[..., 0] - b[..., 0])
+        step = np.empty_like(total)
         for axis in range(1, dim):
-            total += np.square(a[..., axis] - b[..., axis])
+            total += np.square(np.subtract(a[..., axis], b[..., axis], out=step), out=step)
         return total
 
 

@@ -7,6 +7,7 @@ can be broadcast to workers that do not have this package installed.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -101,6 +102,13 @@ def nearest_centers(
     return np.where(winners == none, -1, winners), best
 
 
+def nearest_squares(index: dict, points: np.ndarray) -> np.ndarray:
+    """Only the squared distances of `nearest_centers`, which is cheaper for few centers."""
+    if index["centers"].size > _SCAN_VALUES:
+        return nearest_centers(index, points)[1]
+    return reduce(np.minimum, (squared_distance(points, center) for center in index["centers"]))
+
+
 def _scan(
     centers: np.ndarray, points: np.ndarray, excluded: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

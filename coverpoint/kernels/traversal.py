@@ -6,6 +6,11 @@ import numpy as np
 
 from coverpoint.kernels.arrays import squared_distance
 
+# From these sizes on, ruling rows out is cheaper than measuring their distance to each pick.
+_PRUNED_DIMENSIONS = 6
+_PRUNED_VALUES = 1 << 16
+_BLOCK_VALUES = 1 << 17
+
 
 class Traversal(NamedTuple):
     picks: np.ndarray  # row of each pick, in the order of choice
@@ -17,13 +22,28 @@ class Traversal(NamedTuple):
 def traverse(points: np.ndarray, size: int, start: int = 0) -> Traversal:
     """Pick up to `size` distinct positions. The earliest row wins ties."""
     picks, gaps = [start], [np.inf]
-    owners = np.zeros(len(points), dtype=np.int32)
+    owners = np.zeros(len(points), dtype=np.intp)
     nearest = squared_distance(points, points[start])
+    is_costly = points.shape[1] >= _PRUNED_DIMENSIONS and points.size >= _PRUNED_VALUES
+    by_row = np.ascontiguousarray(points) if is_costly else points
     while len(picks) < size and nearest[farthest := int(nearest.argmax())] > 0:
         gaps.append(nearest[farthest])
-        offered = squared_distance(points, points[farthest])
-        won = np.flatnonzero(offered < nearest)
-        nearest[won] = offered[won]
-        owners[won] = len(picks)
+        if is_costly:
+            # A row can only change sides if the new pick is within twice its distance of its own.
+            apart = squared_distance(by_row[picks], points[farthest]).clip(max=1e300)
+            rows = np.flatnonzero((apart / 4.001 - 1e-300)[owners] <= nearest)
+            offered = _in_blocks(by_row, rows, points[farthest])
+            wins = offered < nearest[rows]
+            won = rows[wins]
+        else:
+            offered = squared_distance(points, points[farthest])
+            won = wins = np.flatnonzero(offered < nearest)
+        nearest[won], owners[won] = offered[wins], len(picks)
         picks.append(farthest)
     return Traversal(np.array(picks), np.sqrt(gaps), owners, np.sqrt(nearest))
+
+
+def _in_blocks(points: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Squared distances from some rows to `target`, gathered in blocks that fit the CPU cache."""
+    blocks = np.array_split(rows, 1 + len(rows) * points.shape[1] // _BLOCK_VALUES)
+    return np.concatenate([squared_distance(points.take(block, 0), target) for block in blocks])

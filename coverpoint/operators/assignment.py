@@ -15,16 +15,29 @@ from pyspark.sql import functions as F
 
 from coverpoint.functions.geometry import bounding_box, double, squared_dist, vector
 from coverpoint.kernels.arrays import to_lists, to_matrix
-from coverpoint.kernels.nearest import box_tree, center_index, leaves_within, nearest_centers
+from coverpoint.kernels.nearest import (
+    box_tree,
+    center_index,
+    leaves_within,
+    nearest_centers,
+    nearest_squares,
+)
 from coverpoint.operators.groups import (
     Lookup,
     aggregate,
     per_group,
     rows_by_key,
+    sorted_list,
     split_into_lanes,
     top_rows,
 )
-from coverpoint.operators.points import checked_points, dimension, weight_of, with_dimension
+from coverpoint.operators.points import (
+    checked_points,
+    dimension,
+    join_by_position,
+    weight_of,
+    with_dimension,
+)
 from coverpoint.parameters import require_nonnegative
 from coverpoint.runtime import (
     BROADCAST_VALUES,
@@ -118,12 +131,19 @@ def distance_to_centers(points: DataFrame, centers: DataFrame | Centers) -> Data
 def assign_within_keys(points: DataFrame, centers: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Like `assign_to_centers`, where each key has up to `k` centers of its own."""
     dim = dimension(points)
-    packed = aggregate(centers, keys, _centers="collect_list(struct(center_id, coords))")
-    offer = f"struct({squared_dist('coords', 'c.coords', dim)} AS squared_dist, c.center_id)"
-    found = Lookup(packed, keys, width=k * (dim + 2)).onto(points, "left").selectExpr(
-        "* EXCEPT (_centers)", f"array_min(transform(_centers, c -> {offer})) AS _nearest"
-    )
-    return found.selectExpr("* EXCEPT (_nearest)", "_nearest.*", "sqrt(_nearest.squared_dist) dist")
+    packed = aggregate(centers, keys, own=sorted_list("struct(center_id, coords)"))
+    if k * dim > INLINE_VALUES.of(points) // 2:
+        joined = Lookup(packed.toDF(*keys, "_own"), keys, k * (dim + 2)).onto(points, "left")
+        offers = f"transform(_own, c -> {squared_dist('coords', 'c.coords', dim)})"
+        assigned = _take_nearest(joined.selectExpr("*", f"{offers} AS _offers"), "_own.center_id")
+        return assigned.selectExpr("* EXCEPT (_own)", "sqrt(squared_dist) AS dist")
+    # A key with fewer centers lists its first one again, which can never win a second time.
+    padded = f"concat(own.coords, array_repeat(own[0].coords, {k} - size(own)))"
+    packed = packed.selectExpr(*keys, "own.center_id AS _ids", f"flatten({padded}) AS _values")
+    joined = Lookup(packed, keys, k * (dim + 2)).onto(points, "left")
+    values = [[f"_values[{n * dim + axis}]" for axis in range(dim)] for n in range(k)]
+    assigned = _take_nearest(_with_offers(joined, values), "_ids")
+    return assigned.selectExpr("* EXCEPT (_ids, _values)", "sqrt(squared_dist) AS dist")
 
 
 def distance_matrix(points: DataFrame, centers: DataFrame | Centers) -> DataFrame:
@@ -162,7 +182,7 @@ def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataF
     @F.arrow_udf("array<double>")
     def nearest_dists(batch: pa.Array) -> pa.Array:
         matrix = to_matrix(batch)
-        squares = [nearest_centers(index, matrix)[1] for index in shared.value]
+        squares = [nearest_squares(index, matrix) for index in shared.value]
         return to_lists(np.sqrt(squares).T)
 
     labels = F.lit(held[name].take([rows[0] for rows in sets]).to_pylist())
@@ -184,21 +204,35 @@ def _nearest_by_index(centers: Centers, excluded: str, tolerance: float) -> Colu
 
 
 def _assign_inline(points: DataFrame, centers: Centers, exclude: str | None) -> DataFrame:
-    axes = [f"_x{axis}" for axis in range(centers.dim)]
+    ids = [f"{center_id}L" for center_id in centers.ids]
+    barred = [f"{exclude} = {center_id}" for center_id in ids] if exclude else None
+    offers = _with_offers(points, [list(map(double, center)) for center in centers.coords], barred)
+    return _take_nearest(offers, f"array({', '.join(ids)})")
+
+
+def _with_offers(
+    points: DataFrame, centers: list[list[str]], barred: list[str] | None = None
+) -> DataFrame:
+    """Add `_offers`, the squared distances to centers given as SQL, unless they are `barred`."""
+    axes = [f"_x{axis}" for axis in range(len(centers[0]))]
     squares = [
-        " + ".join(f"({x} - {double(v)}) * ({x} - {double(v)})" for x, v in zip(axes, center))
-        for center in centers.coords
+        " + ".join(f"({x} - {value}) * ({x} - {value})" for x, value in zip(axes, center))
+        for center in centers
     ]
-    if exclude:
-        squares = [f"IF({exclude} = {i}L, NULL, {sql})" for i, sql in zip(centers.ids, squares)]
-    ids = f"array({', '.join(f'{i}L' for i in centers.ids)})"
+    if barred:
+        squares = [f"IF({is_barred}, NULL, {sql})" for is_barred, sql in zip(barred, squares)]
     # Coordinates are never null here. Saying so keeps null checks out of the generated code.
-    unpacked = points.selectExpr("*", *(f"coalesce(coords[{i}], 0D) {x}" for i, x in enumerate(axes)))
-    offers = unpacked.selectExpr(f"* EXCEPT ({', '.join(axes)})", f"array({', '.join(squares)}) _sq")
-    winner = f"element_at({ids}, int(array_position(_sq, array_min(_sq)))) AS center_id"
-    # A generator stops the optimizer from copying all these terms into every later filter.
-    nearest = f"inline(array(struct({winner}, array_min(_sq) AS squared_dist)))"
-    return offers.selectExpr("* EXCEPT (_sq)", nearest)
+    values = (f"coalesce(coords[{axis}], 0D) AS {x}" for axis, x in enumerate(axes))
+    offers = f"array({', '.join(squares)}) AS _offers"
+    return points.selectExpr("*", *values).selectExpr(f"* EXCEPT ({', '.join(axes)})", offers)
+
+
+def _take_nearest(points: DataFrame, ids: str) -> DataFrame:
+    """Turn `_offers` into the first smallest `squared_dist`, and its `center_id` among `ids`."""
+    winner = f"element_at({ids}, int(array_position(_offers, array_min(_offers)))) AS center_id"
+    # A generator stops the optimizer from copying all the offers into every later filter.
+    nearest = f"inline(array(struct({winner}, array_min(_offers) AS squared_dist)))"
+    return points.selectExpr("* EXCEPT (_offers)", nearest)
 
 
 def _searchable(ids: np.ndarray, coords: np.ndarray) -> dict:
@@ -264,7 +298,7 @@ def _assign_by_region(
     offers = at_home.unionByName(search(checkpoint(visits))).where("center_id IS NOT NULL")
     best = aggregate(offers, ["coords", "_excluded"], best="min(struct(squared_dist, center_id))")
     best = best.selectExpr("coords", "_excluded", "best.center_id", "best.squared_dist")
-    return Lookup(best, ["coords", "_excluded"], dim + 3).onto(asking, "left").drop("_excluded")
+    return join_by_position(asking, best, ["_excluded"]).drop("_excluded")
 
 
 def _regions_within(points: DataFrame, boxes: pa.Table) -> Column:

@@ -11,7 +11,7 @@ from coverpoint.operators.assignment import assign_to_centers, assign_within_key
 from coverpoint.operators.groups import WHOLE_TABLE, aggregate, as_one_group, group_sizes, join_on
 from coverpoint.operators.points import bucket_of, checked_points
 from coverpoint.operators.scoring import objective
-from coverpoint.operators.solver import accepted_centers, radius_search
+from coverpoint.operators.solver import accepted_centers, radius_search, task_capacity
 from coverpoint.operators.traversal import farthest_first
 from coverpoint.parameters import FitParameters, Keys, balanced_buckets, key_columns, require_integer
 from coverpoint.runtime import checkpoint, checkpoint_and_measure
@@ -68,12 +68,11 @@ def search_coreset(
     The search starts at half the smallest distance among the first bucket's picks, which is the
     gap of its last pick, or at 0 if that bucket has fewer than k + z + 1 distinct positions.
     """
-    keys, size = key_columns(by), parameters.picks_per_bucket
-    if keys or parameters.n_buckets is None:
+    keys = key_columns(by)
+    n_picks = parameters.n_buckets and parameters.n_buckets * parameters.picks_per_bucket
+    if n_picks is None or n_picks > task_capacity(coreset):
         coreset, stats = checkpoint_and_measure(coreset)
-        n_picks = None if keys else stats["n_rows"]
-    else:
-        n_picks = parameters.n_buckets * size
+        n_picks = stats["n_rows"]
     pool = coreset.selectExpr("*", "shiftleft(bigint(bucket), 31) + pick_idx pos", "spacing / 2 r_init")
     k, z, alpha = parameters.k, parameters.z, parameters.alpha
     return radius_search(pool, k, z, alpha, keys, every_guess, n_picks)

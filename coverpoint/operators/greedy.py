@@ -1,27 +1,36 @@
 """The greedy ball cover as a sequence of Spark joins, for inputs that no single task may hold.
 
-One pass finds the heaviest ball of every grid cell. Removing points can only lighten a ball, so
-the heaviest cells can be taken in order for as long as they lie clear of the centers that the
-same pass has placed. A cover therefore needs far fewer passes than it has centers. Any number of
+Covering points can only lighten a ball. So a point whose ball is heavier than all others in its
+surroundings will be chosen with exactly that weight, whatever happens elsewhere, and the order of
+choice is the order of weight. One pass finds the heaviest ball of every grid cell and accepts all
+such points at once, so a cover takes a few passes however many centers it has. Any number of
 independent problems advance together, each with its own radius.
 """
 
+from bisect import insort
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coverpoint.functions.geometry import bounding_box, dist, double
-from coverpoint.kernels.arrays import distance, squared_span, to_matrix
+from coverpoint.functions.geometry import bounding_box, box_gap, dist
+from coverpoint.kernels.arrays import distance, squared_gap, squared_span, to_matrix
 from coverpoint.operators.groups import Lookup, aggregate, per_group, top_rows
-from coverpoint.operators.neighbors import radius_cell, weigh_positions
+from coverpoint.operators.neighbors import weigh_positions
 from coverpoint.operators.points import checked_points, dimension, distinct_positions
+from coverpoint.operators.tiles import radius_cell
 from coverpoint.parameters import require_integer, require_nonnegative
-from coverpoint.runtime import checkpoint
+from coverpoint.runtime import checkpoint, small_table, write_and_reread
 
-# Cells that one pass considers per problem. Lighter ones wait for a later pass.
-_SHORTLIST = 500
+# Per problem: its `centers` so far, whether it is still `running`, and, if there are only a few
+# cells that can still change the result, their boxes as the `focus` of the next pass.
 _CENTERS = "array<struct<id: bigint, coords: array<double>, ball_weight: bigint>>"
+_BOXES = "array<struct<lo: array<double>, hi: array<double>>>"
+_START = f"CAST(array() AS {_CENTERS}) centers", "true running", f"CAST(NULL AS {_BOXES}) focus"
+
+_FOCUS_CELLS = 64
+_SLACK = 1.000001
 
 
 def ball_factors(alpha: float) -> tuple[float, float]:
@@ -38,79 +47,133 @@ def greedy_cover(points: DataFrame, k: int, r: float, alpha: float = 0.0) -> Dat
     require_integer("k", k, 1)
     require_nonnegative("r", r)
     require_nonnegative("alpha", alpha)
-    radius, reach = (double(factor * r) for factor in ball_factors(alpha))
     positions = distinct_positions(checked_points(points)).selectExpr("*", "0L AS problem")
-    problem = points.sparkSession.range(0, 1, numPartitions=1).selectExpr(
-        "id AS problem", f"{k} AS k", f"{radius} AS radius", f"{reach} AS reach"
+    problem = small_table(
+        points.sparkSession,
+        [(0, *(float(factor * r) for factor in ball_factors(alpha)))],
+        "problem bigint, radius double, reach double",
     )
-    return cover_problems(checkpoint(positions), problem, k).drop("problem")
+    return cover_problems(checkpoint(positions), problem, k).drop(*problem.columns)
 
 
-def cover_problems(positions: DataFrame, problems: DataFrame, largest_k: int) -> DataFrame:
-    """Run `greedy_cover` for each row (`problem`, `k`, `radius`, `reach`) of `problems`.
+def cover_problems(positions: DataFrame, problems: DataFrame, k: int) -> DataFrame:
+    """Run `greedy_cover` for each row of `problems`, which has `problem`, `radius` and `reach`.
 
     `positions` holds each problem's distinct weighted positions, and is read in every pass.
     """
     dim = dimension(positions)
-    covers = f"c -> {dist('coords', 'c.coords', dim)} <= reach"
+    # Cells that one pass considers per problem. Lighter ones wait for a later pass.
+    shortlist = min(max(500, 20 * k), 20_000)
+    advance = partial(_advance, k=k, shortlist=shortlist)
 
     def saved(progress: DataFrame) -> Lookup:
-        return Lookup(progress, ["problem"], 5 + largest_k * (dim + 2), running="count_if(running)")
+        width = (k + 2 * _FOCUS_CELLS) * (dim + 2)
+        return Lookup(progress, ["problem"], width, write_and_reread, running="count_if(running)")
 
-    state = saved(problems.selectExpr("*", f"CAST(array() AS {_CENTERS}) centers", "true running"))
+    state = saved(problems.selectExpr("*", *_START))
     while state.stats["running"]:
-        uncovered = state.onto(positions, where="running").where(f"NOT exists(centers, {covers})")
-        uncovered = checkpoint(uncovered.select("problem", "radius", "id", "coords", "weight"))
-        peaks = top_rows(_cell_peaks(uncovered), ["problem"], "ball_weight DESC, id", _SHORTLIST)
-        wanted = state.table.selectExpr("problem", "reach", "k - size(centers) AS wanted")
-        placed = per_group(
-            peaks.join(wanted, "problem"), ["problem"], _place, f"placed {_CENTERS}, more boolean"
-        )
-        state = saved(
-            state.table.join(placed, "problem", "left").selectExpr(
-                *problems.columns,
-                "coalesce(concat(centers, placed), centers) AS centers",
-                "coalesce(more, false) AS running",
-            )
-        )
-
-    first_cover = f"int(array_position(transform(centers, {covers}), true)) - 1 AS center_idx"
-    shares = aggregate(state.onto(positions), ["problem", first_cover], covered_weight="sum(weight)")
-    total = "sum(covered_weight) OVER (PARTITION BY problem)"
-    so_far = "sum(IF(center_idx < 0, 0, covered_weight)) OVER (PARTITION BY problem ORDER BY center_idx)"
-    shares = shares.withColumn("uncovered_weight", F.expr(f"{total} - {so_far}"))
-    centers = state.table.selectExpr("problem", "posexplode(centers) AS (center_idx, center)")
-    steps = centers.select("problem", "center_idx", "center.*").join(shares, ["problem", "center_idx"])
-    return steps.where("covered_weight + uncovered_weight > 0")
-
-
-def _cell_peaks(uncovered: DataFrame) -> DataFrame:
+        peaks = _cell_peaks(checkpoint(_contenders(positions, state)))
+        peaks = top_rows(peaks, ["problem"], "ball_weight DESC, id", shortlist)
+        fields = ", ".join(f"{name} {kind}" for name, kind in state.table.drop("problem").dtypes)
+        state = saved(per_group(state.table, ["problem"], advance, fields, other=peaks))
+    return _with_covered_weights(positions, state, problems.columns)
+
+
+def _contenders(positions: DataFrame, state: Lookup) -> DataFrame:
+    """The uncovered positions of running problems that the next pass has to look at."""
+    dim = dimension(positions)
+    rows = state.onto(
+        positions, where="running", columns=["radius", "reach", "focus IS NOT NULL AS is_focused"]
+    )
+    rows = state.onto(
+        rows,
+        "left_semi",
+        columns=["inline_outer(focus)"],
+        condition=f"NOT is_focused OR {box_gap(('coords', 'coords'), ('lo', 'hi'), dim)} <= radius",
+    )
+    rows = state.onto(
+        rows,
+        "left_anti",
+        columns=["explode(centers.coords) AS center"],
+        condition=f"{dist('coords', 'center', dim)} <= reach",
+    )
+    return rows.select("problem", "radius", "id", "coords", "weight")
+
+
+def _cell_peaks(rows: DataFrame) -> DataFrame:
     """Per cell: the point with the heaviest ball, and the bounding box of all its points."""
-    dim, keys = dimension(uncovered), ["problem", "radius"]
-    weighed = weigh_positions(uncovered, "radius", keys, peaks_only=True)
-    unweighed = uncovered.selectExpr(*keys, "id", "coords", "-1L AS ball_weight")
+    dim = dimension(rows)
+    weighed = weigh_positions(rows, "radius", ["problem"], peaks_only=True)
+    unweighed = rows.selectExpr("problem", "radius", "id", "coords", "-1L AS ball_weight")
     cells = aggregate(
         weighed.unionByName(unweighed),
-        [*keys, f"{radius_cell('radius', dim)} AS cell"],
+        ["problem", *radius_cell("radius", dim)],
         peak="min(struct(-ball_weight, id, coords, ball_weight))",
         **bounding_box(dim),
     )
-    return cells.selectExpr(*keys, "peak.id", "peak.coords", "peak.ball_weight", "lo", "hi")
+    return cells.selectExpr("problem", "peak.id", "peak.coords", "peak.ball_weight", "lo", "hi")
 
 
-def _place(peaks: pa.Table) -> dict:
-    """Take cell peaks as centers, heaviest first, until one may have been lightened by another."""
+def _advance(state: pa.Table, peaks: pa.Table, k: int, shortlist: int) -> dict:
+    """Walk down a problem's cell peaks and accept those that no heavier choice can affect.
+
+    A cell whose peak is not accepted, or that its peak does not cover whole, stays `undecided`.
+    It may yet yield a heavier center than the peaks after it, so those near it must wait too.
+    """
+    problem = state.to_pylist()[0]
+    influence = (problem["radius"] + problem["reach"]) * _SLACK
     peaks = peaks.sort_by("rank")
-    radius, reach, wanted = (peaks[name][0].as_py() for name in ("radius", "reach", "wanted"))
     coords, lo, hi = (to_matrix(peaks[name]) for name in ("coords", "lo", "hi"))
-    # With a radius of 0 every open ball is empty, so its weight does not show what is left.
-    waiting = (peaks["ball_weight"].to_numpy() > 0) | (radius == 0)
-    stale = np.zeros(peaks.num_rows, dtype=bool)
-    chosen: list[int] = []
-    while len(chosen) < wanted and waiting.any() and not stale[best := int(waiting.argmax())]:
-        chosen.append(best)
-        waiting &= np.sqrt(squared_span(coords[best], lo, hi)) > reach
-        stale |= distance(coords, coords[best]) <= (reach + radius) * 1.000001
-    centers = peaks.select(["id", "coords", "ball_weight"]).take(pa.array(chosen, pa.int32()))
-    more = 0 < len(chosen) < wanted and (waiting.any() or peaks.num_rows == _SHORTLIST)
-    return {"placed": [centers.to_pylist()], "more": [bool(more)]}
+    is_covered, must_wait = np.zeros((2, peaks.num_rows), dtype=bool)
+    centers, undecided, saw_enough = problem["centers"], [], peaks.num_rows < shortlist
+
+    for row, peak in enumerate(peaks.select(["id", "coords", "ball_weight"]).to_pylist()):
+        # With a radius of 0 every open ball is empty, so its weight does not show what is left.
+        is_weightless = peak["ball_weight"] == 0 < problem["radius"]
+        if is_weightless or (len(centers) >= k and _precedence(peak) > _precedence(centers[k - 1])):
+            saw_enough = True
+            break
+        if not is_covered[row] and not must_wait[row]:
+            insort(centers, peak, key=_precedence)
+            is_covered |= np.sqrt(squared_span(coords[row], lo, hi)) <= problem["reach"]
+            must_wait |= distance(coords, coords[row]) <= influence
+        if not is_covered[row]:
+            undecided.append({"lo": lo[row].tolist(), "hi": hi[row].tolist()})
+            must_wait |= np.sqrt(squared_gap(coords, lo[row], hi[row])) <= influence
+
+    can_focus = saw_enough and len(undecided) <= _FOCUS_CELLS
+    problem |= {
+        "centers": centers[:k],
+        "running": bool(undecided) or not saw_enough,
+        "focus": undecided if can_focus else None,
+    }
+    return {name: [value] for name, value in problem.items()}
+
+
+def _precedence(center: dict) -> tuple[int, int]:
+    return -center["ball_weight"], center["id"]
+
+
+def _with_covered_weights(positions: DataFrame, state: Lookup, columns: list[str]) -> DataFrame:
+    """One row per center, with the weight that it is the first to cover and the weight left."""
+    dim = dimension(positions)
+    reached = state.onto(
+        positions,
+        "left",
+        columns=["reach", "posexplode(centers.coords) AS (center_idx, center)"],
+        condition=f"{dist('coords', 'center', dim)} <= reach",
+    )
+    first_reached = state.onto(
+        reached,
+        "left_anti",
+        columns=["posexplode(centers.coords) AS (rival_idx, rival)"],
+        condition=f"rival_idx < center_idx AND {dist('coords', 'rival', dim)} <= reach",
+    )
+    shares = aggregate(first_reached, ["problem", "center_idx"], covered_weight="sum(weight)")
+    open_weight = "sum(covered_weight) OVER (PARTITION BY problem ORDER BY -center_idx)"
+    shares = shares.selectExpr("*", f"{open_weight} - covered_weight AS uncovered_weight")
+    centers = state.table.selectExpr(*columns, "posexplode(centers) AS (center_idx, center)")
+    steps = centers.join(shares, ["problem", "center_idx"])
+    return steps.where("covered_weight + uncovered_weight > 0").selectExpr(
+        *columns, "center_idx", "center.*", "covered_weight", "uncovered_weight"
+    )

@@ -1,6 +1,7 @@
 """Grouping and joining that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from coverpoint.runtime import BROADCAST_VALUES, checkpoint, checkpoint_and_meas
 Kernel = Callable[..., dict[str, Any]]
 
 WHOLE_TABLE = "_whole"
+_BUSY_KEYS = 10_000
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:
@@ -51,11 +53,17 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFr
     return cut(rows, keys)
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+) -> DataFrame:
     """An equi-join in which null is a key like any other."""
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items())
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how)
+    matches = [f"{key} <=> {twin}" for key, twin in renamed.items()] + [f"({condition})"]
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
     return joined.drop(*renamed.values())
 
 
@@ -63,29 +71,45 @@ class Lookup:
     """A table with few rows per key, materialized so that it can be joined onto large tables.
 
     `width` is the number of values in one of its rows. `measures` are SQL aggregates over the
-    table that come for free with the materialization; see `stats`.
+    table that come for free with the materialization; their values are in `stats`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], width: int = 4, **measures: str):
-        self.table, self.stats = checkpoint_and_measure(table, **measures)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        width: int = 4,
+        save: Callable[[DataFrame], DataFrame] = checkpoint,
+        **measures: str,
+    ):
+        self.table, self.stats = checkpoint_and_measure(table, save, **measures)
         self.keys = list(keys)
-        self._broadcast_rows = max(1, BROADCAST_VALUES.of(table) // width)
-
-    def onto(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
-        """Join the entries that satisfy `where` onto `rows`.
+        self._broadcast_rows = BROADCAST_VALUES.of(table) // width
+
+    def onto(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        where: str | None = None,
+        columns: Sequence[str] | None = None,
+        condition: str = "true",
+    ) -> DataFrame:
+        """Join the entries that satisfy `where`, or some `columns` of them, onto `rows`.
 
         A table within the broadcast limit is broadcast. Of a larger one, only the entries of
         the busiest keys are, so that the keys left for the shuffle each hold a tiny share.
         """
-        table = self.table.where(where)
+        table = self.table if where is None else self.table.where(where)
+        table = table if columns is None else table.selectExpr(*self.keys, *columns)
+        join = partial(join_on, keys=self.keys, how=how, condition=condition)
         if self.stats["n_rows"] <= self._broadcast_rows:
-            return join_on(rows, F.broadcast(table), self.keys, how)
+            return join(rows, F.broadcast(table))
         loads = aggregate(rows, self.keys, _load="count(1)").orderBy(F.desc("_load"))
-        busy = F.broadcast(checkpoint(loads.limit(1 + self._broadcast_rows // 16).drop("_load")))
+        n_busy = min(_BUSY_KEYS, self._broadcast_rows // 4)
+        busy = F.broadcast(checkpoint(loads.limit(n_busy).drop("_load")))
         busy_entries = F.broadcast(join_on(table, busy, self.keys, "left_semi"))
-        copied = join_on(join_on(rows, busy, self.keys, "left_semi"), busy_entries, self.keys, how)
-        shuffled = join_on(join_on(rows, busy, self.keys, "left_anti"), table, self.keys, how)
-        return copied.unionByName(shuffled)
+        copied = join(join_on(rows, busy, self.keys, "left_semi"), busy_entries)
+        return copied.unionByName(join(join_on(rows, busy, self.keys, "left_anti"), table))
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> Lookup:

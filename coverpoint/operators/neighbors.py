@@ -1,11 +1,6 @@
-"""Radius joins: pairs of nearby points, and the weight inside a ball around each point.
-
-All of them are equi-joins on grid cells followed by the exact distance test. Where cells are
-dense, points are packed into tiles, and most pairs of tiles are settled by their bounding boxes.
-"""
+"""Radius joins: pairs of nearby points, and the weight inside a ball around each point."""
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,49 +8,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverpoint.functions.geometry import (
-    bounding_box,
-    box_gap,
-    box_span,
-    dist,
-    double,
-    grid_index,
-    squared_dist,
-)
+from coverpoint.functions.geometry import bounding_box, dist, double, grid_index, squared_dist
 from coverpoint.kernels.arrays import squared_distance, to_matrix
 from coverpoint.kernels.nearest import box_tree
-from coverpoint.operators.groups import (
-    WHOLE_TABLE,
-    Lookup,
-    aggregate,
-    as_one_group,
-    rows_by_key,
-    split_into_lanes,
-)
+from coverpoint.operators.grid import GridJoin
+from coverpoint.operators.groups import WHOLE_TABLE, Lookup, aggregate, as_one_group, rows_by_key
 from coverpoint.operators.points import (
     checked_points,
     dimension,
     distinct_positions,
+    join_by_position,
+    per_position,
     weight_of,
     with_dimension,
 )
+from coverpoint.operators.tiles import pack_tiles, weigh_tiles
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
-from coverpoint.runtime import BROADCAST_VALUES, LANE_ROWS, checkpoint, task_count
-
-_JOIN_AXES = 7
-_TILE_AXES = 3
-_POINT = ("coords", "coords")
-_LARGEST = double(sys.float_info.max)
+from coverpoint.runtime import LANE_ROWS, checkpoint, checkpoint_and_measure, task_count
 
 
 def pairs_within(points: DataFrame, radius: float) -> DataFrame:
     """Each pair of points strictly closer than `radius`, once: `id_a` < `id_b`, and `dist`."""
     require_nonnegative("radius", radius)
     points = checked_points(points).select("id", "coords")
-    dim = dimension(points)
-    pairs = _Candidates(points, points, double(radius), dim).pairs().where("a_id < b_id")
-    measured = pairs.selectExpr("a_id id_a", "b_id id_b", f"{dist('a_coords', 'b_coords', dim)} dist")
-    return measured.where(f"dist < {double(radius)}")
+    dim, r = dimension(points), double(radius)
+    apart = dist("a_coords", "b_coords", dim)
+    pairs = GridJoin(points, points, r, dim).pairs(f"a_id < b_id AND {apart} < {r}")
+    return pairs.selectExpr("a_id AS id_a", "b_id AS id_b", f"{apart} AS dist")
 
 
 def ball_weights(points: DataFrame, radius: float) -> DataFrame:
@@ -63,8 +42,7 @@ def ball_weights(points: DataFrame, radius: float) -> DataFrame:
     require_nonnegative("radius", radius)
     points = checked_points(points)
     weighed = weigh_positions(checkpoint(distinct_positions(points)), double(radius))
-    by_position = Lookup(weighed.select("coords", "ball_weight"), ["coords"], dimension(points) + 1)
-    return by_position.onto(points)
+    return join_by_position(points, weighed.select("coords", "ball_weight"))
 
 
 def approx_ball_weights(points: DataFrame, radius: float, error: float = 0.2) -> DataFrame:
@@ -115,7 +93,8 @@ def isolated_points(points: DataFrame, radius: float, max_weight: int) -> DataFr
     cells = aggregate(placed, ["cell"], mass="sum(weight)", **bounding_box(dim))
     light = cells.where(f"mass <= {max_weight} OR {dist('lo', 'hi', dim)} >= {r}").select("cell")
     suspects = Lookup(light, ["cell"], 1).onto(placed, "left_semi").select("id", "coords")
-    weighed = _weigh_pairs(_Candidates(checkpoint(suspects.distinct()), points, r, dim))
+    suspects, stats = checkpoint_and_measure(suspects.distinct())
+    weighed = _weigh_pairs(GridJoin(suspects, points, r, dim, n_left=stats["n_rows"]))
     return weighed.where(f"ball_weight <= {max_weight}")
 
 
@@ -134,10 +113,10 @@ def closest_distinct_pair(points: DataFrame, by: Keys = ()) -> DataFrame:
     bounds = Lookup(aggregate(found.union(extents), keys, radius="min(radius)"), keys)
 
     bounded = bounds.onto(positions)
-    pairs = _Candidates(bounded, bounded, "radius", dim, [*keys, "radius"]).pairs()
-    pairs = pairs.selectExpr("*", f"{squared_dist('a_coords', 'b_coords', dim)} AS square")
-    pairs = pairs.where("a_id <= b_id AND square > 0 AND sqrt(square) <= radius")
-    best = aggregate(pairs, keys, best="min(struct(square, a_id, b_id))")
+    square = squared_dist("a_coords", "b_coords", dim)
+    is_close = f"a_id <= b_id AND sqrt({square}) <= radius AND {square} > 0"
+    pairs = GridJoin(bounded, bounded, "radius", dim, keys).pairs(is_close)
+    best = aggregate(pairs, keys, best=f"min(struct({square} AS square, a_id, b_id))")
     columns = "best.a_id AS id_a", "best.b_id AS id_b", "sqrt(best.square) AS dist"
     return best.selectExpr(*key_columns(by), *columns)
 
@@ -147,163 +126,28 @@ def weigh_positions(
 ) -> DataFrame:
     """The keys, `id`, `coords` and `ball_weight` of distinct weighted positions.
 
-    `radius` is SQL over the keys, which must not be null. With `peaks_only`, a position may be
-    left out if another one in its `radius_cell` has a heavier ball.
+    Keys must not be null. `radius` is a literal, or "radius" for a column that is constant per key
+    and is passed on. With `peaks_only`, a position may be left out if another one in its
+    `radius_cell` has a heavier ball.
     """
     dim = dimension(positions)
-    probes, targets = (positions.select(*keys, "coords", column) for column in ("id", "weight"))
-    candidates = _Candidates(probes, targets, radius, dim, keys)
-    crowding = candidates.lanes.n_pairs / max(1, candidates.lanes.n_left)
-    if crowding <= LANE_ROWS.of(positions) / 4:
-        return _weigh_pairs(candidates)
-    tile_rows = min(1024, math.ceil(2 * crowding ** (1 / 3)))
-    n_tasks = task_count(positions, candidates.lanes.n_left * (dim + 2))
-    tiles = _pack_tiles(positions, radius, keys, tile_rows, n_tasks)
-    return _weigh_tiles(tiles, radius, keys, dim, peaks_only, n_tasks)
-
-
-def radius_cell(radius: str, dim: int) -> str:
-    """SQL for the cell of `coords` in a grid over the first axes, with the radius as its side."""
-    columns = (grid_index(f"coords[{axis}]", radius) for axis in range(min(dim, _TILE_AXES)))
-    return f"array({', '.join(columns)})"
-
-
-class _Candidates:
-    """Pairs of rows whose boxes may lie within a radius. A point is a box without extent.
-
-    Every box is stretched upward by the radius and sent to the grid cells that it then overlaps.
-    Boxes within the radius overlap each other after that, and a pair is kept only in the cell of
-    the overlap's lowest corner, so it comes out once.
-    """
-
-    def __init__(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        radius: str,
-        dim: int,
-        keys: Sequence[str] = (),
-        box: tuple[str, str] = _POINT,
-    ):
-        self.radius, self.dim, self.keys, self._lo = radius, dim, list(keys), box[0]
-        self._axes = range(min(dim, _JOIN_AXES if box == _POINT else _TILE_AXES))
-        stretch = f"({radius} * 1.000001D + 1e-150D)"
-        self._side = f"({stretch} * {max(1.5, len(self._axes) / 2)}D)"
-        cells = [f"cell{axis}" for axis in self._axes]
-
-        def in_cells(rows: DataFrame, prefix: str) -> DataFrame:
-            renamed = [c if c in keys else f"{c} AS {prefix}_{c}" for c in rows.columns]
-            for axis in self._axes:
-                first = grid_index(f"{box[0]}[{axis}]", self._side)
-                last = grid_index(f"least({box[1]}[{axis}] + {stretch}, {_LARGEST})", self._side)
-                renamed.append(f"explode(sequence({first}, {last})) AS cell{axis}")
-            return rows.selectExpr(*renamed)
-
-        self.lanes = split_into_lanes(
-            in_cells(left, "a"), in_cells(right, "b"), [*keys, *cells], LANE_ROWS.of(left)
-        )
-
-    def pairs(self) -> DataFrame:
-        """The keys, and the other columns of both sides with the prefixes `a_` and `b_`."""
-        left, right, keys, n_left, n_right, n_pairs = self.lanes
-        width = 2 * self.dim + len(keys)
-        if 10 * n_left < n_right and n_left * width <= BROADCAST_VALUES.of(left):
-            joined = right.join(F.broadcast(left), keys)
-        else:
-            n_tasks = task_count(left, (n_left + n_right) * width + n_pairs / 64)
-            right = right.repartition(n_tasks, *keys).hint("shuffle_hash")
-            joined = left.repartition(n_tasks, *keys).join(right, keys)
-        corners = (f"greatest(a_{self._lo}[{i}], b_{self._lo}[{i}])" for i in self._axes)
-        at_home = (f"{grid_index(x, self._side)} = cell{i}" for i, x in enumerate(corners))
-        return joined.where(" AND ".join(at_home)).drop(*keys[len(self.keys) :])
-
-
-def _weigh_pairs(candidates: _Candidates) -> DataFrame:
+    join = GridJoin(positions.drop("weight"), positions.drop("id"), radius, dim, keys)
+    partners_per_row = join.lanes.n_pairs / max(1, join.lanes.n_left)
+    if partners_per_row <= LANE_ROWS.of(positions) / 4:
+        return _weigh_pairs(join)
+    # At about this size, the work on pairs of tiles and on pairs of points is in balance.
+    tile_rows = min(1024, math.ceil(2 * partners_per_row ** (1 / 3)))
+    n_tasks = task_count(positions, join.lanes.n_left * (dim + 2))
+    tiles = pack_tiles(positions, radius, join.constants, tile_rows, n_tasks)
+    return weigh_tiles(tiles, radius, dim, keys, peaks_only, n_tasks)
+
+
+def _weigh_pairs(join: GridJoin) -> DataFrame:
     """Sum the weight near each left point, which must be among the right points itself."""
-    apart = dist("a_coords", "b_coords", candidates.dim)
-    near = candidates.pairs().where(f"{apart} <= {candidates.radius}")
-    inside = f"sum(IF({apart} < {candidates.radius}, b_weight, 0))"
-    return _sum_per_point(near, candidates.keys, candidates.dim, "a_id", "a_coords", inside)
-
-
-def _sum_per_point(
-    rows: DataFrame, keys: Sequence[str], dim: int, point_id: str, coords: str, total: str
-) -> DataFrame:
-    """Group on single coordinates, which unlike an array stay inside generated code."""
-    axes = [f"{coords}[{axis}] AS x{axis}" for axis in range(dim)]
-    sums = aggregate(rows, [*keys, f"{point_id} AS id", *axes], ball_weight=total)
-    rebuilt = f"array({', '.join(f'x{axis}' for axis in range(dim))}) AS coords"
-    return with_dimension(sums.selectExpr(*keys, "id", rebuilt, "ball_weight"), dim)
-
-
-def _pack_tiles(
-    positions: DataFrame, radius: str, keys: Sequence[str], tile_rows: int, n_tasks: int
-) -> DataFrame:
-    """Cut each cell into runs of up to `tile_rows` positions along a Z-order curve.
-
-    Range partitioning spreads a crowded cell over many tasks. Reading binary digits in base
-    2^axes moves them apart, so that adding up the axes interleaves their bits.
-    """
-    dim = dimension(positions)
-    n_axes = min(dim, _TILE_AXES)
-    steps = 2 ** (60 // n_axes)
-    offsets = (f"pmod(try_divide(coords[{axis}], {radius}), 1)" for axis in range(n_axes))
-    curve = " + ".join(
-        f"shiftleft(bigint(conv(bin(floor({offset} * {steps - 1})), {2**n_axes}, 10)), {axis})"
-        for axis, offset in enumerate(offsets)
-    )
-    placed = positions.selectExpr("*", f"{radius_cell(radius, dim)} AS cell", f"{curve} AS curve")
-    order = [*keys, "cell", "curve", "id"]
-    ordered = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    tiles = aggregate(
-        ordered.withColumn("row_no", F.monotonically_increasing_id()),
-        [*keys, "cell", f"row_no div {tile_rows} AS run"],
-        tile="min(row_no)",
-        weight="sum(weight)",
-        members="collect_list(struct(id, coords, weight))",
-        **bounding_box(dim),
-    )
-    return checkpoint(tiles.drop("run"))
-
-
-def _weigh_tiles(
-    tiles: DataFrame, radius: str, keys: Sequence[str], dim: int, peaks_only: bool, n_tasks: int
-) -> DataFrame:
-    """Ball weights in three steps: tile against tile, point against tile, point against point.
-
-    Each step settles what lies wholly inside or outside, and passes on only what the edge of a
-    ball may cut. For peaks, a tile drops out once its upper bound is below a rival's lower one.
-    """
-    probes = tiles.select(*keys, "cell", "tile", "lo", "hi")
-    targets = tiles.select(*keys, "tile", "lo", "hi", "weight")
-    a, b = ("a_lo", "a_hi"), ("b_lo", "b_hi")
-    near = _Candidates(probes, targets, radius, dim, keys, ("lo", "hi")).pairs()
-    near = near.where(f"{box_gap(a, b, dim)} <= {radius}")
-    near = near.withColumn("inside", F.expr(f"{box_span(a, b, dim)} < {radius}"))
-    cell = [*keys, "a_cell"]
-    bounds = aggregate(
-        near, [*cell, "a_tile"], sure="sum(IF(inside, b_weight, 0))", at_most="sum(b_weight)"
-    )
-    if peaks_only:
-        bounds = checkpoint(bounds)
-        rivals = Lookup(aggregate(bounds, cell, rival="max(sure)"), cell, width=8)
-        bounds = rivals.onto(bounds).where("at_most >= rival")
-
-    unsure = near.where("NOT inside").selectExpr("a_tile", "b_tile AS tile")
-    work = bounds.select(*keys, "a_tile", "sure").join(unsure, "a_tile", "left")
-    work = work.join(tiles.select("tile", "lo", "hi", "weight", "members"), "tile", "left")
-    own = tiles.selectExpr("tile AS a_tile", "members AS own").repartition(n_tasks, "a_tile")
-    work = work.repartition(n_tasks, "a_tile").join(own.hint("shuffle_hash"), "a_tile")
-    probe, box = ("p.coords", "p.coords"), ("lo", "hi")
-    work = work.selectExpr("* EXCEPT (own)", "explode(own) AS p").selectExpr(
-        "*",
-        f"{box_span(probe, box, dim)} < {radius} AS inside",
-        f"{box_gap(probe, box, dim)} < {radius} AS touches",
-    )
-    work = work.selectExpr("*", "explode_outer(IF(touches AND NOT inside, members, NULL)) AS q")
-    gained = f"IF(inside, weight, IF({dist('p.coords', 'q.coords', dim)} < {radius}, q.weight, 0))"
-    total = f"max(sure) + sum({gained})"
-    return _sum_per_point(work, [*keys, "a_tile"], dim, "p.id", "p.coords", total).drop("a_tile")
+    apart = dist("a_coords", "b_coords", join.dim)
+    near = join.pairs(f"{apart} <= {join.radius}").selectExpr("*", "a_id id", "a_coords coords")
+    inside = f"sum(IF({apart} < {join.radius}, b_weight, 0))"
+    return per_position(near, [*join.constants, "id"], join.dim, ball_weight=inside)
 
 
 def _close_distances(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

@@ -68,36 +68,52 @@ def improve_by_swaps(
     """
     require_integer("max_steps", max_steps, 0)
     points, current = points_and_centers(points, centers)
-    offered = Centers.of(candidates, current.dim).table
-    start = largest_after(assign_to_centers(points, current), "dist", [z]).first()
+    offered = Centers.of(candidates, current.dim)
+    start, floor = _objective_and_floor(points, current, offered, z)
     steps = [(0, None, None, start.value)] if start else []
-    if start:
-        everything = assign_to_centers(points, current.table.union(offered))
-        floor = largest_after(everything, "dist", [z]).first().value
-    while 0 < len(steps) <= max_steps:
-        unused = offered.join(current.table, "center_id", "left_anti")
-        ranked = _with_runner_up(points, current).where(f"coalesce(runner_up >= {double(floor)}, true)")
-        with_each = distance_matrix(ranked, unused).where(f"dist >= {double(floor)}").selectExpr(
-            "coords",
-            "weight",
-            "owner",
-            "center_id AS added_id",
-            "least(nearest, dist) AS nearest",
-            "least(runner_up, dist) AS runner_up",
-        )
-        exchange = ["removed_id", "added_id"]
-        trials = _without_each(with_each, current, floor)
-        outcomes = largest_after(trials, "dist", [_rank_of(start)], exchange)
-        best = outcomes.orderBy("value", *exchange).first()
-        if not best or best.value >= steps[-1][-1]:
+    while 0 < len(steps) <= max_steps and steps[-1][-1] > floor.value:
+        best = _best_exchange(points, current, offered, _rank_of(start), floor.value)
+        if best.value >= steps[-1][-1]:
             break
         steps.append((len(steps), best.removed_id, best.added_id, best.value))
         kept = current.table.where(f"center_id != {best.removed_id}")
-        current = Centers.of(kept.union(offered.where(f"center_id = {best.added_id}")), current.dim)
+        added = offered.table.where(f"center_id = {best.added_id}")
+        current = Centers.of(kept.union(added), current.dim)
     schema = "step_no int, removed_id bigint, added_id bigint, objective double"
     return small_table(points.sparkSession, steps, schema)
 
 
+def _objective_and_floor(
+    points: DataFrame, current: Centers, offered: Centers, z: Budget
+) -> list[Row | None]:
+    """The objective now, and with all candidates added, which no exchange can get below."""
+    scored = assign_to_centers(points, current).selectExpr(
+        "coords", f"{weight_of(points)} AS weight", "dist AS nearest"
+    )
+    both = assign_to_centers(scored, offered).selectExpr(
+        "weight", "posexplode(array(nearest, least(nearest, dist))) AS (variant, dist)"
+    )
+    return sorted(largest_after(both, "dist", [z], ["variant"]).collect()) or [None, None]
+
+
+def _best_exchange(
+    points: DataFrame, current: Centers, offered: Centers, rank: int, floor: float
+) -> Row:
+    """Score all exchanges in shared passes. Adding a center of the set again gains nothing."""
+    at_risk = _with_runner_up(points, current).where(f"(runner_up < {double(floor)}) IS NOT TRUE")
+    with_each = distance_matrix(at_risk, offered).selectExpr(
+        "coords",
+        "weight",
+        "owner",
+        "center_id AS added_id",
+        "least(nearest, dist) AS nearest",
+        "least(runner_up, dist) AS runner_up",
+    )
+    exchange, trials = ["removed_id", "added_id"], _without_each(with_each, current, floor)
+    outcomes = largest_after(trials, "dist", [rank], exchange, lowest_only=True)
+    return outcomes.orderBy("value", *exchange).first()
+
+
 def extend_center_set(
     points: DataFrame, centers: DataFrame | Centers, k: int, r: float, alpha: float = 0.0
 ) -> DataFrame:
@@ -125,10 +141,12 @@ def _without_each(ranked: DataFrame, centers: Centers, floor: float) -> DataFram
     No outcome can be lower than `floor`, so smaller distances cannot matter. That leaves most
     rows with at most one trial, the loss of their own center.
     """
-    floor_sql = double(floor)
-    exposed = ranked.where(f"nearest < {floor_sql} AND runner_up >= {floor_sql}")
-    exposed = exposed.selectExpr("*", "owner AS removed_id", "runner_up AS dist")
-    remote = distance_matrix(ranked.where(f"nearest >= {floor_sql}"), centers).selectExpr(
-        *ranked.columns, "center_id", "IF(center_id = owner, runner_up, nearest)"
-    )
-    return exposed.union(remote)
+    is_remote = f"nearest >= {double(floor)}"
+    relevant = ranked.where(f"greatest(nearest, runner_up) >= {double(floor)}")
+    if centers.is_inlined:
+        everyone = f"array({', '.join(f'{center_id}L' for center_id in centers.ids)})"
+        trials = relevant.selectExpr("*", f"explode(IF({is_remote}, {everyone}, array(owner))) gone")
+    else:
+        remote = distance_matrix(relevant.where(is_remote), centers).drop("squared_dist", "dist")
+        trials = relevant.where(f"NOT {is_remote}").selectExpr("*", "owner AS gone").union(remote)
+    return trials.selectExpr("*", "gone AS removed_id", "IF(gone = owner, runner_up, nearest) dist")

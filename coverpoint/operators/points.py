@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverpoint.functions.geometry import UNROLLED_DIMENSIONS, all_finite
+from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.parameters import require_integer
 
 # Column metadata on `coords`. Its presence says that the rows have been validated.
@@ -98,17 +99,39 @@ def bucket_points(
     return points.withColumn(name, F.expr(bucket_of(n_buckets, seed)))
 
 
+def _position_columns(dim: int) -> tuple[list[str], str]:
+    """SQL for columns to group or join by position, and for `coords` in terms of those.
+
+    Unlike an array, single coordinates are hashed and compared inside generated code.
+    """
+    if dim > UNROLLED_DIMENSIONS:
+        return ["coords AS _x"], "_x AS coords"
+    names = [f"_x{axis}" for axis in range(dim)]
+    columns = [f"coords[{axis}] AS {name}" for axis, name in enumerate(names)]
+    return columns, f"array({', '.join(names)}) AS coords"
+
+
+def per_position(rows: DataFrame, keys: Sequence[str], dim: int, **measures: str) -> DataFrame:
+    """One row per key and value of `coords`, with the named SQL aggregates."""
+    position, rebuilt = _position_columns(dim)
+    positions = aggregate(rows, [*keys, *position], **measures)
+    return with_dimension(positions.selectExpr(*keys, rebuilt, *measures), dim)
+
+
 def distinct_positions(points: DataFrame, keys: Sequence[str] = (), **extra: str) -> DataFrame:
     """One row per key and position, with its lowest `id`, total `weight` and `extra` aggregates.
 
     Copies combine before the shuffle, so a position that holds much of the table costs little.
     """
+    weight = f"sum({weight_of(points)})"
+    return per_position(points, keys, dimension(points), id="min(id)", weight=weight, **extra)
+
+
+def join_by_position(points: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add to each point the columns of the row of `facts` with its `coords` and keys, if any."""
     dim = dimension(points)
-    measures = {"id": "min(id)", "weight": f"sum({weight_of(points)})", **extra}
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    if dim > UNROLLED_DIMENSIONS:
-        return with_dimension(points.groupBy(*keys, "coords").agg(*aggregates), dim)
-    axes = [F.expr(f"coords[{axis}] AS _x{axis}") for axis in range(dim)]
-    coords = f"array({', '.join(f'_x{axis}' for axis in range(dim))}) AS coords"
-    positions = points.groupBy(*keys, *axes).agg(*aggregates).selectExpr(*keys, coords, *measures)
-    return with_dimension(positions, dim)
+    position, _ = _position_columns(dim)
+    names = [column.split()[-1] for column in position]
+    entries = facts.selectExpr("* EXCEPT (coords)", *position)
+    lookup = Lookup(entries, [*keys, *names], width=dim + len(facts.columns))
+    return lookup.onto(points.selectExpr("*", *position), "left").drop(*names)

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from coverpoint.functions.geometry import double
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import weight_of
 from coverpoint.parameters import require_integer
@@ -18,10 +19,9 @@ from coverpoint.runtime import SORT_ROWS
 # An outlier budget: a weight, or a share of the total weight (taken to the integer below).
 Budget = int | Fraction
 
-_BINS_PER_DOUBLING = 32
-_BINS_PER_PASS = 4096
-_MAGNITUDE = f"floor(log2(greatest(double(value), 1e-300D)) * {_BINS_PER_DOUBLING})"
-_SUBDIVISION = f"floor(try_divide(double(value - lo), double(hi - lo)) * {_BINS_PER_PASS})"
+# The first pass has logarithmic bins, each about 2% wide, so it needs no range to start from.
+_MAGNITUDE = "floor(ln(greatest(double(value), 1e-300D)) * 50)"
+_SUBDIVISION = "floor(try_divide(double(value - lo), double(hi - lo)) * 4096)"
 
 
 def budget_weight(budget: Budget, total: str) -> str:
@@ -35,18 +35,21 @@ def budget_weight(budget: Budget, total: str) -> str:
 
 
 def largest_after(
-    rows: DataFrame, value: str, budgets: Sequence[Budget], keys: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    budgets: Sequence[Budget],
+    keys: Sequence[str] = (),
+    lowest_only: bool = False,
 ) -> DataFrame:
     """Per key and budget z, the (z+1)-th largest `value`, or the smallest if there are too few.
 
     Values must not be negative. A row counts as often as its `weight` says, and nulls are skipped.
     Returns the keys, `budget_no` (the position in `budgets`), `z`, the `total` weight, `value`,
     and `above`, the weight of strictly larger values. A key without any weight gives no rows.
+    With `lowest_only`, a key may be left out once it is clear that another has a lower result.
     """
     values = rows.selectExpr(*keys, f"{value} AS value", f"{weight_of(rows)} AS weight")
-    values = values.where("weight > 0").selectExpr(
-        "*", f"IF(value IS NULL, NULL, {_MAGNITUDE}) AS magnitude"
-    )
+    values = values.where("weight > 0").selectExpr("*", f"nvl2(value, {_MAGNITUDE}, NULL) magnitude")
     series = [*keys, "budget_no"]
     bins = _histogram(values, [*keys, "magnitude"]).where("hi IS NOT NULL")
     bins = bins.selectExpr("*", f"explode(sequence(0, {len(budgets) - 1})) AS budget_no")
@@ -57,12 +60,13 @@ def largest_after(
     is_final = False
     while not is_final:
         unresolved = "coalesce(max(IF(lo < hi, n_values, 0)), 0)"
-        targets = Lookup(wanted, [*keys, "magnitude"], width=12, unresolved=unresolved)
+        targets = Lookup(wanted, [*keys, "magnitude"], 12, unresolved=unresolved, lowest="min(hi)")
         if not targets.stats["unresolved"]:
             wanted = targets.table
             break
         is_final = targets.stats["unresolved"] <= SORT_ROWS.of(rows)
-        inside = targets.onto(values).where("value BETWEEN lo AND hi")
+        contending = f"lo <= {double(targets.stats['lowest'])}" if lowest_only else None
+        inside = targets.onto(values, where=contending, condition="value BETWEEN lo AND hi")
         finer = inside.selectExpr("*", f"{'value' if is_final else _SUBDIVISION} AS bin")
         bins = _histogram(finer, [*series, "magnitude", "total", "z", "above", "bin"])
         wanted = _wanted_bins(bins.drop("bin"), series)

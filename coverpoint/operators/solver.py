@@ -1,7 +1,7 @@
 """Weighted k-center with outliers: double the radius until a greedy cover leaves at most z."""
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import count, islice
 
 import numpy as np
@@ -55,7 +55,7 @@ def initial_radius(points: DataFrame, n: int, by: Keys = ()) -> DataFrame:
     keys = key_columns(by)
     points = checked_points(points).select(*keys, "id", "coords")
     first = as_one_group(top_rows(points, keys, "id", n))
-    picks = farthest_first(first, n, keys or WHOLE_TABLE, n_rows=None if keys else n)
+    picks = farthest_first(first, n, keys or WHOLE_TABLE, n_rows=n)
     # The last gap of a full traversal is the smallest distance. A heavier pick shows a repeat.
     radius = "coalesce(IF(max(weight) > 1, 0, min(gap) / 2), 0)"
     return aggregate(picks, keys, n_used="int(coalesce(sum(weight), 0))", r_init=radius)
@@ -94,8 +94,8 @@ def radius_search(
     in a key's first row replaces the `initial_radius`. Guesses that are certain to fail may be
     left out unless `every_guess` is set.
 
-    A key that is small enough is solved in one task, and so is a summary for which the caller
-    gives an upper bound `n_rows` that is small enough. Everything else is solved by joins.
+    A key within `task_capacity` is solved in one task. Larger keys, and tables without keys, are
+    solved by joins, unless `n_rows` is an upper bound on their rows that is within the capacity.
     """
     require_integer("k", k, 1)
     require_integer("z", z, 0)
@@ -110,12 +110,13 @@ def radius_search(
         f"{weight_of(points)} AS weight",
         *(["r_init"] if "r_init" in points.columns else []),
     )
-    capacity = math.isqrt(SOLVER_WORK.of(rows) // dim)
+    capacity = task_capacity(rows)
     kernel = partial(_search_in_task, k=k, z=z, alpha=alpha)
     by_joins = partial(_search_by_joins, keys=keys, k=k, z=z, alpha=alpha, every_guess=every_guess)
 
     if n_rows is not None and n_rows <= capacity:
-        steps = per_group(rows, keys, kernel, _STEPS)
+        spread = rows.repartition(task_count(rows, 0), *keys) if by else rows
+        steps = per_group(spread, keys, kernel, _STEPS)
     elif keys == [WHOLE_TABLE]:
         steps = by_joins(rows)
     else:
@@ -129,6 +130,11 @@ def radius_search(
     return with_dimension(steps.drop(WHOLE_TABLE), dim)
 
 
+def task_capacity(points: DataFrame) -> int:
+    """The most rows of a problem that one task may solve."""
+    return math.isqrt(SOLVER_WORK.of(points) // dimension(points))
+
+
 def _search_in_task(group: pa.Table, k: int, z: int, alpha: float) -> dict:
     group = group.take(id_order(group["pos"].to_numpy(), to_matrix(group["coords"])))
     coords, weights = to_matrix(group["coords"]), group["weight"].to_numpy()
@@ -184,34 +190,39 @@ def _search_by_joins(
     else:
         pending = _with_first_hopeful_guess(pending, positions, k + z + 1, covering)
 
-    steps = None
-    while steps is None or stats["n_rows"]:
-        wave = f"explode(sequence(next_guess, next_guess + {_GUESSES_PER_WAVE - 1})) AS guess_no"
-        guesses = pending.selectExpr("*", wave).selectExpr(
-            "*",
-            "monotonically_increasing_id() AS problem",
-            "IF(guess_no = 1, r_init, r_second * pow(2, guess_no - 2)) AS r",
-        )
-        guesses = Lookup(guesses, ["search"], width=7)
-        problems = guesses.table.selectExpr(
-            "problem", f"{k} AS k", f"{double(ranking)} * r radius", f"{double(covering)} * r reach"
-        )
-        copies = guesses.onto(positions).select("problem", "id", "coords", "weight")
-        covers = cover_problems(copies, problems, k).join(guesses.table, "problem")
+    waves = []
+    while not waves or stats["unsolved"]:
+        covers = _try_wave(pending, positions, k, ranking, covering)
         winner = f"min(IF(uncovered_weight <= {z}, guess_no, NULL)) OVER (PARTITION BY search)"
-        covers = checkpoint(covers.withColumn("winner", F.expr(winner)))
-        steps = covers if steps is None else steps.unionByName(covers)
-        pending = guesses.table.where("guess_no = next_guess").selectExpr(
-            "search", "r_init", "r_second", f"next_guess + {_GUESSES_PER_WAVE} AS next_guess"
+        covers, stats = checkpoint_and_measure(
+            covers.withColumn("winner", F.expr(winner)), unsolved="count_if(winner IS NULL)"
         )
-        solved = covers.where("winner IS NOT NULL")
-        pending, stats = checkpoint_and_measure(pending.join(solved, "search", "left_anti"))
-
-    steps = steps.where("winner IS NULL OR guess_no <= winner")
-    steps = steps.join(positions.select("search", "id", "coords", "name"), ["search", "id", "coords"])
-    steps = steps.join(searches.table.select(*keys, "search"), "search")
-    steps = steps.withColumns({"id": F.col("name"), "accepted": F.expr("guess_no <=> winner")})
-    return steps.select(*keys, *_STEP_COLUMNS)
+        waves.append(covers.where("winner IS NULL OR guess_no <= winner"))
+        unsolved = covers.where("winner IS NULL")
+        pending = aggregate(unsolved, ["search", "r_init", "r_second"], next_guess="max(guess_no) + 1")
+
+    steps = reduce(DataFrame.union, waves).join(searches.table.select(*keys, "search"), "search")
+    names = positions.select("search", "id", "coords", "name")
+    named = Lookup(steps, ["search", "id", "coords"], dimension(rows) + 16).onto(names)
+    named = named.withColumns({"id": F.col("name"), "accepted": F.expr("guess_no <=> winner")})
+    return named.select(*keys, *_STEP_COLUMNS)
+
+
+def _try_wave(
+    searches: DataFrame, positions: DataFrame, k: int, ranking: float, covering: float
+) -> DataFrame:
+    """The covers for the `next_guess` of each search and the few guesses after it."""
+    wave = f"explode(sequence(next_guess, next_guess + {_GUESSES_PER_WAVE - 1})) AS guess_no"
+    problems = searches.selectExpr("*", wave).selectExpr(
+        "*",
+        f"search * {_GUESSES_PER_WAVE} + guess_no - next_guess AS problem",
+        "IF(guess_no = 1, r_init, r_second * pow(2, guess_no - 2)) AS r",
+        f"{double(ranking)} * r AS radius",
+        f"{double(covering)} * r AS reach",
+    )
+    problems = Lookup(problems, ["search"], width=9)
+    copies = problems.onto(positions, columns=["problem"]).drop("search", "name")
+    return cover_problems(copies, problems.table, k)
 
 
 def _with_second_radius(searches: DataFrame, positions: DataFrame, any_zero: bool) -> DataFrame:

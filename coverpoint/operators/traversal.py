@@ -1,7 +1,7 @@
 """Farthest-first traversal of a whole table, or of each of its keys."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverpoint.kernels.arrays import id_order, sum_by, to_lists, to_matrix
 from coverpoint.kernels.traversal import traverse
-from coverpoint.operators.groups import group_sizes, per_group, rows_by_key
+from coverpoint.operators.groups import WHOLE_TABLE, as_one_group, group_sizes, join_on, per_group, rows_by_key
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -20,7 +20,7 @@ from coverpoint.operators.points import (
     with_dimension,
 )
 from coverpoint.parameters import Keys, key_columns, require_integer
-from coverpoint.runtime import TASK_VALUES, checkpoint_and_measure, task_count
+from coverpoint.runtime import BROADCAST_VALUES, TASK_VALUES, checkpoint, checkpoint_and_measure, task_count
 
 _PICKS = (
     "pick_idx int, id bigint, coords array<double>, weight bigint, "
@@ -47,8 +47,8 @@ def farthest_first(
 
     The first pick has the lowest id, or is drawn from `seed`. Each further pick is the point
     farthest from the earlier ones, until `size` is reached or every position is taken. `size`
-    and `seed` may name columns among `by`. If the caller knows an upper bound `n_rows` on the
-    table, a counting pass may be saved.
+    and `seed` may name columns among `by`. An upper bound `n_rows` on the rows of any key may
+    save a counting pass. Without keys, the table is read a few times and never shuffled.
 
     Returns the keys, `pick_idx`, `id`, `coords`, `weight` (of the points nearest to the pick),
     `gap` (the distance to the nearest earlier pick), `reach` (to the farthest of its points) and
@@ -58,40 +58,12 @@ def farthest_first(
     if size not in keys:
         require_integer("size", size, 1)
     points = checked_points(points)
-    dim = dimension(points)
     draw = "bigint(id)" if seed is None else f"xxhash64(bigint(id), bigint({seed}))"
     rows = points.selectExpr(
         *keys, "bigint(id) AS id", "coords", f"{weight_of(points)} AS weight", f"{draw} AS draw"
     )
-    cores = task_count(rows, 0)
-    capacity = max(1, TASK_VALUES.of(rows) // (dim + 3))
-
-    def in_one_task(groups: DataFrame, total: int) -> DataFrame:
-        spread = groups.repartition(task_count(rows, total * (dim + 3)), *keys)
-        return per_group(spread, keys, partial(_pick, size=size), _PICKS)
-
-    if not keys:
-        n_shards = max(cores, math.ceil(2 * (n_rows or rows.count()) / capacity))
-        sharded = rows.withColumn("n_shards", F.lit(n_shards))
-        picks = _pick_in_shards(sharded, keys, size, n_shards, n_shards)
-    elif n_rows is not None and n_rows <= min(capacity, _QUICK_ROWS):
-        picks = in_one_task(rows, n_rows)
-    else:
-        sizes = group_sizes(rows, keys)
-        largest, total = sizes.stats["largest"], sizes.stats["total"]
-        capacity = min(capacity, max(_QUICK_ROWS, 2 * total // cores))
-        if largest <= capacity:
-            picks = in_one_task(rows, total)
-        else:
-            is_large, shard_rows = f"group_size > {capacity}", max(1, capacity // 4)
-            small = sizes.onto(rows, "left_anti", where=is_large)
-            large = sizes.onto(rows, where=is_large).selectExpr(
-                "*", f"int(ceil(group_size / {shard_rows})) AS n_shards"
-            )
-            n_shards, n_tasks = math.ceil(largest / shard_rows), task_count(rows, total * (dim + 3))
-            sharded = _pick_in_shards(large, keys, size, n_shards, n_tasks)
-            picks = in_one_task(small, total).unionByName(sharded)
-    return with_dimension(picks, dim)
+    picks = _pick_per_key(rows, keys, size, n_rows) if keys else _pick_in_partitions(rows, size)
+    return with_dimension(picks, dimension(points))
 
 
 def summarize_partitions(points: DataFrame, size: int, by: Keys = ()) -> DataFrame:
@@ -105,7 +77,7 @@ def summarize_partitions(points: DataFrame, size: int, by: Keys = ()) -> DataFra
     require_integer("size", size, 1)
     points = checked_points(points)
     rows = points.selectExpr(*keys, "bigint(id) AS id", "coords", f"{weight_of(points)} AS weight")
-    chunk_rows = max(1, TASK_VALUES.of(rows) // (4 * (dimension(rows) + 3)))
+    chunk_rows = max(1, _capacity(rows) // 4)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_rows):
@@ -120,6 +92,10 @@ def summarize_partitions(points: DataFrame, size: int, by: Keys = ()) -> DataFra
     return rows.mapInArrow(summarize, rows.schema)
 
 
+def _capacity(rows: DataFrame) -> int:
+    return max(1, TASK_VALUES.of(rows) // (dimension(rows) + 3))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -173,35 +149,85 @@ def _merge(proposals: pa.Table, size: int | str) -> dict:
     return {**picks, "confirmed": np.full(len(picks["id"]), proposals["confirmed"].to_numpy().all())}
 
 
-def _pick_in_shards(
-    rows: DataFrame, keys: list[str], size: int | str, most_shards: int, n_tasks: int
+def _pick_per_key(rows: DataFrame, keys: list[str], size: int | str, n_rows: int | None) -> DataFrame:
+    """Traverse each key in one task, unless it is too large for one or would hold up the stage."""
+    capacity, width = _capacity(rows), dimension(rows) + 3
+
+    def in_one_task(groups: DataFrame, n_tasks: int) -> DataFrame:
+        return per_group(groups.repartition(n_tasks, *keys), keys, partial(_pick, size=size), _PICKS)
+
+    if n_rows is not None and n_rows <= min(capacity, _QUICK_ROWS):
+        return in_one_task(rows, task_count(rows, n_rows * width))
+    sizes = group_sizes(rows, keys)
+    largest, total = sizes.stats["largest"], sizes.stats["total"]
+    n_tasks = task_count(rows, total * width)
+    capacity = min(capacity, max(_QUICK_ROWS, 2 * total // task_count(rows, 0)))
+    if largest <= capacity:
+        return in_one_task(rows, n_tasks)
+
+    is_large, shard_rows = f"group_size > {capacity}", max(1, capacity // 4)
+    counts = sizes.table.where(is_large)
+    n_shards, shard = f"int(ceil(group_size / {shard_rows}))", [*keys, "shard"]
+    positions = distinct_positions(
+        sizes.onto(rows, where=is_large), [*keys, "group_size"], draw="min(draw)"
+    )
+    shards = positions.withColumn("shard", F.expr(f"int(pmod(xxhash64(coords), {n_shards}))"))
+    # The shards keep this partitioning, so a pass shuffles only picks and proposals.
+    shards = shards.repartition(n_tasks, *shard).sortWithinPartitions(*shard).persist()
+
+    def propose(current: DataFrame | None) -> DataFrame:
+        if current is not None:
+            every_shard = f"explode(sequence(0, {n_shards} - 1)) AS shard"
+            current = join_on(current, counts, keys).selectExpr("*", every_shard)
+        return per_group(shards, shard, partial(_propose, size=size), _PROPOSALS, other=current)
+
+    try:
+        large = _until_confirmed(propose, keys, size, math.ceil(largest / shard_rows))
+    finally:
+        shards.unpersist()
+    return in_one_task(sizes.onto(rows, "left_anti", where=is_large), n_tasks).unionByName(large)
+
+
+def _pick_in_partitions(rows: DataFrame, size: int) -> DataFrame:
+    """Traverse a whole table with its partitions as the shards. The current picks are broadcast."""
+    chunk_rows = max(1, _capacity(rows) // 4)
+    if size * (dimension(rows) + 3) > BROADCAST_VALUES.of(rows):
+        return _pick_per_key(checkpoint(as_one_group(rows)), [WHOLE_TABLE], size, None).drop(WHOLE_TABLE)
+
+    def propose(current: DataFrame | None) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(current and current.toArrow())
+
+        def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in _chunks(batches, chunk_rows):
+                yield pa.record_batch(_propose(chunk, shared.value, size=size))
+
+        proposals = rows.mapInArrow(in_partition, _PROPOSALS)
+        return as_one_group(proposals).withColumn("shard", F.spark_partition_id())
+
+    return _until_confirmed(propose, [WHOLE_TABLE], size, rows.rdd.getNumPartitions()).drop(WHOLE_TABLE)
+
+
+def _until_confirmed(
+    propose: Callable[[DataFrame | None], DataFrame],
+    keys: list[str],
+    size: int | str,
+    n_shards: int,
 ) -> DataFrame:
-    """The exact traversal of groups that are each spread over their `n_shards` tasks.
+    """The exact traversal of groups that are each spread over up to `n_shards` tasks.
 
     Every shard traverses its own points together with the current picks, and the new picks are
     the traversal of what the shards propose. If the first t picks are right, the shard that
     holds the next one proposes it, so each pass gains at least one pick and usually many. Once
     no shard proposes anything new, the picks are final and that pass has also weighed them.
-    The shards keep their partitioning, so only picks and proposals are shuffled in a pass.
     """
-    group, shard = [*keys, "n_shards"], [*keys, "n_shards", "shard"]
-    propose, merge = partial(_propose, size=size), partial(_merge, size=size)
-    positions = distinct_positions(rows, group, draw="min(draw)")
-    shards = positions.withColumn("shard", F.expr("int(pmod(xxhash64(coords), n_shards))"))
-    shards = shards.repartition(n_tasks, *shard).sortWithinPartitions(*shard).persist()
-    try:
-        proposals = per_group(shards, shard, propose, _PROPOSALS)
-        while True:
-            for _ in range(math.ceil(math.log(most_shards, _MERGE_FAN_IN)) - 1):
-                wider = proposals.withColumn("shard", F.expr(f"shard div {_MERGE_FAN_IN}"))
-                proposals = per_group(wider, shard, merge, _PROPOSALS)
-            merged = per_group(proposals, group, merge, _PROPOSALS)
-            picks, stats = checkpoint_and_measure(merged, unconfirmed="count_if(NOT confirmed)")
-            if not stats["unconfirmed"]:
-                return picks.drop("n_shards", "draw", "confirmed")
-            current = picks.selectExpr(
-                "* EXCEPT (weight)", "0L AS weight", "explode(sequence(0, n_shards - 1)) AS shard"
-            )
-            proposals = per_group(shards, shard, propose, _PROPOSALS, other=current)
-    finally:
-        shards.unpersist()
+    merge, current = partial(_merge, size=size), None
+    while True:
+        proposals = propose(current)
+        for _ in range(math.ceil(math.log(max(1, n_shards), _MERGE_FAN_IN)) - 1):
+            wider = proposals.withColumn("shard", F.expr(f"shard div {_MERGE_FAN_IN}"))
+            proposals = per_group(wider, [*keys, "shard"], merge, _PROPOSALS)
+        merged = per_group(proposals, keys, merge, _PROPOSALS)
+        picks, stats = checkpoint_and_measure(merged, unconfirmed="count_if(NOT confirmed)")
+        if not stats["unconfirmed"]:
+            return picks.drop("draw", "confirmed")
+        current = picks.withColumn("weight", F.expr("0L"))

@@ -55,7 +55,9 @@ def stream_ingest_point_files(
     """Load text files from an inbox into `points` and `quarantine`, and account for every file."""
     lines = tables.read_table(spark, data_dir, "point_lines")
     outputs = Outputs(spark, out_dir, "point-file-stream")
-    points, quarantine, inbox = map(outputs.table, ("points", "quarantine", "inbox"))
+    inbox = outputs.table("inbox")
+    points = outputs.table("points", "dataset string, file_name string, coords array<double>")
+    quarantine = outputs.table("quarantine", "dataset string, file_name string, line_text string")
     dataset, file_name = text.landed_names("_metadata.file_path")
     for number in range(N_BATCHES):
         delivery = lines.where(f"pmod(xxhash64(dataset, file_name), {N_BATCHES}) = {number}")

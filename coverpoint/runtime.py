@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -73,11 +73,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `frame` and, in the same job, evaluate `n_rows` and other SQL aggregates."""
+def write_and_reread(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for the state of a loop that joins it with itself.
+
+    A checkpoint keeps the size estimate of its plan. Each join multiplies such estimates, and
+    after some passes the optimizer would spend its time on numbers with millions of digits.
+    """
+    folder = work_folder(frame.sparkSession, "state")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def checkpoint_and_measure(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `frame` and, in the same job, evaluate `n_rows` and other SQL aggregates."""
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    saved = checkpoint(frame.observe(observation, F.expr("count(1) AS n_rows"), *measures))
+    saved = save(frame.observe(observation, F.expr("count(1) AS n_rows"), *measures))
     return saved, observation.get
 
 
