@@ -229,7 +229,7 @@ def _with_offers(
 
 def _take_nearest(points: DataFrame, ids: str) -> DataFrame:
     """Turn `_offers` into the first smallest `squared_dist`, and its `center_id` among `ids`."""
-    winner = f"element_at({ids}, int(array_position(_offers, array_min(_offers)))) AS center_id"
+    winner = f"try_element_at({ids}, int(array_position(_offers, array_min(_offers)))) AS center_id"
     # A generator stops the optimizer from copying all the offers into every later filter.
     nearest = f"inline(array(struct({winner}, array_min(_offers) AS squared_dist)))"
     return points.selectExpr("* EXCEPT (_offers)", nearest)

@@ -195,7 +195,8 @@ def per_group(
     grouping = [F.expr(key) for key in keys]
     if other is None:
         return rows.groupBy(*grouping).applyInArrow(lambda group: run(group), output)
-    pairs = rows.groupBy(*grouping).cogroup(other.groupBy(*grouping))
+    # Spark cannot tell the two sides' columns apart if they stem from the same table.
+    pairs = rows.groupBy(*grouping).cogroup(other.toDF(*other.columns).groupBy(*grouping))
     return pairs.applyInArrow(lambda group, partner: run(group, partner), output)
 
 

@@ -1,7 +1,9 @@
 """Moving test data between NumPy, DuckDB and Spark, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -90,3 +92,9 @@ def assert_same(actual, expected, tolerance: float = 0.0) -> None:
             a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=tolerance))
             for a, b in zip(got, wanted, strict=True)
         ), (got, wanted)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
