@@ -25,9 +25,10 @@ def vector(values: Iterable[float]) -> str:
 
 
 def _sum_of_squares(term: Callable[[int | str], str], dim: int) -> str:
+    """`pow(x, 2)` is exactly `x * x`, and generates the code for `x` only once."""
     if dim <= UNROLLED_DIMENSIONS:
-        return "(" + " + ".join(f"({term(i)}) * ({term(i)})" for i in range(dim)) + ")"
-    square = f"({term('_axis')}) * ({term('_axis')})"
+        return "(" + " + ".join(f"pow({term(axis)}, 2D)" for axis in range(dim)) + ")"
+    square = f"pow({term('_axis')}, 2D)"
     return f"aggregate(sequence(0, {dim - 1}), 0D, (_sum, _axis) -> _sum + {square})"
 
 

@@ -14,5 +14,6 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 def parse_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add `coords`: the numbers of a well-formed line, and null for any other line."""
     numbers = f"IF({text} RLIKE r'{_LINE}', CAST(split({text}, ',') AS array<double>), NULL)"
-    finite = f"IF({all_finite('coords')}, coords, NULL)"
-    return lines.withColumn("coords", F.expr(numbers)).withColumn("coords", F.expr(finite))
+    # A generator stops the optimizer from repeating the parse in every later filter.
+    parsed = lines.selectExpr("*", f"explode(array({numbers})) AS coords")
+    return parsed.withColumn("coords", F.expr(f"IF({all_finite('coords')}, coords, NULL)"))

@@ -22,15 +22,7 @@ from coverpoint.kernels.nearest import (
     nearest_centers,
     nearest_squares,
 )
-from coverpoint.operators.groups import (
-    Lookup,
-    aggregate,
-    per_group,
-    rows_by_key,
-    sorted_list,
-    split_into_lanes,
-    top_rows,
-)
+from coverpoint.operators.groups import Lookup, aggregate, sorted_list, split_into_lanes, top_rows
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -38,14 +30,9 @@ from coverpoint.operators.points import (
     weight_of,
     with_dimension,
 )
+from coverpoint.operators.tasks import per_cogroup, rows_by_key
 from coverpoint.parameters import require_nonnegative
-from coverpoint.runtime import (
-    BROADCAST_VALUES,
-    INLINE_VALUES,
-    LANE_ROWS,
-    checkpoint,
-    task_count,
-)
+from coverpoint.runtime import BROADCAST_VALUES, INLINE_VALUES, LANE_ROWS, checkpoint, task_count
 
 _NEAREST = "center_id bigint, squared_dist double"
 _CENTERS_PER_REGION = 20_000
@@ -285,7 +272,7 @@ def _assign_by_region(
         n_tasks = task_count(points, (lanes.n_left + lanes.n_right) * dim)
         left, right = (side.repartition(n_tasks, *lanes.keys) for side in (lanes.left, lanes.right))
         schema = f"coords array<double>, _excluded bigint, {_NEAREST}"
-        found = per_group(left, lanes.keys, search_region, schema, other=right)
+        found = per_cogroup(left, right, lanes.keys, search_region, schema)
         return found.drop(*lanes.keys[1:])
 
     contenders = top_rows(centers.table, ["coords"], "center_id", 2)

@@ -13,7 +13,13 @@ from coverpoint.operators.points import bucket_of, checked_points
 from coverpoint.operators.scoring import objective
 from coverpoint.operators.solver import accepted_centers, radius_search, task_capacity
 from coverpoint.operators.traversal import farthest_first
-from coverpoint.parameters import FitParameters, Keys, balanced_buckets, key_columns, require_integer
+from coverpoint.parameters import (
+    FitParameters,
+    Keys,
+    balanced_buckets,
+    key_columns,
+    require_integer,
+)
 from coverpoint.runtime import checkpoint, checkpoint_and_measure
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 
 from coverpoint.functions.geometry import bounding_box, box_gap, dist
 from coverpoint.kernels.arrays import distance, squared_gap, squared_span, to_matrix
-from coverpoint.operators.groups import Lookup, aggregate, per_group, top_rows
+from coverpoint.operators.groups import Lookup, aggregate, top_rows
 from coverpoint.operators.neighbors import weigh_positions
 from coverpoint.operators.points import checked_points, dimension, distinct_positions
+from coverpoint.operators.tasks import per_cogroup
 from coverpoint.operators.tiles import radius_cell
 from coverpoint.parameters import require_integer, require_nonnegative
 from coverpoint.runtime import checkpoint, small_table, write_and_reread
@@ -75,7 +76,7 @@ def cover_problems(positions: DataFrame, problems: DataFrame, k: int) -> DataFra
         peaks = _cell_peaks(checkpoint(_contenders(positions, state)))
         peaks = top_rows(peaks, ["problem"], "ball_weight DESC, id", shortlist)
         fields = ", ".join(f"{name} {kind}" for name, kind in state.table.drop("problem").dtypes)
-        state = saved(per_group(state.table, ["problem"], advance, fields, other=peaks))
+        state = saved(per_cogroup(state.table, peaks, ["problem"], advance, fields))
     return _with_covered_weights(positions, state, problems.columns)
 
 

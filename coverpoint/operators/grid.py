@@ -69,18 +69,19 @@ class GridJoin:
             n_tasks = task_count(left, (n_left + n_right) * width + n_pairs * _VALUES_PER_PAIR)
             right = right.repartition(n_tasks, *keys).hint("shuffle_hash")
             joined = left.repartition(n_tasks, *keys).join(right, keys)
-        lo = self._shape[0]
-        at_home = (
-            f"cell{axis} = {grid_index(f'greatest(a_{lo}[{axis}], b_{lo}[{axis}])', self._side)}"
-            for axis in self._axes
-        )
-        return joined.where(" AND ".join([f"({condition})", *at_home]))
+        return joined.where(f"(a_spills & b_spills) = 0 AND ({condition})")
 
     def _in_cells(self, rows: DataFrame, prefix: str, unchanged: Sequence[str]) -> DataFrame:
+        """Copy rows to their cells. `spills` has a bit for each axis on which a copy has moved."""
         lo, hi = self._shape
-        columns = [c if c in unchanged else f"{c} AS {prefix}_{c}" for c in rows.columns]
+        cells, spills = [], []
         for axis in self._axes:
             top = f"least({hi}[{axis}] + {self._stretch}, {double(sys.float_info.max)})"
             first, last = grid_index(f"{lo}[{axis}]", self._side), grid_index(top, self._side)
-            columns.append(f"explode(sequence({first}, {last})) AS cell{axis}")
-        return rows.selectExpr(*columns)
+            cells.append(f"posexplode(sequence({first}, {last})) AS (step{axis}, cell{axis})")
+            spills.append(f"IF(step{axis} > 0, {2**axis}, 0)")
+        return rows.selectExpr("*", *cells).selectExpr(
+            *(name if name in unchanged else f"{name} AS {prefix}_{name}" for name in rows.columns),
+            *(f"cell{axis}" for axis in self._axes),
+            f"{' + '.join(spills)} AS {prefix}_spills",
+        )

@@ -4,12 +4,8 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from coverpoint.runtime import BROADCAST_VALUES, checkpoint, checkpoint_and_measure
 
@@ -17,6 +13,7 @@ Kernel = Callable[..., dict[str, Any]]
 
 WHOLE_TABLE = "_whole"
 _BUSY_KEYS = 10_000
+_LARGEST_LIMIT = 2**31 - 1
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:
@@ -48,7 +45,12 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFr
         rank = F.expr(f"row_number() OVER ({partition} ORDER BY {order})")
         return frame.withColumn("rank", rank).where(f"rank <= {n}")
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not keys:
+        terms = [term.strip() for term in order.split(", ")]
+        columns = [F.expr(term.removesuffix(" DESC")) for term in terms]
+        ascending = [not term.endswith(" DESC") for term in terms]
+        rows = rows.orderBy(columns, ascending=ascending).limit(min(n, _LARGEST_LIMIT))
+    elif n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = cut(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"]).drop("_part")
     return cut(rows, keys)
 
@@ -83,9 +85,13 @@ class Lookup:
         **measures: str,
     ):
         self.table, self.stats = checkpoint_and_measure(table, save, **measures)
-        self.keys = list(keys)
+        self.keys, self._width = list(keys), width
         self._broadcast_rows = BROADCAST_VALUES.of(table) // width
 
+    def only(self, condition: str) -> "Lookup":
+        """The entries that meet `condition`, measured anew, since they may be few enough to copy."""
+        return Lookup(self.table.where(condition), self.keys, self._width)
+
     def onto(
         self,
         rows: DataFrame,
@@ -167,44 +173,3 @@ def split_into_lanes(
 
     lane_keys = [*keys, "left_lane", "right_lane"]
     return Lanes(in_lanes(left, "left", "right"), in_lanes(right, "right", "left"), lane_keys, *totals)
-
-
-def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    kernel: Kernel,
-    schema: str,
-    other: DataFrame | None = None,
-) -> DataFrame:
-    """Run `kernel` on each group as an Arrow table. The caller has bounded the group sizes.
-
-    The kernel returns the columns of `schema`, or nothing for no rows, and the key columns are
-    put in front of them. With `other`, it also gets the rows of that table for the same key.
-    """
-    keys = list(keys)
-    output = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
-    arrow_output = to_arrow_schema(output)
-
-    def run(*tables: pa.Table) -> pa.Table:
-        columns = kernel(*tables) if tables[0].num_rows else {}
-        if not columns:
-            return arrow_output.empty_table()
-        first_row = np.zeros(len(next(iter(columns.values()))), dtype=np.int32)
-        return pa.table({key: tables[0][key].take(first_row) for key in keys} | columns, arrow_output)
-
-    grouping = [F.expr(key) for key in keys]
-    if other is None:
-        return rows.groupBy(*grouping).applyInArrow(lambda group: run(group), output)
-    # Spark cannot tell the two sides' columns apart if they stem from the same table.
-    pairs = rows.groupBy(*grouping).cogroup(other.toDF(*other.columns).groupBy(*grouping))
-    return pairs.applyInArrow(lambda group, partner: run(group, partner), output)
-
-
-def rows_by_key(table: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
-    """The ascending row numbers of each key of a table that a task holds."""
-    rows = np.arange(table.num_rows)
-    if not keys:
-        return [rows]
-    numbered = table.select(keys).append_column("_row", pa.array(rows))
-    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-    return [members.values.to_numpy() for members in groups["_row_list"]]

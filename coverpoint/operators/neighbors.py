@@ -12,7 +12,7 @@ from coverpoint.functions.geometry import bounding_box, dist, double, grid_index
 from coverpoint.kernels.arrays import squared_distance, to_matrix
 from coverpoint.kernels.nearest import box_tree
 from coverpoint.operators.grid import GridJoin
-from coverpoint.operators.groups import WHOLE_TABLE, Lookup, aggregate, as_one_group, rows_by_key
+from coverpoint.operators.groups import WHOLE_TABLE, Lookup, aggregate, as_one_group
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -22,6 +22,7 @@ from coverpoint.operators.points import (
     weight_of,
     with_dimension,
 )
+from coverpoint.operators.tasks import rows_by_key
 from coverpoint.operators.tiles import pack_tiles, weigh_tiles
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
 from coverpoint.runtime import LANE_ROWS, checkpoint, checkpoint_and_measure, task_count
@@ -136,7 +137,7 @@ def weigh_positions(
     if partners_per_row <= LANE_ROWS.of(positions) / 4:
         return _weigh_pairs(join)
     # At about this size, the work on pairs of tiles and on pairs of points is in balance.
-    tile_rows = min(1024, math.ceil(2 * partners_per_row ** (1 / 3)))
+    tile_rows = min(4096, math.ceil(6 * partners_per_row ** (1 / 3)))
     n_tasks = task_count(positions, join.lanes.n_left * (dim + 2))
     tiles = pack_tiles(positions, radius, join.constants, tile_rows, n_tasks)
     return weigh_tiles(tiles, radius, dim, keys, peaks_only, n_tasks)

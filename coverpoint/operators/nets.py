@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from coverpoint.functions.geometry import double, grid_index
 from coverpoint.kernels.arrays import to_matrix
 from coverpoint.kernels.sketch import thin
-from coverpoint.operators.groups import per_group, top_rows
+from coverpoint.operators.groups import top_rows
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -18,6 +18,7 @@ from coverpoint.operators.points import (
     with_dimension,
 )
 from coverpoint.operators.scoring import uncovered
+from coverpoint.operators.tasks import per_group
 from coverpoint.parameters import require_nonnegative
 from coverpoint.runtime import checkpoint, checkpoint_and_measure
 

@@ -20,7 +20,6 @@ from coverpoint.operators.groups import (
     aggregate,
     as_one_group,
     group_sizes,
-    per_group,
     top_rows,
 )
 from coverpoint.operators.neighbors import closest_distinct_pair
@@ -31,6 +30,7 @@ from coverpoint.operators.points import (
     weight_of,
     with_dimension,
 )
+from coverpoint.operators.tasks import per_group
 from coverpoint.operators.traversal import farthest_first, summarize_partitions
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
 from coverpoint.runtime import SOLVER_WORK, checkpoint, checkpoint_and_measure, task_count
@@ -115,18 +115,18 @@ def radius_search(
     by_joins = partial(_search_by_joins, keys=keys, k=k, z=z, alpha=alpha, every_guess=every_guess)
 
     if n_rows is not None and n_rows <= capacity:
-        spread = rows.repartition(task_count(rows, 0), *keys) if by else rows
-        steps = per_group(spread, keys, kernel, _STEPS)
+        steps = per_group(rows, keys, kernel, _STEPS, task_count(rows, 0) if by else None)
     elif keys == [WHOLE_TABLE]:
         steps = by_joins(rows)
     else:
         sizes = group_sizes(rows, keys)
-        is_large, any_large = f"group_size > {capacity}", sizes.stats["largest"] > capacity
-        small = sizes.onto(rows, "left_anti", where=is_large) if any_large else rows
-        small = small.repartition(task_count(rows, sizes.stats["total"] * (dim + 3)), *keys)
-        steps = per_group(small, keys, kernel, _STEPS)
-        if any_large:
-            steps = steps.unionByName(by_joins(sizes.onto(rows, "left_semi", where=is_large)))
+        n_tasks = task_count(rows, sizes.stats["total"] * (dim + 3))
+        if sizes.stats["largest"] <= capacity:
+            steps = per_group(rows, keys, kernel, _STEPS, n_tasks)
+        else:
+            large = sizes.only(f"group_size > {capacity}")
+            steps = per_group(large.onto(rows, "left_anti"), keys, kernel, _STEPS, n_tasks)
+            steps = steps.unionByName(by_joins(large.onto(rows, "left_semi")))
     return with_dimension(steps.drop(WHOLE_TABLE), dim)
 
 

@@ -4,7 +4,6 @@ import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coverpoint.functions.utc import utc_date, utc_hour
 from coverpoint.operators.fit import build_coreset, solve_coreset
@@ -67,7 +66,7 @@ def merge_into_hours(
     )
     stored = archive.history().where(f"hour_start >= timestamp_micros({touched.stats['earliest']})")
     affected = touched.onto(stored.select(*arrived.columns), "left_semi")
-    summaries.write(farthest_first(affected, size, "hour_start"), batch_no)
+    summaries.upsert(farthest_first(affected, size, "hour_start"), ["hour_start"], batch_no)
 
 
 def fit_days(hourly: DataFrame, parameters: FitParameters, day: str = "day") -> DataFrame:

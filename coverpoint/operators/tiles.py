@@ -4,12 +4,18 @@ Nearby points are packed into tiles of bounded size. Most pairs of tiles are set
 bounding boxes, and points are compared only where the edge of a ball may cut through a tile.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coverpoint.functions.geometry import bounding_box, box_gap, box_span, dist, grid_index
+from coverpoint.functions.geometry import bounding_box, box_gap, box_span, grid_index
+from coverpoint.kernels.arrays import to_lists
+from coverpoint.kernels.cover import weight_near
 from coverpoint.operators.grid import BOX, GridJoin
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import dimension, per_position
@@ -17,6 +23,7 @@ from coverpoint.runtime import checkpoint
 
 _CELL_AXES = 3
 _CURVE_BITS = 51
+_GAINS = "sure bigint, id bigint, coords array<double>, gained bigint"
 
 
 def radius_cell(radius: str, dim: int) -> list[str]:
@@ -83,25 +90,33 @@ def weigh_tiles(
         rivals = Lookup(aggregate(bounds, cell, rival="max(sure)"), cell, width=8)
         bounds = rivals.onto(bounds, condition="at_most >= rival")
 
-    unsure = near.where("NOT inside").selectExpr("a_tile", "b_tile AS tile")
-    work = bounds.select(*join.constants, "a_tile", "sure").join(unsure, "a_tile", "left")
-    work = work.join(tiles.select("tile", "lo", "hi", "weight", "members"), "tile", "left")
-    own = tiles.selectExpr("tile AS a_tile", "members AS own").repartition(n_tasks, "a_tile")
-    work = work.repartition(n_tasks, "a_tile").join(own.hint("shuffle_hash"), "a_tile")
-    return _weigh_members(work, radius, dim, join.constants)
-
-
-def _weigh_members(work: DataFrame, radius: str, dim: int, keys: Sequence[str]) -> DataFrame:
-    """Add to what a tile is `sure` of what each of its `own` points reaches of the other tiles."""
-    probe = ("probe.coords", "probe.coords")
-    probes = work.selectExpr("* EXCEPT (own)", "explode(own) AS probe").selectExpr(
-        "*",
-        "probe.id",
-        "probe.coords",
-        f"{box_span(probe, BOX, dim)} < {radius} AS inside",
-        f"{box_gap(probe, BOX, dim)} < {radius} AS touches",
-    )
-    pairs = probes.selectExpr("*", "explode_outer(IF(touches AND NOT inside, members, NULL)) other")
-    is_near = f"{dist('coords', 'other.coords', dim)} < {radius}"
-    total = f"max(sure) + sum(IF(inside, weight, IF({is_near}, other.weight, 0)))"
-    return per_position(pairs, [*keys, "a_tile", "id"], dim, ball_weight=total).drop("a_tile")
+    unsure = near.where("NOT inside").selectExpr("a_tile", "b_tile")
+    work = bounds.selectExpr(*join.constants, f"{radius} AS _radius", "a_tile", "sure")
+    work = work.join(unsure, "a_tile", "left")
+    others = tiles.selectExpr("tile b_tile", "flatten(members.coords) others", "members.weight")
+    own = tiles.selectExpr("tile a_tile", "members.id", "flatten(members.coords) own")
+    work = work.join(others, "b_tile", "left").repartition(n_tasks, "a_tile")
+    work = work.join(own.repartition(n_tasks, "a_tile").hint("merge"), "a_tile")
+
+    constants = join.constants
+    schema = work.select(*constants).schema.fields + StructType.fromDDL(_GAINS).fields
+    gains = work.mapInArrow(lambda batches: _gains(batches, constants, dim), StructType(schema))
+    return per_position(gains, [*constants, "id"], dim, ball_weight="max(sure) + sum(gained)")
+
+
+def _gains(
+    batches: Iterator[pa.RecordBatch], constants: list[str], dim: int
+) -> Iterator[pa.RecordBatch]:
+    """What each of a tile's `own` points reaches of the `others` that a batch pairs it with."""
+    for batch in filter(len, batches):
+        edges = [0, *np.flatnonzero(np.diff(batch["a_tile"])) + 1, len(batch)]
+        results = []
+        for pairs in (batch[begin:end] for begin, end in pairwise(edges)):
+            own = pairs["own"][0].values.to_numpy().reshape(-1, dim)
+            others = pairs["others"].flatten().to_numpy().reshape(-1, dim)
+            weights, radius = pairs["weight"].flatten().to_numpy(), pairs["_radius"][0].as_py()
+            shared = {name: pa.repeat(pairs[name][0], len(own)) for name in [*constants, "sure"]}
+            gained = weight_near(own, others, weights, radius)
+            each = {"id": pairs["id"][0].values, "coords": to_lists(own), "gained": gained}
+            results.append(pa.record_batch(shared | each))
+        yield pa.concat_batches(results)

@@ -1,31 +1,59 @@
 """Following clusters from one day to the next."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverpoint.functions.geometry import dist, double
+from coverpoint.kernels.arrays import distance, to_lists, to_matrix
 from coverpoint.operators.assignment import assign_within_keys
 from coverpoint.operators.fit import as_centers
 from coverpoint.operators.groups import Lookup, aggregate
-from coverpoint.operators.points import checked_points, dimension
-from coverpoint.operators.scoring import objective
+from coverpoint.operators.points import checked_points, dimension, with_dimension
+from coverpoint.operators.selection import largest_after
+from coverpoint.operators.tasks import per_group
 from coverpoint.operators.tight import tight_fit
 from coverpoint.runtime import checkpoint, checkpoint_and_measure
 
 
 def daily_clusters(points: DataFrame, day: str, k: int, z: int) -> DataFrame:
-    """Fit each `day` alone: `center_idx`, `id`, `coords`, and the inliers' `n_points` and `radius`.
+    """Fit each `day` alone, and join the balls that overlap into clusters.
 
-    A center with no more than `z` points is a spare one that was spent on outliers, and is left out.
+    Returns `cluster_no` (from the largest), the mean of its inliers as `coords`, their number
+    `n_points`, and a `radius` around the mean that holds them. A cluster of no more than `z`
+    points is a spare center that was spent on outliers, and is left out.
     """
-    points = checked_points(points)
+    points = checked_points(points).select(day, "id", "coords")
+    dim, ball = dimension(points), [day, "center_id"]
     centers = checkpoint(as_centers(tight_fit(points, k, z, day)))
     scored = assign_within_keys(points, centers, [day], k)
-    inliers = Lookup(objective(scored, z, day), [day]).onto(scored).where("dist <= objective")
-    sizes = aggregate(inliers, [day, "center_id"], n_points="count(1)", radius="max(dist)")
-    return centers.join(sizes.where(f"n_points > {z}"), [day, "center_id"]).drop("center_id")
+    objectives = Lookup(largest_after(scored, "dist", [z], [day]), [day], width=6)
+    mean = f"array({', '.join(f'avg(coords[{axis}])' for axis in range(dim))})"
+    inliers = objectives.onto(scored, condition="dist <= value")
+    balls = aggregate(inliers, ball, n_points="count(1)", radius="max(dist)", mean=mean)
+    schema = "cluster_no int, coords array<double>, n_points bigint, radius double"
+    clusters = per_group(balls.join(centers, ball), [day], _join_overlapping, schema)
+    return with_dimension(clusters.where(f"n_points > {z}"), dim)
 
 
-def link_days(clusters: DataFrame, day: str, moved_beyond: float = 0.5) -> DataFrame:
+def _join_overlapping(balls: pa.Table) -> dict:
+    balls = balls.sort_by("center_id")
+    centers, means = to_matrix(balls["coords"]), to_matrix(balls["mean"])
+    radii, sizes = balls["radius"].to_numpy(), balls["n_points"].to_numpy()
+    linked = distance(centers[:, None], centers) <= radii[:, None] + radii
+    for _ in range(len(linked).bit_length()):
+        linked = linked @ linked
+    clusters = sorted(np.unique(linked, axis=0), key=lambda members: -sizes[members].sum())
+    middles = np.array([np.average(means[members], 0, sizes[members]) for members in clusters])
+    return {
+        "cluster_no": np.arange(len(clusters)),
+        "coords": to_lists(middles),
+        "n_points": np.array(clusters) @ sizes,
+        "radius": np.where(clusters, distance(middles[:, None], centers) + radii, 0).max(axis=1),
+    }
+
+
+def link_days(clusters: DataFrame, day: str, moved_beyond: float = 0.25) -> DataFrame:
     """Say what became of each of `daily_clusters` on the next calendar day.
 
     Two clusters of consecutive days overlap if either holds the other's center. Those that are
@@ -38,30 +66,30 @@ def link_days(clusters: DataFrame, day: str, moved_beyond: float = 0.5) -> DataF
         clusters, first=f"coalesce(unix_date(min({day})), 0)", last=f"coalesce(unix_date(max({day})), 0)"
     )
     before = clusters.where(f"unix_date({day}) < {days['last']}").selectExpr(
-        f"date_add({day}, 1) AS {day}", "center_idx previous_idx", "coords was_at", "radius had_radius"
+        f"date_add({day}, 1) AS {day}", "cluster_no previous_no", "coords was_at", "radius had_radius"
     )
     overlaps = clusters.join(before, day).selectExpr(
         day,
-        "center_idx",
-        "previous_idx",
+        "cluster_no",
+        "previous_no",
         f"{dist('coords', 'was_at', dimension(clusters))} AS shift",
         "greatest(radius, had_radius) AS reach",
     )
     nearest = "row_number() OVER (PARTITION BY {}, {} ORDER BY shift, {}) = 1".format
     links = overlaps.where("shift <= reach").selectExpr(
         "*",
-        f"{nearest(day, 'center_idx', 'previous_idx')} AS is_source",
-        f"{nearest(day, 'previous_idx', 'center_idx')} AS is_heir",
+        f"{nearest(day, 'cluster_no', 'previous_no')} AS is_source",
+        f"{nearest(day, 'previous_no', 'cluster_no')} AS is_heir",
     )
     links = links.where("is_source OR is_heir")
     event = f"""CASE
-        WHEN previous_idx IS NULL THEN IF(unix_date({day}) = {days['first']}, 'initial', 'appeared')
-        WHEN center_idx IS NULL THEN 'vanished'
+        WHEN previous_no IS NULL THEN IF(unix_date({day}) = {days['first']}, 'initial', 'appeared')
+        WHEN cluster_no IS NULL THEN 'vanished'
         WHEN NOT is_heir THEN 'split'
         WHEN NOT is_source THEN 'merged'
         WHEN shift > {double(moved_beyond)} * reach THEN 'moved'
         ELSE 'stayed' END"""
-    fates = before.join(links, [day, "previous_idx"], "left")
-    return clusters.join(fates, [day, "center_idx"], "full").selectExpr(
-        *clusters.columns, "previous_idx", "shift", f"{event} AS event"
+    fates = before.join(links, [day, "previous_no"], "left")
+    return clusters.join(fates, [day, "cluster_no"], "full").selectExpr(
+        *clusters.columns, "previous_no", "shift", f"{event} AS event"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverpoint.kernels.arrays import id_order, sum_by, to_lists, to_matrix
 from coverpoint.kernels.traversal import traverse
-from coverpoint.operators.groups import WHOLE_TABLE, as_one_group, group_sizes, join_on, per_group, rows_by_key
+from coverpoint.operators.groups import WHOLE_TABLE, Lookup, as_one_group, group_sizes, join_on
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -19,8 +19,15 @@ from coverpoint.operators.points import (
     weight_of,
     with_dimension,
 )
+from coverpoint.operators.tasks import in_chunks, per_cogroup, per_group, rows_by_key
 from coverpoint.parameters import Keys, key_columns, require_integer
-from coverpoint.runtime import BROADCAST_VALUES, TASK_VALUES, checkpoint, checkpoint_and_measure, task_count
+from coverpoint.runtime import (
+    BROADCAST_VALUES,
+    TASK_VALUES,
+    checkpoint,
+    checkpoint_and_measure,
+    task_count,
+)
 
 _PICKS = (
     "pick_idx int, id bigint, coords array<double>, weight bigint, "
@@ -80,7 +87,7 @@ def summarize_partitions(points: DataFrame, size: int, by: Keys = ()) -> DataFra
     chunk_rows = max(1, _capacity(rows) // 4)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows):
+        for chunk in in_chunks(batches, chunk_rows):
             chunk = chunk.sort_by("id")
             coords, weights = to_matrix(chunk["coords"]), chunk["weight"].to_numpy()
             for members in rows_by_key(chunk, keys):
@@ -96,17 +103,6 @@ def _capacity(rows: DataFrame) -> int:
     return max(1, TASK_VALUES.of(rows) // (dimension(rows) + 3))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= n_rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if any(map(len, held)):
-        yield pa.Table.from_batches(held)
-
-
 def _pick(group: pa.Table, size: int | str, at_least: int = 1) -> dict:
     """Traverse one group. Rows that stand for other points may bring a `reach` of their own."""
     ids, coords = group["id"].to_numpy(), to_matrix(group["coords"])
@@ -154,7 +150,7 @@ def _pick_per_key(rows: DataFrame, keys: list[str], size: int | str, n_rows: int
     capacity, width = _capacity(rows), dimension(rows) + 3
 
     def in_one_task(groups: DataFrame, n_tasks: int) -> DataFrame:
-        return per_group(groups.repartition(n_tasks, *keys), keys, partial(_pick, size=size), _PICKS)
+        return per_group(groups, keys, partial(_pick, size=size), _PICKS, n_tasks)
 
     if n_rows is not None and n_rows <= min(capacity, _QUICK_ROWS):
         return in_one_task(rows, task_count(rows, n_rows * width))
@@ -165,46 +161,53 @@ def _pick_per_key(rows: DataFrame, keys: list[str], size: int | str, n_rows: int
     if largest <= capacity:
         return in_one_task(rows, n_tasks)
 
-    is_large, shard_rows = f"group_size > {capacity}", max(1, capacity // 4)
-    counts = sizes.table.where(is_large)
-    n_shards, shard = f"int(ceil(group_size / {shard_rows}))", [*keys, "shard"]
-    positions = distinct_positions(
-        sizes.onto(rows, where=is_large), [*keys, "group_size"], draw="min(draw)"
-    )
+    large = sizes.only(f"group_size > {capacity}")
+    sharded = _pick_in_shards(rows, large, size, max(1, capacity // 4), largest, n_tasks)
+    return in_one_task(large.onto(rows, "left_anti"), n_tasks).unionByName(sharded)
+
+
+def _pick_in_shards(
+    rows: DataFrame, sizes: Lookup, size: int | str, shard_rows: int, largest: int, n_tasks: int
+) -> DataFrame:
+    """Traverse the keys in `sizes`, each hashed by position into shards of about `shard_rows`."""
+    keys, shard = sizes.keys, [*sizes.keys, "shard"]
+    n_shards, kernel = f"int(ceil(group_size / {shard_rows}))", partial(_propose, size=size)
+    positions = distinct_positions(sizes.onto(rows), [*keys, "group_size"], draw="min(draw)")
     shards = positions.withColumn("shard", F.expr(f"int(pmod(xxhash64(coords), {n_shards}))"))
     # The shards keep this partitioning, so a pass shuffles only picks and proposals.
     shards = shards.repartition(n_tasks, *shard).sortWithinPartitions(*shard).persist()
 
     def propose(current: DataFrame | None) -> DataFrame:
-        if current is not None:
-            every_shard = f"explode(sequence(0, {n_shards} - 1)) AS shard"
-            current = join_on(current, counts, keys).selectExpr("*", every_shard)
-        return per_group(shards, shard, partial(_propose, size=size), _PROPOSALS, other=current)
+        if current is None:
+            return per_group(shards, shard, kernel, _PROPOSALS)
+        every_shard = f"explode(sequence(0, {n_shards} - 1)) AS shard"
+        copies = join_on(current, sizes.table, keys).selectExpr("*", every_shard)
+        return per_cogroup(shards, copies, shard, kernel, _PROPOSALS)
 
     try:
-        large = _until_confirmed(propose, keys, size, math.ceil(largest / shard_rows))
+        return _until_confirmed(propose, keys, size, math.ceil(largest / shard_rows))
     finally:
         shards.unpersist()
-    return in_one_task(sizes.onto(rows, "left_anti", where=is_large), n_tasks).unionByName(large)
 
 
 def _pick_in_partitions(rows: DataFrame, size: int) -> DataFrame:
     """Traverse a whole table with its partitions as the shards. The current picks are broadcast."""
-    chunk_rows = max(1, _capacity(rows) // 4)
+    chunk_rows, keys = max(1, _capacity(rows) // 4), [WHOLE_TABLE]
     if size * (dimension(rows) + 3) > BROADCAST_VALUES.of(rows):
-        return _pick_per_key(checkpoint(as_one_group(rows)), [WHOLE_TABLE], size, None).drop(WHOLE_TABLE)
+        return _pick_per_key(checkpoint(as_one_group(rows)), keys, size, None).drop(*keys)
 
     def propose(current: DataFrame | None) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(current and current.toArrow())
+        held = None if current is None else current.toArrow()
+        shared = rows.sparkSession.sparkContext.broadcast(held)
 
         def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches, chunk_rows):
+            for chunk in in_chunks(batches, chunk_rows):
                 yield pa.record_batch(_propose(chunk, shared.value, size=size))
 
         proposals = rows.mapInArrow(in_partition, _PROPOSALS)
         return as_one_group(proposals).withColumn("shard", F.spark_partition_id())
 
-    return _until_confirmed(propose, [WHOLE_TABLE], size, rows.rdd.getNumPartitions()).drop(WHOLE_TABLE)
+    return _until_confirmed(propose, keys, size, rows.rdd.getNumPartitions()).drop(*keys)
 
 
 def _until_confirmed(

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverpoint.functions.geometry import is_finite, vector
+from coverpoint.functions.geometry import is_finite
 from coverpoint.kernels.arrays import distance, to_matrix
-from coverpoint.operators.assignment import Centers, score_center_sets
+from coverpoint.operators.assignment import Centers, assign_to_centers, score_center_sets
 from coverpoint.operators.fit import as_centers, merge_coresets, solve_coreset, weighted_coreset
-from coverpoint.operators.groups import aggregate, per_group, top_rows
+from coverpoint.operators.groups import aggregate, top_rows
 from coverpoint.operators.points import bucket_of, checked_points, dimension, with_dimension
 from coverpoint.operators.selection import largest_after
+from coverpoint.operators.tasks import per_group
 from coverpoint.operators.tight import CENTER_COLUMNS, solve_summary, uniform_sample
 from coverpoint.operators.traversal import farthest_first
 from coverpoint.parameters import FitParameters, require_integer
@@ -28,8 +29,6 @@ _OUTCOME = "n_centers int, r_final double, n_guesses int, objective double"
 # Parameter sets that share one pass. Each adds up to one copy of the points to its shuffle.
 _FITS_PER_PASS = 16
 
-_TRIED_K = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32)
-_TRIED_SHARES = (Fraction(1, 1000), Fraction(1, 200), Fraction(1, 50))
 _TRIAL_SAMPLE = 10_000
 
 
@@ -137,32 +136,33 @@ def _farthest_per_prefix(points: DataFrame, centers: np.ndarray, n: int) -> Data
     return points.select("coords").mapInArrow(farthest, "k int, dist double")
 
 
-def rate_k_and_share(points: DataFrame, seed: int = 0) -> DataFrame:
-    """Fit a uniform sample for a grid of `k` and outlier `share`, and rate each fit by `cost`.
+def trial_fits(points: DataFrame, max_k: int, share: Fraction, seed: int = 0) -> DataFrame:
+    """Fit a uniform sample for every `k` up to `max_k`, ignoring a `share` of it.
 
-    The cost is a description length per point, so that more centers and more outliers must each
-    pay for themselves. An inlier is described by its center and its place in a ball of the fit's
-    `radius`, and an outlier by its place in the extent of the data. One row per fit and center.
+    One row per fit and center, with the fit's `radius` on the sample and its `cost`. The cost is
+    k^1.5 times the radius. Cutting a connected cluster in two can at best halve the radius, so
+    only centers that separate distant groups lower it.
     """
+    require_integer("max_k", max_k, 1)
     sample = checkpoint(uniform_sample(points, _TRIAL_SAMPLE, seed))
-    dim, n_shares = dimension(sample), len(_TRIED_SHARES)
-    summary = merge_coresets(sample, 2 * math.ceil(max(_TRIED_K) + max(_TRIED_SHARES) * _TRIAL_SAMPLE))
-    numbers = [k * n_shares + share_no for k in _TRIED_K for share_no in range(n_shares)]
-    trials = summary.withColumn("trial", F.expr(f"explode(array({', '.join(map(str, numbers))}))"))
+    summary = merge_coresets(sample, 2 * math.ceil(max_k + share * _TRIAL_SAMPLE))
+    trials = summary.selectExpr("*", f"explode(sequence(1, {max_k})) AS k")
 
     def solve(group: pa.Table) -> dict:
-        k, share_no = divmod(group["trial"][0].as_py(), n_shares)
-        return solve_summary(group, k, _TRIED_SHARES[share_no])
-
-    trials = trials.repartition(task_count(trials, 0), "trial")
-    fits = checkpoint(with_dimension(per_group(trials, ["trial"], solve, CENTER_COLUMNS), dim))
-    scored = score_center_sets(sample, as_centers(fits), "trial")
-    radii = largest_after(scored, "dist", _TRIED_SHARES, ["trial"])
-    radii = radii.where(f"budget_no = trial % {n_shares}").selectExpr(
-        "trial", f"int(trial div {n_shares}) k", f"{vector(_TRIED_SHARES)}[budget_no] share", "value radius"
-    )
-    extent = min(summary.agg(F.max("gap")).first()[0] or 1.0, 1e300)
-    inlier = f"ln(k) + {dim} * ln(greatest(radius, 1e-300D)) - ln(1 - share)"
-    outlier = f"{dim * math.log(extent)} - ln(share)"
-    cost = F.expr(f"(1 - share) * ({inlier}) + share * ({outlier})")
-    return radii.withColumn("cost", cost).join(fits, "trial").drop("trial")
+        return solve_summary(group, group["k"][0].as_py(), share)
+
+    fits = per_group(trials, ["k"], solve, CENTER_COLUMNS, task_count(trials, 0))
+    fits = checkpoint(as_centers(with_dimension(fits, dimension(sample)), "id"))
+    radii = largest_after(score_center_sets(sample, fits, "k"), "dist", [share], ["k"])
+    return fits.join(radii.selectExpr("k", "value AS radius", "pow(k, 1.5) * value AS cost"), "k")
+
+
+def choose_z(points: DataFrame, centers: DataFrame, max_z: int) -> int:
+    """The outlier budget at the knee of the objective, among 0, 1, 2, 4, ... up to `max_z`.
+
+    It has the least objective times sqrt(z + 1): four times the outliers must halve the radius.
+    """
+    budgets = [0, *(2**power for power in range(max_z.bit_length()))]
+    ladder = largest_after(assign_to_centers(points, centers), "dist", budgets)
+    knee = ladder.orderBy(F.expr("value * sqrt(z + 1)"), "z").first()
+    return knee.z if knee else 0

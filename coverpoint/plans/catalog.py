@@ -2,7 +2,16 @@
 
 import inspect
 
-from coverpoint.plans import covering, fitting, ingest, models, neighbors, scoring, streams, summaries
+from coverpoint.plans import (
+    covering,
+    fitting,
+    ingest,
+    models,
+    neighbors,
+    scoring,
+    streams,
+    summaries,
+)
 
 JOBS = {
     name: job

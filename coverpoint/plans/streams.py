@@ -4,21 +4,25 @@ The stream is stopped after every batch and resumed from its checkpoint, as a sc
 be. Running a job again with the same `out_dir` continues where it had stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from coverpoint.functions.utc import utc_date
 from coverpoint.operators.assignment import Centers, assign_within_keys
 from coverpoint.operators.groups import aggregate, sorted_list
-from coverpoint.operators.scoring import objective, score_centers
+from coverpoint.operators.scoring import score_centers
+from coverpoint.operators.selection import largest_after
 from coverpoint.sources import tables, text
 from coverpoint.sources.replay import catch_up, replay
 from coverpoint.sources.store import Outputs, Table
 from coverpoint.streaming import drift, monitoring, summaries
 from coverpoint.streaming.ingest import ingest_lines
+from coverpoint.streaming.sinks import write_changes
 
 N_BATCHES = 3
 
@@ -30,18 +34,20 @@ _FEEDS = {
 
 
 def _publish(
-    outputs: Outputs, data_dir: str, feed: str, name: str, operator: Callable[[DataFrame], DataFrame]
+    outputs: Outputs,
+    data_dir: str,
+    feed: str,
+    name: str,
+    operator: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = (),
 ) -> Table:
     """Replay `feed` through `operator`, and commit each batch's changes to the table `name`."""
     (arrival, to_points), table = _FEEDS[feed], outputs.table(name)
-    rows = tables.read_table(outputs.spark, data_dir, feed)
-    replay(
-        rows,
-        arrival,
-        N_BATCHES,
-        outputs,
-        lambda stream: monitoring.upsert_into(operator(to_points(stream)), table),
-    )
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        return write_changes(operator(to_points(stream)), table, keys)
+
+    replay(tables.read_table(outputs.spark, data_dir, feed), arrival, N_BATCHES, outputs, job)
     return table
 
 
@@ -61,7 +67,7 @@ def stream_ingest_point_files(
     dataset, file_name = text.landed_names("_metadata.file_path")
     for number in range(N_BATCHES):
         delivery = lines.where(f"pmod(xxhash64(dataset, file_name), {N_BATCHES}) = {number}")
-        inbox.commit(lambda folder: text.land_lines(delivery, folder), number)
+        inbox.commit(partial(text.land_lines, delivery), number)
         files = spark.readStream.text(inbox.committed_glob(), lineSep="\n", recursiveFileLookup=True)
         arrived = files.selectExpr(f"{dataset} dataset", f"{file_name} file_name", "value line_text")
         catch_up(ingest_lines(arrived, points, quarantine), outputs.path("checkpoint"))
@@ -91,8 +97,8 @@ def stream_hourly_center_weights(
     """Keep each hub's load and radius per hour of pickup time current."""
     outputs, hubs = Outputs(spark, out_dir, "hourly-center-weights"), _hubs(spark, data_dir)
     weigh = partial(monitoring.hourly_center_weights, centers=hubs, event_time="pickup_ts")
-    hours = _publish(outputs, data_dir, "pickups", "hourly_weights", weigh)
-    return hours.upserted(["hour_start", "center_id"])
+    keys = ["hour_start", "center_id"]
+    return _publish(outputs, data_dir, "pickups", "hourly_weights", weigh, keys).upserted(keys)
 
 
 def stream_objective_by_fleet(
@@ -102,9 +108,11 @@ def stream_objective_by_fleet(
     outputs, hubs = Outputs(spark, out_dir, "objective-by-fleet"), _hubs(spark, data_dir)
 
     def score(pickups: DataFrame) -> DataFrame:
-        return monitoring.running_objective(pickups.where("fleet_id IS NOT NULL"), hubs, "fleet_id", z)
+        of_fleets = pickups.where("fleet_id IS NOT NULL")
+        return monitoring.running_objective(of_fleets, hubs, "fleet_id", z)
 
-    return _publish(outputs, data_dir, "pickups", "objectives", score).upserted(["fleet_id"])
+    keys = ["fleet_id"]
+    return _publish(outputs, data_dir, "pickups", "objectives", score, keys).upserted(keys)
 
 
 def stream_coreset(
@@ -114,7 +122,7 @@ def stream_coreset(
     outputs = Outputs(spark, out_dir, "running-coreset")
     summarize = partial(summaries.running_coreset, size=size)
     coreset = _publish(outputs, data_dir, "readings", "coreset", summarize)
-    return coreset.upserted([]).withColumnRenamed("id", "reading_id")
+    return coreset.latest_with_rows().withColumnRenamed("id", "reading_id")
 
 
 def stream_k_center_outliers(
@@ -123,8 +131,10 @@ def stream_k_center_outliers(
     """Publish centers for the readings after every batch, and score the last on the whole table."""
     outputs = Outputs(spark, out_dir, "running-centers")
     fit = partial(summaries.running_centers, k=k, z=z)
-    centers = _publish(outputs, data_dir, "readings", "centers", fit).upserted([])
-    return score_centers(tables.readings(spark, data_dir), centers, z)
+    centers = _publish(outputs, data_dir, "readings", "centers", fit).latest_with_rows()
+    n_seen = centers.selectExpr("coalesce(max(n_points), 0)").first()[0]
+    score = score_centers(tables.readings(spark, data_dir), centers, z)
+    return score.withColumn("n_points", F.expr(f"{n_seen}L"))
 
 
 def stream_sliding_window_centers(
@@ -138,12 +148,12 @@ def stream_sliding_window_centers(
     """Publish centers for every window of `n_days`, and score the last ones on their pickups."""
     outputs, window = Outputs(spark, out_dir, "window-centers"), ["window_start"]
     fit = partial(summaries.sliding_window_centers, event_time="pickup_ts", n_days=n_days, k=k, z=z)
-    centers = _publish(outputs, data_dir, "pickups", "centers", fit).upserted(window)
+    centers = _publish(outputs, data_dir, "pickups", "centers", fit, window).upserted(window)
     timed = tables.pickups(spark, data_dir).where("pickup_ts IS NOT NULL")
     members = summaries.in_windows(timed, utc_date("pickup_ts"), n_days)
-    scores = objective(assign_within_keys(members, centers, window, k), z, window).drop("n_points")
+    scores = largest_after(assign_within_keys(members, centers, window, k), "dist", [z], window)
     listed = aggregate(centers, [*window, "n_points"], center_ids=sorted_list("center_id"))
-    return listed.join(scores, window)
+    return listed.join(scores.selectExpr(*window, "value AS objective"), window)
 
 
 def stream_refit_on_drift(
@@ -152,7 +162,7 @@ def stream_refit_on_drift(
     out_dir: str | None = None,
     k: int = 12,
     radius: float = 0.25,
-    tolerated_share: Fraction = Fraction(1, 50),
+    tolerated_share: Fraction = Fraction(1, 100),
     n_batches: int = 5,
 ) -> DataFrame:
     """Start from the hubs, and fit anew whenever too much of a batch of pickups is out of reach.

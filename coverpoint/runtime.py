@@ -74,12 +74,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def write_and_reread(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for the state of a loop that joins it with itself.
+    """Like `checkpoint`, but as Parquet, which is smaller and has an honest size estimate.
 
-    A checkpoint keeps the size estimate of its plan. Each join multiplies such estimates, and
-    after some passes the optimizer would spend its time on numbers with millions of digits.
+    A checkpoint keeps the estimate of its plan. A loop that joins its state with itself
+    multiplies these, until the optimizer spends its time on numbers with millions of digits.
     """
-    folder = work_folder(frame.sparkSession, "state")
+    folder = work_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -1,7 +1,7 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
-Every write goes to a new folder, `<version>-<attempt>`, which counts only once a marker file has
-been put into it. A run that stops halfway leaves the earlier state readable, and nothing is ever
+Every write goes to a new folder, `v<version>-<attempt>`, which counts only once a marker file
+stands beside it. A run that stops halfway leaves the earlier state readable. Nothing is ever
 deleted or overwritten, so old versions are for the owner of the folder to clean up.
 """
 
@@ -15,12 +15,17 @@ from pyspark.sql.types import StructType
 
 from coverpoint.runtime import work_folder
 
-_MARKER = "_COMMITTED"
 _VERSION_FOLDER = r"v(\d{9})-[0-9a-f]{32}"
+_MARKER = ".committed"
+# Every so many upserts rewrite the whole table, so that a reader never needs more versions.
+_SNAPSHOT_EVERY = 32
 
 
 class Table:
-    """A versioned table at `path`. With a `schema`, it can be read before anything is written."""
+    """A versioned table at `path`, for one writer at a time.
+
+    With a `schema`, it can be read before anything has been written.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
@@ -29,12 +34,9 @@ class Table:
 
     def versions(self) -> dict[int, str]:
         """The folder of each committed version, oldest first."""
-        return {
-            int(match[1]): f"{self.path}/{name}"
-            for name in self._entries(self.path)
-            if (match := re.fullmatch(_VERSION_FOLDER, name))
-            and self._files.exists(self._path_of(f"{self.path}/{name}/{_MARKER}"))
-        }
+        marker = re.compile(f"({_VERSION_FOLDER}){re.escape(_MARKER)}")
+        matches = filter(None, map(marker.fullmatch, self._entries(self.path)))
+        return {int(match[2]): f"{self.path}/{match[1]}" for match in matches}
 
     def commit(self, fill: Callable[[str], None], version: int | None = None) -> None:
         """Let `fill` write the next version's folder, or that of `version` unless it exists."""
@@ -44,7 +46,7 @@ class Table:
         version = max(committed, default=-1) + 1 if version is None else version
         folder = f"{self.path}/v{version:09d}-{uuid.uuid4().hex}"
         fill(folder)
-        self._files.create(self._path_of(f"{folder}/{_MARKER}")).close()
+        self._files.create(self._path_of(folder + _MARKER)).close()
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: str | None = None
@@ -54,33 +56,33 @@ class Table:
         self.commit(lambda folder: rows.write.parquet(folder, partitionBy=partition_by), version)
         return self
 
-    def committed_glob(self) -> str:
-        """A path pattern for the versions committed so far, to read them as a file stream."""
-        names = ",".join(folder.rpartition("/")[2] for folder in self.versions().values())
-        return f"{self.path}/{{{names}}}"
+    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
+        """Replace the rows of the keys that `changes` has. Read the table with `upserted`."""
+        if version % _SNAPSHOT_EVERY == 0 and self.versions():
+            earlier = self.upserted(keys).withColumn("version", F.lit(-1))
+            changes = _newest(earlier.unionByName(changes.withColumn("version", F.lit(0))), keys)
+        self.write(changes, version)
 
     def latest(self, up_to: int | None = None) -> DataFrame:
         """The table if every write replaces it: the last version, or the last one `up_to` one."""
         folders = [f for number, f in self.versions().items() if up_to is None or number <= up_to]
         return self._read(folders[-1:])
 
-    def history(self) -> DataFrame:
-        """The table if every write appends to it: the rows of all versions, with their `version`."""
-        folders = list(self.versions().values())
-        found = f"regexp_extract(_metadata.file_path, r'.*/{_VERSION_FOLDER}/')" if folders else "0"
-        return self._read(folders).withColumn("version", F.expr(f"int({found})"))
+    def latest_with_rows(self) -> DataFrame:
+        """The last version that is not empty."""
+        versions = (self._read([folder]) for folder in reversed(self.versions().values()))
+        return next((rows for rows in versions if not rows.isEmpty()), self._read([]))
 
-    def upserted(self, keys: Sequence[str]) -> DataFrame:
-        """The table if every write replaces the rows of the keys that it mentions.
+    def history(self, since: int = 0) -> DataFrame:
+        """The table if every write appends to it: all rows, with the `version` that holds them."""
+        folders = [folder for number, folder in self.versions().items() if number >= since]
+        found = f"regexp_extract(substring_index(_metadata.file_path, '/', -2), r'{_VERSION_FOLDER}')"
+        return self._read(folders).withColumn("version", F.expr(f"int({found if folders else 0})"))
 
-        Without keys, that is the last version that has any rows.
-        """
-        rows = self.history()
-        if not keys:
-            last = rows.selectExpr("coalesce(max(version), 0)").first()[0]
-            return self.latest(up_to=last)
-        newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY version DESC)")
-        return rows.withColumn("version", newest).where("version = 1").drop("version")
+    def upserted(self, keys: Sequence[str]) -> DataFrame:
+        """The table that `upsert` maintains."""
+        snapshots = [number for number in self.versions() if number % _SNAPSHOT_EVERY == 0]
+        return _newest(self.history(since=max(snapshots, default=0)), keys)
 
     def partitioned(self) -> DataFrame:
         """The table if every write replaces the partitions that it has rows for."""
@@ -93,6 +95,11 @@ class Table:
                 taken |= fresh
         return result
 
+    def committed_glob(self) -> str:
+        """A path pattern for the versions committed so far, to read them as a file stream."""
+        names = ",".join(folder.rpartition("/")[2] for folder in self.versions().values())
+        return f"{self.path}/{{{names}}}"
+
     def _entries(self, folder: str) -> list[str]:
         path = self._path_of(folder)
         listed = self._files.listStatus(path) if self._files.exists(path) else []
@@ -107,6 +114,11 @@ class Table:
         return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.expr(f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY version DESC)")
+    return rows.withColumn("version", age).where("version = 1").drop("version")
+
+
 class Outputs:
     """The tables of one job under `folder`, or under a new work folder if none is given."""
 

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from coverpoint.functions.parsing import parse_lines
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import with_dimension
-from coverpoint.runtime import checkpoint
-
-# Landed folders carry names as hexadecimal UTF-8, which any file system accepts, keeps names
-# that differ only in case apart, and sorts in the byte order of the names.
-_LANDED = r".*/dataset=x([0-9A-F]*)/file_name=x([0-9A-F]*)/"
+from coverpoint.runtime import write_and_reread
 
 
 class MalformedPoints(ValueError):
@@ -37,7 +33,7 @@ def read_points(spark: SparkSession, path: str, line_sep: str | None = None) ->
 
     Raises `MalformedPoints` unless all lines hold equally many finite numbers.
     """
-    loaded = load_datasets(spark.read.text(path, lineSep=line_sep), dataset="''")
+    loaded = load_datasets(spark.read.text(path, lineSep=line_sep), dataset="left(path, 0)")
     verdict = loaded.verdicts.first()
     if verdict and verdict.error:
         raise MalformedPoints(f"{path}: {verdict.error}")
@@ -51,14 +47,14 @@ def load_datasets(files: DataFrame, dataset: str) -> LoadedDatasets:
     how many lines come before it.
     """
     split = ["path", "split"]
-    lines = parse_lines(files, "value").selectExpr(
+    numbered = files.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row_no",
-        "coords",
-        "IF(coords IS NULL, value, NULL) AS bad_text",
+        "value AS line_text",
     )
-    lines = checkpoint(lines)
+    bad_text = "IF(coords IS NULL, line_text, NULL) AS bad_text"
+    lines = write_and_reread(parse_lines(numbered).selectExpr("* EXCEPT (line_text)", bad_text))
     splits = aggregate(
         lines,
         split,
@@ -94,7 +90,7 @@ def triage_lines(lines: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFr
     A line is 'malformed', or has the 'wrong_dimension' if its length is not the most frequent
     among its key's well-formed lines (the smallest on ties).
     """
-    parsed = checkpoint(parse_lines(lines))
+    parsed = parse_lines(lines)
     counts = aggregate(parsed.where("coords IS NOT NULL"), [*keys, "size(coords) dim"], n="count(1)")
     usual = Lookup(aggregate(counts, keys, dim="min_by(dim, struct(-n, dim))"), keys, 16)
     status = "IF(coords IS NULL, 'malformed', IF(size(coords) = dim, 'ok', 'wrong_dimension'))"
@@ -107,10 +103,14 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     """Add a table of `line_text` to `folder` as text files, by `dataset` and `file_name`.
 
     A long file becomes several consecutive parts, written in parallel, in `line_id` order.
+    Folders carry the names as hexadecimal UTF-8, which any file system accepts for names of up
+    to 120 bytes, keeps names that differ only in case apart, and sorts in their byte order.
     """
     order = ["dataset", "file_name", "line_id"]
     encoded = (f"concat('x', hex({name})) AS {name}" for name in order[:2])
-    ordered = lines.selectExpr(*encoded, "line_id", "line_text").repartitionByRange(*order)
+    # Readers drop one byte order mark at the start of a part, which would mend a bad line.
+    guarded = r"IF(startswith(line_text, '\uFEFF'), '\uFEFF' || line_text, line_text) AS line_text"
+    ordered = lines.selectExpr(*encoded, "line_id", guarded).repartitionByRange(*order)
     text = ordered.sortWithinPartitions(*order).drop("line_id")
     text.write.mode("append").partitionBy(*order[:2]).text(folder, lineSep="\n")
 
@@ -122,5 +122,8 @@ def landed_folder(folder: str, dataset: str) -> str:
 
 def landed_names(path: str) -> tuple[str, str]:
     """SQL for the dataset and the file name, given SQL for the path of a landed part."""
-    dataset, file_name = (f"string(unhex(regexp_extract({path}, r'{_LANDED}', {n})))" for n in (1, 2))
+    dataset, file_name = (
+        f"string(unhex(substring_index(substring_index({path}, '/{name}=x', -1), '/', 1)))"
+        for name in ("dataset", "file_name")
+    )
     return dataset, file_name

@@ -6,27 +6,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coverpoint.functions.geometry import double
 from coverpoint.functions.utc import utc_hour
 from coverpoint.operators.assignment import Centers, assign_to_centers
-from coverpoint.operators.groups import aggregate, rows_by_key
+from coverpoint.operators.groups import aggregate
+from coverpoint.operators.tasks import in_chunks, rows_by_key
 from coverpoint.parameters import require_integer, require_nonnegative
-from coverpoint.sources.store import Table
 
-
-def upsert_into(changes: DataFrame, table: Table) -> DataStreamWriter:
-    """Commit each batch's changed rows under the batch's number, so a replay adds nothing."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions():
-            # Spark saves the state of a batch only if all its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        table.write(batch, batch_id)
-
-    return changes.writeStream.outputMode("update").foreachBatch(commit)
+_CHUNK_ROWS = 1_000_000
 
 
 def outlier_alerts(
@@ -58,7 +47,7 @@ def hourly_center_weights(points: DataFrame, centers: Centers, event_time: str)
 def running_objective(points: DataFrame, centers: Centers, key: str, z: int) -> DataFrame:
     """The running `n_points` and exact `objective` per `key`, from its z + 1 largest distances.
 
-    Every input batch is cut to those distances before the shuffle, so a busy key sends no more
+    Every input partition is cut to those distances before the shuffle, so a busy key sends no more
     rows than a quiet one.
     """
     require_integer("z", z, 0)
@@ -69,12 +58,11 @@ def running_objective(points: DataFrame, centers: Centers, key: str, z: int) ->
         return np.sort(dists[~np.isnan(dists)])[-(z + 1) :].tolist()
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = rows_by_key(pa.Table.from_batches([batch]), [key])
-            dists = batch["dist"].to_numpy(zero_copy_only=False)
+        for chunk in in_chunks(batches, _CHUNK_ROWS):
+            groups, dists = rows_by_key(chunk, [key]), chunk["dist"].to_numpy()
             yield pa.record_batch(
                 {
-                    key: batch[key].take([rows[0] for rows in groups]),
+                    key: chunk[key].take([rows[0] for rows in groups]).combine_chunks(),
                     "n_points": [len(rows) for rows in groups],
                     "largest": pa.array([largest(dists[r]) for r in groups], pa.list_(pa.float64())),
                 }

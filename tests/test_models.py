@@ -39,10 +39,12 @@ def test_a_sample_keeps_a_large_group_of_copies_and_ignores_the_layout(spark):
     assert 250 < sum(weight for *_, weight in sample) < 350
 
 
-def test_the_briefest_description_has_the_planted_k_and_enough_outliers(spark):
-    trials = tuning.rate_k_and_share(frame(spark, planted(5, 400, 8)))
+def test_the_planted_numbers_of_clusters_and_outliers_are_chosen(spark):
+    table = frame(spark, planted(5, 400, 8))
+    trials = tuning.trial_fits(table, 12, Fraction(1, 100))
     best = trials.orderBy("cost").first()
-    assert best.k == 5 and best.share >= Fraction(8, 2008) and best.radius < 1.75
+    assert best.k == 5 and best.radius < 1.75
+    assert tuning.choose_z(table, trials.where("k = 5"), 100) == 8
 
 
 def test_a_mislabelled_point_does_not_become_a_prototype(spark):
@@ -57,8 +59,8 @@ def test_links_between_days_name_every_kind_of_event(spark):
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
     places = {monday: [0, 100, 200, 300, 400, 408], tuesday: [1, 108, 199, 207, 401, 500]}
     rows = [(day, n, [float(x)], 10.0) for day, xs in places.items() for n, x in enumerate(xs)]
-    clusters = small_table(spark, rows, "day date, center_idx int, coords array<double>, radius double")
-    links = tracking.link_days(clusters, "day").select("day", "event", "previous_idx", "center_idx")
+    clusters = small_table(spark, rows, "day date, cluster_no int, coords array<double>, radius double")
+    links = tracking.link_days(clusters, "day").select("day", "event", "previous_no", "cluster_no")
     events = [
         ("stayed", 0, 0),
         ("moved", 1, 1),

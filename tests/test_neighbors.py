@@ -3,7 +3,11 @@ import pytest
 
 from coverpoint import ball_weights, densest_point, pairs_within
 from coverpoint.operators.groups import Lookup, split_into_lanes
-from coverpoint.operators.neighbors import approx_ball_weights, closest_distinct_pair, isolated_points
+from coverpoint.operators.neighbors import (
+    approx_ball_weights,
+    closest_distinct_pair,
+    isolated_points,
+)
 from coverpoint.runtime import BROADCAST_VALUES, LANE_ROWS
 from tests import brute_force as brute
 from tests.brute_force import Points

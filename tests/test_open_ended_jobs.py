@@ -181,9 +181,9 @@ def test_chosen_k_and_z_describe_all_readings(spark, data):
 
 def test_every_daily_cluster_is_accounted_for_on_the_next_day(spark, data):
     rows = models.track_clusters_across_days(spark, data.dir).collect()
-    clusters = {(row.pickup_date, row.center_idx) for row in rows if row.event != "vanished"}
+    clusters = {(row.pickup_date, row.cluster_no) for row in rows if row.event != "vanished"}
     last_day = max((day for day, _ in clusters), default=None)
-    followed = {(row.pickup_date - timedelta(1), row.previous_idx) for row in rows}
+    followed = {(row.pickup_date - timedelta(1), row.previous_no) for row in rows}
     assert {link for link in followed if link[1] is not None} == {
         cluster for cluster in clusters if cluster[0] != last_day
     }

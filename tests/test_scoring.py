@@ -3,7 +3,14 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from coverpoint import assign_to_centers, coverage, flag_outliers, objective, top_outliers, uncovered
+from coverpoint import (
+    assign_to_centers,
+    coverage,
+    flag_outliers,
+    objective,
+    top_outliers,
+    uncovered,
+)
 from coverpoint.operators.planning import improve_by_swaps, removal_impact
 from coverpoint.operators.selection import largest_after
 from coverpoint.runtime import BROADCAST_VALUES, INLINE_VALUES, SORT_ROWS, small_table

@@ -30,13 +30,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_the_ways_to_read_a_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), "team int, score int")
-    assert table.history().count() == table.upserted([]).count() == 0
+    assert table.history().count() == table.latest_with_rows().count() == 0
     for version, values in (0, "(1, 1), (1, 2), (2, 3)"), (1, "(1, 4)"), (1, "(9, 9)"):
-        table.write(spark.sql(f"VALUES {values} AS rows(team, score)"), version)
+        table.upsert(spark.sql(f"VALUES {values} AS rows(team, score)"), ["team"], version)
     assert_same(table.latest(), [(1, 4)])
     assert_same(table.upserted(["team"]), [(1, 4), (2, 3)])
     assert_same(table.history(), [(1, 1, 0), (1, 2, 0), (2, 3, 0), (1, 4, 1)])
-    assert_same(table.write(table.latest().limit(0)).upserted([]), [(1, 4)])
+    assert_same(table.write(table.latest().limit(0)).latest_with_rows(), [(1, 4)])
+
+
+def test_a_reader_of_upserts_needs_nothing_before_the_last_snapshot(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for version in (0, 31, 32, 33):
+        table.upsert(spark.sql(f"VALUES ({version}), (-1) AS rows(team)"), ["team"], version)
+    assert_same(table.upserted(["team"]), zip([-1, 0, 31, 32, 33]))
+    assert len({path.rpartition("/")[0] for path in table.upserted(["team"]).inputFiles()}) == 2
 
 
 def test_a_fit_resumes_only_from_a_complete_coreset_of_its_own(spark, tmp_path):

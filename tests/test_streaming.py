@@ -13,6 +13,7 @@ from coverpoint.runtime import small_table
 from coverpoint.sources.replay import replay
 from coverpoint.sources.store import Outputs
 from coverpoint.streaming import drift, monitoring, summaries
+from coverpoint.streaming.sinks import write_changes
 from tests import brute_force as brute
 from tests.brute_force import Points
 from tests.helpers import assert_same, center_frame, frame
@@ -32,7 +33,7 @@ def run_stream(spark, folder, batches: list[list[tuple]], operator) -> Table:
     table = outputs.table("result")
 
     def job(stream):
-        return monitoring.upsert_into(operator(valid_points(stream, dim)), table)
+        return write_changes(operator(valid_points(stream, dim)), table)
 
     replay(feed, "at", len(batches), outputs, job)
     return table
