@@ -5,12 +5,8 @@ import sys
 from pyspark import cloudpickle
 
 from coverpoint.functions.geometry import distance, squared_distance
-from coverpoint.operators.assignment import (
-    Centers,
-    assign_to_centers,
-    distance_matrix,
-    distance_to_centers,
-)
+from coverpoint.operators.assignment import assign_to_centers, distance_matrix, distance_to_centers
+from coverpoint.operators.centers import Centers
 from coverpoint.operators.fit import (
     as_centers,
     fit_report,

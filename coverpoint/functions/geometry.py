@@ -24,6 +24,10 @@ def vector(values: Iterable[float]) -> str:
     return f"array({', '.join(map(double, values))})"
 
 
+def bigints(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"
+
+
 def _sum_of_squares(term: Callable[[int | str], str], dim: int) -> str:
     """`pow(x, 2)` is exactly `x * x`, and generates the code for `x` only once."""
     if dim <= UNROLLED_DIMENSIONS:

@@ -6,82 +6,27 @@ shuffled. Beyond the limit, both tables are partitioned into regions.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverpoint.functions.geometry import bounding_box, double, squared_dist, vector
+from coverpoint.functions.geometry import bigints, double, squared_dist, vector
 from coverpoint.kernels.arrays import to_lists, to_matrix
-from coverpoint.kernels.nearest import (
-    box_tree,
-    center_index,
-    leaves_within,
-    nearest_centers,
-    nearest_squares,
+from coverpoint.kernels.nearest import center_index, nearest_squares
+from coverpoint.operators.centers import (
+    Centers,
+    nearest_by_index,
+    points_and_centers,
+    rows_if_small,
 )
-from coverpoint.operators.groups import Lookup, aggregate, sorted_list, split_into_lanes, top_rows
-from coverpoint.operators.points import (
-    checked_points,
-    dimension,
-    join_by_position,
-    weight_of,
-    with_dimension,
-)
-from coverpoint.operators.tasks import per_cogroup, rows_by_key
+from coverpoint.operators.groups import Lookup, aggregate, sorted_list
+from coverpoint.operators.points import checked_points, dimension, weight_of
+from coverpoint.operators.regions import assign_by_region
+from coverpoint.operators.tasks import rows_by_key
 from coverpoint.parameters import require_nonnegative
-from coverpoint.runtime import BROADCAST_VALUES, INLINE_VALUES, LANE_ROWS, checkpoint, task_count
-
-_NEAREST = "center_id bigint, squared_dist double"
-_CENTERS_PER_REGION = 20_000
-
-
-@dataclass(frozen=True)
-class Centers:
-    """A center table and, if it is within the broadcast limit, its rows in id order.
-
-    Operators accept this in place of the table, which saves reading it for every use.
-    """
-
-    table: DataFrame
-    dim: int
-    ids: np.ndarray | None
-    coords: np.ndarray | None
-
-    @classmethod
-    def of(cls, centers: "DataFrame | Centers", dim: int) -> "Centers":
-        if isinstance(centers, Centers):
-            if centers.dim != dim:
-                raise ValueError(f"centers have {centers.dim} dimensions but points have {dim}")
-            return centers
-        table = checked_points(centers.selectExpr("bigint(center_id) AS center_id", "coords"), dim)
-        bound = broadcast_rows(table, dim)
-        rows = table.limit(bound + 1).toArrow()
-        return cls.held(table, dim, rows) if rows.num_rows <= bound else cls(table, dim, None, None)
-
-    @classmethod
-    def held(cls, table: DataFrame, dim: int, rows: pa.Table) -> "Centers":
-        rows = rows.sort_by("center_id")
-        return cls(table, dim, rows["center_id"].to_numpy(), to_matrix(rows["coords"]))
-
-    @property
-    def is_inlined(self) -> bool:
-        return self.ids is not None and self.coords.size <= INLINE_VALUES.of(self.table)
-
-
-def broadcast_rows(frame: DataFrame, dim: int) -> int:
-    """The number of centers that may be broadcast."""
-    return max(1, BROADCAST_VALUES.of(frame) // (dim + 1))
-
-
-def points_and_centers(points: DataFrame, centers: DataFrame | Centers) -> tuple[DataFrame, Centers]:
-    """Validate both sides and make sure that they have the same dimension."""
-    if isinstance(centers, Centers):
-        return checked_points(points, centers.dim), centers
-    points = checked_points(points, dimension(points, fallback=centers))
-    return points, Centers.of(centers, dimension(points))
+from coverpoint.runtime import INLINE_VALUES, LANE_ROWS, checkpoint, task_count
 
 
 def assign_to_centers(
@@ -97,15 +42,17 @@ def assign_to_centers(
     """
     require_nonnegative("tolerance", tolerance)
     points, centers = points_and_centers(points, centers)
-    excluded = f"bigint({exclude or 'NULL'})"
-    if centers.ids is None:
-        assigned = _assign_by_region(points, centers, excluded, tolerance)
+    if not centers.is_held:
+        assigned = assign_by_region(points, centers, exclude or "NULL", tolerance)
     elif not len(centers.ids):
         assigned = points.selectExpr("*", "bigint(NULL) center_id", "double(NULL) squared_dist")
     elif centers.is_inlined:
-        assigned = _assign_inline(points, centers, exclude)
+        values = [list(map(double, center)) for center in centers.coords]
+        barred = [f"{exclude} = {center_id}L" for center_id in centers.ids] if exclude else None
+        assigned = _take_nearest(_with_offers(points, values, barred), bigints(centers.ids))
     else:
-        found = points.withColumn("_nearest", _nearest_by_index(centers, excluded, tolerance))
+        nearest = nearest_by_index(centers, exclude or "NULL", tolerance)
+        found = points.withColumn("_nearest", nearest)
         assigned = found.selectExpr("* EXCEPT (_nearest)", "_nearest.*")
     return assigned.selectExpr("*", "sqrt(squared_dist) AS dist")
 
@@ -119,32 +66,21 @@ def assign_within_keys(points: DataFrame, centers: DataFrame, keys: list[str], k
     """Like `assign_to_centers`, where each key has up to `k` centers of its own."""
     dim = dimension(points)
     packed = aggregate(centers, keys, own=sorted_list("struct(center_id, coords)"))
-    if k * dim > INLINE_VALUES.of(points) // 2:
-        joined = Lookup(packed.toDF(*keys, "_own"), keys, k * (dim + 2)).onto(points, "left")
-        offers = f"transform(_own, c -> {squared_dist('coords', 'c.coords', dim)})"
-        assigned = _take_nearest(joined.selectExpr("*", f"{offers} AS _offers"), "_own.center_id")
-        return assigned.selectExpr("* EXCEPT (_own)", "sqrt(squared_dist) AS dist")
-    # A key with fewer centers lists its first one again, which can never win a second time.
-    padded = f"concat(own.coords, array_repeat(own[0].coords, {k} - size(own)))"
-    packed = packed.selectExpr(*keys, "own.center_id AS _ids", f"flatten({padded}) AS _values")
-    joined = Lookup(packed, keys, k * (dim + 2)).onto(points, "left")
-    values = [[f"_values[{n * dim + axis}]" for axis in range(dim)] for n in range(k)]
-    assigned = _take_nearest(_with_offers(joined, values), "_ids")
-    return assigned.selectExpr("* EXCEPT (_ids, _values)", "sqrt(squared_dist) AS dist")
 
+    def joined(values: str) -> DataFrame:
+        entries = packed.selectExpr(*keys, "own.center_id AS _ids", f"{values} AS _values")
+        return Lookup(entries, keys, k * (dim + 2)).onto(points, "left")
 
-def distance_matrix(points: DataFrame, centers: DataFrame | Centers) -> DataFrame:
-    """One row per point and center, with `center_id`, `squared_dist` and `dist`."""
-    points, centers = points_and_centers(points, centers)
-    if centers.is_inlined:
-        listed = ", ".join(f"({i}L, {vector(c)})" for i, c in zip(centers.ids, centers.coords))
-        typed = f"CAST(array({listed}) AS array<struct<center_id: bigint, _center: array<double>>>)"
-        pairs = points.selectExpr("*", f"inline({typed})")
+    if k * dim <= INLINE_VALUES.of(points) // 2:
+        # A key with fewer centers lists its first one again, which can never win a second time.
+        padded = f"flatten(concat(own.coords, array_repeat(own[0].coords, {k} - size(own))))"
+        values = [[f"_values[{n * dim + axis}]" for axis in range(dim)] for n in range(k)]
+        offers = _with_offers(joined(padded), values)
     else:
-        pairs = _pair_in_blocks(points, centers.table.withColumnRenamed("coords", "_center"))
-    squares = squared_dist("coords", "_center", centers.dim)
-    measured = pairs.selectExpr("* EXCEPT (_center)", f"{squares} AS squared_dist")
-    return measured.selectExpr("*", "sqrt(squared_dist) AS dist")
+        squares = f"transform(_values, center -> {squared_dist('coords', 'center', dim)})"
+        offers = joined("own.coords").selectExpr("*", f"{squares} AS _offers")
+    assigned = _take_nearest(offers, "_ids")
+    return assigned.selectExpr("* EXCEPT (_ids, _values)", "sqrt(squared_dist) AS dist")
 
 
 def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataFrame:
@@ -153,14 +89,14 @@ def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataF
     If all sets together can be broadcast, one scan of the points serves them all.
     """
     points = checked_points(points, dimension(points, fallback=centers))
-    dim, weight = dimension(points), f"{weight_of(points)} AS weight"
-    centers = checked_points(centers.selectExpr(name, "bigint(center_id) center_id", "coords"), dim)
-    held = centers.limit(broadcast_rows(points, dim) + 1).toArrow()
-    if not 0 < held.num_rows <= broadcast_rows(points, dim):
+    dim, weight = dimension(points), F.expr(f"{weight_of(points)} AS weight")
+    centers = checked_points(centers.select(name, "center_id", "coords"), dim)
+    held = rows_if_small(centers, dim)
+    if not held:
         scored = centers.selectExpr(name, "0L AS weight", "0D AS dist").limit(0)
         for (label,) in centers.select(name).distinct().toLocalIterator():
             assigned = assign_to_centers(points, centers.where(F.col(name).eqNullSafe(label)))
-            scored = scored.union(assigned.select(F.lit(label), F.expr(weight), "dist"))
+            scored = scored.union(assigned.select(F.lit(label), weight, "dist"))
         return scored
 
     sets, coords = rows_by_key(held, [name]), to_matrix(held["coords"])
@@ -169,32 +105,26 @@ def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataF
     @F.arrow_udf("array<double>")
     def nearest_dists(batch: pa.Array) -> pa.Array:
         matrix = to_matrix(batch)
-        squares = [nearest_squares(index, matrix) for index in shared.value]
-        return to_lists(np.sqrt(squares).T)
+        return to_lists(np.sqrt([nearest_squares(index, matrix) for index in shared.value]).T)
 
     labels = F.lit(held[name].take([rows[0] for rows in sets]).to_pylist())
-    label = labels[F.col("pos")].cast(centers.schema[name].dataType).alias(name)
-    scored = points.select(F.expr(weight), F.posexplode(nearest_dists("coords")))
-    return scored.select(label, "weight", F.expr("col AS dist"))
-
-
-def _nearest_by_index(centers: Centers, excluded: str, tolerance: float) -> Column:
-    context = centers.table.sparkSession.sparkContext
-    shared = context.broadcast(_searchable(centers.ids, centers.coords))
-
-    @F.arrow_udf(_NEAREST)
-    def search(coords: pa.Array, barred: pa.Array) -> pa.Array:
-        found = _search(shared.value, coords, barred, tolerance)
-        return pa.StructArray.from_arrays(list(found.values()), list(found))
+    label = labels[F.col("set_no")].cast(centers.schema[name].dataType).alias(name)
+    scored = points.select(weight, F.posexplode(nearest_dists("coords")).alias("set_no", "dist"))
+    return scored.select(label, "weight", "dist")
 
-    return search(F.expr("coords"), F.expr(excluded))
 
-
-def _assign_inline(points: DataFrame, centers: Centers, exclude: str | None) -> DataFrame:
-    ids = [f"{center_id}L" for center_id in centers.ids]
-    barred = [f"{exclude} = {center_id}" for center_id in ids] if exclude else None
-    offers = _with_offers(points, [list(map(double, center)) for center in centers.coords], barred)
-    return _take_nearest(offers, f"array({', '.join(ids)})")
+def distance_matrix(points: DataFrame, centers: DataFrame | Centers) -> DataFrame:
+    """One row per point and center, with `center_id`, `squared_dist` and `dist`."""
+    points, centers = points_and_centers(points, centers)
+    if centers.is_inlined:
+        listed = ", ".join(f"({i}L, {vector(c)})" for i, c in zip(centers.ids, centers.coords))
+        typed = f"CAST(array({listed}) AS array<struct<center_id: bigint, _center: array<double>>>)"
+        pairs = points.selectExpr("*", f"inline({typed})")
+    else:
+        pairs = _pair_in_blocks(points, centers)
+    squares = squared_dist("coords", "_center", centers.dim)
+    measured = pairs.selectExpr("* EXCEPT (_center)", f"{squares} AS squared_dist")
+    return measured.selectExpr("*", "sqrt(squared_dist) AS dist")
 
 
 def _with_offers(
@@ -222,98 +152,20 @@ def _take_nearest(points: DataFrame, ids: str) -> DataFrame:
     return points.selectExpr("* EXCEPT (_offers)", nearest)
 
 
-def _searchable(ids: np.ndarray, coords: np.ndarray) -> dict:
-    """Index centers that are in id order. Only the first two at a position can ever win."""
-    order = np.lexsort(coords.T)
-    superfluous = (coords[order[2:]] == coords[order[:-2]]).all(axis=1)
-    kept = np.setdiff1d(order, order[2:][superfluous])
-    return {"ids": ids[kept], **center_index(coords[kept])}
-
-
-def _search(index: dict, coords: pa.Array, barred: pa.Array, tolerance: float) -> dict:
-    ids = index["ids"]
-    wanted = barred.fill_null(0).to_numpy()
-    slots = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
-    excluded = np.where(np.asarray(barred.is_valid()) & (ids[slots] == wanted), slots, -1)
-    rows, squares = nearest_centers(index, to_matrix(coords), excluded, tolerance)
-    return {
-        "center_id": pa.array(ids[rows], mask=rows < 0),
-        "squared_dist": pa.array(squares, mask=rows < 0),
-    }
-
-
-def _assign_by_region(
-    points: DataFrame, centers: Centers, excluded: str, tolerance: float
-) -> DataFrame:
-    """The exact nearest center when neither table can be broadcast.
-
-    A bounded number of centers serve as pivots, and the centers nearest to a pivot form its
-    region. Each distinct position searches its own region first. The distance found there
-    leaves few other regions, usually none, whose bounding box could hold a closer center.
-    """
-    dim, bound = centers.dim, broadcast_rows(points, centers.dim)
-    wanted = math.ceil(centers.table.count() / _CENTERS_PER_REGION)
-    n_regions = min(bound, max(wanted, 4 * task_count(points, 0)))
-    drawn = centers.table.orderBy(F.xxhash64("center_id"), "center_id").limit(n_regions)
-    pivots = Centers.of(drawn, dim)
-
-    def in_regions(rows: DataFrame) -> DataFrame:
-        located = assign_to_centers(with_dimension(rows, dim), pivots)
-        return checkpoint(located.selectExpr("center_id AS region", *rows.columns))
-
-    def search_region(probes: pa.Table, members: pa.Table) -> dict:
-        members = members.sort_by("id")
-        index = _searchable(members["id"].to_numpy(), to_matrix(members["coords"]))
-        found = _search(index, probes["coords"], probes["_excluded"], tolerance)
-        return {"coords": probes["coords"], "_excluded": probes["_excluded"], **found}
-
-    def search(probes: DataFrame) -> DataFrame:
-        lanes = split_into_lanes(probes, members, ["region"], bound)
-        n_tasks = task_count(points, (lanes.n_left + lanes.n_right) * dim)
-        left, right = (side.repartition(n_tasks, *lanes.keys) for side in (lanes.left, lanes.right))
-        schema = f"coords array<double>, _excluded bigint, {_NEAREST}"
-        found = per_cogroup(left, right, lanes.keys, search_region, schema)
-        return found.drop(*lanes.keys[1:])
-
-    contenders = top_rows(centers.table, ["coords"], "center_id", 2)
-    members = in_regions(contenders.selectExpr("center_id AS id", "coords"))
-    boxes = aggregate(members, ["region"], **bounding_box(dim)).toArrow()
-    asking = points.selectExpr("*", f"{excluded} AS _excluded")
-    at_home = checkpoint(search(in_regions(asking.select("coords", "_excluded").distinct())))
-    visits = at_home.withColumn("other", F.explode(_regions_within(points, boxes)))
-    visits = visits.where("other != region").selectExpr("other AS region", "coords", "_excluded")
-    offers = at_home.unionByName(search(checkpoint(visits))).where("center_id IS NOT NULL")
-    best = aggregate(offers, ["coords", "_excluded"], best="min(struct(squared_dist, center_id))")
-    best = best.selectExpr("coords", "_excluded", "best.center_id", "best.squared_dist")
-    return join_by_position(asking, best, ["_excluded"]).drop("_excluded")
-
-
-def _regions_within(points: DataFrame, boxes: pa.Table) -> Column:
-    """The regions whose box is within `squared_dist` of `coords`; all of them if that is null."""
-    tree = box_tree(to_matrix(boxes["lo"]), to_matrix(boxes["hi"]), leaf_size=1)
-    shared = points.sparkSession.sparkContext.broadcast((tree, boxes["region"].to_numpy()))
-
-    @F.arrow_udf("array<bigint>")
-    def regions(coords: pa.Array, squares: pa.Array) -> pa.Array:
-        tree, names = shared.value
-        bounds = squares.fill_null(np.inf).to_numpy()
-        chunks = leaves_within(tree, np.ascontiguousarray(to_matrix(coords)), bounds)
-        rows, items = map(np.concatenate, zip(*chunks))
-        order = rows.argsort()
-        offsets = np.searchsorted(rows[order], np.arange(len(coords) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), names[items[order]])
-
-    return F.array_distinct(regions("coords", "squared_dist"))
-
-
-def _pair_in_blocks(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Every point with every center, as an equi-join on blocks of the output matrix."""
-    n_points, n_centers, lane_rows = points.count(), centers.count(), LANE_ROWS.of(points)
-    rows = max(task_count(points, 0), math.ceil(n_points / lane_rows))
-    columns = max(2, math.ceil(n_centers / lane_rows))
-    numbered = checkpoint(points.selectExpr("*", f"monotonically_increasing_id() % {rows} AS _row"))
-    left = numbered.selectExpr("*", f"explode(sequence(0L, {columns - 1})) AS _column")
-    right = centers.selectExpr(
-        "*", f"pmod(xxhash64(center_id), {columns}) _column", f"explode(sequence(0L, {rows - 1})) _row"
+def _pair_in_blocks(points: DataFrame, centers: Centers) -> DataFrame:
+    """The cells of the distance matrix, as an equi-join on its blocks."""
+    lane_rows = LANE_ROWS.of(points)
+    n_columns = math.ceil(centers.table.count() / lane_rows)
+    every_column = f"explode(sequence(0L, {n_columns - 1})) AS _column"
+    columns = centers.table.selectExpr(
+        "center_id", "coords AS _center", f"pmod(xxhash64(center_id), {n_columns}) AS _column"
     )
-    return left.join(right.hint("shuffle_hash"), ["_row", "_column"]).drop("_row", "_column")
+    if centers.is_held:
+        pairs = points.selectExpr("*", every_column).join(F.broadcast(columns), "_column")
+    else:
+        n_rows = max(task_count(points, 0), math.ceil(points.count() / lane_rows))
+        own_row = f"pmod(xxhash64(monotonically_increasing_id()), {n_rows}) AS _row"
+        rows = checkpoint(points.selectExpr("*", own_row)).selectExpr("*", every_column)
+        columns = columns.selectExpr("*", f"explode(sequence(0L, {n_rows - 1})) AS _row")
+        pairs = rows.join(columns.hint("merge"), ["_row", "_column"])
+    return pairs.drop("_row", "_column")

@@ -74,14 +74,21 @@ def search_coreset(
     The search starts at half the smallest distance among the first bucket's picks, which is the
     gap of its last pick, or at 0 if that bucket has fewer than k + z + 1 distinct positions.
     """
-    keys = key_columns(by)
     n_picks = parameters.n_buckets and parameters.n_buckets * parameters.picks_per_bucket
     if n_picks is None or n_picks > task_capacity(coreset):
         coreset, stats = checkpoint_and_measure(coreset)
         n_picks = stats["n_rows"]
-    pool = coreset.selectExpr("*", "shiftleft(bigint(bucket), 31) + pick_idx pos", "spacing / 2 r_init")
-    k, z, alpha = parameters.k, parameters.z, parameters.alpha
-    return radius_search(pool, k, z, alpha, keys, every_guess, n_picks)
+    return radius_search(
+        coreset,
+        parameters.k,
+        parameters.z,
+        parameters.alpha,
+        by,
+        order="shiftleft(bigint(bucket), 31) + pick_idx",
+        first_radius="spacing / 2",
+        every_guess=every_guess,
+        n_rows=n_picks,
+    )
 
 
 def k_center_outliers(
@@ -119,7 +126,10 @@ def radius_search_trace(points: DataFrame, parameters: FitParameters) -> DataFra
     """Per `guess_no` of a fit: its radius `r`, `n_centers`, and the `uncovered_weight` left."""
     steps = search_coreset(build_coreset(points, parameters), parameters, every_guess=True)
     return aggregate(
-        steps, ["guess_no", "r"], n_centers="int(count(1))", uncovered_weight="min(uncovered_weight)"
+        steps,
+        ["guess_no", "r"],
+        n_centers="int(count(1))",
+        uncovered_weight="min(uncovered_weight)",
     )
 
 

@@ -59,7 +59,7 @@ class GridJoin:
         return split_into_lanes(self._left, self._right, self._keys, LANE_ROWS.of(self._left))
 
     def pairs(self, condition: str) -> DataFrame:
-        """The pairs that meet `condition`: the `constants`, and other columns as `a_*` and `b_*`."""
+        """The pairs that meet `condition`: the `constants`, and the rest as `a_*` and `b_*`."""
         width = 2 * self.dim + len(self._keys)
         most_rows = BROADCAST_VALUES.of(self._left) // (width * 2 ** len(self._axes))
         if self._n_left is not None and self._n_left <= most_rows:

@@ -89,7 +89,7 @@ class Lookup:
         self._broadcast_rows = BROADCAST_VALUES.of(table) // width
 
     def only(self, condition: str) -> "Lookup":
-        """The entries that meet `condition`, measured anew, since they may be few enough to copy."""
+        """The entries that meet `condition`, measured anew, as they may be few enough to copy."""
         return Lookup(self.table.where(condition), self.keys, self._width)
 
     def onto(
@@ -171,5 +171,5 @@ def split_into_lanes(
             f"explode(sequence(0L, {n_other} - 1)) AS {other}_lane",
         )
 
-    lane_keys = [*keys, "left_lane", "right_lane"]
-    return Lanes(in_lanes(left, "left", "right"), in_lanes(right, "right", "left"), lane_keys, *totals)
+    left, right = in_lanes(left, "left", "right"), in_lanes(right, "right", "left")
+    return Lanes(left, right, [*keys, "left_lane", "right_lane"], *totals)

@@ -151,7 +151,9 @@ def _weigh_pairs(join: GridJoin) -> DataFrame:
     return per_position(near, [*join.constants, "id"], join.dim, ball_weight=inside)
 
 
-def _close_distances(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+def _close_distances(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[pa.RecordBatch]:
     """Per batch and key, the smallest positive distance inside any leaf of a box tree."""
     for batch in batches:
         coords = to_matrix(batch["coords"])

@@ -1,7 +1,7 @@
 """Covering all points at a fixed radius with as many centers as it takes."""
 
-from functools import partial
-from itertools import count
+from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -43,21 +43,21 @@ def covering_net(points: DataFrame, radius: float) -> DataFrame:
     side = 2 * _RADII_PER_BLOCK * margin
     choose = partial(_choose_centers, radius=radius)
 
-    def block(offset: float) -> str:
-        shifted = (f"coords[{axis}] + {double(offset)}" for axis in range(n_axes))
-        return f"array({', '.join(grid_index(f'{x} + {shift}', double(side)) for x in shifted)})"
+    def block(offset: float, shift: float) -> str:
+        moved = (f"coords[{axis}] + {double(offset)} + {double(shift)}" for axis in range(n_axes))
+        return ", ".join(grid_index(coordinate, double(side)) for coordinate in moved)
 
-    waiting, net = checkpoint(distinct_positions(points)), None
-    for pass_no in count():
-        shift = double(side * (pass_no % (n_axes + 1)) / (n_axes + 1))
-        inner = waiting.selectExpr("*", f"{block(-margin)} AS block").where(f"block = {block(margin)}")
+    waiting, net = checkpoint(distinct_positions(points)), []
+    for step in cycle(range(n_axes + 1)):
+        below, above = (block(offset, side * step / (n_axes + 1)) for offset in (-margin, margin))
+        inner = waiting.where(f"({below}) = ({above})")
+        inner = inner.selectExpr("*", f"xxhash64({below}) AS block")
         candidates = top_rows(inner, ["block"], "xxhash64(id), id", _CANDIDATES)
         chosen = per_group(candidates, ["block"], choose, "center_id bigint, coords array<double>")
-        chosen = checkpoint(with_dimension(chosen.drop("block"), dim))
-        net = chosen if net is None else net.union(chosen)
-        waiting, stats = checkpoint_and_measure(uncovered(waiting, chosen, radius))
+        net.append(checkpoint(with_dimension(chosen.drop("block"), dim)))
+        waiting, stats = checkpoint_and_measure(uncovered(waiting, net[-1], radius))
         if not stats["n_rows"]:
-            return net
+            return reduce(DataFrame.union, net)
 
 
 def _choose_centers(candidates: pa.Table, radius: float) -> dict:

@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, Row
 
-from coverpoint.functions.geometry import double
-from coverpoint.operators.assignment import (
-    Centers,
-    assign_to_centers,
-    distance_matrix,
-    points_and_centers,
-    score_center_sets,
-)
+from coverpoint.functions.geometry import bigints, double
+from coverpoint.operators.assignment import assign_to_centers, distance_matrix, score_center_sets
+from coverpoint.operators.centers import Centers, points_and_centers
 from coverpoint.operators.greedy import ball_factors, greedy_cover
 from coverpoint.operators.groups import aggregate
 from coverpoint.operators.points import weight_of
@@ -45,7 +40,7 @@ def assignment_changes(
 
 
 def removal_impact(points: DataFrame, centers: DataFrame | Centers, z: Budget) -> DataFrame:
-    """Per center, the weight `n_moved` that closing it would move, and the `objective_without` it."""
+    """Per center, the weight `n_moved` that closing it moves, and the `objective_without` it."""
     points, centers = points_and_centers(points, centers)
     ranked = _with_runner_up(points, centers)
     full = largest_after(ranked, "nearest", [z]).first()
@@ -144,8 +139,8 @@ def _without_each(ranked: DataFrame, centers: Centers, floor: float) -> DataFram
     is_remote = f"nearest >= {double(floor)}"
     relevant = ranked.where(f"greatest(nearest, runner_up) >= {double(floor)}")
     if centers.is_inlined:
-        everyone = f"array({', '.join(f'{center_id}L' for center_id in centers.ids)})"
-        trials = relevant.selectExpr("*", f"explode(IF({is_remote}, {everyone}, array(owner))) gone")
+        losses = f"IF({is_remote}, {bigints(centers.ids)}, array(owner))"
+        trials = relevant.selectExpr("*", f"explode({losses}) AS gone")
     else:
         remote = distance_matrix(relevant.where(is_remote), centers).drop("squared_dist", "dist")
         trials = relevant.where(f"NOT {is_remote}").selectExpr("*", "owner AS gone").union(remote)

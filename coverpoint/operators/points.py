@@ -11,6 +11,8 @@ from coverpoint.parameters import require_integer
 
 # Column metadata on `coords`. Its presence says that the rows have been validated.
 _DIMENSION = "coverpoint.dimension"
+_CHECKED_WEIGHT = """IF(weight >= 0 AND weight = bigint(weight), bigint(weight),
+                        raise_error('weight must be a whole number of at least 0'))"""
 
 
 def defect(coords: str, dim: int) -> str:
@@ -58,14 +60,13 @@ def checked_points(table: DataFrame, dim: int | None = None) -> DataFrame:
     doubles = "CAST(coords AS array<double>)"
     guards = {"coords": f"IF({is_point('coords', dim)}, {doubles}, raise_error({message}))"}
     if "weight" in table.columns:
-        refusal = "raise_error('weight must be a whole number of at least 0')"
-        guards["weight"] = f"IF(weight >= 0 AND weight % 1 = 0, bigint(weight), {refusal})"
+        guards["weight"] = _CHECKED_WEIGHT
     return with_dimension(table.withColumns({c: F.expr(sql) for c, sql in guards.items()}), dim)
 
 
 def weight_of(points: DataFrame) -> str:
     """SQL for a row's weight. Without a `weight` column every row weighs 1."""
-    return "bigint(weight)" if "weight" in points.columns else "1L"
+    return _CHECKED_WEIGHT if "weight" in points.columns else "1L"
 
 
 def point_stats(table: DataFrame, dim: int) -> DataFrame:

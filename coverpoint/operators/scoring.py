@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverpoint.functions.geometry import double
-from coverpoint.operators.assignment import Centers, assign_to_centers, points_and_centers
+from coverpoint.operators.assignment import assign_to_centers
+from coverpoint.operators.centers import Centers, points_and_centers
 from coverpoint.operators.groups import aggregate, join_on, sorted_list, top_rows
 from coverpoint.operators.points import weight_of
 from coverpoint.operators.selection import Budget, budget_weight, largest_after
@@ -41,11 +42,15 @@ def objective(scored: DataFrame, z: Budget, by: Keys = (), with_max: bool = Fals
 
 
 def score_centers(points: DataFrame, centers: DataFrame, z: Budget) -> DataFrame:
-    """One row with `n_points`, the sorted `center_ids` and their `objective`; none if that is null."""
+    """One row of `n_points`, the sorted `center_ids` and their `objective`, unless it is null."""
     score = objective(assign_to_centers(points, centers), z)
     both = score.unionByName(centers.select("center_id"), allowMissingColumns=True)
     report = aggregate(
-        both, [], n_points="max(n_points)", center_ids=sorted_list("center_id"), objective="max(objective)"
+        both,
+        [],
+        n_points="max(n_points)",
+        center_ids=sorted_list("center_id"),
+        objective="max(objective)",
     )
     return report.where("objective IS NOT NULL")
 
@@ -65,7 +70,7 @@ def objectives(scored: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
 
 
 def approx_objectives(scored: DataFrame, shares: Sequence[Fraction], accuracy: int) -> DataFrame:
-    """Like `objectives` for unweighted points, in one pass and off by up to N / `accuracy` ranks."""
+    """Like `objectives` for unweighted points, in one pass, off by up to N / `accuracy` ranks."""
     levels = ", ".join(double(1 - share) for share in shares)
     sketch = aggregate(
         scored, [], total="count(1)", found=f"percentile_approx(dist, array({levels}), {accuracy})"
@@ -121,7 +126,10 @@ def outlier_shares(scored: DataFrame, z: Budget, by: Keys) -> DataFrame:
     edge = largest_after(scored, "dist", [z]).first()
     weight, beyond = weight_of(scored), f"dist > {double(edge.value)}" if edge else "false"
     counts = aggregate(
-        scored, key_columns(by), n_points=f"sum({weight})", n_outliers=f"sum(IF({beyond}, {weight}, 0))"
+        scored,
+        key_columns(by),
+        n_points=f"sum({weight})",
+        n_outliers=f"sum(IF({beyond}, {weight}, 0))",
     )
     return counts.selectExpr("*", "try_divide(n_outliers, n_points) AS outlier_share")
 
@@ -135,7 +143,7 @@ def center_weights(points: DataFrame, centers: DataFrame | Centers) -> DataFrame
 
 
 def cluster_profiles(points: DataFrame, centers: DataFrame | Centers, z: Budget) -> DataFrame:
-    """Per center, its numbers of inliers and outliers, and its inliers' largest and mean distance."""
+    """Per center, its inlier and outlier counts, and its inliers' largest and mean distance."""
     points, centers = points_and_centers(points, centers)
     profiles = aggregate(
         flag_outliers(assign_to_centers(points, centers), z),
@@ -169,7 +177,8 @@ def coverage(
         for r in map(double, radii)
     )
     scored = assign_to_centers(points, centers)
-    sums = aggregate(scored, [], total_weight=f"coalesce(sum({weight}), 0)", rungs=f"array({rungs})")
+    total = f"coalesce(sum({weight}), 0)"
+    sums = aggregate(scored, [], total_weight=total, rungs=f"array({rungs})")
     return sums.selectExpr("total_weight", "inline(rungs)").selectExpr(
         "radius", "total_weight", "uncovered_weight", f"uncovered_weight <= {z} AS feasible"
     )

@@ -20,7 +20,7 @@ from coverpoint.runtime import SORT_ROWS
 Budget = int | Fraction
 
 # The first pass has logarithmic bins, each about 2% wide, so it needs no range to start from.
-_MAGNITUDE = "floor(ln(greatest(double(value), 1e-300D)) * 50)"
+_MAGNITUDE = "floor(ln(double(value) + 1e-300D) * 50)"
 _SUBDIVISION = "floor(try_divide(double(value - lo), double(hi - lo)) * 4096)"
 
 
@@ -49,13 +49,14 @@ def largest_after(
     With `lowest_only`, a key may be left out once it is clear that another has a lower result.
     """
     values = rows.selectExpr(*keys, f"{value} AS value", f"{weight_of(rows)} AS weight")
-    values = values.where("weight > 0").selectExpr("*", f"nvl2(value, {_MAGNITUDE}, NULL) magnitude")
+    values = values.where("weight > 0").selectExpr("*", f"{_MAGNITUDE} AS magnitude")
     series = [*keys, "budget_no"]
     bins = _histogram(values, [*keys, "magnitude"]).where("hi IS NOT NULL")
     bins = bins.selectExpr("*", f"explode(sequence(0, {len(budgets) - 1})) AS budget_no")
     bins = bins.selectExpr("*", f"sum(mass) OVER (PARTITION BY {', '.join(series)}) AS total")
     allowed = ", ".join(budget_weight(budget, "total") for budget in budgets)
-    wanted = _wanted_bins(bins.selectExpr("*", f"array({allowed})[budget_no] z", "0L above"), series)
+    bins = bins.selectExpr("*", f"array({allowed})[budget_no] AS z", "0L AS above")
+    wanted = _wanted_bins(bins, series)
 
     is_final = False
     while not is_final:

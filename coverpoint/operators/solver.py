@@ -85,14 +85,17 @@ def radius_search(
     z: int,
     alpha: float = 0.0,
     by: Keys = (),
+    *,
+    order: str = "id",
+    first_radius: str | None = None,
     every_guess: bool = False,
     n_rows: int | None = None,
 ) -> DataFrame:
     """One row per key, guess and center, up to and including the guess that is `accepted`.
 
-    Points may bring a column `pos` that replaces `id` as their order, and `r_init`, whose value
-    in a key's first row replaces the `initial_radius`. Guesses that are certain to fail may be
-    left out unless `every_guess` is set.
+    `order` is SQL for the whole number that orders the rows. `first_radius` is SQL whose value in
+    a key's first row replaces the `initial_radius`. Guesses that are certain to fail may be left
+    out unless `every_guess` is set.
 
     A key within `task_capacity` is solved in one task. Larger keys, and tables without keys, are
     solved by joins, unless `n_rows` is an upper bound on their rows that is within the capacity.
@@ -104,11 +107,11 @@ def radius_search(
     dim, keys = dimension(points), key_columns(by) or [WHOLE_TABLE]
     rows = as_one_group(points).selectExpr(
         *keys,
-        f"bigint({'pos' if 'pos' in points.columns else 'id'}) AS pos",
+        f"bigint({order}) AS pos",
         "bigint(id) AS id",
         "coords",
         f"{weight_of(points)} AS weight",
-        *(["r_init"] if "r_init" in points.columns else []),
+        *([f"{first_radius} AS r_init"] if first_radius else []),
     )
     capacity = task_capacity(rows)
     kernel = partial(_search_in_task, k=k, z=z, alpha=alpha)
@@ -176,42 +179,45 @@ def _search_by_joins(
     """Search all keys at once. Each wave tries a few radii per key as problems of their own."""
     rows = checkpoint(rows)
     given = {"r_init": "min_by(r_init, pos)"} if "r_init" in rows.columns else {}
-    named = aggregate(rows, keys, mass="sum(weight)", **given).where("mass > 0")
-    searches = Lookup(named.withColumn("search", F.monotonically_increasing_id()), keys)
-    ordered = searches.onto(rows).selectExpr("search", "pos AS id", "id AS name", "coords", "weight")
-    positions = checkpoint(distinct_positions(ordered, ["search"], name="min_by(name, id)"))
+    weighty = aggregate(rows, keys, mass="sum(weight)", **given).where("mass > 0")
+    searches = Lookup(weighty.selectExpr("*", "monotonically_increasing_id() AS search"), keys)
+    ordered = searches.onto(rows).selectExpr(
+        "search", "pos AS id", "id AS point_id", "coords", "weight"
+    )
+    positions = checkpoint(distinct_positions(ordered, ["search"], point_id="min_by(point_id, id)"))
 
     pending = searches.table if given else initial_radius(ordered, k + z + 1, "search")
-    pending, stats = checkpoint_and_measure(pending, from_zero="count_if(r_init = 0)")
-    pending = _with_second_radius(pending, positions, bool(stats["from_zero"]))
-    ranking, covering = ball_factors(alpha)
+    pending = _with_second_radius(pending, positions)
     if every_guess or k + z >= _LARGEST_PROOF:
         pending = pending.withColumn("next_guess", F.lit(1))
     else:
-        pending = _with_first_hopeful_guess(pending, positions, k + z + 1, covering)
-
-    waves = []
-    while not waves or stats["unsolved"]:
-        covers = _try_wave(pending, positions, k, ranking, covering)
-        winner = f"min(IF(uncovered_weight <= {z}, guess_no, NULL)) OVER (PARTITION BY search)"
-        covers, stats = checkpoint_and_measure(
-            covers.withColumn("winner", F.expr(winner)), unsolved="count_if(winner IS NULL)"
-        )
-        waves.append(covers.where("winner IS NULL OR guess_no <= winner"))
-        unsolved = covers.where("winner IS NULL")
-        pending = aggregate(unsolved, ["search", "r_init", "r_second"], next_guess="max(guess_no) + 1")
+        pending = _with_first_hopeful_guess(pending, positions, k + z + 1, alpha)
 
-    steps = reduce(DataFrame.union, waves).join(searches.table.select(*keys, "search"), "search")
-    names = positions.select("search", "id", "coords", "name")
-    named = Lookup(steps, ["search", "id", "coords"], dimension(rows) + 16).onto(names)
-    named = named.withColumns({"id": F.col("name"), "accepted": F.expr("guess_no <=> winner")})
-    return named.select(*keys, *_STEP_COLUMNS)
+    steps = _search_in_waves(pending, positions, k, z, alpha)
+    steps = steps.join(searches.table.select(*keys, "search"), "search")
+    centers = Lookup(steps, ["search", "id", "coords"], dimension(rows) + 16).onto(positions)
+    return centers.withColumn("id", F.col("point_id")).select(*keys, *_STEP_COLUMNS)
 
 
-def _try_wave(
-    searches: DataFrame, positions: DataFrame, k: int, ranking: float, covering: float
+def _search_in_waves(
+    pending: DataFrame, positions: DataFrame, k: int, z: int, alpha: float
 ) -> DataFrame:
+    """The covers of each search from its `next_guess` up to the first that succeeds."""
+    winner = f"min(IF(uncovered_weight <= {z}, guess_no, NULL)) OVER (PARTITION BY search)"
+    waves, n_unsolved = [], 1
+    while n_unsolved:
+        covers = _try_wave(pending, positions, k, alpha).withColumn("winner", F.expr(winner))
+        covers, stats = checkpoint_and_measure(covers, unsolved="count_if(winner IS NULL)")
+        waves.append(covers.where("winner IS NULL OR guess_no <= winner"))
+        unsolved, n_unsolved = covers.where("winner IS NULL"), stats["unsolved"]
+        search = ["search", "r_init", "r_second"]
+        pending = aggregate(unsolved, search, next_guess="max(guess_no) + 1")
+    return reduce(DataFrame.union, waves).selectExpr("*", "guess_no <=> winner AS accepted")
+
+
+def _try_wave(searches: DataFrame, positions: DataFrame, k: int, alpha: float) -> DataFrame:
     """The covers for the `next_guess` of each search and the few guesses after it."""
+    ranking, covering = ball_factors(alpha)
     wave = f"explode(sequence(next_guess, next_guess + {_GUESSES_PER_WAVE - 1})) AS guess_no"
     problems = searches.selectExpr("*", wave).selectExpr(
         "*",
@@ -225,9 +231,10 @@ def _try_wave(
     return cover_problems(copies, problems.table, k)
 
 
-def _with_second_radius(searches: DataFrame, positions: DataFrame, any_zero: bool) -> DataFrame:
+def _with_second_radius(searches: DataFrame, positions: DataFrame) -> DataFrame:
     """Add `r_second`. Doubling cannot leave 0, so half the smallest distance follows it."""
-    if not any_zero:
+    searches, stats = checkpoint_and_measure(searches, from_zero="count_if(r_init = 0)")
+    if not stats["from_zero"]:
         return searches.selectExpr("search", "r_init", "2 * r_init AS r_second")
     stuck = Lookup(searches.where("r_init = 0").select("search"), ["search"]).onto(positions)
     return searches.join(closest_distinct_pair(stuck, "search"), "search", "left").selectExpr(
@@ -236,13 +243,14 @@ def _with_second_radius(searches: DataFrame, positions: DataFrame, any_zero: boo
 
 
 def _with_first_hopeful_guess(
-    searches: DataFrame, positions: DataFrame, n_witnesses: int, covering: float
+    searches: DataFrame, positions: DataFrame, n_witnesses: int, alpha: float
 ) -> DataFrame:
     """Add `next_guess`, the first guess that is not certain to fail.
 
     If k + z + 1 points of positive weight are so far apart that no center can cover two of them,
     k centers leave more than z weight uncovered.
     """
+    _, covering = ball_factors(alpha)
     summary = summarize_partitions(positions.where("weight > 0"), n_witnesses, "search")
     summary, stats = checkpoint_and_measure(summary)
     witnesses = farthest_first(summary, n_witnesses, "search", n_rows=stats["n_rows"])

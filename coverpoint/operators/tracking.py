@@ -63,10 +63,15 @@ def link_days(clusters: DataFrame, day: str, moved_beyond: float = 0.25) -> Data
     The first day's clusters are 'initial'.
     """
     clusters, days = checkpoint_and_measure(
-        clusters, first=f"coalesce(unix_date(min({day})), 0)", last=f"coalesce(unix_date(max({day})), 0)"
+        clusters,
+        first=f"coalesce(unix_date(min({day})), 0)",
+        last=f"coalesce(unix_date(max({day})), 0)",
     )
     before = clusters.where(f"unix_date({day}) < {days['last']}").selectExpr(
-        f"date_add({day}, 1) AS {day}", "cluster_no previous_no", "coords was_at", "radius had_radius"
+        f"date_add({day}, 1) AS {day}",
+        "cluster_no AS previous_no",
+        "coords AS was_at",
+        "radius AS had_radius",
     )
     overlaps = clusters.join(before, day).selectExpr(
         day,

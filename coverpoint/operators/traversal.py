@@ -141,11 +141,13 @@ def _propose(shard: pa.Table, current: pa.Table | None = None, *, size: int | st
 
 
 def _merge(proposals: pa.Table, size: int | str) -> dict:
-    picks = _pick(proposals, size)
-    return {**picks, "confirmed": np.full(len(picks["id"]), proposals["confirmed"].to_numpy().all())}
+    picks, unanimous = _pick(proposals, size), proposals["confirmed"].to_numpy().all()
+    return {**picks, "confirmed": np.full(len(picks["id"]), unanimous)}
 
 
-def _pick_per_key(rows: DataFrame, keys: list[str], size: int | str, n_rows: int | None) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: list[str], size: int | str, n_rows: int | None
+) -> DataFrame:
     """Traverse each key in one task, unless it is too large for one or would hold up the stage."""
     capacity, width = _capacity(rows), dimension(rows) + 3
 

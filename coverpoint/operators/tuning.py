@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from coverpoint.functions.geometry import is_finite
 from coverpoint.kernels.arrays import distance, to_matrix
-from coverpoint.operators.assignment import Centers, assign_to_centers, score_center_sets
+from coverpoint.operators.assignment import assign_to_centers, score_center_sets
+from coverpoint.operators.centers import Centers
 from coverpoint.operators.fit import as_centers, merge_coresets, solve_coreset, weighted_coreset
 from coverpoint.operators.groups import aggregate, top_rows
 from coverpoint.operators.points import bucket_of, checked_points, dimension, with_dimension
@@ -61,7 +62,7 @@ def run_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
 def _fit_each(points: DataFrame, runs: list[FitParameters], n_points: int) -> DataFrame:
     """Runs that agree in bucket count and picks per bucket share one coreset."""
     shapes = sorted({(run.n_buckets, run.picks_per_bucket) for run in runs})
-    listed = ", ".join(f"({n_buckets}L AS n_buckets, {size}L AS size)" for n_buckets, size in shapes)
+    listed = ", ".join(f"({count}L AS n_buckets, {size}L AS size)" for count, size in shapes)
     copies = points.selectExpr("*", f"inline(array({listed}))")
     copies = copies.withColumn("bucket", F.expr(bucket_of("n_buckets")))
     keys, n_rows = ["n_buckets", "size", "bucket"], n_points * len(shapes)
@@ -111,8 +112,8 @@ def radius_by_center_count(points: DataFrame, max_k: int, z: int) -> DataFrame:
     points = checked_points(points).select("id", "coords")
     picks = farthest_first(points, max_k).selectExpr("pick_idx + 1 AS k", "id", "coords")
     centers = Centers.of(picks.selectExpr("k AS center_id", "coords"), dimension(points))
-    if centers.ids is None:
-        prefixes = picks.selectExpr("k AS center_id", "coords", f"explode(sequence(k, {max_k})) AS k")
+    if not centers.is_held:
+        prefixes = centers.table.selectExpr("*", f"explode(sequence(center_id, {max_k})) AS k")
         scored = score_center_sets(points, prefixes, "k")
     else:
         scored = _farthest_per_prefix(points, centers.coords, z + 1)

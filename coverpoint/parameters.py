@@ -7,7 +7,8 @@ from numbers import Integral, Real
 
 Keys = str | Sequence[str]
 
-_POINT_COLUMNS = {"id", "coords", "weight"}
+# The columns of a point, and those that operators would put in the place of a key of that name.
+_RESERVED = {"id", "coords", "weight", "rank", "shard", "accepted"}
 
 
 def require_integer(name: str, value: object, minimum: int) -> None:
@@ -24,7 +25,7 @@ def key_columns(by: Keys) -> list[str]:
     """The `by` argument of an operator as a list of plain column names."""
     keys = [by] if isinstance(by, str) else list(by)
     for key in keys:
-        if not (key.isidentifier() and key.isascii()) or key in _POINT_COLUMNS:
+        if not (key.isidentifier() and key.isascii()) or key in _RESERVED or keys.count(key) > 1:
             raise ValueError(f"cannot group by {key!r}: rename the column")
     return keys
 

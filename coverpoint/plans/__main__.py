@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=JOBS, metavar="job")
     parser.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    parser.add_argument("out_dir", help="the folder for the table 'result' and the job's own tables")
+    parser.add_argument("out_dir", help="the folder for 'result' and the job's other tables")
     args = parser.parse_args(argv)
 
     spark, job = SparkSession.builder.appName(args.job).getOrCreate(), JOBS[args.job]

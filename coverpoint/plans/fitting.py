@@ -23,7 +23,8 @@ def _count_points(table: DataFrame, dim: int) -> tuple[int, int]:
     """Report the rows whose `coords` cannot be fitted. Returns the numbers used and left out."""
     stats = point_stats(table, dim).first()
     n_left_out = stats.n_rows - stats.n_valid
-    log.log(logging.WARNING if n_left_out else logging.INFO, "%d rows left out: %s", n_left_out, stats)
+    level = logging.WARNING if n_left_out else logging.INFO
+    log.log(level, "%d rows left out: %s", n_left_out, stats.asDict())
     return stats.n_valid, n_left_out
 
 
@@ -35,9 +36,11 @@ def k_center_outliers(
 ) -> DataFrame:
     """Fit centers to the pickups, and store them as the center table `centers`."""
     feed = tables.read_table(spark, data_dir, "pickups")
-    n_points, n_left_out = _count_points(feed.selectExpr("array(lat, lon) coords"), tables.PLANE_DIM)
+    positions = feed.selectExpr("array(lat, lon) AS coords")
+    n_points, n_left_out = _count_points(positions, tables.PLANE_DIM)
     centers = fit.fit_centers(tables.pickup_points(feed), parameters, n_points=n_points)
-    model = fit.as_centers(centers).selectExpr("*", f"{n_points}L n_points", f"{n_left_out}L n_left_out")
+    counts = f"{n_points}L AS n_points", f"{n_left_out}L AS n_left_out"
+    model = fit.as_centers(centers).selectExpr("*", *counts)
     saved = Outputs(spark, out_dir, "pickup-centers").replace("centers", model)
     return saved.selectExpr("center_idx", "id AS pickup_id", *tables.LAT_LON, *_SEARCH)
 
@@ -63,7 +66,8 @@ def fit_and_label_points(
     parameters: FitParameters = FitParameters(k=8, z=20),
 ) -> DataFrame:
     """Store `centers` for the readings, and every reading with its cluster as `labelled`."""
-    readings, outputs = tables.readings(spark, data_dir), Outputs(spark, out_dir, "labelled-readings")
+    readings = tables.readings(spark, data_dir)
+    outputs = Outputs(spark, out_dir, "labelled-readings")
     centers = outputs.replace("centers", fit.as_centers(fit.fit_centers(readings, parameters)))
     flagged = flag_outliers(assign_to_centers(readings, centers), parameters.z)
     labels = flagged.selectExpr("id reading_id", "int(center_id) center_idx", "dist", "is_outlier")

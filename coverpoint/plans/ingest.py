@@ -101,6 +101,7 @@ def seeded_bucket_split(
 
 
 def _land(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    lines, landing = tables.read_table(spark, data_dir, "point_lines"), work_folder(spark, "landing")
+    lines = tables.read_table(spark, data_dir, "point_lines")
+    landing = work_folder(spark, "landing")
     text.land_lines(lines, landing)
     return lines, landing

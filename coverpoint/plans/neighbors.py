@@ -51,7 +51,15 @@ def approx_ball_weights(
 def nearest_stand_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest stand of each distinct pickup, however far away it is."""
     pickups, stands = tables.distinct_pickups(spark, data_dir), tables.stands(spark, data_dir)
-    return assign_to_centers(pickups, stands).selectExpr("id pickup_id", "center_id stand_id", "dist")
+    assigned = assign_to_centers(pickups, stands)
+    return assigned.selectExpr("id AS pickup_id", "center_id AS stand_id", "dist")
+
+
+def stand_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other stand of each stand, which shows the redundant and the lonely ones."""
+    stands = tables.stands(spark, data_dir)
+    assigned = assign_to_centers(stands.withColumnRenamed("center_id", "id"), stands, exclude="id")
+    return assigned.selectExpr("id AS stand_id", "center_id AS neighbor_id", "dist")
 
 
 def pickups_beyond_stand_reach(

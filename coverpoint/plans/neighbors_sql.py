@@ -49,3 +49,11 @@ PICKUPS_BEYOND_STAND_REACH = f"""
 SELECT DISTINCT id AS pickup_id, coords[1] AS lat, coords[2] AS lon
 FROM {nearest(PICKUPS, STANDS, 2)} WHERE (dist <= 0.003::DOUBLE) IS NOT TRUE
 """
+
+STAND_SPACING = f"""
+SELECT a.center_id AS stand_id, b.center_id AS neighbor_id, {_APART} AS dist
+FROM {STANDS} a LEFT JOIN {STANDS} b ON a.center_id != b.center_id
+QUALIFY row_number() OVER (
+    PARTITION BY a.center_id ORDER BY {squared("a.coords", "b.coords", 2)}, b.center_id
+) = 1
+"""

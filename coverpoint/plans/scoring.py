@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from coverpoint.functions.utc import utc_date
 from coverpoint.operators import assignment, planning, scoring
 from coverpoint.operators.groups import aggregate
-from coverpoint.operators.points import defect, is_point, valid_points
+from coverpoint.operators.points import defect, is_point, point_stats, valid_points
 from coverpoint.operators.selection import Budget
-from coverpoint.runtime import checkpoint_and_measure
 from coverpoint.sources import tables
 from coverpoint.sources.store import Outputs
 from coverpoint.sources.tables import PLANE_DIM, READING_DIM, SPECTRUM_DIM, center_set
@@ -153,7 +152,9 @@ def cluster_profiles(spark: SparkSession, data_dir: str, z: int = 100) -> DataFr
     return scoring.cluster_profiles(*_readings_and_modes(spark, data_dir), z)
 
 
-def outlier_share_by_fleet(spark: SparkSession, data_dir: str, z: Budget = ONE_PERCENT) -> DataFrame:
+def outlier_share_by_fleet(
+    spark: SparkSession, data_dir: str, z: Budget = ONE_PERCENT
+) -> DataFrame:
     """Which fleets the pickups far from every hub come from."""
     return scoring.outlier_shares(_pickups_at_hubs(spark, data_dir), z, "fleet_id")
 
@@ -185,9 +186,10 @@ def score_days_with_saved_centers(
     With `days`, only those are scored and replaced. A rising objective shows drift.
     """
     saved = tables.read_table(spark, data_dir, "center_sets").where("set_name = 'hubs'")
-    saved, stats = checkpoint_and_measure(saved, usable=f"count_if({is_point('coords', PLANE_DIM)})")
-    log.info("%d of the %d saved centers are usable", stats["usable"], stats["n_rows"])
-    pickups = tables.pickups(spark, data_dir).withColumn("pickup_date", F.expr(utc_date("pickup_ts")))
+    stats = point_stats(saved, PLANE_DIM).first()
+    log.info("%d of the %d saved centers are usable", stats.n_valid, stats.n_rows)
+    pickups = tables.pickups(spark, data_dir)
+    pickups = pickups.withColumn("pickup_date", F.expr(utc_date("pickup_ts")))
     if days is not None:
         pickups = pickups.where(F.col("pickup_date").isin(*days))
     scored = assignment.assign_to_centers(pickups, valid_points(saved, PLANE_DIM))
@@ -225,4 +227,5 @@ def improve_centers_by_swaps(
 ) -> DataFrame:
     """The best exchanges of a present hub for a planned one, made one after another."""
     present, planned = (center_set(spark, data_dir, name) for name in ("hubs", "hubs_next"))
-    return planning.improve_by_swaps(tables.pickups(spark, data_dir), present, planned, z, max_steps)
+    pickups = tables.pickups(spark, data_dir)
+    return planning.improve_by_swaps(pickups, present, planned, z, max_steps)

@@ -23,7 +23,9 @@ SELECT id AS reading_id, center_id, {squared("p.coords", "c.coords", 7)} AS squa
 FROM {READINGS} p, {MODES} c
 """
 
-ASSIGN_TO_CENTERS = f"SELECT DISTINCT id AS pickup_id, center_id, squared_dist FROM {PICKUPS_AT_HUBS}"
+ASSIGN_TO_CENTERS = f"""
+SELECT DISTINCT id AS pickup_id, center_id, squared_dist FROM {PICKUPS_AT_HUBS}
+"""
 
 DISTANCE_TO_CENTERS = f"SELECT id AS reading_id, dist FROM {READINGS_AT_MODES}"
 
@@ -84,7 +86,8 @@ LEFT JOIN {SITES_AT_DEPOTS} ON true GROUP BY radius
 """
 
 CLUSTER_PROFILES = f"""
-SELECT center_id, count(*) FILTER (NOT outlier) AS n_inliers, count(*) FILTER (outlier) AS n_outliers,
+SELECT center_id, count(*) FILTER (NOT outlier) AS n_inliers,
+       count(*) FILTER (outlier) AS n_outliers,
        max(dist) FILTER (NOT outlier) AS radius, avg(dist) FILTER (NOT outlier) AS mean_dist
 FROM {MODES} LEFT JOIN (
     SELECT *, row_number() OVER (ORDER BY dist DESC, id) <= 100 AS outlier FROM {READINGS_AT_MODES}

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverpoint.functions.utc import utc_date
-from coverpoint.operators.assignment import Centers, assign_within_keys
+from coverpoint.operators.assignment import assign_within_keys
+from coverpoint.operators.centers import Centers
 from coverpoint.operators.groups import aggregate, sorted_list
 from coverpoint.operators.scoring import score_centers
 from coverpoint.operators.selection import largest_after
 from coverpoint.sources import tables, text
-from coverpoint.sources.replay import catch_up, replay
+from coverpoint.sources.replay import catch_up, file_batches, replay
 from coverpoint.sources.store import Outputs, Table
 from coverpoint.streaming import drift, monitoring, summaries
 from coverpoint.streaming.ingest import ingest_lines
@@ -64,12 +65,9 @@ def stream_ingest_point_files(
     inbox = outputs.table("inbox")
     points = outputs.table("points", "dataset string, file_name string, coords array<double>")
     quarantine = outputs.table("quarantine", "dataset string, file_name string, line_text string")
-    dataset, file_name = text.landed_names("_metadata.file_path")
-    for number in range(N_BATCHES):
-        delivery = lines.where(f"pmod(xxhash64(dataset, file_name), {N_BATCHES}) = {number}")
+    for number, delivery in enumerate(file_batches(lines, N_BATCHES)):
         inbox.commit(partial(text.land_lines, delivery), number)
-        files = spark.readStream.text(inbox.committed_glob(), lineSep="\n", recursiveFileLookup=True)
-        arrived = files.selectExpr(f"{dataset} dataset", f"{file_name} file_name", "value line_text")
+        arrived = text.stream_landed_lines(spark, inbox.committed_glob())
         catch_up(ingest_lines(arrived, points, quarantine), outputs.path("checkpoint"))
     return aggregate(
         points.history().unionByName(quarantine.history(), allowMissingColumns=True),
@@ -170,13 +168,17 @@ def stream_refit_on_drift(
     One row per batch, with the model version that scored it. All versions stay in `models`.
     """
     outputs = Outputs(spark, out_dir, "drift")
-    models, log = outputs.table("models", drift.MODEL_SCHEMA), outputs.table("log", drift.LOG_SCHEMA)
+    models = outputs.table("models", drift.MODEL_SCHEMA)
+    log = outputs.table("log", drift.LOG_SCHEMA)
     monitor = drift.DriftMonitor(models, log, k, tolerated_share, target_share=tolerated_share / 2)
     monitor.start_from(tables.center_set(spark, data_dir, "hubs"), radius)
-    feed = tables.read_table(spark, data_dir, "pickups")
-    replay(feed, "received_ts", n_batches, outputs, lambda s: monitor.watch(tables.pickup_points(s)))
-    versions = aggregate(
-        models.history(), ["version AS model_version", "radius"], center_ids=sorted_list("center_id")
-    )
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        return monitor.watch(tables.pickup_points(stream))
+
+    replay(tables.read_table(spark, data_dir, "pickups"), "received_ts", n_batches, outputs, job)
+    model = ["version AS model_version", "radius"]
+    versions = aggregate(models.history(), model, center_ids=sorted_list("center_id"))
     batches = log.history().drop("version")
-    return batches.join(versions, "model_version", "left").select(*batches.columns, "radius", "center_ids")
+    described = batches.join(versions, "model_version", "left")
+    return described.select(*batches.columns, "radius", "center_ids")

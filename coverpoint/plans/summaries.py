@@ -34,7 +34,9 @@ def weighted_coreset(
 ) -> DataFrame:
     """A small weighted stand-in for the pickups, with how far each representative reaches."""
     picks = fit.weighted_coreset(tables.pickups(spark, data_dir), size, n_buckets)
-    return picks.selectExpr("bucket", "pick_idx", "id pickup_id", *tables.LAT_LON, "weight", "reach")
+    return picks.selectExpr(
+        "bucket", "pick_idx", "id AS pickup_id", *tables.LAT_LON, "weight", "reach"
+    )
 
 
 def merge_coresets(

@@ -12,17 +12,25 @@ from coverpoint.sources.store import Outputs
 def arrival_batches(table: DataFrame, arrival: str, n_batches: int) -> Iterator[DataFrame]:
     """Cut a table into `n_batches` equally long periods of the timestamp column `arrival`."""
     require_integer("n_batches", n_batches, 1)
-    first, last = table.selectExpr(*(f"unix_micros({f}({arrival}))" for f in ("min", "max"))).first()
-    first, length = first or 0, (last or 0) - (first or 0) + 1
+    extremes = (f"coalesce(unix_micros({extreme}({arrival})), 0)" for extreme in ("min", "max"))
+    first, last = table.selectExpr(*extremes).first()
+    length = last - first + 1
     for number in range(n_batches):
         start, end = (first + length * edge // n_batches for edge in (number, number + 1))
         period = f"{arrival} >= timestamp_micros({start}) AND {arrival} < timestamp_micros({end})"
         yield table.where(period + ("" if number else f" OR {arrival} IS NULL"))
 
 
+def file_batches(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """Deal all files of a table of lines out to `n_batches` deliveries, each file as a whole."""
+    require_integer("n_batches", n_batches, 1)
+    delivery = f"pmod(xxhash64(dataset, file_name), {n_batches})"
+    return (lines.where(f"{delivery} = {number}") for number in range(n_batches))
+
+
 def catch_up(stream: DataStreamWriter, checkpoint_folder: str) -> None:
     """Resume a stream from its checkpoint, process what has arrived since, and stop."""
-    query = stream.option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start()
+    query = stream.trigger(availableNow=True).start(checkpointLocation=checkpoint_folder)
     try:
         query.awaitTermination()
     finally:

@@ -76,8 +76,9 @@ class Table:
     def history(self, since: int = 0) -> DataFrame:
         """The table if every write appends to it: all rows, with the `version` that holds them."""
         folders = [folder for number, folder in self.versions().items() if number >= since]
-        found = f"regexp_extract(substring_index(_metadata.file_path, '/', -2), r'{_VERSION_FOLDER}')"
-        return self._read(folders).withColumn("version", F.expr(f"int({found if folders else 0})"))
+        path = "substring_index(_metadata.file_path, '/', -2)" if folders else "NULL"
+        version = F.expr(f"int(regexp_extract({path}, r'{_VERSION_FOLDER}'))")
+        return self._read(folders).withColumn("version", version)
 
     def upserted(self, keys: Sequence[str]) -> DataFrame:
         """The table that `upsert` maintains."""

@@ -71,7 +71,8 @@ def load_datasets(files: DataFrame, dataset: str) -> LoadedDatasets:
     example = f"min(concat('\"', bad_text, '\" in ', path)) {whole}"
     error = f"""CASE
         WHEN sum(n_bad) {whole} > 0 THEN concat(
-            sum(n_bad) {whole}, ' lines are not comma-separated finite numbers, such as ', {example})
+            sum(n_bad) {whole}, ' lines are not comma-separated finite numbers, such as ',
+            {example})
         WHEN min(dim) {whole} < max(max_dim) {whole} THEN concat(
             'lines mix dimensions from ', min(dim) {whole}, ' to ', max(max_dim) {whole})
         END"""
@@ -91,7 +92,8 @@ def triage_lines(lines: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFr
     among its key's well-formed lines (the smallest on ties).
     """
     parsed = parse_lines(lines)
-    counts = aggregate(parsed.where("coords IS NOT NULL"), [*keys, "size(coords) dim"], n="count(1)")
+    well_formed = parsed.where("coords IS NOT NULL")
+    counts = aggregate(well_formed, [*keys, "size(coords) AS dim"], n="count(1)")
     usual = Lookup(aggregate(counts, keys, dim="min_by(dim, struct(-n, dim))"), keys, 16)
     status = "IF(coords IS NULL, 'malformed', IF(size(coords) = dim, 'ok', 'wrong_dimension'))"
     return usual.onto(parsed, "left").selectExpr(
@@ -120,6 +122,13 @@ def landed_folder(folder: str, dataset: str) -> str:
     return f"{folder}/dataset=x{dataset.encode().hex().upper()}"
 
 
+def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `dataset`, `file_name` and `line_text` of the files that land in `folder`."""
+    files = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
+    dataset, file_name = landed_names("_metadata.file_path")
+    return files.selectExpr(f"{dataset} AS dataset", f"{file_name} AS file_name", "value line_text")
+
+
 def landed_names(path: str) -> tuple[str, str]:
     """SQL for the dataset and the file name, given SQL for the path of a landed part."""
     dataset, file_name = (

@@ -15,7 +15,9 @@ from coverpoint.runtime import checkpoint, small_table
 from coverpoint.sources.store import Table
 
 MODEL_SCHEMA = "center_id bigint, coords array<double>, radius double"
-LOG_SCHEMA = "batch_no int, model_version int, n_points bigint, n_uncovered bigint, refitted boolean"
+LOG_SCHEMA = (
+    "batch_no int, model_version int, n_points bigint, n_uncovered bigint, refitted boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class DriftMonitor:
         )
         drifted = n_points - n_covered > self.tolerated_share * n_points
         if drifted:
-            centers = checkpoint(as_centers(fit_on_sample(batch, self.k, self.target_share / 2), "id"))
+            fit = fit_on_sample(batch, self.k, self.target_share / 2)
+            centers = checkpoint(as_centers(fit, "id"))
             reach = largest_after(assign_to_centers(batch, centers), "dist", [self.target_share])
             self._save(centers, reach.first().value, version=batch_no + 1)
         entry = batch_no, version, n_points, n_points - n_covered, drifted

@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coverpoint.functions.geometry import double
 from coverpoint.functions.utc import utc_hour
-from coverpoint.operators.assignment import Centers, assign_to_centers
+from coverpoint.operators.assignment import assign_to_centers
+from coverpoint.operators.centers import Centers
 from coverpoint.operators.groups import aggregate
 from coverpoint.operators.tasks import in_chunks, rows_by_key
 from coverpoint.parameters import require_integer, require_nonnegative
@@ -29,7 +31,9 @@ def outlier_alerts(
     """
     require_nonnegative("radius", radius)
     assigned = assign_to_centers(points, centers).where(f"dist > {double(radius)}")
-    alerts = assigned.withWatermark(received, disorder).dropDuplicates(["id", received])
+    # A watermark starts at 1970, and would drop a row whose time is earlier or missing.
+    timed = assigned.withColumn(received, F.expr(f"greatest({received}, timestamp_seconds(1))"))
+    alerts = timed.withWatermark(received, disorder).dropDuplicates(["id", received])
     return alerts.select("id", "center_id", "dist")
 
 
@@ -60,13 +64,9 @@ def running_objective(points: DataFrame, centers: Centers, key: str, z: int) ->
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_ROWS):
             groups, dists = rows_by_key(chunk, [key]), chunk["dist"].to_numpy()
-            yield pa.record_batch(
-                {
-                    key: chunk[key].take([rows[0] for rows in groups]).combine_chunks(),
-                    "n_points": [len(rows) for rows in groups],
-                    "largest": pa.array([largest(dists[r]) for r in groups], pa.list_(pa.float64())),
-                }
-            )
+            labels = chunk[key].take([rows[0] for rows in groups]).combine_chunks()
+            kept = pa.array([largest(dists[rows]) for rows in groups], pa.list_(pa.float64()))
+            yield pa.record_batch({key: labels, "n_points": [*map(len, groups)], "largest": kept})
 
     def update(
         group: tuple, partials: Iterator[pd.DataFrame], state: GroupState
@@ -76,7 +76,8 @@ def running_objective(points: DataFrame, centers: Centers, key: str, z: int) ->
             n_points += int(frame["n_points"].sum())
             kept = largest(np.concatenate([kept, *frame["largest"]]))
         state.update((n_points, kept))
-        yield pd.DataFrame({key: group, "n_points": n_points, "objective": min(kept, default=np.nan)})
+        objective = min(kept, default=np.nan)
+        yield pd.DataFrame({key: group, "n_points": n_points, "objective": objective})
 
     scored = assign_to_centers(points, centers).select(key, "dist")
     partials = scored.mapInArrow(combine, f"{key_field}, {partial_schema}")

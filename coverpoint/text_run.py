@@ -32,7 +32,7 @@ class RunReport:
 
     def __str__(self) -> str:
         facts = {name: value for name, value in vars(self).items() if name != "centers"}
-        times = {f"{phase}_ms": f"{1000 * spent:.0f}" for phase, spent in facts.pop("seconds").items()}
+        times = {f"{phase}_ms": int(1000 * spent) for phase, spent in facts.pop("seconds").items()}
         return "\n".join(f"{name:<12}{value}" for name, value in (facts | times).items())
 
 

@@ -27,7 +27,9 @@ _START = datetime(2025, 3, 21, tzinfo=UTC)
 _NAN, _INF = float("nan"), float("inf")
 
 # Deliberately corrupted lines.
-_BAD_LINES = ["x,y", "", "1,2,", "nan,1", "1e999,2", "1.0d,2", "0x1p3,1", '"1",2', "1;2", "١,2", "."]
+_BAD_LINES = [
+    "x,y", "", "1,2,", "nan,1", "1e999,2", "1.0d,2", "0x1p3,1", '"1",2', "1;2", "١,2", "."
+]
 
 
 def write_tables(folder: Path, rows_by_table: dict[str, list[tuple]]) -> Path:
@@ -58,7 +60,9 @@ def write_awkward_tables(folder: Path, without: tuple[str, ...] = ()) -> Path:
         made[rng.random(n) < 0.04] *= 7
         made[rng.random(n) < hot / 3] = made[-1]
         rest = [1.0] * (dim - 1)
-        damaged = [None, [], rest, [*rest, 1.0, 1.0], *([bad, *rest] for bad in (None, _NAN, -_INF))]
+        damaged = [
+            None, [], rest, [*rest, 1.0, 1.0], *([bad, *rest] for bad in (None, _NAN, -_INF))
+        ]
         return [*damaged, *made[len(damaged) :].tolist()]
 
     def place() -> tuple[float, float]:
@@ -96,6 +100,8 @@ def write_awkward_tables(folder: Path, without: tuple[str, ...] = ()) -> Path:
         ("a/b c%2F*=", "../up"): ["1,2,3", "1,2"],
         ("", ""): ["1,2", *_BAD_LINES, "3,4,5"],
         ("blank", "only"): [""],
+        ("marked", "bom"): ["\ufeff1,2"],
+        ("marked", "crlf"): ["1,2\r", "3\r4"],
     }
     lines = [(*names, line) for names, texts in files.items() for line in texts]
 
@@ -115,7 +121,12 @@ def write_awkward_tables(folder: Path, without: tuple[str, ...] = ()) -> Path:
         "spectra": [(n, moment(), v, material(v)) for n, v in zip(ids(200), vectors(200, 48))],
         "embeddings": [(n, v, choice([None, 0, 0, 1])) for n, v in zip(ids(60), vectors(60, 64))],
         "demand_sites": [
-            (number, choice([None, 1, 1, 1, 2, 3, number]), coords, choice([None, -1, 0, 1, 1, 2, 40]))
+            (
+                number,
+                choice([None, 1, 1, 1, 2, 3, number]),
+                coords,
+                choice([None, -1, 0, 1, 1, 2, 40]),
+            )
             for number, coords in zip(ids(500), vectors(500, 2))
         ],
         "center_sets": [(number, *row) for number, row in zip(ids(len(center_rows)), center_rows)],
@@ -132,4 +143,6 @@ def write_awkward_tables(folder: Path, without: tuple[str, ...] = ()) -> Path:
             (9, 3, 5, 4, _INF),
         ],
     }
-    return write_tables(folder, {name: rows for name, rows in tables.items() if name not in without})
+    return write_tables(
+        folder, {name: rows for name, rows in tables.items() if name not in without}
+    )

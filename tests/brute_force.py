@@ -60,7 +60,10 @@ def traverse(points: Points, size: int) -> tuple[Points, list, list]:
         gaps.append(math.sqrt(nearest.max()))
         nearest = np.minimum(nearest, squares(points[rows[-1:]], points)[0])
     owners = np.concatenate(
-        [squares(points[at : at + 500], points[rows]).argmin(1) for at in range(0, len(points), 500)]
+        [
+            squares(points[at : at + 500], points[rows]).argmin(1)
+            for at in range(0, len(points), 500)
+        ]
     )
     members = [owners == number for number in range(len(rows))]
     picks = points[rows]

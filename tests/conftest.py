@@ -9,12 +9,14 @@ from coverpoint.runtime import Limit
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.helpers import Data
 
+BUILT_TABLES = ("awkward", "centerless", "empty")
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
         action="append",
-        help="tables to run the jobs on: a folder under TEST_DATA_DIR, 'awkward' or 'empty'",
+        help=f"tables to run the jobs on: a folder under TEST_DATA_DIR, or one of {BUILT_TABLES}",
     )
 
 
@@ -48,6 +50,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> Data:
     return Data(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
+@pytest.fixture(scope="session")
+def centerless(tmp_path_factory: pytest.TempPathFactory) -> Data:
+    folder = tmp_path_factory.mktemp("centerless")
+    return Data(write_awkward_tables(folder, without=("center_sets", "stands")))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> Data:
     return Data(write_empty_tables(tmp_path_factory.mktemp("empty")))
@@ -60,7 +68,7 @@ def sample_tables() -> Data:
 
 @pytest.fixture(scope="session")
 def data(request: pytest.FixtureRequest) -> Data:
-    if request.param in ("awkward", "empty"):
+    if request.param in BUILT_TABLES:
         return request.getfixturevalue(request.param)
     return Data(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 

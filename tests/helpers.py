@@ -31,16 +31,22 @@ class Data:
     def rows(self, query: str) -> list[tuple]:
         return self.db.execute(query).fetchall()
 
-    def groups(self, source: str, key: str = "NULL", weight: str = "1", where: str = "true") -> dict:
+    def groups(
+        self, source: str, key: str = "NULL", weight: str = "1", where: str = "true"
+    ) -> dict:
         """The points of each key in a subquery with `id` and `coords`."""
         lists = f"SELECT {key}, list(coords), list({weight}), list(id) FROM {source}"
-        return {row[0]: Points.of(*row[1:]) for row in self.rows(f"{lists} WHERE {where} GROUP BY 1")}
+        return {
+            row[0]: Points.of(*row[1:]) for row in self.rows(f"{lists} WHERE {where} GROUP BY 1")
+        }
 
     def points(self, source: str, weight: str = "1", where: str = "true") -> Points:
         return self.groups(source, "NULL", weight, where).get(None, Points.of(np.empty((0, 1))))
 
     def centers(self, name: str, dim: int = 2) -> Points:
-        return self.points(f"(SELECT center_id AS id, coords FROM {shared_sql.center_set(name, dim)})")
+        return self.points(
+            f"(SELECT center_id AS id, coords FROM {shared_sql.center_set(name, dim)})"
+        )
 
 
 def frame(spark: SparkSession, points: Points, weighted: bool = False, **keys) -> DataFrame:

@@ -47,7 +47,8 @@ def test_an_excluded_center_gives_way_to_the_runner_up(spark, any_plan):
 
 def test_without_a_usable_center_the_columns_are_null(spark, any_plan):
     points, center = frame(spark, Points.of([[1, 2]])), center_frame(spark, Points.of([[0, 0]]))
-    for assigned in assign_to_centers(points, center.limit(0)), assign_to_centers(points, center, "id"):
+    for centers, exclude in (center.limit(0), None), (center, "id"):
+        assigned = assign_to_centers(points, centers, exclude)
         assert_same(assigned.drop("coords"), [(0, None, None, None)])
     assert distance_matrix(points, center.limit(0)).count() == 0
     assert assign_to_centers(points.limit(0), center).count() == 0
@@ -73,8 +74,12 @@ def test_each_key_uses_only_its_own_centers(spark, any_plan):
 
 def test_several_center_sets_are_scored_at_once(spark, any_plan):
     points, centers, names = lattice(40, seed=7), lattice(20, seed=8), np.arange(20) % 3
-    scored = score_center_sets(frame(spark, points), center_frame(spark, centers, plan=names), "plan")
-    nearest = {name: brute.distances(points, centers[names == name]).min(axis=1) for name in range(3)}
+    scored = score_center_sets(
+        frame(spark, points), center_frame(spark, centers, plan=names), "plan"
+    )
+    nearest = {
+        name: brute.distances(points, centers[names == name]).min(axis=1) for name in range(3)
+    }
     assert_same(scored, [(name, 1, dist) for name, dists in nearest.items() for dist in dists])
 
 

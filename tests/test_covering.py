@@ -67,13 +67,21 @@ def test_a_trace_by_joins_lists_every_guess(spark, configure):
 
 def test_a_seeded_fit_does_not_depend_on_the_layout(spark):
     table = frame(spark, lattice(500, seed=4, width=300))
-    fits = [rows_of(k_center_outliers(t, 4, 3, alpha=0, seed=5)) for t in (table, table.repartition(5))]
+    fits = [
+        rows_of(k_center_outliers(t, 4, 3, alpha=0, seed=5)) for t in (table, table.repartition(5))
+    ]
     assert fits[0] == fits[1] != rows_of(k_center_outliers(table, 4, 3, alpha=0, seed=6))
 
 
 @pytest.mark.parametrize(
     ("values", "expected"),
-    [([], (0, 0)), ([5], (1, 0)), ([0, 9, 0], (3, 0)), ([0, 9], (2, 4.5)), ([0, 9, 6, 6], (3, 1.5))],
+    [
+        ([], (0, 0)),
+        ([5], (1, 0)),
+        ([0, 9, 0], (3, 0)),
+        ([0, 9], (2, 4.5)),
+        ([0, 9, 6, 6], (3, 1.5)),
+    ],
 )
 def test_initial_radius_looks_at_the_first_points_only(spark, values, expected):
     assert initial_radius(frame(spark, Points.of([[x] for x in values])), 3).first() == expected

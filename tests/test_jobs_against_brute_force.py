@@ -76,10 +76,12 @@ def test_daily_fits_from_hourly_coresets(spark, data):
 
 def test_run_parameter_requests(spark, data):
     points, expected = data.points(READINGS), []
-    valid = "coalesce(k >= 1 AND z >= 0 AND n_buckets >= 1 AND alpha >= 0 AND isfinite(alpha), false)"
+    valid = "k >= 1 AND z >= 0 AND n_buckets >= 1 AND alpha >= 0 AND isfinite(alpha)"
     for request, k, z, n_buckets, alpha, ok in data.rows(f"SELECT *, {valid} FROM run_requests"):
         if ok and len(points):
-            n_centers, _, *rest = brute.outcome(points, brute.fit(points, k, z, n_buckets, alpha), z)
+            n_centers, _, *rest = brute.outcome(
+                points, brute.fit(points, k, z, n_buckets, alpha), z
+            )
             expected.append((request, True, n_centers, *rest))
         else:
             expected.append((request, False, None, None, None, None))
@@ -129,7 +131,8 @@ def test_weighted_k_center_by_district(spark, data):
 
 
 def test_improve_centers_by_swaps(spark, data):
-    points, current, candidates = data.points(PICKUPS), data.centers("hubs"), data.centers("hubs_next")
+    points = data.points(PICKUPS)
+    current, candidates = data.centers("hubs"), data.centers("hubs_next")
     z, expected = len(points) // 100, []
     if len(points) and len(current):
         expected.append((0, None, None, brute.objective(points, current, z)))

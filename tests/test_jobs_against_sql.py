@@ -48,6 +48,7 @@ STATEMENTS = {
     neighbors.closest_distinct_pair: neighbors_sql.CLOSEST_DISTINCT_PAIR,
     neighbors.isolated_pickups: neighbors_sql.ISOLATED_PICKUPS,
     neighbors.nearest_stand_join: neighbors_sql.NEAREST_STAND_JOIN,
+    neighbors.stand_spacing: neighbors_sql.STAND_SPACING,
     neighbors.pickups_beyond_stand_reach: neighbors_sql.PICKUPS_BEYOND_STAND_REACH,
     covering.initial_radius: covering_sql.INITIAL_RADIUS,
     summaries.farthest_first: summaries_sql.FARTHEST_FIRST,

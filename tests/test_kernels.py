@@ -17,7 +17,9 @@ from tests.helpers import lattice
 
 generated = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
-_coordinate = st.builds(lambda digit, power: digit * 4.0**power, st.integers(-4, 4), st.integers(0, 5))
+_coordinate = st.builds(
+    lambda digit, power: digit * 4.0**power, st.integers(-4, 4), st.integers(0, 5)
+)
 few_points = st.lists(
     st.tuples(st.tuples(_coordinate, _coordinate), st.integers(1, 3)), min_size=1, max_size=12
 ).map(lambda rows: Points.of(*zip(*rows)))
@@ -68,12 +70,13 @@ def test_a_sketch_can_credit_every_point_within_three_times_the_best_radius(poin
         sketch = absorb(sketch, *vars(points[[row]]).values(), size)
         assert all(len(net.ids) <= size for net in sketch)
     net = finest_net(sketch)
-    in_reach = brute.distances(points, points.with_ids(net.ids)) <= 3 * best_objective(points, size, 0)
+    allowed = 3 * best_objective(points, size, 0)
+    in_reach = brute.distances(points, points.with_ids(net.ids)) <= allowed
     assert net.weights.sum() == points.weights.sum()
     # By Hall's theorem, the weights can be met if no set of representatives asks for too much.
     for n in range(1, len(net.ids) + 1):
         for chosen in map(list, combinations(range(len(net.ids)), n)):
-            assert net.weights[chosen].sum() <= points.weights[in_reach[:, chosen].any(axis=1)].sum()
+            assert net.weights[chosen].sum() <= points.weights @ in_reach[:, chosen].any(axis=1)
 
 
 @pytest.mark.parametrize("offset", [0, 1e9])
@@ -82,7 +85,8 @@ def test_every_index_finds_the_exact_nearest_center(dim, n_centers, offset):
     points, centers = lattice(800, 1, dim, width=6), lattice(n_centers, 2, dim, width=6)
     points.coords, centers.coords = points.coords / 3 + offset, centers.coords / 3 + offset
     points.coords[0], centers.coords[-1] = 1e200, -1e200
-    ranked, index = brute.squares(points, centers).argsort(kind="stable"), center_index(centers.coords)
+    ranked = brute.squares(points, centers).argsort(kind="stable")
+    index = center_index(centers.coords)
     rows, squares = nearest_centers(index, points.coords)
     assert list(rows) == list(ranked[:, 0])
     assert list(nearest_centers(index, points.coords, excluded=rows)[0]) == list(ranked[:, 1])

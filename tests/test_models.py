@@ -59,7 +59,9 @@ def test_links_between_days_name_every_kind_of_event(spark):
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
     places = {monday: [0, 100, 200, 300, 400, 408], tuesday: [1, 108, 199, 207, 401, 500]}
     rows = [(day, n, [float(x)], 10.0) for day, xs in places.items() for n, x in enumerate(xs)]
-    clusters = small_table(spark, rows, "day date, cluster_no int, coords array<double>, radius double")
+    clusters = small_table(
+        spark, rows, "day date, cluster_no int, coords array<double>, radius double"
+    )
     links = tracking.link_days(clusters, "day").select("day", "event", "previous_no", "cluster_no")
     events = [
         ("stayed", 0, 0),

@@ -48,7 +48,9 @@ def test_each_close_pair_is_listed_once(spark, any_plan):
     points = awkward_points()
     apart = brute.distances(points, points)
     a, b = np.nonzero(np.triu(apart < 5, 1))
-    assert_same(pairs_within(frame(spark, points), 5), zip(points.ids[a], points.ids[b], apart[a, b]))
+    assert_same(
+        pairs_within(frame(spark, points), 5), zip(points.ids[a], points.ids[b], apart[a, b])
+    )
 
 
 def test_isolated_points(spark, any_plan):

@@ -15,11 +15,15 @@ from tests.brute_force import Points
 from tests.helpers import assert_same, rows_of
 
 HOLDOUT = "TIMESTAMPTZ '2025-03-24 00:00:00+00'"
-LABELLED_READINGS = f"(SELECT r.*, read_ts, fault FROM {READINGS} r JOIN readings ON id = reading_id)"
+LABELLED_READINGS = (
+    f"(SELECT r.*, read_ts, fault FROM {READINGS} r JOIN readings ON id = reading_id)"
+)
 LABELLED_SPECTRA = f"(SELECT s.*, scan_ts, material FROM {SPECTRA} s JOIN spectra ON id = scan_id)"
 
 
-def assert_good_centers(points: Points, ids, value: float, k: int, z: int, factor: int = 30) -> None:
+def assert_good_centers(
+    points: Points, ids, value: float, k: int, z: int, factor: int = 30
+) -> None:
     """The ids name distinct positions whose exact objective is `value`, near the best possible."""
     centers = points.with_ids(ids)
     assert list(ids) == sorted(ids)
@@ -42,7 +46,8 @@ def test_seeded_buckets_are_even_and_independent(spark, data):
 
 def test_approx_objective_is_within_its_rank_error(spark, data):
     points, hubs = data.points(PICKUPS), data.centers("hubs")
-    rows, error = rows_of(scoring.approx_objective(spark, data.dir)), math.ceil(len(points) / 5000) + 1
+    rows = rows_of(scoring.approx_objective(spark, data.dir))
+    error = math.ceil(len(points) / 5000) + 1
     assert [row[:2] for row in rows] == [(n, len(points) * n // 1000) for n in (1, 10, 50)]
     for _, z, value in rows:
         if len(points) and len(hubs):
@@ -60,7 +65,8 @@ def test_approx_ball_weights_lie_between_two_exact_counts(spark, data):
     for start in range(0, len(points), 200):
         probes = points[start : start + 200]
         band = np.searchsorted(points.coords[:, 0], probes.coords[[0, -1], 0] + (-0.01, 0.01))
-        apart, found = brute.distances(probes, points[slice(*band)]), [*map(estimates.get, probes.ids)]
+        apart = brute.distances(probes, points[slice(*band)])
+        found = [*map(estimates.get, probes.ids)]
         assert ((apart < 0.004).sum(axis=1) <= found).all()
         assert ((apart < 0.006).sum(axis=1) >= found).all()
 
@@ -104,6 +110,15 @@ def test_fit_on_sample(spark, data):
         assert value <= 12 * brute.best_objective_at_least(points, 8, z)
 
 
+def test_fit_quality_bounds(spark, data):
+    points, rows = data.points(PICKUPS), rows_of(models.fit_quality_bounds(spark, data.dir))
+    assert [row[0] for row in rows] == (["coreset", "tight"] if len(points) else [])
+    for _, ids, value, lower_bound, ratio in rows:
+        assert_good_centers(points, ids, value, 8, 50)
+        assert lower_bound == brute.best_objective_at_least(points, 8, 50)
+        assert ratio == value / lower_bound >= 1
+
+
 def test_holdout_coverage(spark, data):
     training = data.points(PICKUPS, where=f"pickup_ts < {HOLDOUT}")
     days = data.groups(PICKUPS, PICKUP_DATE, where=f"pickup_ts >= {HOLDOUT}")
@@ -123,15 +138,18 @@ def test_fault_detector_ranks_held_out_faults_as_well_as_the_known_modes(spark,
     centers = training.with_ids(sorted({row[1] for row in rows}))
     assert len(centers) <= 64
     offers = zip(later.ids, brute.distances(later, centers))
-    assert_same(rows, [(point, centers.ids[dists.argmin()], dists.min()) for point, dists in offers])
+    assert_same(
+        rows, [(point, centers.ids[dists.argmin()], dists.min()) for point, dists in offers]
+    )
 
     def area_under_curve(model: Points) -> float:
         scores = brute.distances(later, model).min(axis=1)
         margins = np.subtract.outer(scores[later.weights == 1], scores[later.weights == 0])
         return (np.sign(margins).mean() + 1) / 2
 
-    if min((later.weights == verdict).sum() for verdict in (0, 1)) >= 30:
-        assert area_under_curve(centers) >= area_under_curve(data.centers("modes", 7)) - 0.05
+    modes = data.centers("modes", 7)
+    if modes and min((later.weights == verdict).sum() for verdict in (0, 1)) >= 30:
+        assert area_under_curve(centers) >= area_under_curve(modes) - 0.05
 
 
 def test_prototypes_classify_held_out_scans_as_well_as_class_means(spark, data):
@@ -164,7 +182,9 @@ def test_kmeans_is_no_worse_than_the_means_of_farthest_first_clusters(spark, dat
     squares = brute.squares(points, Points.of([row[1:3] for row in rows]))
     for number, *_, n_points, cost, radius in rows:
         own = squares[squares.argmin(axis=1) == number, number]
-        assert (n_points, cost, radius) == (len(own), pytest.approx(own.sum()), math.sqrt(own.max()))
+        assert (n_points, cost, radius) == (
+            len(own), pytest.approx(own.sum()), math.sqrt(own.max())
+        )
     owners = brute.squares(points, brute.traverse(points, 8)[0]).argmin(axis=1)
     means = Points.of([points.coords[owners == owner].mean(axis=0) for owner in np.unique(owners)])
     assert squares.min(axis=1).sum() <= 1.01 * brute.squares(points, means).min(axis=1).sum()
@@ -196,8 +216,10 @@ def test_stream_coreset(spark, data):
     assert len({row[1] for row in rows}) == len(rows) <= 128
     assert all(row[2] > 0 for row in rows) and sum(row[2] for row in rows) == len(points)
     if rows:
-        in_reach = brute.distances(points, kept) <= 12 * brute.best_objective_at_least(points, 128, 0)
-        assert in_reach.any(axis=1).all() and (in_reach.sum(axis=0) >= [row[2] for row in rows]).all()
+        allowed = 12 * brute.best_objective_at_least(points, 128, 0)
+        in_reach = brute.distances(points, kept) <= allowed
+        assert in_reach.any(axis=1).all()
+        assert (in_reach.sum(axis=0) >= [row[2] for row in rows]).all()
 
 
 def test_stream_k_center_outliers(spark, data):
@@ -211,7 +233,9 @@ def test_stream_sliding_window_centers(spark, data):
     copies = f"(FROM {PICKUPS}, range(7) lags(lag))"
     windows = data.groups(copies, f"{PICKUP_DATE} - lag::INT", where="pickup_ts IS NOT NULL")
     rows = rows_of(streams.stream_sliding_window_centers(spark, data.dir))
-    assert [row[:2] for row in rows] == sorted((day, len(points)) for day, points in windows.items())
+    assert [row[:2] for row in rows] == sorted(
+        (day, len(points)) for day, points in windows.items()
+    )
     for start, _, ids, value in rows:
         assert_good_centers(windows[start], ids, value, 8, 50)
 

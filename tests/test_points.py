@@ -63,7 +63,9 @@ def test_damaged_rows_are_counted_by_kind_and_left_out(spark):
     assert_same(valid_points(table, 2), [GOOD])
 
 
-@pytest.mark.parametrize("row", [*((1, c, 1) for c in DAMAGED), (1, [0.0, 0.0], -1), (1, [0.0, 0.0], None)])
+@pytest.mark.parametrize(
+    "row", [*((1, c, 1) for c in DAMAGED), (1, [0.0, 0.0], -1), (1, [0.0, 0.0], None)]
+)
 def test_a_damaged_row_fails_an_operator_clearly(spark, row):
     with pytest.raises(PySparkException, match="coords must be 2 finite|weight must be"):
         checked_points(small_table(spark, [GOOD, row], SCHEMA)).collect()
@@ -76,13 +78,22 @@ def test_buckets_are_nonnegative_remainders(spark):
 
 
 def test_a_seed_spreads_ids_that_follow_a_stride(spark):
-    sizes = bucket_points(spark.range(0, 64_000, 16), 16, seed=7).groupBy("bucket").count().collect()
+    strided = bucket_points(spark.range(0, 64_000, 16), 16, seed=7)
+    sizes = strided.groupBy("bucket").count().collect()
     assert len(sizes) == 16 and all(180 < size < 320 for _, size in sizes)
 
 
 @pytest.mark.parametrize(
     "changes",
-    [{"k": 0}, {"k": 1.5}, {"k": True}, {"z": -1}, {"n_buckets": 0}, {"alpha": -1}, {"alpha": math.nan}],
+    [
+        {"k": 0},
+        {"k": 1.5},
+        {"k": True},
+        {"z": -1},
+        {"n_buckets": 0},
+        {"alpha": -1},
+        {"alpha": math.nan},
+    ],
 )
 def test_bad_parameters_are_refused(changes):
     with pytest.raises(ValueError, match=f"^{next(iter(changes))} must be"):

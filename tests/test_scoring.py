@@ -56,7 +56,9 @@ def test_exactly_z_rows_are_flagged_however_many_are_tied(spark, z):
     table = small_table(spark, zip(ids, dists), "id long, dist double")
     n_outliers = int(z * len(ids)) if isinstance(z, Fraction) else z
     order = np.lexsort((ids, -dists))
-    assert_same(flag_outliers(table, z).where("is_outlier").select("id"), zip(ids[order[:n_outliers]]))
+    assert_same(
+        flag_outliers(table, z).where("is_outlier").select("id"), zip(ids[order[:n_outliers]])
+    )
     assert objective(table, z).first() == (3000, dists[order[min(n_outliers, 2999)]])
 
 
@@ -88,7 +90,11 @@ def test_removal_impact(spark, configure, limits, n_centers):
     points, centers = lattice(200, seed=1, weighted=True), lattice(n_centers, seed=2)
     owners = centers.ids[brute.squares(points, centers).argmin(axis=1)]
     expected = [
-        (gone, points.weights[owners == gone].sum(), brute.objective(points, rest, 9) if rest else None)
+        (
+            gone,
+            points.weights[owners == gone].sum(),
+            brute.objective(points, rest, 9) if rest else None,
+        )
         for gone, rest in ((gone, centers[centers.ids != gone]) for gone in centers.ids)
     ]
     impact = removal_impact(frame(spark, points, weighted=True), center_frame(spark, centers), 9)

@@ -14,7 +14,7 @@ from tests.helpers import assert_same, frame, lattice, rows_of
 
 
 def test_work_folders_follow_the_checkpoint_setting(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert shared_folder(spark) == configured.rstrip("/")
     assert work_folder(spark, "job").startswith(configured)
     assert work_folder(spark, "job") != work_folder(spark, "job")
@@ -58,7 +58,9 @@ def test_a_fit_resumes_only_from_a_complete_coreset_of_its_own(spark, tmp_path):
 
     with pytest.raises(InterruptedError):
         table.commit(stop_before_commit)
-    assert_same(stored.resume_fit(parameters, "lattice", table), k_center_outliers(points, 3, 2, alpha=0))
+    assert_same(
+        stored.resume_fit(parameters, "lattice", table), k_center_outliers(points, 3, 2, alpha=0)
+    )
     for request in (other, "lattice"), (parameters, "other points"):
         with pytest.raises(stored.NoSavedCoreset):
             stored.resume_fit(*request, table)
@@ -70,10 +72,12 @@ def test_a_resumed_fit_does_not_read_the_points(spark, awkward, tmp_path, monkey
     assert_same(fitting.resume_fit_after_stop(spark, awkward.dir, str(tmp_path)), first)
 
 
-def test_fitted_centers_are_stored_for_scoring_with_the_rows_left_out(spark, awkward, tmp_path, caplog):
+def test_centers_are_stored_for_scoring_with_the_rows_left_out(spark, awkward, tmp_path, caplog):
     fitting.k_center_outliers(spark, awkward.dir, str(tmp_path))
     centers = Table(spark, f"{tmp_path}/centers").latest()
-    [(n_unusable,)] = awkward.rows("SELECT count(*) FROM pickups WHERE isfinite(lat + lon) IS NOT TRUE")
+    [(n_unusable,)] = awkward.rows(
+        "SELECT count(*) FROM pickups WHERE isfinite(lat + lon) IS NOT TRUE"
+    )
     assert centers.first().n_left_out == n_unusable > 0
     assert f"{n_unusable} rows left out" in caplog.text
     scored = assign_to_centers(tables.pickups(spark, awkward.dir), centers)
@@ -117,7 +121,9 @@ def test_trimming_accounts_for_every_reading(spark, awkward, tmp_path):
 
 def test_quarantined_lines_keep_their_file_and_text(spark, awkward, tmp_path):
     ingest.ingest_points_with_quarantine(spark, awkward.dir, str(tmp_path))
-    usable, held = (Table(spark, f"{tmp_path}/{name}").latest() for name in ("points", "quarantine"))
+    usable, held = (
+        Table(spark, f"{tmp_path}/{name}").latest() for name in ("points", "quarantine")
+    )
     lines = tables.read_table(spark, awkward.dir, "point_lines")
     assert_same(held.select(*lines.columns), lines.join(usable, "line_id", "left_anti"))
 
@@ -125,6 +131,7 @@ def test_quarantined_lines_keep_their_file_and_text(spark, awkward, tmp_path):
 def test_refusals_and_rejections_say_why(spark, awkward, empty, tmp_path):
     ingest.read_points(spark, awkward.dir, str(tmp_path))
     errors = dict(Table(spark, f"{tmp_path}/refused").latest().collect())
-    assert errors.keys() == {"", "blank", "a/b c%2F*="} and "11 lines are not" in errors[""]
+    assert errors.keys() == {"", "blank", "marked", "a/b c%2F*="}
+    assert "11 lines are not" in errors[""]
     fitting.run_parameter_requests(spark, empty.dir, str(tmp_path))
     assert "no points" in Table(spark, f"{tmp_path}/outcomes").latest().first().rejection

@@ -28,7 +28,9 @@ def run_stream(spark, folder, batches: list[list[tuple]], operator) -> Table:
         for number, batch in enumerate(batches)
         for point_id, coords, received in batch
     ]
-    feed = small_table(spark, rows, "id long, coords array<double>, received timestamp, at timestamp")
+    feed = small_table(
+        spark, rows, "id long, coords array<double>, received timestamp, at timestamp"
+    )
     outputs, dim = Outputs(spark, str(folder), "test"), len(rows[0][1])
     table = outputs.table("result")
 

@@ -56,7 +56,9 @@ def test_the_command_line_reports_a_run_and_saves_its_centers(spark, tmp_path, c
     path.write_text("\n".join(f"{x}, {y}" for x, y in CLUSTERS.coords))
     assert main([str(path), "3", "2", "1", "--save", f"{tmp_path}/centers"]) == 0
     report = dict(line.split() for line in capsys.readouterr().out.splitlines())
-    assert report.items() >= {"path": str(path), "n_points": "16", "k": "3", "n_guesses": "1"}.items()
+    assert report.items() >= {
+        "path": str(path), "n_points": "16", "k": "3", "n_guesses": "1"
+    }.items()
     assert float(report["objective"]) == pytest.approx(1.562050)
     assert report.keys() >= {"load_ms", "coreset_ms", "solve_ms", "score_ms"}
     assert_same(Table(spark, f"{tmp_path}/centers").latest().select("id"), [(0,), (5,), (9,)])

@@ -38,7 +38,9 @@ def test_scoring_against_one_center_per_cluster(spark):
     points, centers = frame(spark, CLUSTERS), center_frame(spark, CLUSTERS.with_ids([1, 5, 9]))
     scored = assign_to_centers(points, centers)
     assert_same(center_weights(points, centers), [(1, 7), (5, 5), (9, 4)])
-    assert_same(top_outliers(scored, 4).select("outlier_rank", "id"), enumerate([16, 15, 14, 13], 1))
+    assert_same(
+        top_outliers(scored, 4).select("outlier_rank", "id"), enumerate([16, 15, 14, 13], 1)
+    )
     assert farthest_point(points, centers).select("id", "squared_dist").first() == (16, 5202)
     squares = [row[-1] ** 2 for row in rows_of(objectives(scored, [0, 1, 2, 3, 4, 16]))]
     assert squares == pytest.approx([5202, 4001, 2.44, 2, 0.02, 0])
@@ -57,7 +59,9 @@ def test_a_fit_with_one_bucket(spark, k, z, weights, radius, center_ids, objecti
     points = frame(spark, CLUSTERS)
     coreset = weighted_coreset(points, k + z + 1, 1).select("pick_idx", "id", "weight")
     assert_same(coreset, zip(range(6), [1, 16, 15, 6, 10, 14], weights))
-    assert_same(k_center_outliers(points, k, z, 1).select("center_idx", "id"), enumerate(center_ids))
+    assert_same(
+        k_center_outliers(points, k, z, 1).select("center_idx", "id"), enumerate(center_ids)
+    )
     expected = (16, k, z, 1, len(center_ids), radius, radius, 1, objective)
     assert tuple(fit_report(points, FitParameters(k, z, 1)).first()) == pytest.approx(expected)
 
@@ -80,8 +84,14 @@ def test_the_radius_search(spark, points, k, z, search, center_ids):
 
 @pytest.mark.parametrize(
     ("points", "n_buckets", "n_centers"),
-    [(on_a_line(0, 4, 9), 1, 3), (on_a_line(0, 4, 9), 50, 3), (on_a_line(7, 7), 2, 1), (on_a_line(7), 1, 1)],
+    [
+        (on_a_line(0, 4, 9), 1, 3),
+        (on_a_line(0, 4, 9), 50, 3),
+        (on_a_line(7, 7), 2, 1),
+        (on_a_line(7), 1, 1),
+    ],
 )
 def test_few_positions_are_covered_at_radius_zero(spark, points, n_buckets, n_centers):
     report = fit_report(frame(spark, points), FitParameters(3, 0, n_buckets)).first()
-    assert (report.n_centers, report.r_init, report.r_final, report.objective) == (n_centers, 0, 0, 0)
+    assert report.n_centers == n_centers
+    assert report.r_init == report.r_final == report.objective == 0
