@@ -25,22 +25,30 @@ class Ball(NamedTuple):
 
 
 def weight_near(
-    probes: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float
+    probes: np.ndarray,
+    points: np.ndarray,
+    weights: np.ndarray,
+    radius: float,
+    rival: int | None = None,
 ) -> np.ndarray:
     """For each probe, the weight of the points strictly closer than `radius`.
 
     The probes are halved until few pairs are left. Points that lie inside or outside the balls
-    of all probes of a half are settled there and never compared one by one.
+    of all probes of a half are settled there and never compared one by one. With a `rival`
+    weight, a probe may be underrated if it is lighter than that or than another probe.
     """
+    points = np.asfortranarray(points)
     if len(probes) <= 8 or len(probes) * len(points) <= _DENSE_PAIRS:
-        return (distance(probes[:, None], np.asfortranarray(points)) < radius) @ weights
+        return (distance(probes[:, None], points) < radius) @ weights
     lo, hi = probes.min(axis=0), probes.max(axis=0)
     inside = np.sqrt(squared_span(points, lo, hi)) < radius
     unsure = ~inside & (np.sqrt(squared_gap(points, lo, hi)) < radius)
-    totals = np.full(len(probes), weights[inside].sum())
-    points, weights = np.asfortranarray(points[unsure]), weights[unsure]
+    sure, points, weights = weights @ inside, points.T.compress(unsure, axis=1).T, weights[unsure]
+    totals = np.full(len(probes), sure)
     for half in np.array_split(probes[:, (hi - lo).argmax()].argsort(), 2):
-        totals[half] += weight_near(probes[half], points, weights, radius)
+        needed = None if rival is None else max(rival, totals.max()) - sure
+        if needed is None or weights.sum() >= needed:
+            totals[half] += weight_near(probes[half], points, weights, radius, needed)
     return totals
 
 

@@ -163,7 +163,7 @@ def _pair_in_blocks(points: DataFrame, centers: Centers) -> DataFrame:
     if centers.is_held:
         pairs = points.selectExpr("*", every_column).join(F.broadcast(columns), "_column")
     else:
-        n_rows = max(task_count(points, 0), math.ceil(points.count() / lane_rows))
+        n_rows = max(task_count(points), math.ceil(points.count() / lane_rows))
         own_row = f"pmod(xxhash64(monotonically_increasing_id()), {n_rows}) AS _row"
         rows = checkpoint(points.selectExpr("*", own_row)).selectExpr("*", every_column)
         columns = columns.selectExpr("*", f"explode(sequence(0L, {n_rows - 1})) AS _row")

@@ -45,11 +45,14 @@ class GridJoin:
     ):
         self.radius, self.dim = radius, dim
         self.constants = [*keys, "radius"] if radius == "radius" else list(keys)
-        self._shape, self._n_left = shape, n_left
+        self._shape = shape
         self._axes = range(min(dim, _AXES[shape]))
         self._stretch = f"({radius} * 1.000001D + 1e-150D)"
         self._side = f"({self._stretch} * {max(1.5, len(self._axes) / 2)}D)"
         self._keys = [*keys, *(f"cell{axis}" for axis in self._axes)]
+        self._width = 2 * dim + len(self._keys)
+        most_rows = BROADCAST_VALUES.of(left) // (self._width * 2 ** len(self._axes))
+        self.broadcasts_left = n_left is not None and n_left <= most_rows
         self._left = self._in_cells(left, "a", self.constants)
         self._right = self._in_cells(right, "b", keys)
 
@@ -60,13 +63,12 @@ class GridJoin:
 
     def pairs(self, condition: str) -> DataFrame:
         """The pairs that meet `condition`: the `constants`, and the rest as `a_*` and `b_*`."""
-        width = 2 * self.dim + len(self._keys)
-        most_rows = BROADCAST_VALUES.of(self._left) // (width * 2 ** len(self._axes))
-        if self._n_left is not None and self._n_left <= most_rows:
+        if self.broadcasts_left:
             joined = self._right.join(F.broadcast(self._left), self._keys)
         else:
             left, right, keys, n_left, n_right, n_pairs = self.lanes
-            n_tasks = task_count(left, (n_left + n_right) * width + n_pairs * _VALUES_PER_PAIR)
+            work = (n_left + n_right) * self._width + n_pairs * _VALUES_PER_PAIR
+            n_tasks = task_count(left, work)
             right = right.repartition(n_tasks, *keys).hint("shuffle_hash")
             joined = left.repartition(n_tasks, *keys).join(right, keys)
         return joined.where(f"(a_spills & b_spills) = 0 AND ({condition})")

@@ -2,14 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverpoint.runtime import BROADCAST_VALUES, checkpoint, checkpoint_and_measure
-
-Kernel = Callable[..., dict[str, Any]]
+from coverpoint.runtime import BROADCAST_VALUES, checkpoint, checkpoint_and_measure, task_count
 
 WHOLE_TABLE = "_whole"
 _BUSY_KEYS = 10_000
@@ -40,19 +38,19 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFr
     before the shuffle. Above it, each input partition's share of a group is cut first.
     """
 
-    def cut(frame: DataFrame, parts: Sequence[str]) -> DataFrame:
+    def ranked(frame: DataFrame, parts: Sequence[str]) -> DataFrame:
         partition = f"PARTITION BY {', '.join(parts)}" if parts else ""
-        rank = F.expr(f"row_number() OVER ({partition} ORDER BY {order})")
-        return frame.withColumn("rank", rank).where(f"rank <= {n}")
+        return frame.withColumn("rank", F.expr(f"row_number() OVER ({partition} ORDER BY {order})"))
 
     if not keys:
-        terms = [term.strip() for term in order.split(", ")]
+        terms = order.split(", ")
         columns = [F.expr(term.removesuffix(" DESC")) for term in terms]
         ascending = [not term.endswith(" DESC") for term in terms]
-        rows = rows.orderBy(columns, ascending=ascending).limit(min(n, _LARGEST_LIMIT))
-    elif n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"]).drop("_part")
-    return cut(rows, keys)
+        return ranked(rows.orderBy(columns, ascending=ascending).limit(min(n, _LARGEST_LIMIT)), [])
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_place = ranked(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"])
+        rows = in_place.where(f"rank <= {n}").drop("_part")
+    return ranked(rows, keys).where(f"rank <= {n}")
 
 
 def join_on(
@@ -85,12 +83,12 @@ class Lookup:
         **measures: str,
     ):
         self.table, self.stats = checkpoint_and_measure(table, save, **measures)
-        self.keys, self._width = list(keys), width
+        self.keys, self._width, self._measures = list(keys), width, measures
         self._broadcast_rows = BROADCAST_VALUES.of(table) // width
 
     def only(self, condition: str) -> "Lookup":
         """The entries that meet `condition`, measured anew, as they may be few enough to copy."""
-        return Lookup(self.table.where(condition), self.keys, self._width)
+        return Lookup(self.table.where(condition), self.keys, self._width, **self._measures)
 
     def onto(
         self,
@@ -128,6 +126,12 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     )
 
 
+def tasks_for_groups(sizes: Lookup, width: int) -> int:
+    """Partitions for the groups of `group_sizes`, whose rows hold `width` values each."""
+    by_volume = task_count(sizes.table, sizes.stats["total"] * width)
+    return max(task_count(sizes.table), min(by_volume, sizes.stats["n_rows"]))
+
+
 class Lanes(NamedTuple):
     """Both sides of a many-to-many join, to be matched on `keys`."""
 

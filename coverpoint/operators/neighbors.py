@@ -27,12 +27,16 @@ from coverpoint.operators.tiles import pack_tiles, weigh_tiles
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
 from coverpoint.runtime import LANE_ROWS, checkpoint, checkpoint_and_measure, task_count
 
+# The most numbers in one tile, which is one row of a megabyte.
+_TILE_VALUES = 1 << 17
+
 
 def pairs_within(points: DataFrame, radius: float) -> DataFrame:
     """Each pair of points strictly closer than `radius`, once: `id_a` < `id_b`, and `dist`."""
     require_nonnegative("radius", radius)
-    points = checked_points(points).select("id", "coords")
+    points = checked_points(points)
     dim, r = dimension(points), double(radius)
+    points = points.select("id", "coords").where(f"{r} > 0")
     apart = dist("a_coords", "b_coords", dim)
     pairs = GridJoin(points, points, r, dim).pairs(f"a_id < b_id AND {apart} < {r}")
     return pairs.selectExpr("a_id AS id_a", "b_id AS id_b", f"{apart} AS dist")
@@ -95,8 +99,10 @@ def isolated_points(points: DataFrame, radius: float, max_weight: int) -> DataFr
     light = cells.where(f"mass <= {max_weight} OR {dist('lo', 'hi', dim)} >= {r}").select("cell")
     suspects = Lookup(light, ["cell"], 1).onto(placed, "left_semi").select("id", "coords")
     suspects, stats = checkpoint_and_measure(suspects.distinct())
-    weighed = _weigh_pairs(GridJoin(suspects, points, r, dim, n_left=stats["n_rows"]))
-    return weighed.where(f"ball_weight <= {max_weight}")
+    join = GridJoin(suspects, points, r, dim, n_left=stats["n_rows"])
+    if not join.broadcasts_left:
+        join = GridJoin(suspects, checkpoint(distinct_positions(points)), r, dim)
+    return _weigh_pairs(join).where(f"ball_weight <= {max_weight}")
 
 
 def closest_distinct_pair(points: DataFrame, by: Keys = ()) -> DataFrame:
@@ -134,10 +140,12 @@ def weigh_positions(
     dim = dimension(positions)
     join = GridJoin(positions.drop("weight"), positions.drop("id"), radius, dim, keys)
     partners_per_row = join.lanes.n_pairs / max(1, join.lanes.n_left)
-    if partners_per_row <= LANE_ROWS.of(positions) / 4:
+    lane_rows = LANE_ROWS.of(positions)
+    if partners_per_row * dim <= lane_rows / 2:
         return _weigh_pairs(join)
-    # At about this size, the work on pairs of tiles and on pairs of points is in balance.
-    tile_rows = min(4096, math.ceil(6 * partners_per_row ** (1 / 3)))
+    # Smaller tiles have tighter boxes, but each is shipped to more of the others.
+    balanced = math.sqrt(partners_per_row * lane_rows / 4)
+    tile_rows = math.ceil(min(balanced, _TILE_VALUES / (dim + 2)))
     n_tasks = task_count(positions, join.lanes.n_left * (dim + 2))
     tiles = pack_tiles(positions, radius, join.constants, tile_rows, n_tasks)
     return weigh_tiles(tiles, radius, dim, keys, peaks_only, n_tasks)

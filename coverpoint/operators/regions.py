@@ -59,7 +59,7 @@ def assign_by_region(
 def _pivots(centers: Centers) -> Centers:
     """Centers drawn at random, so that dense areas get more regions."""
     table, dim = centers.table, centers.dim
-    wanted = max(math.ceil(table.count() / _CENTERS_PER_REGION), 4 * task_count(table, 0))
+    wanted = max(math.ceil(table.count() / _CENTERS_PER_REGION), 4 * task_count(table))
     shuffled = table.orderBy(F.xxhash64("center_id"), "center_id")
     return Centers.of(shuffled.limit(min(wanted, broadcast_rows(table, dim))), dim)
 

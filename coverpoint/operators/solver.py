@@ -1,6 +1,7 @@
 """Weighted k-center with outliers: double the radius until a greedy cover leaves at most z."""
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import count, islice
 
@@ -20,6 +21,7 @@ from coverpoint.operators.groups import (
     aggregate,
     as_one_group,
     group_sizes,
+    tasks_for_groups,
     top_rows,
 )
 from coverpoint.operators.neighbors import closest_distinct_pair
@@ -30,7 +32,7 @@ from coverpoint.operators.points import (
     weight_of,
     with_dimension,
 )
-from coverpoint.operators.tasks import per_group
+from coverpoint.operators.tasks import Kernel, per_group
 from coverpoint.operators.traversal import farthest_first, summarize_partitions
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
 from coverpoint.runtime import SOLVER_WORK, checkpoint, checkpoint_and_measure, task_count
@@ -113,26 +115,28 @@ def radius_search(
         f"{weight_of(points)} AS weight",
         *([f"{first_radius} AS r_init"] if first_radius else []),
     )
-    capacity = task_capacity(rows)
     kernel = partial(_search_in_task, k=k, z=z, alpha=alpha)
     by_joins = partial(_search_by_joins, keys=keys, k=k, z=z, alpha=alpha, every_guess=every_guess)
-
-    if n_rows is not None and n_rows <= capacity:
-        steps = per_group(rows, keys, kernel, _STEPS, task_count(rows, 0) if by else None)
-    elif keys == [WHOLE_TABLE]:
-        steps = by_joins(rows)
+    if n_rows is not None and n_rows <= task_capacity(rows):
+        steps = per_group(rows, keys, kernel, _STEPS, task_count(rows) if by else None)
     else:
-        sizes = group_sizes(rows, keys)
-        n_tasks = task_count(rows, sizes.stats["total"] * (dim + 3))
-        if sizes.stats["largest"] <= capacity:
-            steps = per_group(rows, keys, kernel, _STEPS, n_tasks)
-        else:
-            large = sizes.only(f"group_size > {capacity}")
-            steps = per_group(large.onto(rows, "left_anti"), keys, kernel, _STEPS, n_tasks)
-            steps = steps.unionByName(by_joins(large.onto(rows, "left_semi")))
+        steps = _search_by_size(rows, keys, kernel, by_joins) if by else by_joins(rows)
     return with_dimension(steps.drop(WHOLE_TABLE), dim)
 
 
+def _search_by_size(
+    rows: DataFrame, keys: list[str], kernel: Kernel, by_joins: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give the keys that fit in a task to `kernel`, and the others to `by_joins`."""
+    sizes, capacity = group_sizes(rows, keys), task_capacity(rows)
+    n_tasks = tasks_for_groups(sizes, dimension(rows) + 3)
+    if sizes.stats["largest"] <= capacity:
+        return per_group(rows, keys, kernel, _STEPS, n_tasks)
+    large = sizes.only(f"group_size > {capacity}")
+    small = per_group(large.onto(rows, "left_anti"), keys, kernel, _STEPS, n_tasks)
+    return small.unionByName(by_joins(large.onto(rows, "left_semi")))
+
+
 def task_capacity(points: DataFrame) -> int:
     """The most rows of a problem that one task may solve."""
     return math.isqrt(SOLVER_WORK.of(points) // dimension(points))

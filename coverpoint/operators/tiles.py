@@ -4,14 +4,13 @@ Nearby points are packed into tiles of bounded size. Most pairs of tiles are set
 bounding boxes, and points are compared only where the edge of a ball may cut through a tile.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coverpoint.functions.geometry import bounding_box, box_gap, box_span, grid_index
 from coverpoint.kernels.arrays import to_lists
@@ -19,11 +18,12 @@ from coverpoint.kernels.cover import weight_near
 from coverpoint.operators.grid import BOX, GridJoin
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import dimension, per_position
-from coverpoint.runtime import checkpoint
+from coverpoint.operators.tasks import per_group
+from coverpoint.runtime import TASK_VALUES, checkpoint
 
 _CELL_AXES = 3
 _CURVE_BITS = 51
-_GAINS = "sure bigint, id bigint, coords array<double>, gained bigint"
+_SHARES = "id bigint, coords array<double>, share bigint"
 
 
 def radius_cell(radius: str, dim: int) -> list[str]:
@@ -47,8 +47,9 @@ def _z_order(radius: str, dim: int) -> str:
 def pack_tiles(
     positions: DataFrame, radius: str, keys: Sequence[str], tile_rows: int, n_tasks: int
 ) -> DataFrame:
-    """Cut each `cell` into runs of up to `tile_rows` `members`, with their box and `weight`.
+    """Cut each `cell` into tiles of up to `tile_rows` positions, with their box and `weight`.
 
+    The members are in the arrays `ids`, `values` (their coordinates in a row) and `weights`.
     Range partitioning spreads a crowded cell over many tasks.
     """
     dim = dimension(positions)
@@ -60,11 +61,13 @@ def pack_tiles(
         ordered.withColumn("row_no", F.monotonically_increasing_id()),
         [*keys, "cell", f"row_no div {tile_rows} AS run"],
         tile="min(row_no)",
+        size="count(1)",
         weight="sum(weight)",
         members="collect_list(struct(id, coords, weight))",
         **bounding_box(dim),
     )
-    return checkpoint(tiles.drop("run"))
+    arrays = "members.id AS ids", "flatten(members.coords) AS values", "members.weight AS weights"
+    return checkpoint(tiles.selectExpr("* EXCEPT (run, members)", *arrays))
 
 
 def weigh_tiles(
@@ -75,48 +78,53 @@ def weigh_tiles(
     For peaks, a tile drops out if even all tiles within its reach weigh less than what another
     tile of its cell is sure of.
     """
-    join = GridJoin(tiles.drop("members"), tiles.drop("members"), radius, dim, keys, BOX)
-    a, b = ("a_lo", "a_hi"), ("b_lo", "b_hi")
+    heads = tiles.drop("ids", "values", "weights")
+    join = GridJoin(heads, heads, radius, dim, keys, BOX)
+    a, b, constants = ("a_lo", "a_hi"), ("b_lo", "b_hi"), join.constants
     near = join.pairs(f"{box_gap(a, b, dim)} <= {radius}")
     near = near.withColumn("inside", F.expr(f"{box_span(a, b, dim)} < {radius}"))
+    lane_rows = max(1, TASK_VALUES.of(tiles) // (8 * (dim + 2)))
     bounds = aggregate(
         near,
-        [*join.constants, "a_cell", "a_tile"],
+        [*constants, "a_cell", "a_tile"],
         sure="sum(IF(inside, b_weight, 0))",
         at_most="sum(b_weight)",
+        n_lanes=f"1 + sum(IF(inside, 0, b_size)) div {lane_rows}",
     )
+    bounds, cell = checkpoint(bounds), [*keys, "a_cell"]
     if peaks_only:
-        bounds, cell = checkpoint(bounds), [*keys, "a_cell"]
         rivals = Lookup(aggregate(bounds, cell, rival="max(sure)"), cell, width=8)
         bounds = rivals.onto(bounds, condition="at_most >= rival")
 
-    unsure = near.where("NOT inside").selectExpr("a_tile", "b_tile")
-    work = bounds.selectExpr(*join.constants, f"{radius} AS _radius", "a_tile", "sure")
-    work = work.join(unsure, "a_tile", "left")
-    others = tiles.selectExpr("tile b_tile", "flatten(members.coords) others", "members.weight")
-    own = tiles.selectExpr("tile a_tile", "members.id", "flatten(members.coords) own")
-    work = work.join(others, "b_tile", "left").repartition(n_tasks, "a_tile")
-    work = work.join(own.repartition(n_tasks, "a_tile").hint("merge"), "a_tile")
-
-    constants = join.constants
-    schema = work.select(*constants).schema.fields + StructType.fromDDL(_GAINS).fields
-    gains = work.mapInArrow(lambda batches: _gains(batches, constants, dim), StructType(schema))
-    return per_position(gains, [*constants, "id"], dim, ball_weight="max(sure) + sum(gained)")
-
-
-def _gains(
-    batches: Iterator[pa.RecordBatch], constants: list[str], dim: int
-) -> Iterator[pa.RecordBatch]:
-    """What each of a tile's `own` points reaches of the `others` that a batch pairs it with."""
-    for batch in filter(len, batches):
-        edges = [0, *np.flatnonzero(np.diff(batch["a_tile"])) + 1, len(batch)]
-        results = []
-        for pairs in (batch[begin:end] for begin, end in pairwise(edges)):
-            own = pairs["own"][0].values.to_numpy().reshape(-1, dim)
-            others = pairs["others"].flatten().to_numpy().reshape(-1, dim)
-            weights, radius = pairs["weight"].flatten().to_numpy(), pairs["_radius"][0].as_py()
-            shared = {name: pa.repeat(pairs[name][0], len(own)) for name in [*constants, "sure"]}
-            gained = weight_near(own, others, weights, radius)
-            each = {"id": pairs["id"][0].values, "coords": to_lists(own), "gained": gained}
-            results.append(pa.record_batch(shared | each))
-        yield pa.concat_batches(results)
+    # A group is one tile and a bounded share of the tiles that the edge of its balls may cut.
+    own = bounds.selectExpr(
+        "*", "true is_own", "a_tile tile", "explode(sequence(0, n_lanes - 1)) lane"
+    )
+    unsure = bounds.join(near.where("NOT inside").select("a_tile", "b_tile"), "a_tile")
+    others = unsure.selectExpr(*bounds.columns, "false", "b_tile", "pmod(hash(b_tile), n_lanes)")
+    members = tiles.select("tile", "ids", "values", "weights")
+    work = own.union(others).join(members, "tile").selectExpr(
+        "* EXCEPT (a_cell, ids)", "IF(is_own, ids, NULL) AS ids", f"{radius} AS ball_radius"
+    )
+    shares = per_group(work, ["a_tile", "lane"], partial(_weigh, dim=dim), _SHARES, n_tasks)
+    shares = shares.join(bounds.select("a_tile", *constants), "a_tile")
+    return per_position(shares, [*constants, "id"], dim, ball_weight="sum(share)")
+
+
+def _weigh(group: pa.Table, dim: int) -> dict:
+    """What the points of a group's own tile reach of its other tiles; lane 0 adds the sure part."""
+    own_row = int(group["is_own"].to_numpy().argmax())
+    own = {name: group[name][own_row] for name in group.column_names}
+    others = pa.concat_tables([group[:own_row], group[own_row + 1 :]])
+    values, weights = (pc.list_flatten(others[name]).to_numpy() for name in ("values", "weights"))
+    probes = own["values"].values.to_numpy().reshape(-1, dim)
+
+    sure = 0 if own["lane"].as_py() else own["sure"].as_py()
+    is_contest = "rival" in own and own["n_lanes"].as_py() == 1
+    rival = own["rival"].as_py() - sure if is_contest else None
+    shares = weight_near(
+        probes, values.reshape(-1, dim), weights, own["ball_radius"].as_py(), rival
+    )
+    kept = shares >= (shares.max() if is_contest else 0)
+    ids = own["ids"].values.to_numpy()
+    return {"id": ids[kept], "coords": to_lists(probes[kept]), "share": sure + shares[kept]}

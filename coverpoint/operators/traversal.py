@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from coverpoint.kernels.arrays import id_order, sum_by, to_lists, to_matrix
 from coverpoint.kernels.traversal import traverse
-from coverpoint.operators.groups import WHOLE_TABLE, Lookup, as_one_group, group_sizes, join_on
+from coverpoint.operators.groups import (
+    WHOLE_TABLE,
+    Lookup,
+    as_one_group,
+    group_sizes,
+    join_on,
+    tasks_for_groups,
+)
 from coverpoint.operators.points import (
     checked_points,
     dimension,
@@ -157,25 +164,24 @@ def _pick_per_key(
     if n_rows is not None and n_rows <= min(capacity, _QUICK_ROWS):
         return in_one_task(rows, task_count(rows, n_rows * width))
     sizes = group_sizes(rows, keys)
-    largest, total = sizes.stats["largest"], sizes.stats["total"]
-    n_tasks = task_count(rows, total * width)
-    capacity = min(capacity, max(_QUICK_ROWS, 2 * total // task_count(rows, 0)))
-    if largest <= capacity:
+    n_tasks = tasks_for_groups(sizes, width)
+    fair_share = sizes.stats["total"] // task_count(rows)
+    capacity = min(capacity, max(_QUICK_ROWS, 2 * fair_share))
+    if sizes.stats["largest"] <= capacity:
         return in_one_task(rows, n_tasks)
 
     large = sizes.only(f"group_size > {capacity}")
-    sharded = _pick_in_shards(rows, large, size, max(1, capacity // 4), largest, n_tasks)
+    sharded = _pick_in_shards(rows, large, size, shard_rows=max(1, capacity // 4))
     return in_one_task(large.onto(rows, "left_anti"), n_tasks).unionByName(sharded)
 
 
-def _pick_in_shards(
-    rows: DataFrame, sizes: Lookup, size: int | str, shard_rows: int, largest: int, n_tasks: int
-) -> DataFrame:
+def _pick_in_shards(rows: DataFrame, sizes: Lookup, size: int | str, shard_rows: int) -> DataFrame:
     """Traverse the keys in `sizes`, each hashed by position into shards of about `shard_rows`."""
     keys, shard = sizes.keys, [*sizes.keys, "shard"]
     n_shards, kernel = f"int(ceil(group_size / {shard_rows}))", partial(_propose, size=size)
     positions = distinct_positions(sizes.onto(rows), [*keys, "group_size"], draw="min(draw)")
     shards = positions.withColumn("shard", F.expr(f"int(pmod(xxhash64(coords), {n_shards}))"))
+    n_tasks = task_count(rows, sizes.stats["total"] * (dimension(rows) + 3))
     # The shards keep this partitioning, so a pass shuffles only picks and proposals.
     shards = shards.repartition(n_tasks, *shard).sortWithinPartitions(*shard).persist()
 
@@ -187,7 +193,7 @@ def _pick_in_shards(
         return per_cogroup(shards, copies, shard, kernel, _PROPOSALS)
 
     try:
-        return _until_confirmed(propose, keys, size, math.ceil(largest / shard_rows))
+        return _until_confirmed(propose, keys, size, math.ceil(sizes.stats["largest"] / shard_rows))
     finally:
         shards.unpersist()
 

@@ -152,7 +152,7 @@ def trial_fits(points: DataFrame, max_k: int, share: Fraction, seed: int = 0) ->
     def solve(group: pa.Table) -> dict:
         return solve_summary(group, group["k"][0].as_py(), share)
 
-    fits = per_group(trials, ["k"], solve, CENTER_COLUMNS, task_count(trials, 0))
+    fits = per_group(trials, ["k"], solve, CENTER_COLUMNS, task_count(trials))
     fits = checkpoint(as_centers(with_dimension(fits, dimension(sample)), "id"))
     radii = largest_after(score_center_sets(sample, fits, "k"), "dist", [share], ["k"])
     return fits.join(radii.selectExpr("k", "value AS radius", "pow(k, 1.5) * value AS cost"), "k")

@@ -68,7 +68,7 @@ def stream_ingest_point_files(
     for number, delivery in enumerate(file_batches(lines, N_BATCHES)):
         inbox.commit(partial(text.land_lines, delivery), number)
         arrived = text.stream_landed_lines(spark, inbox.committed_glob())
-        catch_up(ingest_lines(arrived, points, quarantine), outputs.path("checkpoint"))
+        catch_up(ingest_lines(arrived, points, quarantine), outputs)
     return aggregate(
         points.history().unionByName(quarantine.history(), allowMissingColumns=True),
         ["dataset", "file_name"],

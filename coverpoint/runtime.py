@@ -40,10 +40,10 @@ LANE_ROWS = Limit("spark.coverpoint.laneRows", 2048)
 # Rows that one task may sort to find a value of a given rank.
 SORT_ROWS = Limit("spark.coverpoint.sortRows", 200_000)
 
-_VALUES_PER_PARTITION = 4_000_000
+_VALUES_PER_PARTITION = 16_000_000
 
 
-def task_count(frame: DataFrame, n_values: int) -> int:
+def task_count(frame: DataFrame, n_values: float = 0) -> int:
     """Partitions for compute-heavy work, which adaptive execution would merge by byte size."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil(n_values / _VALUES_PER_PARTITION))
@@ -95,7 +95,7 @@ def checkpoint_and_measure(
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow keeps Python workers out of its plan."""
+    """A few rows as a DataFrame that needs no Python workers. Short rows end in nulls."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

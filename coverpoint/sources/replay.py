@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverpoint.parameters import require_integer
 from coverpoint.sources.store import Outputs
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arrival_batches(table: DataFrame, arrival: str, n_batches: int) -> Iterator[DataFrame]:
     """Cut a table into `n_batches` equally long periods of the timestamp column `arrival`."""
@@ -28,9 +30,20 @@ def file_batches(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     return (lines.where(f"{delivery} = {number}") for number in range(n_batches))
 
 
-def catch_up(stream: DataStreamWriter, checkpoint_folder: str) -> None:
-    """Resume a stream from its checkpoint, process what has arrived since, and stop."""
-    query = stream.trigger(availableNow=True).start(checkpointLocation=checkpoint_folder)
+def catch_up(stream: DataStreamWriter, outputs: Outputs) -> None:
+    """Resume a stream from its checkpoint, process what has arrived since, and stop.
+
+    Adaptive execution cannot merge state partitions, and each writes files in every batch. The
+    query is therefore started with no more of them than there are cores.
+    """
+    spark, usual = outputs.spark, outputs.spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        query = stream.trigger(availableNow=True).start(
+            checkpointLocation=outputs.path("checkpoint")
+        )
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
@@ -52,4 +65,4 @@ def replay(
     for number, batch in enumerate(arrival_batches(table, arrival, n_batches)):
         delivered = inbox.write(batch, version=number).committed_glob()
         arrivals = table.sparkSession.readStream.schema(table.schema).parquet(delivered)
-        catch_up(job(arrivals), outputs.path("checkpoint"))
+        catch_up(job(arrivals), outputs)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverpoint.functions.parsing import parse_lines
 from coverpoint.operators.groups import Lookup, aggregate
@@ -33,56 +32,73 @@ def read_points(spark: SparkSession, path: str, line_sep: str | None = None) ->
 
     Raises `MalformedPoints` unless all lines hold equally many finite numbers.
     """
-    loaded = load_datasets(spark.read.text(path, lineSep=line_sep), dataset="left(path, 0)")
+    return read_and_count_points(spark, path, line_sep)[0]
+
+
+def read_and_count_points(
+    spark: SparkSession, path: str, line_sep: str | None = None
+) -> tuple[DataFrame, int]:
+    """The table of `read_points`, and its number of rows."""
+    loaded = load_datasets(spark.read.text(path, lineSep=line_sep), dataset="''")
     verdict = loaded.verdicts.first()
     if verdict and verdict.error:
         raise MalformedPoints(f"{path}: {verdict.error}")
-    return with_dimension(loaded.points.drop("dataset"), verdict.dim if verdict else 1)
+    dim, n_points = (verdict.dim, verdict.n_lines) if verdict else (1, 0)
+    return with_dimension(loaded.points.drop("dataset"), dim), n_points
 
 
 def load_datasets(files: DataFrame, dataset: str) -> LoadedDatasets:
     """Parse a text scan and accept or refuse each dataset whole. `dataset` is SQL over `path`.
 
-    Lines are numbered where they are read. Only one row per file split is shuffled, to work out
-    how many lines come before it.
+    Lines are parsed once and numbered where they are read. Only one row per file split is
+    shuffled, to work out how many lines come before it.
     """
-    split = ["path", "split"]
     numbered = files.selectExpr(
         "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
+        "_metadata.file_block_start AS start",
+        "xxhash64(path, start) AS split",
+        "spark_partition_id() AS task",
         "monotonically_increasing_id() AS row_no",
+        f"{dataset} AS dataset",
         "value AS line_text",
     )
     bad_text = "IF(coords IS NULL, line_text, NULL) AS bad_text"
     lines = write_and_reread(parse_lines(numbered).selectExpr("* EXCEPT (line_text)", bad_text))
     splits = aggregate(
         lines,
-        split,
+        ["dataset", "path", "start", "split", "task"],
         n_lines="count(1)",
         first_row="min(row_no)",
         n_bad="count(bad_text)",
-        bad_text="min_by(bad_text, row_no) FILTER (WHERE bad_text IS NOT NULL)",
         dim="min(array_size(coords))",
         max_dim="max(array_size(coords))",
-    ).withColumn("dataset", F.expr(dataset))
+    )
 
     whole = "OVER (PARTITION BY dataset)"
-    running = "OVER (PARTITION BY dataset ORDER BY url_decode(replace(path, '+', '%2B')), split)"
-    example = f"min(concat('\"', bad_text, '\" in ', path)) {whole}"
-    error = f"""CASE
-        WHEN sum(n_bad) {whole} > 0 THEN concat(
-            sum(n_bad) {whole}, ' lines are not comma-separated finite numbers, such as ',
-            {example})
-        WHEN min(dim) {whole} < max(max_dim) {whole} THEN concat(
-            'lines mix dimensions from ', min(dim) {whole}, ' to ', max(max_dim) {whole})
-        END"""
-    offset = f"sum(n_lines) {running} - n_lines - first_row"
-    judged = Lookup(splits.selectExpr("*", f"{error} AS error", f"{offset} AS offset"), split, 64)
-    accepted = judged.onto(lines.drop("bad_text"), where="error IS NULL")
-    return LoadedDatasets(
-        accepted.selectExpr("dataset", "offset + row_no AS id", "coords"),
-        aggregate(judged.table, ["dataset", "error"], n_lines="sum(n_lines)", dim="min(dim)"),
+    running = "OVER (PARTITION BY dataset ORDER BY url_decode(replace(path, '+', '%2B')), start)"
+    splits = splits.selectExpr(
+        "* EXCEPT (path)",
+        f"sum(n_bad) {whole} = 0 AND min(dim) {whole} = max(max_dim) {whole} AS is_sound",
+        f"sum(n_lines) {running} - n_lines - first_row AS offset",
     )
+    judged = Lookup(splits, ["split", "task"], width=3)
+    accepted = judged.onto(lines, where="is_sound", columns=["offset"])
+    points = accepted.selectExpr("dataset", "offset + row_no AS id", "coords")
+    return LoadedDatasets(points, _verdicts(judged.table, lines))
+
+
+def _verdicts(splits: DataFrame, lines: DataFrame) -> DataFrame:
+    examples = lines.where("bad_text IS NOT NULL").selectExpr(
+        "dataset", """concat('"', bad_text, '" in ', path) AS example"""
+    )
+    error = """CASE
+        WHEN sum(n_bad) > 0 THEN concat(
+            sum(n_bad), ' lines are not comma-separated finite numbers, such as ', min(example))
+        WHEN min(dim) < max(max_dim) THEN concat(
+            'lines mix dimensions from ', min(dim), ' to ', max(max_dim))
+        END"""
+    evidence = splits.unionByName(examples, allowMissingColumns=True)
+    return aggregate(evidence, ["dataset"], error=error, n_lines="sum(n_lines)", dim="min(dim)")
 
 
 def triage_lines(lines: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:

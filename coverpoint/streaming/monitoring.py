@@ -45,7 +45,8 @@ def hourly_center_weights(points: DataFrame, centers: Centers, event_time: str)
     """
     assigned = assign_to_centers(points.where(f"{event_time} IS NOT NULL"), centers)
     keys = [f"{utc_hour(event_time)} AS hour_start", "center_id"]
-    return aggregate(assigned, keys, weight="count(1)", radius="max(dist)").where("radius >= 0")
+    loads = aggregate(assigned, keys, weight="count(1)", radius="max(dist)")
+    return loads.where("radius IS NOT NULL")
 
 
 def running_objective(points: DataFrame, centers: Centers, key: str, z: int) -> DataFrame:

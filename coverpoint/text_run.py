@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverpoint.operators.fit import build_coreset, describe_fit, solve_coreset
 from coverpoint.parameters import FitParameters
 from coverpoint.runtime import checkpoint
-from coverpoint.sources.text import MalformedPoints, read_points
+from coverpoint.sources.text import MalformedPoints, read_and_count_points
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,7 @@ def cluster_text_folder(
         seconds[phase] = time.perf_counter() - began
 
     with timed("load"):
-        points = read_points(spark, path, line_sep)
-        n_points = points.count()
+        points, n_points = read_and_count_points(spark, path, line_sep)
     if not n_points:
         raise MalformedPoints(f"{path}: there are no points")
     parameters = parameters.sized_for(n_points)

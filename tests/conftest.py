@@ -22,7 +22,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("--tables", None) or ["sf0.01", "awkward"]
+        on_sample = metafunc.definition.get_closest_marker("on_sample_tables")
+        usual = ["awkward", "sf0.01"] if on_sample else ["awkward"]
+        chosen = metafunc.config.getoption("--tables", None) or usual
         metafunc.parametrize("data", chosen, indirect=True, scope="session")
 
 
@@ -33,6 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from coverpoint.plans import covering, fitting, ingest, ingest_sql, scoring
 from coverpoint.plans.shared_sql import PICKUP_DATE, PICKUPS, READINGS, SITES, SPECTRA
@@ -10,6 +11,7 @@ from tests import brute_force as brute
 from tests.helpers import assert_same
 
 
+@pytest.mark.on_sample_tables
 def test_k_center_outliers(spark, data):
     points = data.points(PICKUPS)
     expected = [
@@ -19,6 +21,7 @@ def test_k_center_outliers(spark, data):
     assert_same(fitting.k_center_outliers(spark, data.dir), expected)
 
 
+@pytest.mark.on_sample_tables
 def test_fit_report(spark, data):
     expected = [
         (len(points), 10, 50, math.ceil(math.sqrt(len(points) / 61)))
@@ -88,6 +91,7 @@ def test_run_parameter_requests(spark, data):
     assert_same(fitting.run_parameter_requests(spark, data.dir), expected)
 
 
+@pytest.mark.on_sample_tables
 def test_cluster_text_files(spark, data):
     loaded = data.groups(f"(SELECT *, point_no AS id FROM ({ingest_sql.READ_POINTS}))", "dataset")
     expected = []
@@ -119,6 +123,7 @@ def test_weighted_k_center(spark, data):
     assert_same(covering.weighted_k_center(spark, data.dir), [c[:2] + c[3:] for c in centers])
 
 
+@pytest.mark.on_sample_tables
 def test_weighted_k_center_by_district(spark, data):
     sites = f"(SELECT s.*, district_id FROM {SITES} s JOIN demand_sites ON id = site_id)"
     districts = data.groups(sites, "district_id", "weight", "district_id IS NOT NULL")

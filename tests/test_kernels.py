@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverpoint.kernels.cover import heaviest_balls, tightest_cover
+from coverpoint.kernels.cover import heaviest_balls, tightest_cover, weight_near
 from coverpoint.kernels.nearest import center_index, nearest_centers
 from coverpoint.kernels.sketch import absorb, empty_sketch, finest_net
 from coverpoint.kernels.traversal import traverse
@@ -54,6 +54,15 @@ def test_heaviest_balls_match_the_definition_on_many_points(r):
     assert [(points.ids[row], *rest) for row, *rest in balls] == brute.cover(points, 6, r)
 
 
+@pytest.mark.parametrize("radius", [3, 20, 300])
+def test_a_rival_weight_spares_work_but_never_underrates_the_heaviest_balls(radius):
+    points = lattice(2000, seed=radius, width=60, weighted=True)
+    exact = (brute.distances(points, points) < radius) @ points.weights
+    for rival in (0, exact.max()):
+        rated = weight_near(points.coords, points.coords, points.weights, radius, rival)
+        assert (rated <= exact).all() and (rated[exact == exact.max()] == exact.max()).all()
+
+
 @generated
 @given(few_points, st.integers(1, 3), st.integers(0, 4))
 def test_the_tightest_cover_is_near_the_best(points, k, z):

@@ -8,12 +8,17 @@ from coverpoint.operators.neighbors import (
     closest_distinct_pair,
     isolated_points,
 )
-from coverpoint.runtime import BROADCAST_VALUES, LANE_ROWS
+from coverpoint.runtime import BROADCAST_VALUES, LANE_ROWS, TASK_VALUES
 from tests import brute_force as brute
 from tests.brute_force import Points
 from tests.helpers import assert_same, frame, lattice
 
-CROWDED = {LANE_ROWS: 16, BROADCAST_VALUES: 64, "spark.sql.autoBroadcastJoinThreshold": -1}
+CROWDED = {
+    LANE_ROWS: 16,
+    TASK_VALUES: 3200,
+    BROADCAST_VALUES: 64,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(params=[{}, CROWDED], ids=["sparse", "crowded"])

@@ -33,6 +33,7 @@ def assert_good_centers(
     assert value <= factor * best or best == 0
 
 
+@pytest.mark.on_sample_tables
 def test_seeded_buckets_are_even_and_independent(spark, data):
     rows = rows_of(ingest.seeded_bucket_split(spark, data.dir))
     ids, first, second = np.array(rows, dtype=np.int64).reshape(-1, 3).T
@@ -44,6 +45,7 @@ def test_seeded_buckets_are_even_and_independent(spark, data):
         assert len(counts) == 16 and abs(counts - even).max() <= 6 * math.sqrt(even) + 3
 
 
+@pytest.mark.on_sample_tables
 def test_approx_objective_is_within_its_rank_error(spark, data):
     points, hubs = data.points(PICKUPS), data.centers("hubs")
     rows = rows_of(scoring.approx_objective(spark, data.dir))
@@ -131,6 +133,7 @@ def test_holdout_coverage(spark, data):
         assert (n_points, n_uncovered, ids) == (len(dists), (dists > radius).sum(), rows[0][3])
 
 
+@pytest.mark.on_sample_tables
 def test_fault_detector_ranks_held_out_faults_as_well_as_the_known_modes(spark, data):
     training = data.points(LABELLED_READINGS, where=f"read_ts < {HOLDOUT}")
     later = data.points(LABELLED_READINGS, "coalesce(fault::INT, -1)", f"read_ts >= {HOLDOUT}")
@@ -152,6 +155,7 @@ def test_fault_detector_ranks_held_out_faults_as_well_as_the_known_modes(spark,
         assert area_under_curve(centers) >= area_under_curve(modes) - 0.05
 
 
+@pytest.mark.on_sample_tables
 def test_prototypes_classify_held_out_scans_as_well_as_class_means(spark, data):
     is_training = f"scan_ts < {HOLDOUT} AND material IS NOT NULL"
     training = data.points(LABELLED_SPECTRA, where=is_training)
