@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from coverpoint.functions.geometry import bounding_box, box_gap, dist
 from coverpoint.kernels.arrays import distance, squared_gap, squared_span, to_matrix
+from coverpoint.operators.grid import BOX, POINT
 from coverpoint.operators.groups import Lookup, aggregate, top_rows
 from coverpoint.operators.neighbors import weigh_positions
 from coverpoint.operators.points import checked_points, dimension, distinct_positions
@@ -30,7 +31,11 @@ _CENTERS = "array<struct<id: bigint, coords: array<double>, ball_weight: bigint>
 _BOXES = "array<struct<lo: array<double>, hi: array<double>>>"
 _START = f"CAST(array() AS {_CENTERS}) centers", "true running", f"CAST(NULL AS {_BOXES}) focus"
 
+# Bounds on the cells that one pass considers per problem. Lighter ones wait for a later pass.
+_FEWEST_CELLS = 500
+_MOST_CELLS = 20_000
 _FOCUS_CELLS = 64
+# Widens a bound from the triangle inequality by more than any floating-point error.
 _SLACK = 1.000001
 
 
@@ -63,13 +68,13 @@ def cover_problems(positions: DataFrame, problems: DataFrame, k: int) -> DataFra
     `positions` holds each problem's distinct weighted positions, and is read in every pass.
     """
     dim = dimension(positions)
-    # Cells that one pass considers per problem. Lighter ones wait for a later pass.
-    shortlist = min(max(500, 20 * k), 20_000)
+    shortlist = min(max(_FEWEST_CELLS, 20 * k), _MOST_CELLS)
     advance = partial(_advance, k=k, shortlist=shortlist)
 
     def saved(progress: DataFrame) -> Lookup:
         width = (k + 2 * _FOCUS_CELLS) * (dim + 2)
-        return Lookup(progress, ["problem"], width, write_and_reread, running="count_if(running)")
+        stats = {"running": "count_if(running)", "started": "count_if(size(centers) > 0)"}
+        return Lookup(progress, ["problem"], width, write_and_reread, **stats)
 
     state = saved(problems.selectExpr("*", *_START))
     while state.stats["running"]:
@@ -86,18 +91,12 @@ def _contenders(positions: DataFrame, state: Lookup) -> DataFrame:
     rows = state.onto(
         positions, where="running", columns=["radius", "reach", "focus IS NOT NULL AS is_focused"]
     )
-    rows = state.onto(
-        rows,
-        "left_semi",
-        columns=["inline_outer(focus)"],
-        condition=f"NOT is_focused OR {box_gap(('coords', 'coords'), ('lo', 'hi'), dim)} <= radius",
-    )
-    rows = state.onto(
-        rows,
-        "left_anti",
-        columns=["explode(centers.coords) AS center"],
-        condition=f"{dist('coords', 'center', dim)} <= reach",
-    )
+    if state.stats["started"]:
+        in_focus = f"NOT is_focused OR {box_gap(POINT, BOX, dim)} <= radius"
+        rows = state.onto(rows, "left_semi", columns=["inline_outer(focus)"], condition=in_focus)
+        each_center = ["explode(centers.coords) AS center"]
+        is_covered = f"{dist('coords', 'center', dim)} <= reach"
+        rows = state.onto(rows, "left_anti", columns=each_center, condition=is_covered)
     return rows.select("problem", "radius", "id", "coords", "weight")
 
 

@@ -16,6 +16,7 @@ from coverpoint.operators.groups import aggregate, join_on, sorted_list, top_row
 from coverpoint.operators.points import weight_of
 from coverpoint.operators.selection import Budget, budget_weight, largest_after
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
+from coverpoint.runtime import small_table
 
 # Up to this many outliers, keeping the farthest points of each partition beats a histogram.
 _FEW_OUTLIERS = 999
@@ -64,9 +65,13 @@ def _is_few(z: Budget) -> bool:
 
 def objectives(scored: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
     """The exact objective for several budgets at once: `budget_no`, `z` and `objective`."""
-    found = largest_after(scored, "dist", budgets).selectExpr("budget_no", "value AS objective")
-    total = aggregate(scored, [], total=f"coalesce(sum({weight_of(scored)}), 0)")
-    return _per_budget(total, budgets).select("budget_no", "z").join(found, "budget_no", "left")
+    # Points without a distance form a series of their own, whose total still fixes each z.
+    marked = scored.selectExpr("*", "dist IS NULL AS unscored")
+    found = largest_after(marked, "coalesce(dist, 0)", budgets, ["unscored"])
+    found = found.selectExpr("budget_no", "z", "IF(unscored, NULL, value) AS objective")
+    without_points = _per_budget(small_table(scored.sparkSession, [(0,)], "total bigint"), budgets)
+    rows = found.unionByName(without_points, allowMissingColumns=True)
+    return aggregate(rows, ["budget_no"], z="max(z)", objective="max(objective)")
 
 
 def approx_objectives(scored: DataFrame, shares: Sequence[Fraction], accuracy: int) -> DataFrame:

@@ -58,15 +58,15 @@ def merge_into_hours(
     if batch_no in summaries.versions():
         return
     arrived = _in_hours(batch, event_time)
-    archive.write(arrived.sortWithinPartitions("hour_start"), batch_no)
-    touched = Lookup(
-        arrived.select("hour_start").distinct(),
-        ["hour_start"],
-        earliest="coalesce(unix_micros(min(hour_start)), 0)",
-    )
-    stored = archive.history().where(f"hour_start >= timestamp_micros({touched.stats['earliest']})")
-    affected = touched.onto(stored.select(*arrived.columns), "left_semi")
-    summaries.upsert(farthest_first(affected, size, "hour_start"), ["hour_start"], batch_no)
+    # Parquet keeps no value ranges for Spark's default timestamp type, but it does for numbers.
+    numbered = arrived.selectExpr("*", "unix_seconds(hour_start) AS start_second")
+    archive.write(numbered.sortWithinPartitions("start_second"), batch_no)
+    hour = ["hour_start"]
+    earliest = "coalesce(unix_seconds(min(hour_start)), 0)"
+    touched = Lookup(arrived.select(*hour).distinct(), hour, earliest=earliest)
+    recent = archive.history().where(f"start_second >= {touched.stats['earliest']}")
+    affected = touched.onto(recent.select(*arrived.columns), "left_semi")
+    summaries.upsert(farthest_first(affected, size, hour), hour, batch_no)
 
 
 def fit_days(hourly: DataFrame, parameters: FitParameters, day: str = "day") -> DataFrame:

@@ -19,7 +19,7 @@ from coverpoint.operators.grid import BOX, GridJoin
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import dimension, per_position
 from coverpoint.operators.tasks import per_group
-from coverpoint.runtime import TASK_VALUES, checkpoint
+from coverpoint.runtime import TASK_VALUES, checkpoint, checkpoint_and_measure
 
 _CELL_AXES = 3
 _CURVE_BITS = 51
@@ -67,7 +67,7 @@ def pack_tiles(
         **bounding_box(dim),
     )
     arrays = "members.id AS ids", "flatten(members.coords) AS values", "members.weight AS weights"
-    return checkpoint(tiles.selectExpr("* EXCEPT (run, members)", *arrays))
+    return tiles.selectExpr("* EXCEPT (run, members)", *arrays)
 
 
 def weigh_tiles(
@@ -78,8 +78,9 @@ def weigh_tiles(
     For peaks, a tile drops out if even all tiles within its reach weigh less than what another
     tile of its cell is sure of.
     """
+    tiles, stats = checkpoint_and_measure(tiles)
     heads = tiles.drop("ids", "values", "weights")
-    join = GridJoin(heads, heads, radius, dim, keys, BOX)
+    join = GridJoin(heads, heads, radius, dim, keys, BOX, n_left=stats["n_rows"])
     a, b, constants = ("a_lo", "a_hi"), ("b_lo", "b_hi"), join.constants
     near = join.pairs(f"{box_gap(a, b, dim)} <= {radius}")
     near = near.withColumn("inside", F.expr(f"{box_span(a, b, dim)} < {radius}"))

@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 
 from coverpoint import greedy_cover, initial_radius, k_center_outliers, weighted_k_center
-from coverpoint.operators import nets
+from coverpoint.operators import greedy, nets
 from coverpoint.operators.fit import radius_search_trace
+from coverpoint.operators.points import distinct_positions
 from coverpoint.parameters import FitParameters
-from coverpoint.runtime import LANE_ROWS, SOLVER_WORK, TASK_VALUES
+from coverpoint.runtime import LANE_ROWS, SOLVER_WORK, TASK_VALUES, checkpoint, small_table
 from tests import brute_force as brute
 from tests.brute_force import Points
 from tests.helpers import assert_same, frame, lattice, rows_of
@@ -23,6 +24,24 @@ def test_greedy_cover(spark, configure, k, r, alpha, limits):
     assert_same(steps, [(n, *step) for n, step in enumerate(brute.cover(points, k, r, alpha))])
 
 
+@pytest.mark.parametrize(("dim", "most_cells"), [(2, 1000), (2, 12), (4, 1000)])
+def test_many_random_covers_advance_together(spark, monkeypatch, dim, most_cells):
+    monkeypatch.setattr(greedy, "_MOST_CELLS", most_cells)
+    radii, k = [0.0, 1.0, 1.5, 2.0, 3.0, 5.0] * 20, 6
+    inputs = [lattice(80, n, dim, width=8 + n // 4, weighted=True) for n in range(len(radii))]
+    numbers = np.arange(len(radii)).repeat(80)
+    table = frame(spark, brute.pooled(inputs), weighted=True, problem=numbers)
+    rows = [(number, r, 3 * r) for number, r in enumerate(radii)]
+    problems = small_table(spark, rows, "problem long, radius double, reach double")
+    covers = greedy.cover_problems(checkpoint(distinct_positions(table, ["problem"])), problems, k)
+    expected = [
+        (number, center_idx, *step)
+        for number, (points, r) in enumerate(zip(inputs, radii))
+        for center_idx, step in enumerate(brute.cover(points, k, r))
+    ]
+    assert_same(covers.drop("radius", "reach", "coords"), expected)
+
+
 def test_weightless_points_can_win_but_do_not_keep_a_cover_going(spark):
     points = Points.of([[0], [-1], [1], [50]], weights=[0, 1, 1, 0])
     table = frame(spark, points, weighted=True)

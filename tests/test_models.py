@@ -5,6 +5,7 @@ import numpy as np
 
 from coverpoint import tight_fit
 from coverpoint.operators import learning, tight, tracking, tuning
+from coverpoint.plans import models
 from coverpoint.runtime import TASK_VALUES, small_table
 from tests import brute_force as brute
 from tests.brute_force import Points
@@ -55,6 +56,21 @@ def test_a_mislabelled_point_does_not_become_a_prototype(spark):
     assert_same(predicted, zip(points.ids, points.ids // 60))
 
 
+def test_models_without_training_rows_give_no_answers(spark, awkward):
+    too_early = {"holdout_start": date(2000, 1, 1)}
+    assert models.holdout_coverage(spark, awkward.dir, **too_early).count() == 0
+    for job in (models.fault_detector, models.prototype_classifier):
+        assert {row[1:] for row in rows_of(job(spark, awkward.dir, **too_early))} == {(None, None)}
+
+
+def test_overlapping_balls_of_a_day_form_one_cluster(spark):
+    points = planted(3, 200, 4)
+    table = frame(spark, points).selectExpr("*", "date'2025-03-03' AS day")
+    clusters = tracking.daily_clusters(table, "day", k=8, z=4).collect()
+    assert sorted(int(cluster.coords[0]) for cluster in clusters) == [0, 100, 200]
+    assert all(cluster.n_points >= 196 for cluster in clusters)
+
+
 def test_links_between_days_name_every_kind_of_event(spark):
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
     places = {monday: [0, 100, 200, 300, 400, 408], tuesday: [1, 108, 199, 207, 401, 500]}

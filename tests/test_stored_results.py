@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from coverpoint import FitParameters, Table, assign_to_centers, k_center_outliers
 from coverpoint.operators import stored
 from coverpoint.plans import fitting, ingest, scoring, summaries
+from coverpoint.plans.__main__ import main as run_job
 from coverpoint.runtime import shared_folder, work_folder
 from coverpoint.sources import tables
 from tests.helpers import assert_same, frame, lattice, rows_of
@@ -84,6 +85,13 @@ def test_centers_are_stored_for_scoring_with_the_rows_left_out(spark, awkward, t
     assert scored.where("dist IS NOT NULL").count() == centers.first().n_points
 
 
+def test_the_job_runner_stores_the_result_beside_the_tables_of_the_job(spark, awkward, tmp_path):
+    for job in ("point_stats", "fit_report"):
+        run_job([job, awkward.dir, str(tmp_path)])
+    result, report = (Table(spark, f"{tmp_path}/{name}").latest() for name in ("result", "report"))
+    assert_same(result, report.drop("n_left_out"))
+
+
 def test_labelling_again_replaces_both_tables(spark, awkward, tmp_path):
     def run() -> list:
         fitting.fit_and_label_points(spark, awkward.dir, str(tmp_path))
