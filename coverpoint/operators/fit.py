@@ -148,17 +148,27 @@ def score_fits(points: DataFrame, fits: DataFrame, k: int, z: int, by: Keys) ->
 
 
 def fit_report(
-    points: DataFrame, parameters: FitParameters, n_points: int | None = None
+    points: DataFrame,
+    k: int,
+    z: int,
+    n_buckets: int | None = None,
+    alpha: float = 2.0,
+    seed: int | None = None,
 ) -> DataFrame:
     """Fit, score on all points, and describe the run in one row; no row without points."""
+    parameters = FitParameters(k, z, n_buckets, alpha, seed)
     points = checked_points(points)
-    n_points = points.count() if n_points is None else n_points
+    n_points = points.count()
     parameters = parameters.sized_for(n_points)
     return describe_fit(points, fit_centers(points, parameters, n_points=n_points), parameters)
 
 
 def describe_fit(points: DataFrame, fit: DataFrame, parameters: FitParameters) -> DataFrame:
-    """The report of `fit_report` for centers that are already fitted."""
+    """The row of `fit_report` for centers that were fitted with a known bucket count.
+
+    It holds `n_points`, `k`, `z`, `n_buckets`, `n_centers`, the first and last radius `r_init`
+    and `r_final`, `n_guesses`, and the `objective` over all points.
+    """
     fit = checkpoint(fit)
     score = objective(assign_to_centers(points, as_centers(fit)), parameters.z)
     report = aggregate(

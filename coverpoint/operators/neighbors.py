@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverpoint.functions.geometry import bounding_box, dist, double, grid_index, squared_dist
 from coverpoint.kernels.arrays import squared_distance, to_matrix
 from coverpoint.kernels.nearest import box_tree
-from coverpoint.operators.grid import GridJoin
+from coverpoint.operators.grid import BOX, GridJoin
 from coverpoint.operators.groups import WHOLE_TABLE, Lookup, aggregate, as_one_group
 from coverpoint.operators.points import (
     checked_points,
@@ -23,7 +23,7 @@ from coverpoint.operators.points import (
     with_dimension,
 )
 from coverpoint.operators.tasks import rows_by_key
-from coverpoint.operators.tiles import pack_tiles, weigh_tiles
+from coverpoint.operators.tiles import MEMBERS, pack_tiles, unpack_tiles, weigh_tiles
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
 from coverpoint.runtime import LANE_ROWS, checkpoint, checkpoint_and_measure, task_count
 
@@ -140,15 +140,39 @@ def weigh_positions(
     dim = dimension(positions)
     join = GridJoin(positions.drop("weight"), positions.drop("id"), radius, dim, keys)
     partners_per_row = join.lanes.n_pairs / max(1, join.lanes.n_left)
-    lane_rows = LANE_ROWS.of(positions)
-    if partners_per_row * dim <= lane_rows / 2:
+    if partners_per_row * dim <= LANE_ROWS.of(positions) / 2:
         return _weigh_pairs(join)
+    return _weigh_dense(positions, join, keys, peaks_only)
+
+
+def _weigh_dense(
+    positions: DataFrame, direct: GridJoin, keys: Sequence[str], peaks_only: bool
+) -> DataFrame:
+    """Weigh by tiles where the `direct` join of the positions would have too many pairs."""
+    radius, dim, lanes = direct.radius, direct.dim, direct.lanes
+    lane_rows = LANE_ROWS.of(positions)
     # Smaller tiles have tighter boxes, but each is shipped to more of the others.
-    balanced = math.sqrt(partners_per_row * lane_rows / 4)
+    balanced = math.sqrt(lanes.n_pairs / lanes.n_left * lane_rows / 4)
     tile_rows = math.ceil(min(balanced, _TILE_VALUES / (dim + 2)))
-    n_tasks = task_count(positions, join.lanes.n_left * (dim + 2))
-    tiles = pack_tiles(positions, radius, join.constants, tile_rows, n_tasks)
-    return weigh_tiles(tiles, radius, dim, keys, peaks_only, n_tasks)
+    n_tasks = task_count(positions, lanes.n_left * (dim + 2))
+    is_small = f"size <= {2 + lane_rows // (16 * dim)}"
+    tiles, stats = checkpoint_and_measure(
+        pack_tiles(positions, radius, direct.constants, tile_rows, n_tasks),
+        n_small=f"count_if({is_small})",
+    )
+
+    def by_tiles(wanted: DataFrame, n_wanted: int) -> DataFrame:
+        boxes = wanted.drop(*MEMBERS), tiles.drop(*MEMBERS)
+        join = GridJoin(*boxes, radius, dim, keys, BOX, n_left=n_wanted)
+        return weigh_tiles(tiles, join, keys, peaks_only, n_tasks)
+
+    if stats["n_small"] <= lane_rows:
+        return by_tiles(tiles, stats["n_rows"])
+    # Sparse areas give many small tiles, whose few members are cheaper to join one by one.
+    loose = unpack_tiles(tiles.where(is_small), direct.constants, dim)
+    sparse = _weigh_pairs(GridJoin(loose, positions.drop("id"), radius, dim, keys))
+    dense = by_tiles(tiles.where(f"NOT {is_small}"), stats["n_rows"] - stats["n_small"])
+    return sparse.unionByName(dense)
 
 
 def _weigh_pairs(join: GridJoin) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from coverpoint.functions.geometry import bounding_box, box_gap, box_span, grid_index
 from coverpoint.kernels.arrays import to_lists
 from coverpoint.kernels.cover import weight_near
-from coverpoint.operators.grid import BOX, GridJoin
+from coverpoint.operators.grid import GridJoin
 from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import dimension, per_position
 from coverpoint.operators.tasks import per_group
-from coverpoint.runtime import TASK_VALUES, checkpoint, checkpoint_and_measure
+from coverpoint.runtime import TASK_VALUES, checkpoint
+
+MEMBERS = ("ids", "values", "weights")
 
 _CELL_AXES = 3
 _CURVE_BITS = 51
@@ -70,17 +72,21 @@ def pack_tiles(
     return tiles.selectExpr("* EXCEPT (run, members)", *arrays)
 
 
+def unpack_tiles(tiles: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
+    """The keys, `id` and `coords` of the members of `tiles`."""
+    members = tiles.selectExpr(*keys, "values", "posexplode(ids) AS (member_no, id)")
+    return members.selectExpr(*keys, "id", f"slice(values, member_no * {dim} + 1, {dim}) AS coords")
+
+
 def weigh_tiles(
-    tiles: DataFrame, radius: str, dim: int, keys: Sequence[str], peaks_only: bool, n_tasks: int
+    tiles: DataFrame, join: GridJoin, keys: Sequence[str], peaks_only: bool, n_tasks: int
 ) -> DataFrame:
-    """The `ball_weight` of the members of `tiles`; see `weigh_positions` for the arguments.
+    """The `ball_weight` of the members of the left tiles of `join`, a join of some to all `tiles`.
 
-    For peaks, a tile drops out if even all tiles within its reach weigh less than what another
-    tile of its cell is sure of.
+    For `peaks_only`, a tile drops out if even all tiles within its reach weigh less than what
+    another tile of its cell is sure of.
     """
-    tiles, stats = checkpoint_and_measure(tiles)
-    heads = tiles.drop("ids", "values", "weights")
-    join = GridJoin(heads, heads, radius, dim, keys, BOX, n_left=stats["n_rows"])
+    radius, dim = join.radius, join.dim
     a, b, constants = ("a_lo", "a_hi"), ("b_lo", "b_hi"), join.constants
     near = join.pairs(f"{box_gap(a, b, dim)} <= {radius}")
     near = near.withColumn("inside", F.expr(f"{box_span(a, b, dim)} < {radius}"))
@@ -103,7 +109,7 @@ def weigh_tiles(
     )
     unsure = bounds.join(near.where("NOT inside").select("a_tile", "b_tile"), "a_tile")
     others = unsure.selectExpr(*bounds.columns, "false", "b_tile", "pmod(hash(b_tile), n_lanes)")
-    members = tiles.select("tile", "ids", "values", "weights")
+    members = tiles.select("tile", *MEMBERS)
     work = own.union(others).join(members, "tile").selectExpr(
         "* EXCEPT (a_cell, ids)", "IF(is_own, ids, NULL) AS ids", f"{radius} AS ball_radius"
     )

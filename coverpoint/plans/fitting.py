@@ -54,7 +54,9 @@ def fit_report(
     """Fit and score the readings. The stored `report` also counts the rows that were left out."""
     table = tables.read_table(spark, data_dir, "readings")
     n_points, n_left_out = _count_points(table, tables.READING_DIM)
-    report = fit.fit_report(tables.reading_points(table), parameters, n_points)
+    readings, parameters = tables.reading_points(table), parameters.sized_for(n_points)
+    centers = fit.fit_centers(readings, parameters, n_points=n_points)
+    report = fit.describe_fit(readings, centers, parameters)
     report = report.selectExpr("*", f"{n_left_out}L AS n_left_out")
     return Outputs(spark, out_dir, "fit-report").replace("report", report).drop("n_left_out")
 

@@ -3,7 +3,6 @@
 import pytest
 
 from coverpoint import (
-    FitParameters,
     assign_to_centers,
     center_weights,
     farthest_point,
@@ -63,7 +62,7 @@ def test_a_fit_with_one_bucket(spark, k, z, weights, radius, center_ids, objecti
         k_center_outliers(points, k, z, 1).select("center_idx", "id"), enumerate(center_ids)
     )
     expected = (16, k, z, 1, len(center_ids), radius, radius, 1, objective)
-    assert tuple(fit_report(points, FitParameters(k, z, 1)).first()) == pytest.approx(expected)
+    assert tuple(fit_report(points, k, z, 1).first()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -92,6 +91,6 @@ def test_the_radius_search(spark, points, k, z, search, center_ids):
     ],
 )
 def test_few_positions_are_covered_at_radius_zero(spark, points, n_buckets, n_centers):
-    report = fit_report(frame(spark, points), FitParameters(3, 0, n_buckets)).first()
+    report = fit_report(frame(spark, points), 3, 0, n_buckets).first()
     assert report.n_centers == n_centers
     assert report.r_init == report.r_final == report.objective == 0
