@@ -45,7 +45,9 @@ def assign_to_centers(
     if not centers.is_held:
         assigned = assign_by_region(points, centers, exclude or "NULL", tolerance)
     elif not len(centers.ids):
-        assigned = points.selectExpr("*", "bigint(NULL) center_id", "double(NULL) squared_dist")
+        assigned = points.selectExpr(
+            "*", "bigint(NULL) AS center_id", "double(NULL) AS squared_dist"
+        )
     elif centers.is_inlined:
         values = [list(map(double, center)) for center in centers.coords]
         barred = [f"{exclude} = {center_id}L" for center_id in centers.ids] if exclude else None

@@ -29,7 +29,11 @@ from coverpoint.runtime import checkpoint, small_table, write_and_reread
 # cells that can still change the result, their boxes as the `focus` of the next pass.
 _CENTERS = "array<struct<id: bigint, coords: array<double>, ball_weight: bigint>>"
 _BOXES = "array<struct<lo: array<double>, hi: array<double>>>"
-_START = f"CAST(array() AS {_CENTERS}) centers", "true running", f"CAST(NULL AS {_BOXES}) focus"
+_START = (
+    f"CAST(array() AS {_CENTERS}) AS centers",
+    "true AS running",
+    f"CAST(NULL AS {_BOXES}) AS focus",
+)
 
 # Bounds on the cells that one pass considers per problem. Lighter ones wait for a later pass.
 _FEWEST_CELLS = 500

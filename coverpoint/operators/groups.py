@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coverpoint.runtime import BROADCAST_VALUES, checkpoint, checkpoint_and_measure, task_count
 
 WHOLE_TABLE = "_whole"
+# Once the n busiest keys are set apart, no other key can hold more than 1/n of the rows.
 _BUSY_KEYS = 10_000
 _LARGEST_LIMIT = 2**31 - 1
 

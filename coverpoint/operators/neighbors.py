@@ -178,7 +178,9 @@ def _weigh_dense(
 def _weigh_pairs(join: GridJoin) -> DataFrame:
     """Sum the weight near each left point, which must be among the right points itself."""
     apart = dist("a_coords", "b_coords", join.dim)
-    near = join.pairs(f"{apart} <= {join.radius}").selectExpr("*", "a_id id", "a_coords coords")
+    near = join.pairs(f"{apart} <= {join.radius}").selectExpr(
+        "*", "a_id AS id", "a_coords AS coords"
+    )
     inside = f"sum(IF({apart} < {join.radius}, b_weight, 0))"
     return per_position(near, [*join.constants, "id"], join.dim, ball_weight=inside)
 

@@ -1,5 +1,7 @@
 """What-if questions about center sets that users have drawn up."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row
 
 from coverpoint.functions.geometry import bigints, double
@@ -14,6 +16,13 @@ from coverpoint.parameters import require_integer
 from coverpoint.runtime import small_table
 
 
+class _Step(NamedTuple):
+    step_no: int
+    removed_id: int | None
+    added_id: int | None
+    objective: float
+
+
 def compare_center_sets(points: DataFrame, centers: DataFrame, name: str, z: Budget) -> DataFrame:
     """The `objective` of each center set on the same points, and its `set_rank` from 1."""
     found = largest_after(score_center_sets(points, centers, name), "dist", [z], [name])
@@ -65,12 +74,12 @@ def improve_by_swaps(
     points, current = points_and_centers(points, centers)
     offered = Centers.of(candidates, current.dim)
     start, floor = _objective_and_floor(points, current, offered, z)
-    steps = [(0, None, None, start.value)] if start else []
-    while 0 < len(steps) <= max_steps and steps[-1][-1] > floor.value:
+    steps = [_Step(0, None, None, start.value)] if start else []
+    while 0 < len(steps) <= max_steps and steps[-1].objective > floor.value:
         best = _best_exchange(points, current, offered, _rank_of(start), floor.value)
-        if best.value >= steps[-1][-1]:
+        if best.value >= steps[-1].objective:
             break
-        steps.append((len(steps), best.removed_id, best.added_id, best.value))
+        steps.append(_Step(len(steps), best.removed_id, best.added_id, best.value))
         kept = current.table.where(f"center_id != {best.removed_id}")
         added = offered.table.where(f"center_id = {best.added_id}")
         current = Centers.of(kept.union(added), current.dim)
@@ -144,4 +153,6 @@ def _without_each(ranked: DataFrame, centers: Centers, floor: float) -> DataFram
     else:
         remote = distance_matrix(relevant.where(is_remote), centers).drop("squared_dist", "dist")
         trials = relevant.where(f"NOT {is_remote}").selectExpr("*", "owner AS gone").union(remote)
-    return trials.selectExpr("*", "gone AS removed_id", "IF(gone = owner, runner_up, nearest) dist")
+    return trials.selectExpr(
+        "*", "gone AS removed_id", "IF(gone = owner, runner_up, nearest) AS dist"
+    )

@@ -80,7 +80,7 @@ def approx_objectives(scored: DataFrame, shares: Sequence[Fraction], accuracy: i
     sketch = aggregate(
         scored, [], total="count(1)", found=f"percentile_approx(dist, array({levels}), {accuracy})"
     )
-    return _per_budget(sketch, shares).selectExpr("budget_no", "z", "found[budget_no] objective")
+    return _per_budget(sketch, shares).selectExpr("budget_no", "z", "found[budget_no] AS objective")
 
 
 def _per_budget(totals: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
@@ -110,7 +110,8 @@ def flag_outliers(scored: DataFrame, z: Budget) -> DataFrame:
     rows = scored.select("id", "dist")
     last_id = _LARGEST_ID
     if not _is_few(z):
-        edge = largest_after(rows, "dist", [z]).selectExpr("value dist", "z - above n_tied").first()
+        first_inlier = largest_after(rows, "dist", [z])
+        edge = first_inlier.selectExpr("value AS dist", "z - above AS n_tied").first()
         if edge and edge.n_tied:
             tied = rows.where(f"dist = {double(edge.dist)}")
             from_top = f"CAST({_LARGEST_ID} AS decimal(20)) - id"
@@ -142,7 +143,9 @@ def outlier_shares(scored: DataFrame, z: Budget, by: Keys) -> DataFrame:
 def center_weights(points: DataFrame, centers: DataFrame | Centers) -> DataFrame:
     """Per `center_id`, the `weight` of the points nearest to it; 0 if there are none."""
     points, centers = points_and_centers(points, centers)
-    assigned = assign_to_centers(points, centers).selectExpr("center_id", f"{weight_of(points)} w")
+    assigned = assign_to_centers(points, centers).selectExpr(
+        "center_id", f"{weight_of(points)} AS w"
+    )
     listed = assigned.union(centers.table.selectExpr("center_id", "0L"))
     return aggregate(listed, ["center_id"], weight="sum(w)").where("center_id IS NOT NULL")
 

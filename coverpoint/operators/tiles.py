@@ -105,7 +105,7 @@ def weigh_tiles(
 
     # A group is one tile and a bounded share of the tiles that the edge of its balls may cut.
     own = bounds.selectExpr(
-        "*", "true is_own", "a_tile tile", "explode(sequence(0, n_lanes - 1)) lane"
+        "*", "true AS is_own", "a_tile AS tile", "explode(sequence(0, n_lanes - 1)) AS lane"
     )
     unsure = bounds.join(near.where("NOT inside").select("a_tile", "b_tile"), "a_tile")
     others = unsure.selectExpr(*bounds.columns, "false", "b_tile", "pmod(hash(b_tile), n_lanes)")

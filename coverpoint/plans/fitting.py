@@ -72,7 +72,9 @@ def fit_and_label_points(
     outputs = Outputs(spark, out_dir, "labelled-readings")
     centers = outputs.replace("centers", fit.as_centers(fit.fit_centers(readings, parameters)))
     flagged = flag_outliers(assign_to_centers(readings, centers), parameters.z)
-    labels = flagged.selectExpr("id reading_id", "int(center_id) center_idx", "dist", "is_outlier")
+    labels = flagged.selectExpr(
+        "id AS reading_id", "int(center_id) AS center_idx", "dist", "is_outlier"
+    )
     return outputs.replace("labelled", labels)
 
 
@@ -90,7 +92,9 @@ def k_center_outliers_weighted(
 ) -> DataFrame:
     """Fit the inhabited sites, with z as a number of households."""
     centers = fit.fit_centers(tables.sites(spark, data_dir).where("weight > 0"), parameters)
-    return centers.selectExpr("center_idx", "id site_id", "covered_weight", "r_final", "n_guesses")
+    return centers.selectExpr(
+        "center_idx", "id AS site_id", "covered_weight", "r_final", "n_guesses"
+    )
 
 
 def radius_search_trace(
@@ -128,7 +132,9 @@ def daily_fits_from_hourly_coresets(
     hourly = stored.hourly_coresets(pickups, "pickup_ts", parameters.picks_per_bucket)
     saved = Outputs(spark, out_dir, "daily-fits").replace("hourly_coresets", hourly)
     centers = stored.fit_days(saved, parameters, "pickup_date")
-    return centers.selectExpr("pickup_date", "center_idx", "id pickup_id", "r_final", "n_guesses")
+    return centers.selectExpr(
+        "pickup_date", "center_idx", "id AS pickup_id", "r_final", "n_guesses"
+    )
 
 
 def run_parameter_requests(

@@ -71,7 +71,9 @@ def spectra(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "embeddings")
-    return valid_points(table.selectExpr("vec_id id", "embedding coords", "label"), EMBEDDING_DIM)
+    return valid_points(
+        table.selectExpr("vec_id AS id", "embedding AS coords", "label"), EMBEDDING_DIM
+    )
 
 
 def sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,9 @@ def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `dataset`, `file_name` and `line_text` of the files that land in `folder`."""
     files = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
     dataset, file_name = landed_names("_metadata.file_path")
-    return files.selectExpr(f"{dataset} AS dataset", f"{file_name} AS file_name", "value line_text")
+    return files.selectExpr(
+        f"{dataset} AS dataset", f"{file_name} AS file_name", "value AS line_text"
+    )
 
 
 def landed_names(path: str) -> tuple[str, str]:

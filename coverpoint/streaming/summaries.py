@@ -54,7 +54,9 @@ def sliding_window_centers(
 
     Points are summarized per day first, so only the summaries are copied to a day's windows.
     """
-    dated = points.where(f"{event_time} IS NOT NULL").selectExpr("*", f"{utc_date(event_time)} day")
+    dated = points.where(f"{event_time} IS NOT NULL").selectExpr(
+        "*", f"{utc_date(event_time)} AS day"
+    )
     partials = in_windows(summarize_partitions(dated, _sketch_size(k, z), "day"), "day", n_days)
     return _fold_into_centers(partials, "window_start", k, z)
 
