@@ -9,13 +9,17 @@ _MARGIN = " \t\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: str | Column = "source", ratio: float = 0.02, min_pages: int = 3
+    docs: DataFrame,
+    host: str | Column = "source",
+    ratio: float = 0.02,
+    min_pages: int = 3,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Cut from `text` each line that more than `ratio` of the pages of its host contain.
 
     `host` is a column or an expression, such as `F.try_parse_url("url", F.lit("HOST"))`. A line
     must also be on `min_pages` pages, which protects hosts so small that one page exceeds the
-    ratio. Sets `text`, and `n_removed_lines`; other columns pass through.
+    ratio. Sets `text`, and `count_as` to the number of lines cut. Other columns pass through.
 
     Every row is a page and stays, even if repeated or left without a line. Null hosts form one
     host. Lines end at line feeds and are compared without the blanks, tabs and carriage returns
@@ -42,12 +46,10 @@ def remove_boilerplate(
 
     key, cut = free_name(docs, "page"), free_name(docs, "cuts")
     joined = docs.withColumn(key, page).join(cuts.toDF(key, cut), key, "left")
-    return joined.withColumns(
-        {
-            "text": F.when(F.isnull(cut), F.col("text")).otherwise(_without_lines(F.col(cut))),
-            "n_removed_lines": F.coalesce(F.array_size(cut), F.lit(0)),
-        }
-    ).drop(key, cut)
+    columns = {"text": F.when(F.isnull(cut), F.col("text")).otherwise(_without_lines(F.col(cut)))}
+    if count_as:
+        columns[count_as] = F.coalesce(F.array_size(cut), F.lit(0))
+    return joined.withColumns(columns).drop(key, cut)
 
 
 def _line_hashes() -> Column:

@@ -7,15 +7,25 @@ from coverpoint.llm import tables
 from coverpoint.llm.boilerplate import remove_boilerplate
 from coverpoint.llm.decontamination import flag_contamination
 from coverpoint.llm.frames import whole_text
+from coverpoint.llm.jaccard import jaccard_components
+from coverpoint.llm.language import fit_language_model, identify_languages
 from coverpoint.llm.packing import pack_sequences
+from coverpoint.llm.repeats import remove_repeats
 from coverpoint.llm.sharding import shuffle_into_shards
 from coverpoint.llm.token_counts import count_tokens
+from coverpoint.llm.toxicity import fit_toxicity_model, score_toxicity
 
 TOKEN_LIMIT = 1024
 N_SHARDS = 24
 _ID_BYTES = 8
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    linked = jaccard_components(tables.documents(spark, data_dir), n=4, threshold=0.85)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those of more than 1,024 tokens."""
     return count_tokens(tables.documents(spark, data_dir), tables.tokenizer_path()).select(
@@ -26,9 +36,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and label all of them."""
+    docs = tables.documents(spark, data_dir).withColumn("held_out", tables.held_out_for_language())
+    labelled = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, without the hand labels of a fifth of them."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_toxicity_model(docs, tables.toxicity_training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        tables.held_out_for_toxicity().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines that over 2% of the documents of a source have, and at least three."""
-    cleaned = remove_boilerplate(tables.documents(spark, data_dir), host="source")
+    cleaned = remove_boilerplate(tables.documents(spark, data_dir), count_as="n_removed_lines")
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")
 
 
@@ -40,6 +69,18 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "item_ids", "matched_tokens", "reparameterized")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes, and report what is left of each document."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(tables.documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the place, size and checksum of each document in 24 shuffled shards of equal rows."""
     return shuffle_into_shards(tables.documents(spark, data_dir), N_SHARDS).select(
