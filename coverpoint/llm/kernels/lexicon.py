@@ -24,6 +24,16 @@ class TermHits:
         return TermHits(self.examples[keep], self.terms[keep], self.counts[keep])
 
 
+def without_vague_stems(toxic_hits: dict[str, int]) -> list[str]:
+    """The terms, less each stem that one more letter would narrow at almost no loss."""
+    vague = {
+        shorter
+        for stem, n_hits in toxic_hits.items()
+        if stem.endswith("*") and n_hits >= 0.9 * toxic_hits.get(shorter := f"{stem[:-2]}*", 0)
+    }
+    return [term for term in toxic_hits if term not in vague]
+
+
 def mine_terms(hits: TermHits, is_toxic: np.ndarray, n_words: np.ndarray) -> list[int]:
     """Greedily cover each toxic example with a few hits of terms that are rare in clean ones.
 
@@ -41,7 +51,8 @@ def mine_terms(hits: TermHits, is_toxic: np.ndarray, n_words: np.ndarray) -> lis
 
     def entry(term: int) -> tuple[float, float, int]:
         rows = slice(bounds[term], bounds[term + 1])
-        return -np.minimum(toxic.counts[rows], needed[toxic.examples[rows]]).sum(), -lifts[term], term
+        gain = np.minimum(toxic.counts[rows], needed[toxic.examples[rows]]).sum() - clean_hits[term]
+        return -gain, -lifts[term], term
 
     queue = sorted(map(entry, np.flatnonzero((lifts >= MIN_LIFT) & (n_examples >= 2)).tolist()))
     chosen = []

@@ -24,7 +24,13 @@ from coverpoint.llm.frames import (
 )
 from coverpoint.llm.kernels import voters
 from coverpoint.llm.kernels.label_model import LabelModel, fit_label_model, fit_logistic, sigmoid
-from coverpoint.llm.kernels.lexicon import MIN_HITS, MIN_LIFT, TermHits, mine_terms
+from coverpoint.llm.kernels.lexicon import (
+    MIN_HITS,
+    MIN_LIFT,
+    TermHits,
+    mine_terms,
+    without_vague_stems,
+)
 from coverpoint.llm.kernels.ragged import bounds_of, by_bytes, owners, ranges, to_lists
 from coverpoint.llm.kernels.shingles import shingle_sets
 from coverpoint.llm.kernels.words import find_words
@@ -207,7 +213,8 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
         .agg(*sums)
         .where(f"toxic >= {MIN_HITS} AND toxic >= {odds}D * clean")
     )
-    return [row.term for row in terms.orderBy(F.desc("toxic"), "term").take(_MAX_CANDIDATES)]
+    ranked = terms.orderBy(F.desc("toxic"), "term").select("term", "toxic")
+    return without_vague_stems(dict(ranked.take(_MAX_CANDIDATES)))
 
 
 def _with_hits(examples: DataFrame, candidates: list[str]) -> DataFrame:
