@@ -18,30 +18,41 @@ _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
 
 def cut_segments(strings: pa.Array, window: int, anchor_length: int) -> dict[str, np.ndarray]:
-    """The `row`, `start`, `length`, `anchor` and `digest` of segments that hold each window once."""
+    """The `row`, `start`, `length`, `anchor` and `digest` of segments that hold each window once.
+
+    Only a segment that `is_periodic` can hold two equal windows.
+    """
     data, bounds = bytes_of(strings)
+    n_choices = window - anchor_length + 1
     hashes = chain(_slide(data.astype(np.uint64), anchor_length, chain), np.uint64(0))
-    anchors = _slide(hashes, window - anchor_length + 1, np.minimum)
+    anchors = _slide(hashes, n_choices, np.minimum)
 
     changes = np.union1d(run_bounds(anchors), bounds)
     rows = bounds.searchsorted(changes[:-1], side="right") - 1
     ends = np.minimum(changes[1:], bounds[rows + 1] - window + 1)
     # Periodic text keeps its anchor for long, and is cut further to bound a segment's length.
-    n_parts = -(-np.maximum(ends - changes[:-1], 0) // window)
+    n_parts = -(-np.maximum(ends - changes[:-1], 0) // n_choices)
     rows, ends = rows.repeat(n_parts), ends.repeat(n_parts)
-    starts = changes[:-1].repeat(n_parts) + ranges(0, n_parts) * window
-    stops = np.minimum(ends, starts + window) + window - 1
+    starts = changes[:-1].repeat(n_parts) + ranges(0, n_parts) * n_choices
+    stops = np.minimum(ends, starts + n_choices) + window - 1
     raw = data.tobytes()
-    digests = [xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+    segments = [raw[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
     return {
         "row": rows,
         "start": starts - bounds[rows],
         "length": stops - starts,
         "anchor": anchors[starts].view(np.int64),
-        "digest": np.array(digests, np.uint64).view(np.int64),
+        "digest": np.fromiter(map(xxh3_64_intdigest, segments), np.uint64).view(np.int64),
+        "is_periodic": np.array([_has_core_twice(s, window) for s in segments], dtype=bool),
     }
 
 
+def _has_core_twice(segment: bytes, window: int) -> bool:
+    """The core lies in all windows, so two equal windows would show it in two places."""
+    core = segment[len(segment) - window : window]
+    return segment.find(core) != segment.rfind(core)
+
+
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine each run of `width` values, by doubling. The last step overlaps."""
     span = 1

@@ -2,8 +2,8 @@
 
 One suffix array of a corpus cannot be spread over machines, and arrays of arbitrary shards would
 miss repeats between shards. So texts are cut into segments such that equal windows have the same
-anchor, and anchors are dealt to shards. A segment that is alone with its anchor cannot repeat and
-stays behind, and the copies of a segment travel as one.
+anchor, and anchors are dealt to shards. A segment that is alone with its anchor, and not periodic,
+cannot repeat and stays behind. The copies of a segment travel as one.
 """
 
 import math
@@ -109,10 +109,11 @@ class _Search:
         return spans.union(self.repeated_spans(crowded, longer))
 
     def _shared_segments(self, stretches: DataFrame, anchor_length: int) -> DataFrame:
-        """The segments that are not alone with their anchor."""
+        """The segments that may hold a repeated window."""
         with intermediates(stretches.sparkSession, "segments") as workspace:
             segments = workspace.store(_segments(stretches, self._window, anchor_length))
-            anchors = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+            uses = F.count("*") + F.count_if("is_periodic")
+            anchors = segments.groupBy("anchor").agg(uses.alias("n")).where("n > 1").drop("n")
             anchors = broadcast_if_small(*workspace.store_and_sum(anchors, "1"))
             return self._workspace.store(segments.join(anchors, "anchor", "left_semi"))
 
@@ -146,7 +147,9 @@ def _with_key(frame: DataFrame, schema: str) -> StructType:
 
 def _segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """A row per segment. `origin` is where its stretch starts in the document."""
-    schema = _with_key(stretches, "origin int, start int, length int, anchor long, digest long")
+    schema = _with_key(
+        stretches, "origin int, start int, length int, anchor long, digest long, is_periodic boolean"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
