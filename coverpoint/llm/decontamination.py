@@ -53,8 +53,8 @@ def flag_contamination(
 
     A passage counts if its matching windows of `window` tokens cover `min_tokens` tokens of the
     item, or four fifths of a shorter item, and its slots are filled consistently: what the item
-    repeats the passage repeats, and different names stay different. Punctuation, spacing and a
-    change to all upper or all lower case do not matter.
+    repeats the passage repeats, and different names stay different. Of an inconsistent passage only
+    the unchanged windows count. Punctuation, spacing and all upper or lower case do not matter.
 
     Sets `contaminated`, the sorted `item_ids`, the `matched_tokens` of the longest passage, and
     `reparameterized` if some item is found only with other slot values. Other columns pass
@@ -150,7 +150,7 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as written, and in the two cases in which names do not show."""
-    forms = F.array_distinct(F.array("text", F.lower("text"), F.lower(F.upper("text"))))
+    forms = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
     texts = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
     templates = _templates(texts.withColumn("form", F.xxhash64("text")))
     sized = templates.withColumn("n_tokens", F.array_size("tokens"))
@@ -186,20 +186,26 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
         values = F.transform(slots, lambda slot: F.concat_ws(" ", *(slot[f] for f in fields)))
         return F.size(F.array_distinct(values))
 
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    is_verbatim = F.lower(F.array_join("values", " ")) == F.lower(F.array_join("item_values", " "))
     passages = (
-        hits.withColumn("token", F.explode(F.transform("symbols", aligned)))
-        .groupBy("key", "item_id", "form", "n_tokens", shift)
-        .agg(F.collect_set("token").alias("covered"))
+        hits.withColumn("shift", F.col("position") - F.col("item_position"))
+        .withColumn("token", F.explode(F.transform("symbols", aligned)))
+        .groupBy("key", "item_id", "n_tokens", "shift", "form")
+        .agg(
+            F.collect_set("token").alias("covered"),
+            F.size(F.collect_set(F.when(is_verbatim, F.col("token.place")))).alias("n_verbatim"),
+        )
     )
     slots = F.filter("covered", lambda token: _is_slot(token["symbol"]))
     names = F.filter("covered", lambda token: token["symbol"] == _NAME)
     repeats_agree = n_distinct(slots, "asked") == n_distinct(slots, "asked", "given")
-    names_stay_apart = n_distinct(names, "asked") == n_distinct(names, "given")
-    return passages.where(repeats_agree & names_stay_apart).select(
-        "key",
-        "item_id",
-        "n_tokens",
-        F.size("covered").alias("n_covered"),
-        F.exists(slots, lambda slot: slot["asked"] != slot["given"]).alias("changed"),
+    is_consistent = repeats_agree & (n_distinct(names, "asked") == n_distinct(names, "given"))
+    has_new_values = F.exists(slots, lambda slot: slot["asked"] != slot["given"])
+    verdict = F.struct(
+        F.size("covered"),
+        F.when(is_consistent, F.size("covered")).otherwise(F.col("n_verbatim")).alias("n_covered"),
+        (is_consistent & has_new_values).alias("changed"),
     )
+    # The form of the item that covers the most decides, since the others may miss its names.
+    judged = passages.groupBy("key", "item_id", "n_tokens", "shift").agg(F.max(verdict).alias("best"))
+    return judged.select("key", "item_id", "n_tokens", "best.*")
