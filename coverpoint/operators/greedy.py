@@ -23,7 +23,7 @@ from coverpoint.operators.points import checked_points, dimension, distinct_posi
 from coverpoint.operators.tasks import per_cogroup
 from coverpoint.operators.tiles import radius_cell
 from coverpoint.parameters import require_integer, require_nonnegative
-from coverpoint.runtime import checkpoint, small_table, write_and_reread
+from coverpoint.runtime import persisted, small_table, write_and_reread
 
 # Per problem: its `centers` so far, whether it is still `running`, and, if there are only a few
 # cells that can still change the result, their boxes as the `focus` of the next pass.
@@ -63,13 +63,16 @@ def greedy_cover(points: DataFrame, k: int, r: float, alpha: float = 0.0) -> Dat
         [(0, *(float(factor * r) for factor in ball_factors(alpha)))],
         "problem bigint, radius double, reach double",
     )
-    return cover_problems(checkpoint(positions), problem, k).drop(*problem.columns)
+    return cover_problems(write_and_reread(positions), problem, k).drop(*problem.columns)
 
 
-def cover_problems(positions: DataFrame, problems: DataFrame, k: int) -> DataFrame:
+def cover_problems(
+    positions: DataFrame, problems: DataFrame, k: int, on: str = "problem"
+) -> DataFrame:
     """Run `greedy_cover` for each row of `problems`, which has `problem`, `radius` and `reach`.
 
-    `positions` holds each problem's distinct weighted positions, and is read in every pass.
+    `positions` holds distinct weighted positions, and is read in every pass. A problem has those
+    that agree with it in the column `on`, so several problems can share theirs.
     """
     dim = dimension(positions)
     shortlist = min(max(_FEWEST_CELLS, 20 * k), _MOST_CELLS)
@@ -78,23 +81,23 @@ def cover_problems(positions: DataFrame, problems: DataFrame, k: int) -> DataFra
     def saved(progress: DataFrame) -> Lookup:
         width = (k + 2 * _FOCUS_CELLS) * (dim + 2)
         stats = {"running": "count_if(running)", "started": "count_if(size(centers) > 0)"}
-        return Lookup(progress, ["problem"], width, write_and_reread, **stats)
+        return Lookup(progress, [on], width, write_and_reread, **stats)
 
     state = saved(problems.selectExpr("*", *_START))
+    fields = ", ".join(f"{name} {kind}" for name, kind in state.table.drop("problem").dtypes)
     while state.stats["running"]:
-        peaks = _cell_peaks(checkpoint(_contenders(positions, state)))
-        peaks = top_rows(peaks, ["problem"], "ball_weight DESC, id", shortlist)
-        fields = ", ".join(f"{name} {kind}" for name, kind in state.table.drop("problem").dtypes)
-        state = saved(per_cogroup(state.table, peaks, ["problem"], advance, fields))
+        with persisted(_contenders(positions, state)) as contenders:
+            peaks = top_rows(_cell_peaks(contenders), ["problem"], "ball_weight DESC, id", shortlist)
+            state = saved(per_cogroup(state.table, peaks, ["problem"], advance, fields))
     return _with_covered_weights(positions, state, problems.columns)
 
 
 def _contenders(positions: DataFrame, state: Lookup) -> DataFrame:
     """The uncovered positions of running problems that the next pass has to look at."""
     dim = dimension(positions)
-    rows = state.onto(
-        positions, where="running", columns=["radius", "reach", "focus IS NOT NULL AS is_focused"]
-    )
+    details = ["problem", "radius", "reach", "focus IS NOT NULL AS is_focused"]
+    rows = state.onto(positions, where="running", columns=details)
+    state = state.keyed_by(["problem"])
     if state.stats["started"]:
         in_focus = f"NOT is_focused OR {box_gap(POINT, BOX, dim)} <= radius"
         rows = state.onto(rows, "left_semi", columns=["inline_outer(focus)"], condition=in_focus)
@@ -161,6 +164,8 @@ def _precedence(center: dict) -> tuple[int, int]:
 def _with_covered_weights(positions: DataFrame, state: Lookup, columns: list[str]) -> DataFrame:
     """One row per center, with the weight that it is the first to cover and the weight left."""
     dim = dimension(positions)
+    if "problem" not in positions.columns:
+        positions, state = state.onto(positions, columns=["problem"]), state.keyed_by(["problem"])
     reached = state.onto(
         positions,
         "left",

@@ -1,6 +1,7 @@
 """Grouping and joining that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -72,7 +73,8 @@ class Lookup:
     """A table with few rows per key, materialized so that it can be joined onto large tables.
 
     `width` is the number of values in one of its rows. `measures` are SQL aggregates over the
-    table that come for free with the materialization; their values are in `stats`.
+    table that come for free with the materialization; their values are in `stats`. A table that
+    is stored already needs only its `n_rows`.
     """
 
     def __init__(
@@ -81,9 +83,13 @@ class Lookup:
         keys: Sequence[str],
         width: int = 4,
         save: Callable[[DataFrame], DataFrame] = checkpoint,
+        n_rows: int | None = None,
         **measures: str,
     ):
-        self.table, self.stats = checkpoint_and_measure(table, save, **measures)
+        if n_rows is None:
+            self.table, self.stats = checkpoint_and_measure(table, save, **measures)
+        else:
+            self.table, self.stats = table, {"n_rows": n_rows}
         self.keys, self._width, self._measures = list(keys), width, measures
         self._broadcast_rows = BROADCAST_VALUES.of(table) // width
 
@@ -91,6 +97,12 @@ class Lookup:
         """The entries that meet `condition`, measured anew, as they may be few enough to copy."""
         return Lookup(self.table.where(condition), self.keys, self._width, **self._measures)
 
+    def keyed_by(self, keys: Sequence[str]) -> "Lookup":
+        """The same entries, to be joined on other columns."""
+        rekeyed = copy(self)
+        rekeyed.keys = list(keys)
+        return rekeyed
+
     def onto(
         self,
         rows: DataFrame,
@@ -105,7 +117,8 @@ class Lookup:
         the busiest keys are, so that the keys left for the shuffle each hold a tiny share.
         """
         table = self.table if where is None else self.table.where(where)
-        table = table if columns is None else table.selectExpr(*self.keys, *columns)
+        if columns is not None:
+            table = table.selectExpr(*dict.fromkeys([*self.keys, *columns]))
         join = partial(join_on, keys=self.keys, how=how, condition=condition)
         if self.stats["n_rows"] <= self._broadcast_rows:
             return join(rows, F.broadcast(table))
@@ -158,6 +171,7 @@ def split_into_lanes(
     is_crowded = f"greatest(n_left, n_right) > {lane_rows}"
     shared, stats = checkpoint_and_measure(
         shared,
+        lambda measured: checkpoint(measured.where(is_crowded)),
         lefts="coalesce(sum(n_left), 0)",
         rights="coalesce(sum(n_right), 0)",
         pairs="coalesce(sum(double(n_left) * n_right), 0)",
@@ -166,7 +180,7 @@ def split_into_lanes(
     totals = stats["lefts"], stats["rights"], stats["pairs"]
     if not stats["crowded"]:
         return Lanes(left, right, list(keys), *totals)
-    crowded = Lookup(shared.where(is_crowded), keys, width=len(keys) + 2)
+    crowded = Lookup(shared, keys, width=len(keys) + 2, n_rows=stats["crowded"])
 
     def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (f"coalesce(ceil(n_{side} / {lane_rows}), 1)" for side in (own, other))

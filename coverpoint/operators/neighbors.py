@@ -25,7 +25,13 @@ from coverpoint.operators.points import (
 from coverpoint.operators.tasks import rows_by_key
 from coverpoint.operators.tiles import MEMBERS, pack_tiles, unpack_tiles, weigh_tiles
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
-from coverpoint.runtime import LANE_ROWS, checkpoint, checkpoint_and_measure, task_count
+from coverpoint.runtime import (
+    LANE_ROWS,
+    checkpoint,
+    checkpoint_and_measure,
+    task_count,
+    write_and_reread,
+)
 
 # The most numbers in one tile, which is one row of a megabyte.
 _TILE_VALUES = 1 << 17
@@ -158,6 +164,7 @@ def _weigh_dense(
     is_small = f"size <= {2 + lane_rows // (16 * dim)}"
     tiles, stats = checkpoint_and_measure(
         pack_tiles(positions, radius, direct.constants, tile_rows, n_tasks),
+        write_and_reread,
         n_small=f"count_if({is_small})",
     )
 

@@ -35,7 +35,7 @@ from coverpoint.operators.points import (
 from coverpoint.operators.tasks import Kernel, per_group
 from coverpoint.operators.traversal import farthest_first, summarize_partitions
 from coverpoint.parameters import Keys, key_columns, require_integer, require_nonnegative
-from coverpoint.runtime import SOLVER_WORK, checkpoint, checkpoint_and_measure, task_count
+from coverpoint.runtime import SOLVER_WORK, checkpoint_and_measure, task_count, write_and_reread
 
 _STEPS = (
     "guess_no int, r double, r_init double, accepted boolean, center_idx int, id bigint, "
@@ -181,42 +181,42 @@ def _search_by_joins(
     rows: DataFrame, keys: list[str], k: int, z: int, alpha: float, every_guess: bool
 ) -> DataFrame:
     """Search all keys at once. Each wave tries a few radii per key as problems of their own."""
-    rows = checkpoint(rows)
-    given = {"r_init": "min_by(r_init, pos)"} if "r_init" in rows.columns else {}
-    weighty = aggregate(rows, keys, mass="sum(weight)", **given).where("mass > 0")
-    searches = Lookup(weighty.selectExpr("*", "monotonically_increasing_id() AS search"), keys)
-    ordered = searches.onto(rows).selectExpr(
-        "search", "pos AS id", "id AS point_id", "coords", "weight"
-    )
-    positions = checkpoint(distinct_positions(ordered, ["search"], point_id="min_by(point_id, id)"))
+    search = f"xxhash64({', '.join(f'{key}, {key} IS NULL' for key in keys)}) AS search"
+    ordered = rows.selectExpr("* EXCEPT (id, pos)", search, "pos AS id", "id AS point_id")
+    positions = distinct_positions(ordered, [*keys, "search"], point_id="min_by(point_id, id)")
+    positions = write_and_reread(positions)
 
-    pending = searches.table if given else initial_radius(ordered, k + z + 1, "search")
+    if "r_init" in rows.columns:
+        pending = aggregate(ordered, ["search"], r_init="min_by(r_init, id)")
+    else:
+        pending = initial_radius(ordered, k + z + 1, "search")
     pending = _with_second_radius(pending, positions)
     if every_guess or k + z >= _LARGEST_PROOF:
         pending = pending.withColumn("next_guess", F.lit(1))
     else:
         pending = _with_first_hopeful_guess(pending, positions, k + z + 1, alpha)
 
-    steps = _search_in_waves(pending, positions, k, z, alpha)
-    steps = steps.join(searches.table.select(*keys, "search"), "search")
-    centers = Lookup(steps, ["search", "id", "coords"], dimension(rows) + 16).onto(positions)
-    return centers.withColumn("id", F.col("point_id")).select(*keys, *_STEP_COLUMNS)
+    steps = _search_in_waves(pending, positions.drop(*keys, "point_id"), k, z, alpha)
+    return steps.onto(positions).withColumn("id", F.col("point_id")).select(*keys, *_STEP_COLUMNS)
 
 
 def _search_in_waves(
     pending: DataFrame, positions: DataFrame, k: int, z: int, alpha: float
-) -> DataFrame:
+) -> Lookup:
     """The covers of each search from its `next_guess` up to the first that succeeds."""
     winner = f"min(IF(uncovered_weight <= {z}, guess_no, NULL)) OVER (PARTITION BY search)"
-    waves, n_unsolved = [], 1
+    waves, n_rows, n_unsolved = [], 0, 1
     while n_unsolved:
         covers = _try_wave(pending, positions, k, alpha).withColumn("winner", F.expr(winner))
         covers, stats = checkpoint_and_measure(covers, unsolved="count_if(winner IS NULL)")
         waves.append(covers.where("winner IS NULL OR guess_no <= winner"))
+        n_rows += stats["n_rows"]
         unsolved, n_unsolved = covers.where("winner IS NULL"), stats["unsolved"]
         search = ["search", "r_init", "r_second"]
         pending = aggregate(unsolved, search, next_guess="max(guess_no) + 1")
-    return reduce(DataFrame.union, waves).selectExpr("*", "guess_no <=> winner AS accepted")
+    steps = reduce(DataFrame.union, waves).withColumn("accepted", F.expr("guess_no <=> winner"))
+    steps, width = steps.select("search", *_STEP_COLUMNS), dimension(positions) + 16
+    return Lookup(steps, ["search", "id", "coords"], width, n_rows=n_rows)
 
 
 def _try_wave(searches: DataFrame, positions: DataFrame, k: int, alpha: float) -> DataFrame:
@@ -225,14 +225,12 @@ def _try_wave(searches: DataFrame, positions: DataFrame, k: int, alpha: float) -
     wave = f"explode(sequence(next_guess, next_guess + {_GUESSES_PER_WAVE - 1})) AS guess_no"
     problems = searches.selectExpr("*", wave).selectExpr(
         "*",
-        f"search * {_GUESSES_PER_WAVE} + guess_no - next_guess AS problem",
+        "monotonically_increasing_id() AS problem",
         "IF(guess_no = 1, r_init, r_second * pow(2, guess_no - 2)) AS r",
         f"{double(ranking)} * r AS radius",
         f"{double(covering)} * r AS reach",
     )
-    problems = Lookup(problems, ["search"], width=9)
-    copies = problems.onto(positions, columns=["problem"]).drop("search", "name")
-    return cover_problems(copies, problems.table, k)
+    return cover_problems(positions, problems, k, on="search")
 
 
 def _with_second_radius(searches: DataFrame, positions: DataFrame) -> DataFrame:

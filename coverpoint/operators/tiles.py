@@ -16,10 +16,10 @@ from coverpoint.functions.geometry import bounding_box, box_gap, box_span, grid_
 from coverpoint.kernels.arrays import to_lists
 from coverpoint.kernels.cover import weight_near
 from coverpoint.operators.grid import GridJoin
-from coverpoint.operators.groups import Lookup, aggregate
+from coverpoint.operators.groups import aggregate
 from coverpoint.operators.points import dimension, per_position
 from coverpoint.operators.tasks import per_group
-from coverpoint.runtime import TASK_VALUES, checkpoint
+from coverpoint.runtime import TASK_VALUES
 
 MEMBERS = ("ids", "values", "weights")
 
@@ -97,24 +97,21 @@ def weigh_tiles(
         sure="sum(IF(inside, b_weight, 0))",
         at_most="sum(b_weight)",
         n_lanes=f"1 + sum(IF(inside, 0, b_size)) div {lane_rows}",
+        unsure="collect_list(IF(inside, NULL, b_tile))",
     )
-    bounds, cell = checkpoint(bounds), [*keys, "a_cell"]
     if peaks_only:
-        rivals = Lookup(aggregate(bounds, cell, rival="max(sure)"), cell, width=8)
-        bounds = rivals.onto(bounds, condition="at_most >= rival")
+        rival = f"max(sure) OVER (PARTITION BY {', '.join([*keys, 'a_cell'])}) AS rival"
+        bounds = bounds.selectExpr("*", rival).where("at_most >= rival")
 
     # A group is one tile and a bounded share of the tiles that the edge of its balls may cut.
-    own = bounds.selectExpr(
-        "*", "true AS is_own", "a_tile AS tile", "explode(sequence(0, n_lanes - 1)) AS lane"
+    own = "transform(sequence(0, n_lanes - 1), n -> (true AS is_own, a_tile AS tile, n AS lane))"
+    others = "transform(unsure, t -> (false AS is_own, t AS tile, pmod(hash(t), n_lanes) AS lane))"
+    wanted = bounds.selectExpr("* EXCEPT (a_cell, unsure)", f"inline({own} || {others})")
+    work = wanted.join(tiles.select("tile", *MEMBERS), "tile").selectExpr(
+        "* EXCEPT (ids)", "IF(is_own, ids, NULL) AS ids", f"{radius} AS ball_radius"
     )
-    unsure = bounds.join(near.where("NOT inside").select("a_tile", "b_tile"), "a_tile")
-    others = unsure.selectExpr(*bounds.columns, "false", "b_tile", "pmod(hash(b_tile), n_lanes)")
-    members = tiles.select("tile", *MEMBERS)
-    work = own.union(others).join(members, "tile").selectExpr(
-        "* EXCEPT (a_cell, ids)", "IF(is_own, ids, NULL) AS ids", f"{radius} AS ball_radius"
-    )
-    shares = per_group(work, ["a_tile", "lane"], partial(_weigh, dim=dim), _SHARES, n_tasks)
-    shares = shares.join(bounds.select("a_tile", *constants), "a_tile")
+    group = [*constants, "a_tile", "lane"]
+    shares = per_group(work, group, partial(_weigh, dim=dim), _SHARES, n_tasks)
     return per_position(shares, [*constants, "id"], dim, ball_weight="sum(share)")
 
 

@@ -3,7 +3,8 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Limit:
-    """A session setting that chooses between two plans. It never changes a result."""
+    """A session setting that chooses between two plans. Both give the same exact result."""
 
     key: str
     default: int
@@ -94,6 +95,15 @@ def checkpoint_and_measure(
     return saved, observation.get
 
 
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache `frame` for a block. Its plan must give the same rows again, should a part be lost."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame that needs no Python workers. Short rows end in nulls."""
     struct = StructType.fromDDL(schema)
