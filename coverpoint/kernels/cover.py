@@ -9,12 +9,15 @@ import numpy as np
 from coverpoint.kernels.arrays import (
     distance,
     smallest_positive_distance,
+    squared_distance,
     squared_gap,
     squared_span,
 )
 
 _DENSE_PAIRS = 1 << 15
-_BISECTION_PRECISION = 1.02
+BISECTION_PRECISION = 1.02
+# About where the square of a distance overflows.
+LARGEST_DISTANCE = 1e154
 
 
 class Ball(NamedTuple):
@@ -81,32 +84,41 @@ def tightest_cover(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> n
     """Rows of up to `k` centers whose covering radius is within 4.1 times the best possible.
 
     A cover that reaches twice its ball radius succeeds once that radius exceeds the diameter of
-    the best clusters, so bisection ends just above it or earlier. Weights must be positive.
+    the best clusters, so bisection ends just above it or earlier. The result is the best of the
+    covers that were tried, as they are or recentered. Weights must be positive.
     """
-    dists = distance(points[:, None], points)
-    if not dists.any():
-        return np.zeros(1, dtype=int)
+    low = min(smallest_positive_distance(points), LARGEST_DISTANCE) / 4
+    high = min(distance(points, points[0]).max(), LARGEST_DISTANCE) * 2
     tried = []
-
-    def succeeds(radius: float) -> bool:
-        balls = list(islice(heaviest_balls(points, weights, radius, 2 * radius), k))
+    while high > low * BISECTION_PRECISION:
+        middle = np.sqrt(low) * np.sqrt(high)
+        balls = list(islice(heaviest_balls(points, weights, middle, 2 * middle), k))
         tried.append(np.array([ball.row for ball in balls]))
-        return balls[-1].uncovered_weight <= z
+        low, high = (low, middle) if balls[-1].uncovered_weight <= z else (middle, high)
 
     def score(centers: np.ndarray) -> float:
-        return covering_radius(dists[centers].min(axis=0), weights, z)
-
-    low, high = min(smallest_positive_distance(points), 1e154) / 4, min(dists.max(), 1e155)
-    if not succeeds(low):
-        succeeds(high)
-        while high > low * _BISECTION_PRECISION:
-            middle = np.sqrt(low) * np.sqrt(high)
-            low, high = (low, middle) if succeeds(middle) else (middle, high)
-    return min(tried + [_recenter(dists, centers, score(centers)) for centers in tried], key=score)
-
-
-def _recenter(dists: np.ndarray, centers: np.ndarray, radius: float) -> np.ndarray:
-    """Move each center to the member from which the rest of its cluster is least far."""
-    owners = np.where(dists[centers].min(axis=0) <= radius, dists[centers].argmin(axis=0), -1)
-    clusters = (np.flatnonzero(owners == number) for number in range(len(centers)))
-    return np.array([rows[dists[np.ix_(rows, rows)].max(axis=1).argmin()] for rows in clusters])
+        return covering_radius(_nearest(points, centers)[1], weights, z)
+
+    recentered = [_recenter(points, centers, score(centers)) for centers in tried]
+    return min(tried + recentered, key=score, default=np.zeros(1, dtype=int))
+
+
+def _nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the number of its nearest center, the earliest on ties, and the distance."""
+    owners, nearest = np.zeros(len(points), dtype=int), np.full(len(points), np.inf)
+    for number, center in enumerate(points[centers]):
+        offered = squared_distance(points, center)
+        owners[offered < nearest] = number
+        np.minimum(nearest, offered, out=nearest)
+    return owners, np.sqrt(nearest)
+
+
+def _recenter(points: np.ndarray, centers: np.ndarray, radius: float) -> np.ndarray:
+    """Move each center to the member nearest to the middle of its cluster's bounding box."""
+    owners, dists = _nearest(points, centers)
+    moved = []
+    for number in np.unique(owners):
+        rows = np.flatnonzero((owners == number) & (dists <= radius))
+        middle = points[rows].min(axis=0) / 2 + points[rows].max(axis=0) / 2
+        moved.append(rows[squared_distance(points[rows], middle).argmin()])
+    return np.array(moved)

@@ -21,7 +21,7 @@ def daily_clusters(points: DataFrame, day: str, k: int, z: int) -> DataFrame:
 
     Returns `cluster_no` (from the largest), the mean of its inliers as `coords`, their number
     `n_points`, and a `radius` around the mean that holds them. A cluster of no more than `z`
-    points is a spare center that was spent on outliers, and is left out.
+    points `is_minor`: it may be a spare center that was spent on outliers.
     """
     points = checked_points(points).select(day, "id", "coords")
     dim, ball = dimension(points), [day, "center_id"]
@@ -33,7 +33,7 @@ def daily_clusters(points: DataFrame, day: str, k: int, z: int) -> DataFrame:
     balls = aggregate(inliers, ball, n_points="count(1)", radius="max(dist)", mean=mean)
     schema = "cluster_no int, coords array<double>, n_points bigint, radius double"
     clusters = per_group(balls.join(centers, ball), [day], _join_overlapping, schema)
-    return with_dimension(clusters.where(f"n_points > {z}"), dim)
+    return with_dimension(clusters.selectExpr("*", f"n_points <= {z} AS is_minor"), dim)
 
 
 def _join_overlapping(balls: pa.Table) -> dict:

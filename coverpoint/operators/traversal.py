@@ -48,6 +48,8 @@ _QUICK_ROWS = 500_000
 _FIRST_PROPOSALS = 128
 # Shards whose proposals one task merges. More shards are merged in a tree.
 _MERGE_FAN_IN = 128
+# Chunks decide which points a partial summary keeps, so their size is no session setting.
+_SUMMARY_CHUNK_VALUES = 8_000_000
 
 
 def farthest_first(
@@ -91,7 +93,7 @@ def summarize_partitions(points: DataFrame, size: int, by: Keys = ()) -> DataFra
     require_integer("size", size, 1)
     points = checked_points(points)
     rows = points.selectExpr(*keys, "bigint(id) AS id", "coords", f"{weight_of(points)} AS weight")
-    chunk_rows = max(1, _capacity(rows) // 4)
+    chunk_rows = max(1, _SUMMARY_CHUNK_VALUES // (dimension(rows) + 3))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, chunk_rows):

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,12 @@ from coverpoint.functions.geometry import is_finite
 from coverpoint.kernels.arrays import distance, to_matrix
 from coverpoint.operators.assignment import assign_to_centers, score_center_sets
 from coverpoint.operators.centers import Centers
-from coverpoint.operators.fit import as_centers, merge_coresets, solve_coreset, weighted_coreset
+from coverpoint.operators.fit import as_centers, solve_coreset, weighted_coreset
 from coverpoint.operators.groups import aggregate, top_rows
 from coverpoint.operators.points import bucket_of, checked_points, dimension, with_dimension
 from coverpoint.operators.selection import largest_after
 from coverpoint.operators.tasks import per_group
-from coverpoint.operators.tight import CENTER_COLUMNS, solve_summary, uniform_sample
+from coverpoint.operators.tight import CENTER_COLUMNS, solve_summary, summarize_for_share
 from coverpoint.operators.traversal import farthest_first
 from coverpoint.parameters import FitParameters, require_integer
 from coverpoint.runtime import checkpoint, small_table, task_count
@@ -29,8 +30,15 @@ _REQUEST = ["k", "z", "n_buckets", "alpha"]
 _OUTCOME = "n_centers int, r_final double, n_guesses int, objective double"
 # Parameter sets that share one pass. Each adds up to one copy of the points to its shuffle.
 _FITS_PER_PASS = 16
+# The values of k that are tried before the range is doubled.
+_FIRST_TRIALS = 32
 
-_TRIAL_SAMPLE = 10_000
+
+class Choice(NamedTuple):
+    """A parameter's best value. If it is not `conclusive`, a better one may lie beyond the limit."""
+
+    value: int
+    conclusive: bool
 
 
 def run_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
@@ -137,33 +145,51 @@ def _farthest_per_prefix(points: DataFrame, centers: np.ndarray, n: int) -> Data
     return points.select("coords").mapInArrow(farthest, "k int, dist double")
 
 
-def trial_fits(points: DataFrame, max_k: int, share: Fraction, seed: int = 0) -> DataFrame:
-    """Fit a uniform sample for every `k` up to `max_k`, ignoring a `share` of it.
+def trial_fits(points: DataFrame, max_k: int, share: Fraction, min_k: int = 1) -> DataFrame:
+    """Fit a weighted summary of all points for every `k` in a range, ignoring a `share` of them.
 
-    One row per fit and center, with the fit's `radius` on the sample and its `cost`. The cost is
-    k^1.5 times the radius. Cutting a connected cluster in two can at best halve the radius, so
+    One row per fit and center, with the fit's exact `radius` on all points and its `cost`. The cost
+    is k^1.5 times the radius. Cutting a connected cluster in two can at best halve the radius, so
     only centers that separate distant groups lower it.
     """
-    require_integer("max_k", max_k, 1)
-    sample = checkpoint(uniform_sample(points, _TRIAL_SAMPLE, seed))
-    summary = merge_coresets(sample, 2 * math.ceil(max_k + share * _TRIAL_SAMPLE))
-    trials = summary.selectExpr("*", f"explode(sequence(1, {max_k})) AS k")
+    require_integer("max_k", max_k, min_k)
+    summary = summarize_for_share(points, max_k)
+    trials = summary.selectExpr("*", f"explode(sequence({min_k}, {max_k})) AS k")
 
     def solve(group: pa.Table) -> dict:
         return solve_summary(group, group["k"][0].as_py(), share)
 
     fits = per_group(trials, ["k"], solve, CENTER_COLUMNS, task_count(trials))
-    fits = checkpoint(as_centers(with_dimension(fits, dimension(sample)), "id"))
-    radii = largest_after(score_center_sets(sample, fits, "k"), "dist", [share], ["k"])
+    fits = checkpoint(as_centers(with_dimension(fits, dimension(summary)), "id"))
+    radii = largest_after(score_center_sets(points, fits, "k"), "dist", [share], ["k"])
     return fits.join(radii.selectExpr("k", "value AS radius", "pow(k, 1.5) * value AS cost"), "k")
 
 
-def choose_z(points: DataFrame, centers: DataFrame, max_z: int) -> int:
+def choose_k(points: DataFrame, max_k: int, share: Fraction) -> tuple[Choice, DataFrame]:
+    """The `k` of least cost, and the `trial_fits` that show it.
+
+    The range of k is doubled until the cost drops inside it, or up to `max_k`. Without such a drop
+    the points form either one group or more than `max_k`, and the choice is not conclusive.
+    """
+    require_integer("max_k", max_k, 1)
+    ranges, top = [], 0
+    while True:
+        low, top = top + 1, min(max(_FIRST_TRIALS, 2 * top), max_k)
+        ranges.append(checkpoint(trial_fits(points, top, share, low)))
+        trials = reduce(DataFrame.union, ranges)
+        best = trials.orderBy("cost", "k").first()
+        conclusive = not best or best.cost == 0 or 1 < best.k < top
+        if conclusive or top == max_k:
+            return Choice(best.k if best else 1, conclusive), trials
+
+
+def choose_z(points: DataFrame, centers: DataFrame, max_z: int) -> Choice:
     """The outlier budget at the knee of the objective, among 0, 1, 2, 4, ... up to `max_z`.
 
     It has the least objective times sqrt(z + 1): four times the outliers must halve the radius.
+    A knee at the last of these budgets is not conclusive.
     """
     budgets = [0, *(2**power for power in range(max_z.bit_length()))]
     ladder = largest_after(assign_to_centers(points, centers), "dist", budgets)
     knee = ladder.orderBy(F.expr("value * sqrt(z + 1)"), "z").first()
-    return knee.z if knee else 0
+    return Choice(knee.z, knee.value == 0 or knee.z < budgets[-1]) if knee else Choice(0, True)

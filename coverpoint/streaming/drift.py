@@ -10,7 +10,7 @@ from coverpoint.functions.geometry import double
 from coverpoint.operators.assignment import assign_to_centers
 from coverpoint.operators.fit import as_centers
 from coverpoint.operators.selection import largest_after
-from coverpoint.operators.tight import fit_on_sample
+from coverpoint.operators.tight import fit_ignoring_share
 from coverpoint.runtime import checkpoint, small_table
 from coverpoint.sources.store import Table
 
@@ -24,9 +24,9 @@ LOG_SCHEMA = (
 class DriftMonitor:
     """Scores batches with the newest version in `models`, and notes each batch in `log`.
 
-    A refit on batch b becomes version b + 1, with a radius that leaves `target_share` of the
-    batch uncovered. Batch b is always scored with a version up to b, so a replayed batch makes
-    the same decision and finds its writes already committed.
+    A refit on a weighted summary of all of batch b becomes version b + 1, with a radius that leaves
+    `target_share` of the batch uncovered. Batch b is always scored with a version up to b, so a
+    replayed batch makes the same decision and finds its writes already committed.
     """
 
     models: Table
@@ -53,7 +53,7 @@ class DriftMonitor:
         )
         drifted = n_points - n_covered > self.tolerated_share * n_points
         if drifted:
-            fit = fit_on_sample(batch, self.k, self.target_share / 2)
+            fit = fit_ignoring_share(batch, self.k, self.target_share / 2)
             centers = checkpoint(as_centers(fit, "id"))
             reach = largest_after(assign_to_centers(batch, centers), "dist", [self.target_share])
             self._save(centers, reach.first().value, version=batch_no + 1)

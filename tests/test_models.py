@@ -2,14 +2,15 @@ from datetime import date
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
-from coverpoint import tight_fit
+from coverpoint import tight_fit, valid_points
 from coverpoint.operators import learning, tight, tracking, tuning
 from coverpoint.plans import models
-from coverpoint.runtime import TASK_VALUES, small_table
+from coverpoint.runtime import SOLVER_WORK, TASK_VALUES, small_table
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.helpers import assert_same, frame, rows_of
+from tests.helpers import assert_same, frame, lattice, rows_of
 
 
 def planted(n_clusters: int, per_cluster: int, n_outliers: int) -> Points:
@@ -25,11 +26,37 @@ def test_a_tight_fit_finds_planted_clusters(spark):
     assert brute.objective(points, centers, 10) < 1.75
 
 
-def test_a_tight_fit_with_a_summary_too_large_for_a_task_uses_the_coreset_fit(spark, configure):
-    configure({TASK_VALUES: 800})
-    points = planted(4, 50, 10)
-    ids = [row.id for row in tight_fit(frame(spark, points), 4, 10).collect()]
-    assert ids == [center[1] for center in brute.solution(brute.fit(points, 4, 10))]
+@pytest.mark.parametrize("limits", [{TASK_VALUES: 800}, {SOLVER_WORK: 12}], ids=["shards", "joins"])
+def test_a_tight_fit_gives_the_same_centers_under_any_limits(spark, configure, limits):
+    table = frame(spark, lattice(90, seed=3, width=8, weighted=True), True, team=[0] + [1, 2] * 44 + [1])
+    expected = rows_of(tight_fit(table, 2, 4, by="team"))
+    configure(limits)
+    assert_same(tight_fit(table, 2, 4, by="team"), expected)
+
+
+def test_a_summary_for_a_share_weighs_every_point_and_resolves_the_bulk(spark):
+    points = planted(3, 4000, 500)
+    table = frame(spark, points)
+    assert tight.summarize_for_share(table, 3).selectExpr("sum(weight)").first()[0] == len(points)
+    ids = [row.id for row in tight.fit_ignoring_share(table, 3, Fraction(1, 25)).collect()]
+    assert brute.objective(points, points.with_ids(ids), 500) < 1.75
+
+
+def test_a_sample_shuffles_few_rows(spark, monkeypatch):
+    table = valid_points(spark.range(200_000).selectExpr("id", "array(double(id)) AS coords"), 1)
+    shuffled = []
+
+    def counting(group):
+        def counted(rows, *arguments, **measures):
+            shuffled.append(rows.count())
+            return group(rows, *arguments, **measures)
+
+        return counted
+
+    for name in ("aggregate", "distinct_positions"):
+        monkeypatch.setattr(tight, name, counting(getattr(tight, name)))
+    assert 70 < tight.uniform_sample(table, 100, seed=0).count() < 130
+    assert len(shuffled) == 2 and sum(shuffled) < 12_000
 
 
 def test_a_sample_keeps_a_large_group_of_copies_and_ignores_the_layout(spark):
@@ -40,12 +67,29 @@ def test_a_sample_keeps_a_large_group_of_copies_and_ignores_the_layout(spark):
     assert 250 < sum(weight for *_, weight in sample) < 350
 
 
-def test_the_planted_numbers_of_clusters_and_outliers_are_chosen(spark):
-    table = frame(spark, planted(5, 400, 8))
-    trials = tuning.trial_fits(table, 12, Fraction(1, 100))
-    best = trials.orderBy("cost").first()
-    assert best.k == 5 and best.radius < 1.75
-    assert tuning.choose_z(table, trials.where("k = 5"), 100) == 8
+def test_the_planted_numbers_of_clusters_and_outliers_are_chosen_on_all_points(spark):
+    points = planted(5, 2400, 8)
+    table = frame(spark, points)
+    k, trials = tuning.choose_k(table, 12, Fraction(1, 100))
+    best = trials.where("k = 5").collect()
+    assert k == (5, True) and best[0].radius < 1.75
+    centers = points.with_ids([row.id for row in best])
+    assert best[0].radius == brute.objective(points, centers, len(points) // 100)
+    assert tuning.choose_z(table, trials.where("k = 5"), 100) == (8, True)
+    assert tuning.choose_z(table, trials.where("k = 5"), 8) == (8, False)
+
+
+def test_the_range_of_k_widens_until_the_groups_show_or_says_that_they_did_not(spark):
+    table = frame(spark, planted(40, 20, 0))
+    assert tuning.choose_k(table, 256, Fraction(1, 100))[0] == (40, True)
+    assert not tuning.choose_k(table, 8, Fraction(1, 100))[0].conclusive
+
+
+def test_k_means_says_when_it_stops_before_converging(spark, caplog):
+    table = frame(spark, planted(3, 50, 0))
+    assert not learning.k_means(table, 3, max_passes=2).first().converged
+    assert "still improving" in caplog.text
+    assert learning.k_means(table, 3).first().converged
 
 
 def test_a_mislabelled_point_does_not_become_a_prototype(spark):
@@ -66,7 +110,9 @@ def test_models_without_training_rows_give_no_answers(spark, awkward):
 def test_overlapping_balls_of_a_day_form_one_cluster(spark):
     points = planted(3, 200, 4)
     table = frame(spark, points).selectExpr("*", "date'2025-03-03' AS day")
-    clusters = tracking.daily_clusters(table, "day", k=8, z=4).collect()
+    found = tracking.daily_clusters(table, "day", k=8, z=4).collect()
+    assert sum(cluster.n_points for cluster in found) == len(points) - 4
+    clusters = [cluster for cluster in found if not cluster.is_minor]
     assert sorted(int(cluster.coords[0]) for cluster in clusters) == [0, 100, 200]
     assert all(cluster.n_points >= 196 for cluster in clusters)
 
