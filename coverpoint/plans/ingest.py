@@ -58,8 +58,7 @@ def cluster_text_files(
 def read_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each dataset's text files into `points`, or list it with its error in `refused`."""
     _, landing = _land(spark, data_dir)
-    files = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True)
-    loaded = text.load_datasets(files, dataset=text.landed_names("path")[0])
+    loaded = text.load_landed_datasets(spark, landing)
     outputs = Outputs(spark, out_dir, "loaded-points")
     refusals = loaded.verdicts.where("error IS NOT NULL").select("dataset", "error")
     for dataset, error in outputs.replace("refused", refusals).toLocalIterator():

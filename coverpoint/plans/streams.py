@@ -84,8 +84,12 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Append one row to `alerts` for each arriving pickup that no hub reaches."""
     outputs, hubs = Outputs(spark, out_dir, "outlier-alerts"), _hubs(spark, data_dir)
-    alert = partial(monitoring.outlier_alerts, centers=hubs, radius=radius, received="received_ts")
-    alerts = _publish(outputs, data_dir, "pickups", "alerts", alert)
+    alerts = outputs.table("alerts")
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        return monitoring.outlier_alerts(tables.pickup_points(stream), hubs, radius, alerts)
+
+    replay(tables.read_table(spark, data_dir, "pickups"), "received_ts", N_BATCHES, outputs, job)
     return alerts.history().selectExpr("id AS pickup_id", "center_id", "dist")
 
 

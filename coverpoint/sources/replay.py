@@ -30,14 +30,19 @@ def file_batches(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     return (lines.where(f"{delivery} = {number}") for number in range(n_batches))
 
 
-def catch_up(stream: DataStreamWriter, outputs: Outputs) -> None:
+def catch_up(
+    stream: DataStreamWriter, outputs: Outputs, state_partitions: int | None = None
+) -> None:
     """Resume a stream from its checkpoint, process what has arrived since, and stop.
 
-    Adaptive execution cannot merge state partitions, and each writes files in every batch. The
-    query is therefore started with no more of them than there are cores.
+    A stream keeps the `state_partitions` of its first start. The default is the session's number of
+    shuffle partitions, or in a local session, which cannot grow, at most one per core. Spark takes
+    the number only from a session setting, so that is changed while the query starts.
     """
     spark, usual = outputs.spark, outputs.spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    if state_partitions is None and spark.sparkContext.master.startswith("local"):
+        state_partitions = min(int(usual), spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
     try:
         query = stream.trigger(availableNow=True).start(
             checkpointLocation=outputs.path("checkpoint")
@@ -56,13 +61,17 @@ def replay(
     n_batches: int,
     outputs: Outputs,
     job: Callable[[DataFrame], DataStreamWriter],
+    state_partitions: int | None = None,
+    trigger_bytes: int = 256 << 30,
 ) -> None:
     """Deliver the batches of `table` to an inbox one by one, and let `job` catch up after each.
 
-    A batch that an earlier run has delivered to the same inbox is not delivered again.
+    A batch that an earlier run has delivered to the same inbox is not delivered again. A delivery
+    of more than `trigger_bytes` is processed in several triggers, which bounds the partial
+    summaries that reach the state of one key at a time.
     """
     inbox = outputs.table("inbox")
     for number, batch in enumerate(arrival_batches(table, arrival, n_batches)):
         delivered = inbox.write(batch, version=number).committed_glob()
-        arrivals = table.sparkSession.readStream.schema(table.schema).parquet(delivered)
-        catch_up(job(arrivals), outputs)
+        reader = table.sparkSession.readStream.option("maxBytesPerTrigger", trigger_bytes)
+        catch_up(job(reader.schema(table.schema).parquet(delivered)), outputs, state_partitions)

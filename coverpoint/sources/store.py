@@ -8,6 +8,7 @@ deleted or overwritten, so old versions are for the owner of the folder to clean
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,20 @@ class Table:
         return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
 
+def files_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of the files at `path`; empty if it is gone."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(root):
+        return ""
+    files, signature = system.listFiles(root, True), 0
+    while files.hasNext():
+        file = files.next()
+        facts = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+        signature ^= int.from_bytes(sha256(facts.encode()).digest())
+    return f"{signature:064x}"
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     age = F.expr(f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY version DESC)")
     return rows.withColumn("version", age).where("version = 1").drop("version")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from coverpoint.operators.groups import Lookup, aggregate
 from coverpoint.operators.points import with_dimension
 from coverpoint.runtime import write_and_reread
 
+_NAMES = ["dataset", "file_name"]
+_KEYS = ["dataset_key", "file_key"]
+
 
 class MalformedPoints(ValueError):
     """A dataset has a line that is not a point, or lines of different dimensions."""
@@ -47,11 +51,12 @@ def read_and_count_points(
     return with_dimension(loaded.points.drop("dataset"), dim), n_points
 
 
-def load_datasets(files: DataFrame, dataset: str) -> LoadedDatasets:
+def load_datasets(files: DataFrame, dataset: str, names: DataFrame | None = None) -> LoadedDatasets:
     """Parse a text scan and accept or refuse each dataset whole. `dataset` is SQL over `path`.
 
     Lines are parsed once and numbered where they are read. Only one row per file split is
-    shuffled, to work out how many lines come before it.
+    shuffled, to work out how many lines come before it. `names` may give each `dataset` the `name`
+    that it has in the result.
     """
     numbered = files.selectExpr(
         "_metadata.file_path AS path",
@@ -81,9 +86,13 @@ def load_datasets(files: DataFrame, dataset: str) -> LoadedDatasets:
         f"sum(n_bad) {whole} = 0 AND min(dim) {whole} = max(max_dim) {whole} AS is_sound",
         f"sum(n_lines) {running} - n_lines - first_row AS offset",
     )
-    judged = Lookup(splits, ["split", "task"], width=3)
-    accepted = judged.onto(lines, where="is_sound", columns=["offset"])
-    points = accepted.selectExpr("dataset", "offset + row_no AS id", "coords")
+    if names is None:
+        splits = splits.selectExpr("*", "dataset AS name")
+    else:
+        splits = splits.join(names, "dataset")
+    judged = Lookup(splits, ["split", "task"], width=16)
+    accepted = judged.onto(lines, where="is_sound", columns=["name", "offset"])
+    points = accepted.selectExpr("name AS dataset", "offset + row_no AS id", "coords")
     return LoadedDatasets(points, _verdicts(judged.table, lines))
 
 
@@ -98,16 +107,19 @@ def _verdicts(splits: DataFrame, lines: DataFrame) -> DataFrame:
             'lines mix dimensions from ', min(dim), ' to ', max(max_dim))
         END"""
     evidence = splits.unionByName(examples, allowMissingColumns=True)
-    return aggregate(evidence, ["dataset"], error=error, n_lines="sum(n_lines)", dim="min(dim)")
+    verdicts = aggregate(
+        evidence, ["dataset"], name="max(name)", error=error, n_lines="sum(n_lines)", dim="min(dim)"
+    )
+    return verdicts.selectExpr("name AS dataset", "error", "n_lines", "dim")
 
 
 def triage_lines(lines: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Add a `status` to each `line_text`, and `coords` if the status is 'ok'.
 
     A line is 'malformed', or has the 'wrong_dimension' if its length is not the most frequent
-    among its key's well-formed lines (the smallest on ties).
+    among its key's well-formed lines (the smallest on ties). Lines are parsed once and stored.
     """
-    parsed = parse_lines(lines)
+    parsed = write_and_reread(parse_lines(lines))
     well_formed = parsed.where("coords IS NOT NULL")
     counts = aggregate(well_formed, [*keys, "size(coords) AS dim"], n="count(1)")
     usual = Lookup(aggregate(counts, keys, dim="min_by(dim, struct(-n, dim))"), keys, 16)
@@ -118,39 +130,57 @@ def triage_lines(lines: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFr
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Add a table of `line_text` to `folder` as text files, by `dataset` and `file_name`.
+    """Write a table of `line_text` to a new `folder` as text files, by `dataset` and `file_name`.
 
-    A long file becomes several consecutive parts, written in parallel, in `line_id` order.
-    Folders carry the names as hexadecimal UTF-8, which any file system accepts for names of up
-    to 120 bytes, keeps names that differ only in case apart, and sorts in their byte order.
+    A long file becomes several consecutive parts, written in parallel, in `line_id` order. Names
+    may be of any length and hold any character, so folders carry keys of a fixed width instead,
+    and a table beside them has the names. The keys of a dataset's files sort like their names.
     """
-    order = ["dataset", "file_name", "line_id"]
-    encoded = (f"concat('x', hex({name})) AS {name}" for name in order[:2])
+    files = lines.select(*_NAMES).distinct()
+    rank = "row_number() OVER (PARTITION BY dataset ORDER BY file_name)"
+    keyed = files.selectExpr(
+        "*",
+        "sha2(dataset, 256) AS dataset_key",
+        f"format_string('%010d-%s', {rank}, sha2(file_name, 256)) AS file_key",
+    )
+
+    def save(names: DataFrame) -> DataFrame:
+        names.write.parquet(f"{folder}/names")
+        return _landed_names(lines.sparkSession, folder)
+
     # Readers drop one byte order mark at the start of a part, which would mend a bad line.
     guarded = r"IF(startswith(line_text, '\uFEFF'), '\uFEFF' || line_text, line_text) AS line_text"
-    ordered = lines.selectExpr(*encoded, "line_id", guarded).repartitionByRange(*order)
-    text = ordered.sortWithinPartitions(*order).drop("line_id")
-    text.write.mode("append").partitionBy(*order[:2]).text(folder, lineSep="\n")
+    order = [*_KEYS, "line_id"]
+    rows = Lookup(keyed, _NAMES, 64, save).onto(lines).selectExpr(*order, guarded)
+    text = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_id")
+    text.write.partitionBy(*_KEYS).text(f"{folder}/lines", lineSep="\n")
 
 
 def landed_folder(folder: str, dataset: str) -> str:
     """Where `land_lines` puts a dataset."""
-    return f"{folder}/dataset=x{dataset.encode().hex().upper()}"
+    return f"{folder}/lines/dataset_key={sha256(dataset.encode()).hexdigest()}"
 
 
-def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `dataset`, `file_name` and `line_text` of the files that land in `folder`."""
-    files = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    dataset, file_name = landed_names("_metadata.file_path")
-    return files.selectExpr(
-        f"{dataset} AS dataset", f"{file_name} AS file_name", "value AS line_text"
-    )
+def load_landed_datasets(spark: SparkSession, folder: str) -> LoadedDatasets:
+    """`load_datasets` for all that `land_lines` has put in `folder`."""
+    files = spark.read.text(f"{folder}/lines", lineSep="\n", recursiveFileLookup=True)
+    names = _landed_names(spark, folder).selectExpr("dataset_key", "dataset AS name").distinct()
+    return load_datasets(files, _key_in("path", "dataset_key"), names.toDF("dataset", "name"))
 
 
-def landed_names(path: str) -> tuple[str, str]:
-    """SQL for the dataset and the file name, given SQL for the path of a landed part."""
-    dataset, file_name = (
-        f"string(unhex(substring_index(substring_index({path}, '/{name}=x', -1), '/', 1)))"
-        for name in ("dataset", "file_name")
-    )
-    return dataset, file_name
+def stream_landed_lines(spark: SparkSession, folders: str) -> DataFrame:
+    """The `dataset`, `file_name` and `line_text` of the landings that match a path pattern now."""
+    files = spark.readStream.text(f"{folders}/lines", lineSep="\n", recursiveFileLookup=True)
+    keys = (f"{_key_in('_metadata.file_path', key)} AS {key}" for key in _KEYS)
+    named = files.selectExpr(*keys, "value").join(_landed_names(spark, folders).distinct(), _KEYS)
+    return named.selectExpr(*_NAMES, "value AS line_text")
+
+
+def _landed_names(spark: SparkSession, folder: str) -> DataFrame:
+    schema = ", ".join(f"{column} string" for column in _NAMES + _KEYS)
+    return spark.read.schema(schema).parquet(f"{folder}/names")
+
+
+def _key_in(path: str, key: str) -> str:
+    """SQL for a key, given SQL for the path of a landed part."""
+    return f"substring_index(substring_index({path}, '/{key}=', -1), '/', 1)"

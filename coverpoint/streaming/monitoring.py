@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coverpoint.functions.geometry import double
@@ -16,25 +16,23 @@ from coverpoint.operators.centers import Centers
 from coverpoint.operators.groups import aggregate
 from coverpoint.operators.tasks import in_chunks, rows_by_key
 from coverpoint.parameters import require_integer, require_nonnegative
+from coverpoint.sources.store import Table
+from coverpoint.streaming.sinks import append_new_keys
 
 _CHUNK_ROWS = 1_000_000
 
 
 def outlier_alerts(
-    points: DataFrame, centers: Centers, radius: float, received: str, disorder: str = "1 day"
-) -> DataFrame:
-    """Each point farther than `radius` from every center, once, even if it is delivered again.
+    points: DataFrame, centers: Centers, radius: float, alerts: Table
+) -> DataStreamWriter:
+    """Append to `alerts` each point farther than `radius` from every center, once per `id`.
 
-    A repeat carries the `received` time of its first delivery, and first deliveries come in that
-    order, give or take `disorder`. Ids are therefore remembered only that long: an older repeat
-    is recognized by its time.
+    The table itself tells which ids have alerted. There is no watermark, so a first delivery alerts
+    however late it comes, and a repeat never does.
     """
     require_nonnegative("radius", radius)
-    assigned = assign_to_centers(points, centers).where(f"dist > {double(radius)}")
-    # A watermark starts at 1970, and would drop a row whose time is earlier or missing.
-    timed = assigned.withColumn(received, F.expr(f"greatest({received}, timestamp_seconds(1))"))
-    alerts = timed.withWatermark(received, disorder).dropDuplicates(["id", received])
-    return alerts.select("id", "center_id", "dist")
+    beyond = assign_to_centers(points, centers).where(f"dist > {double(radius)}")
+    return append_new_keys(beyond.select("id", "center_id", "dist"), alerts, ["id"])
 
 
 def hourly_center_weights(points: DataFrame, centers: Centers, event_time: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverpoint.operators.groups import join_on
 from coverpoint.sources.store import Table
 
 
@@ -24,3 +25,15 @@ def write_changes(changes: DataFrame, table: Table, keys: Sequence[str] = ()) ->
             table.write(batch, batch_id)
 
     return changes.writeStream.outputMode("update").foreachBatch(commit)
+
+
+def append_new_keys(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
+    """Append one row for each key of a batch that `table` does not hold yet."""
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(list(keys))
+        if table.versions():
+            fresh = join_on(fresh, table.history().select(*keys), keys, "left_anti")
+        table.write(fresh, batch_id)
+
+    return rows.writeStream.foreachBatch(commit)

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from coverpoint import Centers, Table, valid_points
 from coverpoint.plans import streams, streams_sql
+from coverpoint.plans.summaries import refresh_hourly_coresets
+from coverpoint.plans.summaries_sql import REFRESH_HOURLY_CORESETS
 from coverpoint.runtime import small_table
 from coverpoint.sources.replay import replay
 from coverpoint.sources.store import Outputs
@@ -16,13 +18,13 @@ from coverpoint.streaming import drift, monitoring, summaries
 from coverpoint.streaming.sinks import write_changes
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.helpers import assert_same, center_frame, frame
+from tests.helpers import assert_same, center_frame, frame, rows_of
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def run_stream(spark, folder, batches: list[list[tuple]], operator) -> Table:
-    """Feed rows of (id, coords, day received) to `operator`, one list per batch."""
+def run_stream(spark, folder, batches: list[list[tuple]], write, **options) -> Table:
+    """Let `write` take rows of (id, coords, day received) to a table, one list per batch."""
     rows = [
         (point_id, coords, START + timedelta(received), START + timedelta(number))
         for number, batch in enumerate(batches)
@@ -35,12 +37,26 @@ def run_stream(spark, folder, batches: list[list[tuple]], operator) -> Table:
     table = outputs.table("result")
 
     def job(stream):
-        return write_changes(operator(valid_points(stream, dim)), table)
+        return write(valid_points(stream, dim), table)
 
-    replay(feed, "at", len(batches), outputs, job)
+    replay(feed, "at", len(batches), outputs, job, **options)
     return table
 
 
+def die_in_second_batch(monkeypatch, table: str, committed: bool) -> None:
+    """Stop at version 1 of `table`, just after it is `committed` or just before."""
+    commit = Table.commit
+
+    def fatal_commit(self, fill, version=None):
+        is_fatal = self.path.endswith(table) and version == 1
+        if committed or not is_fatal:
+            commit(self, fill, version)
+        if is_fatal:
+            raise InterruptedError
+
+    monkeypatch.setattr(Table, "commit", fatal_commit)
+
+
 @pytest.mark.parametrize(
     ("job", "statement", "table", "committed"),
     [
@@ -54,29 +70,60 @@ def run_stream(spark, folder, batches: list[list[tuple]], operator) -> Table:
 def test_a_stream_that_dies_in_a_batch_resumes_exactly(
     spark, awkward, tmp_path, monkeypatch, job, statement, table, committed
 ):
-    commit = Table.commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        die_in_second_batch(patch, table, committed)
+        job(spark, awkward.dir, str(tmp_path))
+    assert_same(job(spark, awkward.dir, str(tmp_path)), awkward.rows(statement))
 
-    def die_in_second_batch(self, fill, version=None):
-        is_fatal = self.path.endswith(table) and version == 1
-        if committed or not is_fatal:
-            commit(self, fill, version)
-        if is_fatal:
-            raise InterruptedError
 
+@pytest.mark.parametrize(
+    ("job", "table", "committed"),
+    [
+        (streams.stream_coreset, "coreset", True),
+        (streams.stream_k_center_outliers, "centers", False),
+        (streams.stream_sliding_window_centers, "centers", True),
+    ],
+    ids=["coreset", "centers", "windows"],
+)
+def test_a_summary_that_dies_in_a_batch_ends_like_an_unbroken_one(
+    spark, awkward, tmp_path, monkeypatch, job, table, committed
+):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "commit", die_in_second_batch)
+        die_in_second_batch(patch, table, committed)
         job(spark, awkward.dir, str(tmp_path))
-    assert_same(job(spark, awkward.dir, str(tmp_path)), awkward.rows(statement))
+    assert_same(job(spark, awkward.dir, str(tmp_path)), rows_of(job(spark, awkward.dir)))
+
+
+def test_hourly_coresets_resume_between_archiving_a_batch_and_summarizing_it(
+    spark, awkward, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        die_in_second_batch(patch, "coresets", committed=False)
+        refresh_hourly_coresets(spark, awkward.dir, str(tmp_path))
+    resumed = refresh_hourly_coresets(spark, awkward.dir, str(tmp_path))
+    assert_same(resumed, awkward.rows(REFRESH_HOURLY_CORESETS))
 
 
-def test_a_repeat_in_a_later_batch_raises_no_second_alert(spark, tmp_path):
+def test_a_late_outlier_alerts_once_and_a_repeat_never(spark, tmp_path):
     origin = Centers.of(center_frame(spark, Points.of([[0]])), 1)
-    first, second = (1, [5.0], 0), (2, [7.0], 9)
-    batches = [[first, (3, [1.0], 0)], [first, second], [first, second]]
+    first, second, ten_days_late = (1, [5.0], 9), (2, [7.0], 10), (4, [9.0], 0)
+    batches = [[first, (3, [1.0], 9)], [first, second], [first, ten_days_late, ten_days_late]]
     alerts = run_stream(
-        spark, tmp_path, batches, lambda s: monitoring.outlier_alerts(s, origin, 1, "received")
+        spark, tmp_path, batches, lambda s, to: monitoring.outlier_alerts(s, origin, 1, to)
     )
-    assert_same(alerts.history().select("id", "dist"), [(1, 5.0), (2, 7.0)])
+    assert_same(alerts.history().select("id", "dist"), [(1, 5.0), (2, 7.0), (4, 9.0)])
+
+
+def test_a_large_delivery_is_folded_in_several_triggers_on_the_chosen_partitions(spark, tmp_path):
+    def write(stream, table):
+        return write_changes(summaries.running_coreset(stream, 4), table)
+
+    delivery = [(n, [float(n)], 0) for n in range(30)]
+    coresets = run_stream(spark, tmp_path, [delivery], write, state_partitions=2, trigger_bytes=1)
+    assert len(coresets.versions()) > 1
+    assert coresets.latest().selectExpr("sum(weight)").first()[0] == 30
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/checkpoint")
+    assert state.first().numPartitions == 2
 
 
 def test_running_centers_stay_good_and_state_stays_small_when_outliers_come_first(spark, tmp_path):
@@ -86,7 +133,9 @@ def test_running_centers_stay_good_and_state_stays_small_when_outliers_come_firs
     points = Points.of(np.concatenate(parts))
     rows = iter(zip(points.ids.tolist(), points.coords.tolist()))
     batches = [[(*next(rows), 0) for _ in part] for part in parts]
-    published = run_stream(spark, tmp_path, batches, lambda s: summaries.running_centers(s, k, z))
+    published = run_stream(
+        spark, tmp_path, batches, lambda s, to: write_changes(summaries.running_centers(s, k, z), to)
+    )
 
     counts = published.history().select("version", "n_points").distinct()
     assert_same(counts, enumerate([4, 404, 804, 1204]))

@@ -6,8 +6,12 @@ import pytest
 
 from coverpoint import MalformedPoints, Table, read_points
 from coverpoint.__main__ import main
+from coverpoint.functions.parsing import parse_lines
+from coverpoint.plans import ingest, streams
+from coverpoint.runtime import small_table
 from coverpoint.sources import text
-from tests.helpers import assert_same
+from coverpoint.sources.tables import SCHEMAS
+from tests.helpers import assert_same, plan_of
 from tests.test_worked_examples import CLUSTERS
 
 
@@ -51,6 +55,25 @@ def test_a_long_file_is_landed_in_parts_that_keep_its_order(spark, tmp_path, con
     assert_same(points, [(n, [n]) for n in range(3000)])
 
 
+def test_names_of_any_length_are_kept_apart_and_in_order(spark, tmp_path):
+    first, second = ("é" * 150 + last for last in "ab")
+    rows = [(0, first, second, "2"), (1, first, first, "1"), (2, second, "n" * 5000, "3")]
+    lines = small_table(spark, rows, SCHEMAS["point_lines"])
+    lines.write.parquet(f"{tmp_path}/point_lines.parquet")
+    points = [(first, 0, [1]), (first, 1, [2]), (second, 0, [3])]
+    assert_same(ingest.read_points(spark, str(tmp_path)), points)
+    runs = ingest.cluster_text_files(spark, str(tmp_path)).select("dataset", "ok", "n_points")
+    assert_same(runs, [(first, True, 2), (second, True, 1)])
+    files = streams.stream_ingest_point_files(spark, str(tmp_path))
+    assert_same(files.select("dataset", "file_name"), lines.select("dataset", "file_name"))
+
+
+def test_triage_parses_each_line_once(spark):
+    lines = spark.range(9).selectExpr("'set' AS dataset", "string(id) AS line_text")
+    assert "split(" in plan_of(parse_lines(lines))
+    assert "split(" not in plan_of(text.triage_lines(lines))
+
+
 def test_the_command_line_reports_a_run_and_saves_its_centers(spark, tmp_path, capsys):
     path = tmp_path / "points.txt"
     path.write_text("\n".join(f"{x}, {y}" for x, y in CLUSTERS.coords))
