@@ -6,17 +6,20 @@ shuffled. Beyond the limit, both tables are partitioned into regions.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from coverpoint.functions.geometry import bigints, double, squared_dist, vector
 from coverpoint.kernels.arrays import to_lists, to_matrix
 from coverpoint.kernels.nearest import center_index, nearest_squares
 from coverpoint.operators.centers import (
     Centers,
+    broadcast_rows,
     nearest_by_index,
     points_and_centers,
     rows_if_small,
@@ -88,19 +91,39 @@ def assign_within_keys(points: DataFrame, centers: DataFrame, keys: list[str], k
 def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataFrame:
     """One row per point and center set: the set's `name` column, `weight` and the nearest `dist`.
 
-    If all sets together can be broadcast, one scan of the points serves them all.
+    One scan of the points serves as many sets as fit in a broadcast together.
     """
     points = checked_points(points, dimension(points, fallback=centers))
-    dim, weight = dimension(points), F.expr(f"{weight_of(points)} AS weight")
+    dim = dimension(points)
     centers = checked_points(centers.select(name, "center_id", "coords"), dim)
-    held = rows_if_small(centers, dim)
-    if not held:
-        scored = centers.selectExpr(name, "0L AS weight", "0D AS dist").limit(0)
-        for (label,) in centers.select(name).distinct().toLocalIterator():
-            assigned = assign_to_centers(points, centers.where(F.col(name).eqNullSafe(label)))
-            scored = scored.union(assigned.select(F.lit(label), weight, "dist"))
-        return scored
-
+    if held := rows_if_small(centers, dim):
+        return _score_held_sets(points, held, name)
+
+    scored = centers.selectExpr(name, "0L AS weight", "0D AS dist").limit(0)
+    for labels in _fitting_together(centers, name, broadcast_rows(centers, dim)):
+        is_member = F.when(F.isnull(name), None in labels).otherwise(F.col(name).isin(labels))
+        if len(labels) > 1:
+            scored = scored.union(_score_held_sets(points, centers.where(is_member).toArrow(), name))
+        else:
+            assigned = assign_to_centers(points, centers.where(is_member))
+            scored = scored.union(assigned.select(F.lit(*labels), F.expr(weight_of(points)), "dist"))
+    return scored
+
+
+def _fitting_together(centers: DataFrame, name: str, most_rows: int) -> Iterator[list]:
+    """The sets' names in groups of at most `most_rows` centers. A larger set is alone."""
+    labels, n_rows = [], 0
+    for label, size in centers.groupBy(name).count().orderBy("count").toLocalIterator():
+        if labels and n_rows + size > most_rows:
+            yield labels
+            labels, n_rows = [], 0
+        labels.append(label)
+        n_rows += size
+    if labels:
+        yield labels
+
+
+def _score_held_sets(points: DataFrame, held: pa.Table, name: str) -> DataFrame:
     sets, coords = rows_by_key(held, [name]), to_matrix(held["coords"])
     shared = points.sparkSession.sparkContext.broadcast([center_index(coords[s]) for s in sets])
 
@@ -110,7 +133,8 @@ def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataF
         return to_lists(np.sqrt([nearest_squares(index, matrix) for index in shared.value]).T)
 
     labels = F.lit(held[name].take([rows[0] for rows in sets]).to_pylist())
-    label = labels[F.col("set_no")].cast(centers.schema[name].dataType).alias(name)
+    label = labels[F.col("set_no")].cast(from_arrow_type(held[name].type)).alias(name)
+    weight = F.expr(f"{weight_of(points)} AS weight")
     scored = points.select(weight, F.posexplode(nearest_dists("coords")).alias("set_no", "dist"))
     return scored.select(label, "weight", "dist")
 

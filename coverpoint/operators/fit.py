@@ -141,7 +141,8 @@ def as_centers(fit: DataFrame, center_id: str = "center_idx") -> DataFrame:
 def score_fits(points: DataFrame, fits: DataFrame, k: int, z: int, by: Keys) -> DataFrame:
     """Per key: `n_points`, `n_centers`, `r_final`, `n_guesses` and the objective of its own fit."""
     keys, fits = key_columns(by), checkpoint(fits)
-    scores = objective(assign_within_keys(points, as_centers(fits), keys, k), z, keys)
+    scored = assign_within_keys(points, as_centers(fits), keys, k)
+    scores = objective(scored, z, keys, points=points)
     searches = aggregate(fits, [*keys, "r_final", "n_guesses"], n_centers="int(count(1))")
     columns = "n_points", "n_centers", "r_final", "n_guesses", "objective"
     return join_on(scores, searches, keys).select(*keys, *columns)
@@ -160,17 +161,17 @@ def fit_report(
     points = checked_points(points)
     n_points = points.count()
     parameters = parameters.sized_for(n_points)
-    return describe_fit(points, fit_centers(points, parameters, n_points=n_points), parameters)
+    fit = checkpoint(fit_centers(points, parameters, n_points=n_points))
+    return describe_fit(points, fit, parameters)
 
 
 def describe_fit(points: DataFrame, fit: DataFrame, parameters: FitParameters) -> DataFrame:
-    """The row of `fit_report` for centers that were fitted with a known bucket count.
+    """The row of `fit_report` for stored centers that were fitted with a known bucket count.
 
     It holds `n_points`, `k`, `z`, `n_buckets`, `n_centers`, the first and last radius `r_init`
     and `r_final`, `n_guesses`, and the `objective` over all points.
     """
-    fit = checkpoint(fit)
-    score = objective(assign_to_centers(points, as_centers(fit)), parameters.z)
+    score = objective(assign_to_centers(points, as_centers(fit)), parameters.z, points=points)
     report = aggregate(
         score.unionByName(fit, allowMissingColumns=True),
         [],

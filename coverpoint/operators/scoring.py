@@ -23,28 +23,53 @@ _FEW_OUTLIERS = 999
 _LARGEST_ID = 2**63 - 1
 
 
-def objective(scored: DataFrame, z: Budget, by: Keys = (), with_max: bool = False) -> DataFrame:
+def objective(
+    scored: DataFrame,
+    z: Budget,
+    by: Keys = (),
+    with_max: bool = False,
+    points: DataFrame | None = None,
+) -> DataFrame:
     """Per key, `n_points` and the `objective`: exactly the (z+1)-th largest `dist`.
 
     That is the radius which covers all points but the z farthest. With too few points it is the
     smallest distance, and without centers it is null. A weighted row counts as that many points.
     Without keys there is always one row. `with_max` adds the largest distance as `max_dist`.
+
+    An unweighted table with a small z and no keys is read once. Otherwise the rows are counted
+    apart, and passing the `points` that were scored keeps the distances out of that pass.
     """
     keys = key_columns(by)
-    if _is_few(z) and "weight" not in scored.columns:
-        decisive = top_rows(scored.select(*keys, "dist"), keys, "dist DESC", z + 1)
-    else:
+    largest = {"max_dist": "max(dist)"} if with_max else {}
+    measures = {"n_points": "coalesce(sum(n), 0)", "objective": "min(dist)", **largest}
+    if not _is_few(z) or "weight" in scored.columns:
         decisive = largest_after(scored, "dist", [z, 0] if with_max else [z], keys)
         decisive = decisive.withColumnRenamed("value", "dist")
-    counted = scored.selectExpr(*keys, f"{weight_of(scored)} AS n", "double(NULL) AS dist")
-    both = counted.union(decisive.selectExpr(*keys, "0L", "dist"))
-    largest = {"max_dist": "max(dist)"} if with_max else {}
-    return aggregate(both, keys, n_points="coalesce(sum(n), 0)", objective="min(dist)", **largest)
+    elif keys:
+        decisive = top_rows(scored.select(*keys, "dist"), keys, "dist DESC", z + 1)
+    else:
+        return aggregate(_count_and_largest(scored, z + 1), [], **measures)
+    counted = scored if points is None else points
+    counted = counted.selectExpr(*keys, f"{weight_of(counted)} AS n", "double(NULL) AS dist")
+    return aggregate(counted.union(decisive.selectExpr(*keys, "0L", "dist")), keys, **measures)
+
+
+def _count_and_largest(scored: DataFrame, n_largest: int) -> DataFrame:
+    """From one scan, a row with the row count `n`, and the values among the largest `dist`."""
+    # The low 33 bits of this id number the rows of a partition. The rest is only counted.
+    leading = f"IF(monotonically_increasing_id() % {2**33} < {n_largest}, dist, NULL) AS dist"
+    local = scored.select("dist").sortWithinPartitions(F.desc("dist")).selectExpr(leading)
+    marks = "IF(dist IS NULL, array(double(NULL)), array(NULL, dist))"
+    counts = aggregate(local.selectExpr(f"explode({marks}) AS dist"), ["dist"], n="count(1)")
+    top = counts.orderBy(F.desc_nulls_first("dist")).limit(n_largest + 1)
+    above = "sum(n) OVER (PARTITION BY dist IS NULL ORDER BY dist DESC) - n AS above"
+    decisive = top.selectExpr("*", above).where(f"above < {n_largest}")
+    return decisive.selectExpr("IF(dist IS NULL, n, 0) AS n", "dist")
 
 
 def score_centers(points: DataFrame, centers: DataFrame, z: Budget) -> DataFrame:
     """One row of `n_points`, the sorted `center_ids` and their `objective`, unless it is null."""
-    score = objective(assign_to_centers(points, centers), z)
+    score = objective(assign_to_centers(points, centers), z, points=points)
     both = score.unionByName(centers.select("center_id"), allowMissingColumns=True)
     report = aggregate(
         both,

@@ -15,24 +15,31 @@ from coverpoint.sources.store import Table
 
 # Column metadata, so that the parameters are committed together with the picks, even with none.
 _MADE_FOR = "coverpoint.made_for"
+_MADE_FROM = "coverpoint.made_from"
 
 
 class NoSavedCoreset(LookupError):
     """No complete coreset has been saved for these points and parameters."""
 
 
-def save_coreset(points: DataFrame, parameters: FitParameters, source: str, table: Table) -> None:
-    """Run the coreset phase and commit its picks. `source` names the points that were read."""
-    coreset = build_coreset(points, parameters)
-    table.write(coreset.withMetadata("pick_idx", {_MADE_FOR: _describe(parameters, source)}))
+def save_coreset(
+    points: DataFrame, parameters: FitParameters, source: str, table: Table, files: str = ""
+) -> None:
+    """Run the coreset phase and commit its picks.
+
+    `source` names the points that were read, and `files` may be their `files_signature`.
+    """
+    made_for = {_MADE_FOR: _describe(parameters, source), _MADE_FROM: files}
+    table.write(build_coreset(points, parameters).withMetadata("pick_idx", made_for))
 
 
-def resume_fit(parameters: FitParameters, source: str, table: Table) -> DataFrame:
-    """Finish a fit from the newest coreset that was saved for the same source and parameters."""
+def resume_fit(parameters: FitParameters, source: str, table: Table, files: str = "") -> DataFrame:
+    """Finish a fit from the newest coreset of the same source and parameters, and `files` if any."""
     wanted = _describe(parameters, source)
     for folder in reversed(table.versions().values()):
         coreset = table.spark.read.parquet(folder)
-        if coreset.schema["pick_idx"].metadata.get(_MADE_FOR) == wanted:
+        made = coreset.schema["pick_idx"].metadata
+        if made.get(_MADE_FOR) == wanted and files in ("", made.get(_MADE_FROM)):
             return solve_coreset(coreset, parameters)
     raise NoSavedCoreset(f"{table.path} holds no complete coreset for {wanted}")
 

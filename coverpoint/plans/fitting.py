@@ -11,8 +11,9 @@ from coverpoint.operators.groups import aggregate, sorted_list
 from coverpoint.operators.points import point_stats
 from coverpoint.operators.scoring import flag_outliers
 from coverpoint.parameters import FitParameters
+from coverpoint.runtime import checkpoint
 from coverpoint.sources import tables
-from coverpoint.sources.store import Outputs
+from coverpoint.sources.store import Outputs, files_signature
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def fit_report(
     table = tables.read_table(spark, data_dir, "readings")
     n_points, n_left_out = _count_points(table, tables.READING_DIM)
     readings, parameters = tables.reading_points(table), parameters.sized_for(n_points)
-    centers = fit.fit_centers(readings, parameters, n_points=n_points)
+    centers = checkpoint(fit.fit_centers(readings, parameters, n_points=n_points))
     report = fit.describe_fit(readings, centers, parameters)
     report = report.selectExpr("*", f"{n_left_out}L AS n_left_out")
     return Outputs(spark, out_dir, "fit-report").replace("report", report).drop("n_left_out")
@@ -110,14 +111,18 @@ def resume_fit_after_stop(
     out_dir: str | None = None,
     parameters: FitParameters = FitParameters(k=6, z=20),
 ) -> DataFrame:
-    """Fit the spectra from a saved `coreset`, which is built first unless a run has left one."""
-    outputs, source = Outputs(spark, out_dir, "resumable-fit"), f"{data_dir}/spectra"
+    """Fit the spectra from a saved `coreset`, which is built first unless a run has left one.
+
+    A coreset of files that have changed since is not used.
+    """
+    coresets = Outputs(spark, out_dir, "resumable-fit").table("coreset")
+    source = tables.table_path(data_dir, "spectra")
+    saved = parameters, source, coresets, files_signature(spark, source)
     try:
-        centers = stored.resume_fit(parameters, source, outputs.table("coreset"))
+        centers = stored.resume_fit(*saved)
     except stored.NoSavedCoreset:
-        spectra = tables.spectra(spark, data_dir)
-        stored.save_coreset(spectra, parameters, source, outputs.table("coreset"))
-        centers = stored.resume_fit(parameters, source, outputs.table("coreset"))
+        stored.save_coreset(tables.spectra(spark, data_dir), *saved)
+        centers = stored.resume_fit(*saved)
     return centers.selectExpr("center_idx", "id AS scan_id", *_SEARCH)
 
 

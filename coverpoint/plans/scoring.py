@@ -13,6 +13,7 @@ from coverpoint.operators import assignment, planning, scoring
 from coverpoint.operators.groups import aggregate
 from coverpoint.operators.points import defect, is_point, point_stats, valid_points
 from coverpoint.operators.selection import Budget
+from coverpoint.runtime import write_and_reread
 from coverpoint.sources import tables
 from coverpoint.sources.store import Outputs
 from coverpoint.sources.tables import PLANE_DIM, READING_DIM, SPECTRUM_DIM, center_set
@@ -164,7 +165,7 @@ def trim_outliers(
 ) -> DataFrame:
     """Store the readings without their farthest `z` as `kept`, and the others as `removed`."""
     table = tables.read_table(spark, data_dir, "readings")
-    scored = assignment.distance_to_centers(*_readings_and_modes(spark, data_dir))
+    scored = write_and_reread(assignment.distance_to_centers(*_readings_and_modes(spark, data_dir)))
     flagged = scoring.flag_outliers(scored, z).withColumnRenamed("id", "reading_id")
     outliers = flagged.where("is_outlier").selectExpr(*table.columns, "dist", "'outlier' AS reason")
     invalid = table.selectExpr("*", "NULL AS dist", f"{defect('coords', READING_DIM)} AS reason")

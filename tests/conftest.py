@@ -23,7 +23,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data" in metafunc.fixturenames:
         on_sample = metafunc.definition.get_closest_marker("on_sample_tables")
-        usual = ["awkward", "sf0.01"] if on_sample else ["awkward"]
+        usual = [*BUILT_TABLES, "sf0.01"] if on_sample else BUILT_TABLES
         chosen = metafunc.config.getoption("--tables", None) or usual
         metafunc.parametrize("data", chosen, indirect=True, scope="session")
 
@@ -68,15 +68,22 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Data:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> Data:
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_folder: Path) -> Data:
+    return Data(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def data(request: pytest.FixtureRequest) -> Data:
     if request.param in BUILT_TABLES:
         return request.getfixturevalue(request.param)
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Data(request.getfixturevalue("data_folder") / request.param)
 
 
 @pytest.fixture

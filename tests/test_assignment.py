@@ -83,6 +83,16 @@ def test_several_center_sets_are_scored_at_once(spark, any_plan):
     assert_same(scored, [(name, 1, dist) for name, dists in nearest.items() for dist in dists])
 
 
+def test_center_sets_beyond_one_broadcast_share_scans_in_groups(spark, configure):
+    configure({BROADCAST_VALUES: 20})
+    points = valid_points(spark.range(5).selectExpr("id", "array(double(id)) AS coords"), 1)
+    names = [None, None, *(n // 2 for n in range(2, 20))]
+    centers = center_frame(spark, Points.of([[n] for n in range(20)]), plan=names)
+    scored = score_center_sets(points, centers, "plan")
+    assert plan_of(scored).count("Range (") == 2
+    assert_same(scored.groupBy("plan").count(), [(name, 5) for name in set(names)])
+
+
 def test_centers_of_another_dimension_are_refused(spark):
     with pytest.raises(Exception, match="coords must be 2 finite numbers"):
         assign_to_centers(frame(spark, lattice(5, 1)), center_frame(spark, lattice(5, 1, dim=3)))

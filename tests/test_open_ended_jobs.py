@@ -206,7 +206,9 @@ def test_chosen_k_and_z_describe_all_readings(spark, data):
 def test_every_daily_cluster_is_accounted_for_on_the_next_day(spark, data):
     rows = models.track_clusters_across_days(spark, data.dir).collect()
     clusters = {(row.pickup_date, row.cluster_no) for row in rows if row.event != "vanished"}
-    last_day = max((day for day, _ in clusters), default=None)
+    days = data.groups(PICKUPS, PICKUP_DATE, where="pickup_ts IS NOT NULL").keys()
+    assert {day for day, _ in clusters} == days
+    last_day = max(days, default=None)
     followed = {(row.pickup_date - timedelta(1), row.previous_no) for row in rows}
     assert {link for link in followed if link[1] is not None} == {
         cluster for cluster in clusters if cluster[0] != last_day
@@ -250,4 +252,12 @@ def test_drift_log_covers_the_stream_and_every_refit_leaves_a_version(spark, dat
     versions = [0, *(row.batch_no + 1 for row in rows if row.refitted)]
     assert list(Table(spark, f"{tmp_path}/models").versions()) == versions
     for row in rows:
+        assert row.refitted == (100 * row.n_uncovered > row.n_points)
         assert row.model_version == max(number for number in versions if number <= row.batch_no)
+
+
+def test_a_stream_that_starts_out_of_reach_is_refitted(spark, awkward):
+    first, second = sorted(
+        streams.stream_refit_on_drift(spark, awkward.dir, radius=0, n_batches=2).collect()
+    )
+    assert first.refitted and second.model_version == 1 and second.center_ids != first.center_ids

@@ -1,5 +1,6 @@
 """What jobs leave in their tables, and what happens when they stop or run again."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from coverpoint.plans import fitting, ingest, scoring, summaries
 from coverpoint.plans.__main__ import main as run_job
 from coverpoint.runtime import shared_folder, work_folder
 from coverpoint.sources import tables
-from tests.helpers import assert_same, frame, lattice, rows_of
+from tests.helpers import assert_same, frame, lattice, plan_of, rows_of
 
 
 def test_work_folders_follow_the_checkpoint_setting(spark):
@@ -73,6 +74,34 @@ def test_a_resumed_fit_does_not_read_the_points(spark, awkward, tmp_path, monkey
     assert_same(fitting.resume_fit_after_stop(spark, awkward.dir, str(tmp_path)), first)
 
 
+def test_a_coreset_of_changed_files_is_not_resumed(spark, awkward, empty, tmp_path):
+    def fit_copy_of(data) -> list:
+        shutil.copyfile(f"{data.dir}/spectra.parquet", tmp_path / "spectra.parquet")
+        return rows_of(fitting.resume_fit_after_stop(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    assert fit_copy_of(awkward) and not fit_copy_of(empty)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_scans"), [(fitting.fit_report, 1), (scoring.trim_outliers, 0)], ids=["report", "trim"]
+)
+def test_writing_a_result_does_not_repeat_the_distances(spark, awkward, monkeypatch, job, n_scans):
+    plans, write = [], Table.write
+
+    def noting_plan(self, rows):
+        plans.append(plan_of(rows))
+        return write(self, rows)
+
+    monkeypatch.setattr(Table, "write", noting_plan)
+    job(spark, awkward.dir)
+    assert plans and "".join(plans).count(" AS _offers") == n_scans
+
+
+def test_the_objective_reads_and_measures_the_points_once(spark, awkward):
+    plan = plan_of(scoring.clustering_objective(spark, awkward.dir))
+    assert plan.count("FileScan") == plan.count(" AS _offers") == 1
+
+
 def test_centers_are_stored_for_scoring_with_the_rows_left_out(spark, awkward, tmp_path, caplog):
     fitting.k_center_outliers(spark, awkward.dir, str(tmp_path))
     centers = Table(spark, f"{tmp_path}/centers").latest()
