@@ -12,7 +12,10 @@ from typing import BinaryIO
 import numpy as np
 from numpy.typing import DTypeLike
 
-_TUPLE = np.dtype([("rank", np.int64), ("position", np.int64), ("common", np.int16)])
+
+def position_type(n: int) -> type:
+    """The narrowest type in which positions below `n` can be stored and added."""
+    return np.int32 if n < 2**30 else np.int64
 
 
 def spill_file() -> BinaryIO:
@@ -45,12 +48,13 @@ class SuffixQueue:
 
     Ranks are taken in order and never pushed behind the last one taken. So only the current page
     of `block` ranks is in memory. Tuples for later pages are buffered, and appended in bulk to
-    their page's part of a file, which is read once when its turn comes.
+    their page's part of a file. The next page lies last in it, and is cut off once it is read.
     """
 
-    def __init__(self, size: int, block: int) -> None:
+    def __init__(self, size: int, block: int, stored_as: type) -> None:
         self.n_taken = 0
         self._size, self._block = size, block
+        self._tuple = np.dtype([("rank", stored_as), ("position", stored_as), ("common", np.int16)])
         n_held = min(size, block)
         self._positions, self._common = np.empty(n_held, np.int64), np.empty(n_held, np.int16)
         self._is_filled = np.zeros(n_held + 1, dtype=bool)
@@ -84,7 +88,7 @@ class SuffixQueue:
         return self._positions[start:end].copy(), self._common[start:end].copy()
 
     def _defer(self, ranks: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
-        tuples = np.empty(len(ranks), _TUPLE)
+        tuples = np.empty(len(ranks), self._tuple)
         tuples["rank"], tuples["position"], tuples["common"] = ranks, positions, common
         self._buffer.append(tuples.view(np.uint8))
         self._n_buffered += len(tuples)
@@ -92,13 +96,13 @@ class SuffixQueue:
             self._spill()
 
     def _spill(self) -> None:
-        tuples = np.frombuffer(b"".join(self._buffer), _TUPLE)
+        tuples = np.frombuffer(b"".join(self._buffer), self._tuple)
         self._buffer, self._n_buffered = [], 0
         pages = (tuples["rank"] // self._block).astype(np.min_scalar_type(len(self._n_spilled)))
         parts = np.split(tuples.take(pages.argsort(kind="stable")), np.bincount(pages).cumsum())
         for page, part in enumerate(parts):
             if len(part):
-                self._file.seek((page * self._block + self._n_spilled[page]) * _TUPLE.itemsize)
+                self._file.seek(self._offset(page) + self._n_spilled[page] * self._tuple.itemsize)
                 self._file.write(part.view(np.uint8))
                 self._n_spilled[page] += len(part)
 
@@ -106,7 +110,12 @@ class SuffixQueue:
         self._spill()
         self._page_start += self._block
         self._is_filled[:] = False
-        self._file.seek(self._page_start * _TUPLE.itemsize)
-        n_bytes = self._n_spilled[self._page_start // self._block] * _TUPLE.itemsize
-        tuples = np.frombuffer(self._file.read(n_bytes), _TUPLE)
+        page = self._page_start // self._block
+        self._file.seek(self._offset(page))
+        spilled = self._file.read(self._n_spilled[page] * self._tuple.itemsize)
+        self._file.truncate(self._offset(page))
+        tuples = np.frombuffer(spilled, self._tuple)
         self.push(tuples["rank"], tuples["position"], tuples["common"])
+
+    def _offset(self, page: int) -> int:
+        return (len(self._n_spilled) - 1 - page) * self._block * self._tuple.itemsize

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from coverpoint.llm.kernels.external import SuffixQueue, blocks, zeros
+from coverpoint.llm.kernels.external import SuffixQueue, blocks, position_type, zeros
 from coverpoint.llm.kernels.ragged import run_bounds
 
 # Positions of suffixes, and how many symbols each has in common with the one before it.
@@ -36,7 +36,8 @@ def sort_suffixes(text: np.ndarray, alphabet: int, limit: int, block: int) -> Su
     if n_names < len(names):
         order, common = sort_suffixes(names, n_names, limit, block)
     else:
-        order, common = zeros(n_names, np.int64, block), zeros(n_names, np.int16, block)
+        order = zeros(n_names, position_type(n_names), block)
+        common = zeros(n_names, np.int16, block)
         for rows in blocks(n_names, block):
             order[names[rows]] = np.arange(rows.start, rows.stop)
     return level.induce(level.sorted_valleys(order, common), with_prefixes=True)
@@ -47,6 +48,7 @@ class _Level:
 
     def __init__(self, text: np.ndarray, alphabet: int, limit: int, block: int) -> None:
         self._text, self._alphabet, self._limit, self._block = text, alphabet, limit, block
+        self._position = position_type(len(text))
         self._classify()
         self._find_valleys()
 
@@ -66,8 +68,7 @@ class _Level:
     def _find_valleys(self) -> None:
         """List the valleys, and count the suffixes of each kind by their first symbol."""
         n, n_found = len(self._text), 0
-        # No two valleys are adjacent, so half a position identifies one.
-        valleys, self._valley_numbers = (zeros(n // 2 + 1, np.int64, self._block) for _ in range(2))
+        valleys = zeros(n // 2 + 1, self._position, self._block)
         counts = zeros(2 * self._alphabet, np.int64, self._block)
         self._n_falling, self._n_rising = counts[::2], counts[1::2]
         self._n_valleys = zeros(self._alphabet, np.int64, self._block)
@@ -75,8 +76,7 @@ class _Level:
             np.add.at(counts, 2 * self._text[rows].astype(np.int64) + self._rises[rows], 1)
             found = self._valleys_among(np.arange(rows.start, rows.stop))
             np.add.at(self._n_valleys, self._text[found], 1)
-            numbers = n_found + np.arange(len(found))
-            valleys[numbers], self._valley_numbers[found >> 1] = found, numbers
+            valleys[n_found : n_found + len(found)] = found
             n_found += len(found)
         self._valleys = valleys[:n_found]
 
@@ -88,9 +88,13 @@ class _Level:
         valleys, last = self._valleys, len(self._valleys) - 1
         unsorted = (valleys[rows] for rows in blocks(len(valleys), self._block))
         order, _ = self.induce(((v, np.zeros(len(v), np.int16)) for v in unsorted), False)
+        # No two valleys are adjacent, so half a position identifies one.
+        number_at = zeros(len(order) // 2 + 1, self._position, self._block)
+        for rows in blocks(len(valleys), self._block):
+            number_at[valleys[rows] >> 1] = np.arange(rows.start, rows.stop)
         names, before, name = zeros(len(valleys), np.min_scalar_type(last), self._block), last, 0
         for rows in blocks(len(order), self._block, start=1):
-            numbers = np.append(before, self._valley_numbers[self._valleys_among(order[rows]) >> 1])
+            numbers = np.append(before, number_at[self._valleys_among(order[rows]) >> 1])
             starts = valleys[numbers]
             lengths = valleys[np.minimum(numbers + 1, last)] - starts + 1
             comparable = lengths[1:] * (lengths[1:] == lengths[:-1])
@@ -135,8 +139,8 @@ class _Level:
         return self._reversed(downward, len(self._text))
 
     def _reversed(self, stream: Iterable[Suffixes], n: int) -> Suffixes:
-        all_positions, all_common = zeros(n, np.int64, self._block), zeros(n + 1, np.int16, self._block)
-        start = 0
+        all_positions = zeros(n, self._position, self._block)
+        all_common, start = zeros(n + 1, np.int16, self._block), 0
         for positions, common in stream:
             rows = slice(start, start + len(positions))
             all_positions[rows], all_common[rows], start = positions, common, rows.stop
@@ -153,7 +157,7 @@ class _Level:
         """The seeds and the suffixes they induce, in order. In a bucket the induced come first."""
         text, direction = self._text, -1 if downward else 1
         next_ranks = np.add(n_seeds, n_induced, out=zeros(self._alphabet, np.int64, self._block))
-        queue = SuffixQueue(int(next_ranks.sum()), self._block)
+        queue = SuffixQueue(int(next_ranks.sum()), self._block, self._position)
         np.cumsum(next_ranks[::direction], out=next_ranks[::direction])
         next_ranks -= n_seeds
         for positions, common in seeds:
