@@ -17,6 +17,8 @@ from coverpoint.runtime import BROADCAST_VALUES, work_folder
 TextKernel = Callable[[pa.Array], dict[str, Any]]
 
 CHUNK_BYTES = 4 << 20
+# A group is hot if it has more than one row in this many, so there are fewer hot ones than this.
+_HOT_GROUPS = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +32,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.hash("text").alias("text_hash"))
 
 
+def n_rows() -> Column:
+    """The size of a group, under the name that `Workspace.join_back` expects."""
+    return F.count("*").alias("n_rows")
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """A name for a helper column that none of the caller's columns has."""
     taken = {column.lower() for column in frame.columns}
@@ -113,6 +120,19 @@ class Workspace:
         stored = self.store(frame.observe(observation, *sums))
         return stored, *(observation.get[f"sum_{i}"] for i in range(len(terms)))
 
+    def join_back(self, rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+        """Inner-join `groups`, with a row per key and `n_rows` of `rows` behind it, onto `rows`.
+
+        Spark cannot split a skewed join with an aggregate. So the groups are stored and measured,
+        and the hot ones, which can only be few, are broadcast. Their rows are not shuffled.
+        """
+        groups, n_groups, total = self.store_and_sum(groups, "1", "n_rows")
+        keys, most = list(keys), min(_HOT_GROUPS, BROADCAST_VALUES.of(groups) // 10)
+        if n_groups <= most:
+            return rows.join(F.broadcast(groups), keys)
+        hot = F.broadcast(groups.where(F.col("n_rows") > total / (most + 1)))
+        return rows.join(hot, keys).union(rows.join(hot, keys, "left_anti").join(groups, keys))
+
     def discard(self) -> None:
         context = self._spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self._folder)

@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 from coverpoint.llm.frames import (
     Workspace,
     attach,
-    broadcast_if_small,
     document_key,
     intermediates,
+    n_rows,
     stored_findings,
 )
 from coverpoint.llm.kernels.external import spill_file
@@ -49,6 +49,7 @@ def remove_repeats(
     Sets `kept`, the remaining bytes, in which a character may be cut, and `removed`, the maximal
     removed spans (start, end) in order. Other columns pass through. Every row stays and counts as
     a text, so repeated rows match each other. Shorter texts stay whole. No rows give no rows.
+    Whole segments of one anchor are taken as equal if their 64-bit digests are.
 
     The other parameters do not change the result. A task sorts a shard of about `shard_bytes`,
     with `memory_suffixes` suffixes in memory and the rest on disk. An anchor with more than
@@ -83,11 +84,12 @@ class _Search:
         shared = self._shared_segments(stretches, anchor_length)
         copies = self._workspace.store(
             shared.groupBy("anchor", "digest").agg(
-                F.count("*").alias("n_copies"),
+                n_rows(),
                 F.min(F.struct("key", "origin", "start", "length")).alias("first"),
             )
         )
-        whole = shared.join(copies.where("n_copies > 1"), ["anchor", "digest"], "left_semi")
+        twins = copies.where("n_rows > 1").drop("first")
+        whole = self._workspace.join_back(shared, twins, "anchor", "digest")
         # An anchor as long as the window has a single variant, so the splitting ends there.
         most = self._max_variants if anchor_length < self._window else 2**62
         variants, n_bytes, n_crowded = self._workspace.store_and_sum(
@@ -112,24 +114,19 @@ class _Search:
         """The segments that may hold a repeated window."""
         with intermediates(stretches.sparkSession, "segments") as workspace:
             segments = workspace.store(_segments(stretches, self._window, anchor_length))
-            uses = F.count("*") + F.count_if("is_periodic")
-            anchors = segments.groupBy("anchor").agg(uses.alias("n")).where("n > 1").drop("n")
-            anchors = broadcast_if_small(*workspace.store_and_sum(anchors, "1"))
-            return self._workspace.store(segments.join(anchors, "anchor", "left_semi"))
+            anchors = segments.groupBy("anchor").agg(n_rows(), F.some("is_periodic").alias("loops"))
+            suspects = anchors.where("n_rows > 1 OR loops").drop("loops")
+            shared = workspace.join_back(segments, suspects, "anchor")
+            return self._workspace.store(shared.drop("n_rows", "is_periodic"))
 
     def _variants(self, stretches: DataFrame, copies: DataFrame) -> DataFrame:
         """One copy of each segment with its bytes, for the anchors that have one without a twin."""
-        unsettled = (
-            copies.groupBy("anchor")
-            .agg(F.count("*").alias("n_variants"), F.min("n_copies").alias("fewest"))
-            .where("fewest = 1")
+        anchors = copies.groupBy("anchor").agg(n_rows(), F.min("n_rows").alias("fewest"))
+        unsettled = self._workspace.join_back(
+            copies.select("anchor", "first.*"), anchors.where("fewest = 1").drop("fewest"), "anchor"
         )
-        wanted = (
-            copies.join(unsettled, "anchor")
-            .groupBy("first.key", "first.origin")
-            .agg(F.expr("collect_list(struct(anchor, n_variants, first.start, first.length)) parts"))
-        )
-        wanted = broadcast_if_small(*self._workspace.store_and_sum(wanted, "3 + 4 * size(parts)"))
+        parts = "collect_list(struct(anchor, n_rows AS n_variants, start, length)) AS parts"
+        wanted = unsettled.groupBy("key", "origin").agg(F.expr(parts))
         # Repeated rows have the same key and would hand in their bytes twice.
         return (
             stretches.withColumnRenamed("start", "origin")
@@ -147,9 +144,8 @@ def _with_key(frame: DataFrame, schema: str) -> StructType:
 
 def _segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """A row per segment. `origin` is where its stretch starts in the document."""
-    schema = _with_key(
-        stretches, "origin int, start int, length int, anchor long, digest long, is_periodic boolean"
-    )
+    place = "origin int, start int, length int"
+    schema = _with_key(stretches, f"{place}, anchor bigint, digest bigint, is_periodic boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
