@@ -82,10 +82,18 @@ class SuffixQueue:
             self._turn_page()
         start = self.n_taken - self._page_start
         end = start + int(self._is_filled[start:].argmin())
-        self.n_taken += end - start
+        self.skip(end - start)
+        return self._positions[start:end].copy(), self._common[start:end].copy()
+
+    def room(self) -> int:
+        """The ranks that are left on the current page."""
+        return self._page_start + self._block - self.n_taken
+
+    def skip(self, n: int) -> None:
+        """Pass over the next `n` ranks of the page, whose tuples the caller has made itself."""
+        self.n_taken += n
         if self._file and not self:
             self._file.close()
-        return self._positions[start:end].copy(), self._common[start:end].copy()
 
     def _defer(self, ranks: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
         tuples = np.empty(len(ranks), self._tuple)

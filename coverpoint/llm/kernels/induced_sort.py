@@ -22,6 +22,7 @@ from coverpoint.llm.kernels.ragged import run_bounds
 Suffixes = tuple[np.ndarray, np.ndarray]
 
 MAX_LIMIT = np.iinfo(np.int16).max - 1
+_RUN_STEPS = 128
 
 
 def sort_suffixes(text: np.ndarray, alphabet: int, limit: int, block: int) -> Suffixes:
@@ -172,9 +173,12 @@ class _Level:
             positions, common = queue.pop()
             if with_prefixes:
                 self._join_seams(positions, np.concatenate([before, positions]), common)
-                before = positions[-1:]
+            if self._is_in_runs(positions, downward):
+                n_popped = len(positions)
+                positions, common = self._along_runs(positions, common, queue.room())
+                queue.skip(len(positions) - n_popped)
             yield positions, common
-            earlier = positions - 1
+            before, earlier = positions[-1:], positions - 1
             sources = (self._rises[earlier] == downward).nonzero()[0]
             order, ranks, firsts, symbols = _claim(next_ranks, text[earlier[sources]])
             sources = sources[order]
@@ -183,6 +187,23 @@ class _Level:
             # The first suffix induces the last, which is the smallest and so has no other source.
             queue.push(ranks, earlier[sources] % len(text), common[: len(sources)])
 
+    def _is_in_runs(self, positions: np.ndarray, downward: bool) -> bool:
+        """Whether these are all induced suffixes of one bucket, and add more to that bucket."""
+        symbol = self._text[positions[0]]
+        is_one_part = symbol == self._text[positions[-1]] and self._rises[positions[-1]] == downward
+        return is_one_part and symbol in self._text[positions - 1]
+
+    def _along_runs(self, positions: np.ndarray, common: np.ndarray, room: int) -> Suffixes:
+        """Append what these suffixes would add to their bucket in many tiny steps of the queue."""
+        n_steps = min(room // len(positions), _RUN_STEPS)
+        steps = positions - np.arange(n_steps + 1)[:, None]
+        is_same = self._text.take(steps, mode="wrap") == self._text[positions[0]]
+        reached = steps[np.logical_and.accumulate(is_same)]
+        a, b = reached[len(positions) :], reached[len(positions) - 1 : -1]
+        known = np.minimum(self._repeats[a], self._repeats[b])
+        added = known + self._match(a + known, b + known, self._limit - known)
+        return reached, np.append(common, added.astype(np.int16))
+
     def _join_seams(self, positions: np.ndarray, before: np.ndarray, common: np.ndarray) -> None:
         """A rising and a falling suffix of a bucket share just the shorter run of its symbol."""
         seams = (common == 0).nonzero()[0]
