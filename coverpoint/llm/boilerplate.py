@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverpoint.llm.frames import free_name, stored_findings
+from coverpoint.llm.frames import Workspace, free_name, intermediates, n_rows, stored_findings
 
 _MARGIN = " \t\r"
 
@@ -34,15 +34,12 @@ def remove_boilerplate(
     site = F.xxhash64(host)
     page = F.struct(site.alias("site"), F.col("doc_id"), F.hash("text").alias("text_hash"))
     pages = docs.select(site.alias("site"), page.alias("page"), _line_hashes().alias("lines"))
-
-    boilerplate = stored_findings(_frequent_lines(pages, ratio, min_pages), "boilerplate", "2")
-    cuts = (
-        pages.select("site", "page", F.posexplode_outer("lines").alias("position", "line"))
-        .join(boilerplate, ["site", "line"], "left_semi")
-        .groupBy("page")
-        .agg(F.collect_set("position").alias("cuts"))
-    )
-    cuts = stored_findings(cuts, "boilerplate-cuts", "3 + size(cuts)")
+    lines = pages.select("site", "page", F.posexplode_outer("lines").alias("position", "line"))
+    with intermediates(docs.sparkSession, "boilerplate") as workspace:
+        frequent = _frequent_lines(pages, ratio, min_pages, workspace)
+        found = workspace.join_back(lines.where("line IS NOT NULL"), frequent, "site", "line")
+        cuts = found.groupBy("page").agg(F.collect_set("position").alias("cuts"))
+        cuts = stored_findings(cuts, "boilerplate-cuts", "3 + size(cuts)")
 
     key, cut = free_name(docs, "page"), free_name(docs, "cuts")
     joined = docs.withColumn(key, page).join(cuts.toDF(key, cut), key, "left")
@@ -58,17 +55,22 @@ def _line_hashes() -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    totals = pages.groupBy("site").agg(F.count("*").alias("n_site_pages"))
-    return (
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
-        .where("line IS NOT NULL")
+def _frequent_lines(
+    pages: DataFrame, ratio: float, min_pages: int, workspace: Workspace
+) -> DataFrame:
+    # A null line on every page counts the pages of a site in the same pass.
+    distinct_lines = F.array_union(F.coalesce("lines", F.array()), F.array(F.lit(None)))
+    counts = workspace.store(
+        pages.select("site", F.explode(distinct_lines).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
-        .join(totals, "site")
+    )
+    sites = counts.groupBy("site").agg(F.max("n_pages").alias("n_site_pages"), n_rows())
+    return (
+        workspace.join_back(counts.where("line IS NOT NULL"), sites, "site")
         .where(F.col("n_pages") / F.col("n_site_pages") > ratio)
-        .select("site", "line")
+        .selectExpr("site", "line", "n_pages AS n_rows")
     )
 
 

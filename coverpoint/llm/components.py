@@ -9,26 +9,25 @@ from coverpoint.llm.frames import Workspace
 def component_roots(links: DataFrame, workspace: Workspace) -> DataFrame:
     """Turn `links` (node, root) into one link from each node to the lowest that it can reach.
 
-    The lowest node of a component gets no row. Hubs meet only partial aggregates and plain joins,
-    which Spark splits when they are skewed.
+    The lowest node of a component gets no row. No task gathers the links of a hub.
     """
     links = _downward(links)
     while True:
         links = workspace.store(links.distinct())
-        both_ways = links.selectExpr("stack(2, node, root, root, node) AS (hub, node)")
-        hubs, n_unsettled = workspace.store_and_sum(
-            both_ways.groupBy("hub").agg(F.min("node").alias("lowest"), F.count("*").alias("n")),
-            "int(lowest < hub AND n > 1)",
-        )
-        if not n_unsettled:
+        both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
+        if _hubs(both_ways).where("lowest < root AND n_rows > 1").isEmpty():
             return links
         # First the higher neighbors of each node move to its lowest one, and then the lower ones.
-        links = links.join(hubs, F.col("root") == F.col("hub")).select(
-            "node", F.least("hub", "lowest").alias("root")
-        )
-        lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-        moved = links.join(lowest, "node").selectExpr("root AS node", "lowest")
-        links = _downward(moved.union(lowest).toDF("node", "root"))
+        raised = workspace.join_back(links, _hubs(both_ways), "root")
+        upward = raised.select(F.col("lowest").alias("node"), F.col("node").alias("root"))
+        lowered = workspace.join_back(upward, _hubs(upward), "root")
+        links = _downward(lowered.selectExpr("explode(array(node, root)) node", "lowest AS root"))
+
+
+def _hubs(links: DataFrame) -> DataFrame:
+    """For each `root`, its number of links and the `lowest` of itself and their nodes."""
+    lowest = F.least("root", F.min("node")).alias("lowest")
+    return links.groupBy("root").agg(lowest, F.count("*").alias("n_rows"))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from coverpoint.kernels.arrays import sum_by
 from coverpoint.llm.components import component_roots
 from coverpoint.llm.frames import (
     Workspace,
@@ -31,10 +30,11 @@ from coverpoint.llm.frames import (
     document_key,
     free_name,
     intermediates,
+    n_rows,
     stored_findings,
     with_text_columns,
 )
-from coverpoint.llm.kernels.overlap import lowest_reachable, overlap_counts
+from coverpoint.llm.kernels.overlap import block_components, overlap_counts
 from coverpoint.llm.kernels.ragged import bounds_of, to_lists
 from coverpoint.llm.kernels.shingles import shingle_sets
 from coverpoint.runtime import task_count
@@ -99,16 +99,25 @@ def _memberships(docs: DataFrame, n: int, threshold: float, block_entries: int)
         )
         rows = _shared_rows(texts, _linkable(members, classes, bar), n, bar, workspace)
         found = workspace.store(_multiply(_block_pairs(rows, bar, block_entries, workspace), bar))
-        linked = (
-            classes.join(component_roots(found.select("node", "root"), workspace), "node", "left")
-            .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-            .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
-        )
-        firsts = linked.groupBy("root").agg(_first("key").alias("first"))
-        labelled = linked.join(firsts, "root").select("digest", "size", "n_links", "first")
-        memberships = members.select("key", "digest").distinct().join(labelled, "digest")
-        return stored_findings(memberships.drop("digest"), "jaccard-components", "10")
+        return stored_findings(_labelled(members, classes, found, workspace), "components", "10")
+
+
+def _labelled(
+    members: DataFrame, classes: DataFrame, found: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Hand the links that the products `found` between classes on to their members."""
+    linked = workspace.store(
+        classes.join(component_roots(found.select("node", "root"), workspace), "node", "left")
+        .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+    )
+    firsts = linked.groupBy("root").agg(_first("key").alias("first"), n_rows())
+    labels = workspace.join_back(linked, firsts, "root").selectExpr(
+        "digest", "size", "n_links", "first", "copies AS n_rows"
+    )
+    labelled = workspace.join_back(members.select("key", "digest").distinct(), labels, "digest")
+    return labelled.drop("digest", "n_rows")
 
 
 def _first(key: str) -> Column:
@@ -118,7 +127,8 @@ def _first(key: str) -> Column:
 
 def _least_overlap(size: Column, bar: Fraction) -> Column:
     """What a set of this size shares with any set that it is linked with."""
-    return F.call_function("div", size * bar.numerator + bar.denominator - 1, F.lit(bar.denominator))
+    rounded_up = size * bar.numerator + bar.denominator - 1
+    return F.call_function("div", rounded_up, F.lit(bar.denominator))
 
 
 def _summaries(texts: DataFrame, n: int, bar: Fraction) -> DataFrame:
@@ -174,10 +184,9 @@ def _shared_rows(
     chosen = texts.join(classes, "key").select("node", "text").distinct()
     sets = workspace.store(with_text_columns(chosen, shingle, "shingles array<long>").drop("text"))
     entries = sets.select("node", F.explode("shingles").alias("shingle"))
-    heights = entries.groupBy("shingle").agg(F.count("*").alias("height")).where("height > 1")
-    ordered = F.sort_array(F.collect_list(F.struct("height", "shingle")))["shingle"]
+    ordered = F.sort_array(F.collect_list(F.struct("n_rows", "shingle")))["shingle"]
     return workspace.store(
-        entries.join(heights, "shingle")
+        _in_shared_columns(entries, workspace)
         .repartition("node")
         .groupBy("node")
         .agg(ordered.alias("columns"))
@@ -186,6 +195,12 @@ def _shared_rows(
     )
 
 
+def _in_shared_columns(entries: DataFrame, workspace: Workspace) -> DataFrame:
+    """The entries whose `shingle` is in several rows, with the number `n_rows` of those."""
+    heights = entries.groupBy("shingle").agg(n_rows()).where("n_rows > 1")
+    return workspace.join_back(entries, heights, "shingle")
+
+
 def _block_pairs(
     rows: DataFrame, bar: Fraction, block_entries: int, workspace: Workspace
 ) -> DataFrame:
@@ -195,18 +210,16 @@ def _block_pairs(
     # The largest set that a row can be linked with, if this is the first column that they share.
     room = (F.col("n_columns") - F.col("position")).cast("long")
     reach = room * (bar.numerator + bar.denominator) / bar.numerator - size
-    prefixes = rows.select(
-        "node", "size", n_columns.alias("n_columns"), F.posexplode(prefix).alias("position", "shingle")
-    ).withColumn("reach", reach)
-    heights = prefixes.groupBy("shingle").agg(F.count("*").alias("height")).where("height > 1")
-    prefixes = workspace.store(prefixes.join(heights, "shingle"))
+    entries = F.posexplode(prefix).alias("position", "shingle")
+    prefixes = rows.select("node", "size", n_columns.alias("n_columns"), entries)
+    prefixes = workspace.store(_in_shared_columns(prefixes.withColumn("reach", reach), workspace))
 
     leads = prefixes.groupBy("node", "n_columns").agg(
-        F.max(F.struct("height", "shingle"))["shingle"].alias("lead")
+        F.max(F.struct("n_rows", "shingle"))["shingle"].alias("lead")
     )
     n_blocks = F.ceil(F.sum(F.col("n_columns") + _ROW_ENTRIES) / block_entries).alias("n_blocks")
-    block = F.xxhash64("lead", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    places = leads.join(leads.groupBy("lead").agg(n_blocks), "lead").select("node", block)
+    sized = workspace.join_back(leads, leads.groupBy("lead").agg(n_blocks, n_rows()), "lead")
+    places = sized.selectExpr("node", "xxhash64(lead, pmod(xxhash64(node), n_blocks)) AS block")
     places = broadcast_if_small(*workspace.store_and_sum(places, "2"))
 
     touched = (
@@ -245,11 +258,12 @@ def _multiply(pairs: DataFrame, bar: Fraction) -> DataFrame:
             (columns[: bounds[len(left)]], bounds[: len(left) + 1]),
             (columns[bounds[split] :], bounds[split:] - bounds[split]),
         )
-        unions = sizes[: len(left), None] + sizes[split:] - overlaps
-        a, b = np.triu(overlaps * bar.denominator >= unions * bar.numerator, 1 - split).nonzero()
-        b = b + split
-        n_links = sum_by(a, copies[b], len(nodes)) + sum_by(b, copies[a], len(nodes))
-        roots = nodes[lowest_reachable(a, b, len(nodes))]
+        n_links = np.zeros(len(nodes), np.int64)
+        least = (sizes[: len(left), None] + sizes[split:]) * bar.numerator
+        is_link = np.triu(overlaps * (bar.numerator + bar.denominator) >= least, 1 - split)
+        n_links[: len(left)] += is_link @ copies[split:]
+        n_links[split:] += copies[: len(left)] @ is_link
+        roots = nodes[block_components(is_link, split)]
         return np.stack([nodes, roots, n_links])[:, n_links > 0]
 
     def multiply_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

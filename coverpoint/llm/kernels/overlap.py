@@ -52,9 +52,19 @@ def _strip(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np
     return strip
 
 
-def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    """The lowest node of each node's component, under the links from `a` to `b`."""
-    lowest = np.arange(n_nodes)
+def block_components(is_link: np.ndarray, first_column: int) -> np.ndarray:
+    """The lowest node that each can reach. Rows are nodes from 0, columns from `first_column`."""
+    n_rows, n_columns = is_link.shape
+    # In a dense block, one link per row and column leaves hardly any to look at.
+    rows, columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+    a = np.append(rows, is_link.argmax(axis=0)[columns])
+    b = np.append(is_link.argmax(axis=1)[rows], columns)
+    lowest = _unite(np.arange(first_column + n_columns), a, first_column + b)
+    a, b = (is_link & (lowest[:n_rows, None] != lowest[first_column:])).nonzero()
+    return _unite(lowest, a, first_column + b)
+
+
+def _unite(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     while (is_open := lowest[a] != lowest[b]).any():
         a, b = lowest[a[is_open]], lowest[b[is_open]]
         np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
