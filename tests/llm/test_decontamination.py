@@ -33,7 +33,8 @@ CASES = [
 
 @pytest.fixture
 def docs(spark):
-    return numbered(spark, [f"{prose(20, n)} {case[0]} {prose(n, 0)}" for n, case in enumerate(CASES)])
+    texts = [f"{prose(20, n)} {case[0]} {prose(n, 0)}" for n, case in enumerate(CASES)]
+    return numbered(spark, texts)
 
 
 @pytest.mark.parametrize("limits", [{}, {BROADCAST_VALUES: 0}], ids=["broadcast", "shuffled"])

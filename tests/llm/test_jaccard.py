@@ -33,7 +33,7 @@ def drifting_copies() -> list[str | None]:
     ("n", "threshold", "block_entries", "limits"),
     [(4, 0.85, 1 << 17, {}), (5, 0.8, 600, {BROADCAST_VALUES: 0}), (1, 0.5, 2000, {})],
 )
-def test_components_and_link_counts_are_exact(spark, configure, n, threshold, block_entries, limits):
+def test_components_and_links_are_exact(spark, configure, n, threshold, block_entries, limits):
     configure(limits)
     texts = drifting_copies()
     linked = jaccard_components(numbered(spark, texts), n, threshold, block_entries)
@@ -58,7 +58,8 @@ def test_the_block_product_equals_the_dense_one(monkeypatch):
     assert (overlap.overlap_counts(*blocks) == a.astype(int) @ b.T).all()
 
 
-def test_a_long_chain_and_a_hub_become_stars(spark):
+def test_a_long_chain_and_a_hub_become_stars(spark, configure):
+    configure({BROADCAST_VALUES: 100})
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 300))]
     with intermediates(spark, "test") as workspace:

@@ -84,9 +84,10 @@ def test_decontamination(spark, folder):
 def test_suffix_dedup(spark, data_folder):
     folder = str(data_folder / "sf0.001")
     ids, texts = zip(*read(folder, "documents").items())
+    results = brute.without_repeats(texts, 200)
     expected = [
         (n, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest())
-        for n, data, (kept, spans) in zip(ids, map(str.encode, texts), brute.without_repeats(texts, 200))
+        for n, data, (kept, spans) in zip(ids, map(str.encode, texts), results)
     ]
     assert_same(jobs.suffix_dedup(spark, folder), expected)
 

@@ -33,7 +33,8 @@ def benchmark(docs):
 
 def toxicity_model(docs):
     labels = [(None, 1), (2, None), (4, 0), (4, 0), (5, 0), (99, 1)]
-    return llm.fit_toxicity_model(docs, small_table(docs.sparkSession, labels, "doc_id long, toxic int"))
+    table = small_table(docs.sparkSession, labels, "doc_id bigint, toxic int")
+    return llm.fit_toxicity_model(docs, table)
 
 
 # For each operator: how to call it, the column it sets, SQL over that, and its value for each row.

@@ -31,11 +31,13 @@ def test_suffixes_and_common_prefixes_are_right_in_any_memory(part, n_parts, lim
 
 def overlapping_texts(length: int) -> list[str | None]:
     rng, source = random.Random(0), prose(length, "source").replace("ba", "bä")
-    excerpts = [source[rng.randrange(len(source)) :][: rng.randint(0, 2 * length)] for _ in range(12)]
+    starts = [rng.randrange(len(source)) for _ in range(12)]
+    excerpts = [source[start : start + rng.randint(0, 2 * length)] for start in starts]
     exact, almost = prose(length, "exact")[:length], prose(length, "almost")[: length - 1]
     texts = [f"{prose(40, n)}{excerpt}{prose(n, -n)}" for n, excerpt in enumerate(excerpts)]
-    texts += [f"{prose(30, n)}{chr(33 + n)}{almost}{chr(33 + n)}{prose(9, -n)}" for n in range(20, 60)]
-    texts += [f"<{exact}>", f"[{exact}]", texts[0], source[: length // 2], source[length // 2 : length]]
+    texts += [f"{prose(30, n)}{chr(n)}{almost}{chr(n)}{prose(9, -n)}" for n in range(53, 93)]
+    halves = source[: length // 2], source[length // 2 : length]
+    texts += [f"<{exact}>", f"[{exact}]", texts[0], *halves]
     return [*texts, "z" * length, "y" * (length + 1), "xo" * (9 * length), almost, almost, "", None]
 
 

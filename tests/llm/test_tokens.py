@@ -14,7 +14,7 @@ from coverpoint.llm.kernels.best_fit import best_fit_decreasing
 from coverpoint.llm.kernels.merges import MergeTransducer
 from coverpoint.llm.kernels.vocabulary import read_definition
 from coverpoint.llm.token_counts import TokenCounter
-from tests.helpers import rows_of
+from tests.helpers import assert_same
 from tests.llm.corpus import column, numbered, prose
 
 FRAGMENTS = [*"'sreEvld  \n\t\r\0\x1c\x85\xa0　é中1٣²!=😀́", "ll", "the", "<|", "<|endoftext|>"]
@@ -78,4 +78,4 @@ def test_sequences_give_back_every_document(spark, tokenizer_path, library_ids):
     assert documents == {n: [*ids, 1] for n, ids in enumerate(library_ids(texts))}
     sizes = list(map(len, sequences.values()))
     assert max(sizes) == 64 and np.mean(sizes) > 0.98 * 64
-    assert rows_of(packed) == rows_of(pack_sequences(docs.repartition(7), tokenizer_path, 1, 64, 40_000))
+    assert_same(pack_sequences(docs.repartition(7), tokenizer_path, 1, 64, 40_000), packed)
