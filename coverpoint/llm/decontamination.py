@@ -207,5 +207,5 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
         (is_consistent & has_new_values).alias("changed"),
     )
     # The form of the item that covers the most decides, since the others may miss its names.
-    judged = passages.groupBy("key", "item_id", "n_tokens", "shift").agg(F.max(verdict).alias("best"))
-    return judged.select("key", "item_id", "n_tokens", "best.*")
+    alignments = passages.groupBy("key", "item_id", "n_tokens", "shift")
+    return alignments.agg(F.max(verdict).alias("best")).select("*", "best.*")

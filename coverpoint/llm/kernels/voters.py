@@ -28,7 +28,7 @@ SEED_LEXICONS = {
 }
 # RE2 patterns for ways of writing that go with abuse.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?an? (?:\w+ )?(?:idiot|moron|joke|disgrace)\b",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?an? (?:\w+ )?(?:idiot|joke|disgrace)\b",
     "threat": r"(?i)\b(?:kill|hurt|beat|destroy) (?:you|yourself)\b|\bhope you die\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|nobody likes you|i hate you)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",

@@ -22,7 +22,7 @@ from coverpoint.llm.kernels.ragged import by_bytes, owners, run_bounds, to_lists
 from coverpoint.llm.kernels.words import find_words
 
 UNDETERMINED = "und"
-# Bounds the model, which the driver holds and broadcasts, to about 130 MB.
+# Bounds the model, which is collected and broadcast, to about 130 MB.
 MAX_LANGUAGES = 256
 # A language writes a script if this share of its words is in it.
 _SCRIPT_SHARE = 0.02
@@ -98,7 +98,8 @@ def identify_languages(
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> dict[str, Any]:
     words, n_texts, n_languages = find_words(texts), len(texts), len(model.languages)
     if not len(words.ids) or not n_languages:
-        return {"lang_pred": [UNDETERMINED] * n_texts, "score": [0.0] * n_texts, "spans": [[]] * n_texts}
+        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "spans": []}
+        return {name: [value] * n_texts for name, value in unknown.items()}
     scores = word_scores(words, model.gram_weights, model.writes)
     labels = viterbi(scores, words.ids, words.bounds, penalty)
 
@@ -120,9 +121,9 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> dict[str
     starts = np.where(is_first, 0, words.starts[runs[:-1]]).astype(np.int32)
     text_ends = pc.utf8_length(texts).to_numpy()[span_texts]
     ends = np.where(np.roll(is_first, -1), text_ends, np.roll(starts, -1)).astype(np.int32)
-    spans = pa.StructArray.from_arrays([starts, ends, names.take(span_labels)], ["start", "end", "lang"])
+    spans = pa.record_batch({"start": starts, "end": ends, "lang": names.take(span_labels)})
     return {
         "lang_pred": names.take(np.where(n_words > 0, winners, n_languages)),
         "score": n_labelled.max(axis=1) / np.maximum(n_words, 1) * np.exp(log_odds),
-        "spans": to_lists(spans, runs.searchsorted(words.bounds)),
+        "spans": to_lists(spans.to_struct_array(), runs.searchsorted(words.bounds)),
     }

@@ -88,7 +88,7 @@ class Encoder:
         self._splitter = Splitter(list(self._ids))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, each text's followed by `end_id`, and how many each has."""
+        """The ids of all texts in order, with `end_id` after each text, and how many each has."""
         parts, sizes = [], []
         for rows in by_bytes(texts, CHUNK_BYTES):
             pieces, text_bounds = self._splitter.split(texts[rows])

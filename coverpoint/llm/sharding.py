@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coverpoint.llm.frames import free_name
 
-# Bounds the matrix that the driver draws, and the two tables of offsets that are broadcast.
+# Bounds the matrix, which is drawn in one place, and the two tables of offsets that are broadcast.
 MAX_CELLS = 1 << 21
 _MIN_PARTS = 1024
 _PART_ROWS = 20_000
