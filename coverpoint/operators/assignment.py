@@ -103,10 +103,11 @@ def score_center_sets(points: DataFrame, centers: DataFrame, name: str) -> DataF
     for labels in _fitting_together(centers, name, broadcast_rows(centers, dim)):
         is_member = F.when(F.isnull(name), None in labels).otherwise(F.col(name).isin(labels))
         if len(labels) > 1:
-            scored = scored.union(_score_held_sets(points, centers.where(is_member).toArrow(), name))
+            part = _score_held_sets(points, centers.where(is_member).toArrow(), name)
         else:
             assigned = assign_to_centers(points, centers.where(is_member))
-            scored = scored.union(assigned.select(F.lit(*labels), F.expr(weight_of(points)), "dist"))
+            part = assigned.select(F.lit(*labels), F.expr(weight_of(points)), "dist")
+        scored = scored.union(part)
     return scored
 
 

@@ -87,7 +87,8 @@ def cover_problems(
     fields = ", ".join(f"{name} {kind}" for name, kind in state.table.drop("problem").dtypes)
     while state.stats["running"]:
         with persisted(_contenders(positions, state)) as contenders:
-            peaks = top_rows(_cell_peaks(contenders), ["problem"], "ball_weight DESC, id", shortlist)
+            peaks = _cell_peaks(contenders)
+            peaks = top_rows(peaks, ["problem"], "ball_weight DESC, id", shortlist)
             state = saved(per_cogroup(state.table, peaks, ["problem"], advance, fields))
     return _with_covered_weights(positions, state, problems.columns)
 

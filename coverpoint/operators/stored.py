@@ -34,7 +34,7 @@ def save_coreset(
 
 
 def resume_fit(parameters: FitParameters, source: str, table: Table, files: str = "") -> DataFrame:
-    """Finish a fit from the newest coreset of the same source and parameters, and `files` if any."""
+    """Finish a fit from the newest coreset of the same source, parameters and any `files`."""
     wanted = _describe(parameters, source)
     for folder in reversed(table.versions().values()):
         coreset = table.spark.read.parquet(folder)

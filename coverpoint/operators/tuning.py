@@ -35,7 +35,7 @@ _FIRST_TRIALS = 32
 
 
 class Choice(NamedTuple):
-    """A parameter's best value. If it is not `conclusive`, a better one may lie beyond the limit."""
+    """A parameter's best value. Unless `conclusive`, a better one may lie beyond the limit."""
 
     value: int
     conclusive: bool

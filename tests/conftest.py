@@ -22,8 +22,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data" in metafunc.fixturenames:
-        on_sample = metafunc.definition.get_closest_marker("on_sample_tables")
-        usual = [*BUILT_TABLES, "sf0.01"] if on_sample else BUILT_TABLES
+        extra = {"reads_centers": "centerless", "on_sample_tables": "sf0.01"}
+        marked = [extra[m.name] for m in metafunc.definition.iter_markers() if m.name in extra]
+        usual = ["awkward", "empty", *marked]
         chosen = metafunc.config.getoption("--tables", None) or usual
         metafunc.parametrize("data", chosen, indirect=True, scope="session")
 

@@ -110,6 +110,7 @@ def test_greedy_cover(spark, data):
     assert_same(covering.greedy_cover(spark, data.dir), expected)
 
 
+@pytest.mark.reads_centers
 def test_extend_center_set(spark, data):
     sites = data.points(SITES, "weight")
     beyond = (brute.distances(sites, data.centers("depots")) > 3000).all(axis=1)
@@ -135,6 +136,7 @@ def test_weighted_k_center_by_district(spark, data):
     assert_same(covering.weighted_k_center_by_district(spark, data.dir), expected)
 
 
+@pytest.mark.reads_centers
 def test_improve_centers_by_swaps(spark, data):
     points = data.points(PICKUPS)
     current, candidates = data.centers("hubs"), data.centers("hubs_next")

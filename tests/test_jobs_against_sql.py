@@ -66,6 +66,7 @@ STATEMENTS = {
 
 
 @pytest.mark.on_sample_tables
+@pytest.mark.reads_centers
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_statement_says(spark, data, job):
     actual = job(spark, data.dir).toArrow()

@@ -28,7 +28,8 @@ def test_a_tight_fit_finds_planted_clusters(spark):
 
 @pytest.mark.parametrize("limits", [{TASK_VALUES: 800}, {SOLVER_WORK: 12}], ids=["shards", "joins"])
 def test_a_tight_fit_gives_the_same_centers_under_any_limits(spark, configure, limits):
-    table = frame(spark, lattice(90, seed=3, width=8, weighted=True), True, team=[0] + [1, 2] * 44 + [1])
+    points = lattice(90, seed=3, width=8, weighted=True)
+    table = frame(spark, points, weighted=True, team=[0, *[1, 2] * 44, 1])
     expected = rows_of(tight_fit(table, 2, 4, by="team"))
     configure(limits)
     assert_same(tight_fit(table, 2, 4, by="team"), expected)

@@ -46,6 +46,7 @@ def test_seeded_buckets_are_even_and_independent(spark, data):
 
 
 @pytest.mark.on_sample_tables
+@pytest.mark.reads_centers
 def test_approx_objective_is_within_its_rank_error(spark, data):
     points, hubs = data.points(PICKUPS), data.centers("hubs")
     rows = rows_of(scoring.approx_objective(spark, data.dir))
@@ -73,6 +74,7 @@ def test_approx_ball_weights_lie_between_two_exact_counts(spark, data):
         assert ((apart < 0.006).sum(axis=1) >= found).all()
 
 
+@pytest.mark.reads_centers
 def test_approx_assignment_is_within_a_tenth_for_every_point(spark, data):
     points, codebook = data.points(SPECTRA), data.centers("codebook", 48)
     rows = rows_of(scoring.approx_assign_to_codebook(spark, data.dir))
@@ -246,6 +248,7 @@ def test_stream_sliding_window_centers(spark, data):
         assert_good_centers(windows[start], ids, value, 8, 50)
 
 
+@pytest.mark.reads_centers
 def test_drift_log_covers_the_stream_and_every_refit_leaves_a_version(spark, data, tmp_path):
     rows = sorted(streams.stream_refit_on_drift(spark, data.dir, str(tmp_path)).collect())
     assert sum(row.n_points for row in rows) == len(data.points(PICKUPS))

@@ -83,7 +83,9 @@ def test_a_coreset_of_changed_files_is_not_resumed(spark, awkward, empty, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("job", "n_scans"), [(fitting.fit_report, 1), (scoring.trim_outliers, 0)], ids=["report", "trim"]
+    ("job", "n_scans"),
+    [(fitting.fit_report, 1), (scoring.trim_outliers, 0)],
+    ids=["report", "trim"],
 )
 def test_writing_a_result_does_not_repeat_the_distances(spark, awkward, monkeypatch, job, n_scans):
     plans, write = [], Table.write

@@ -133,10 +133,11 @@ def test_running_centers_stay_good_and_state_stays_small_when_outliers_come_firs
     points = Points.of(np.concatenate(parts))
     rows = iter(zip(points.ids.tolist(), points.coords.tolist()))
     batches = [[(*next(rows), 0) for _ in part] for part in parts]
-    published = run_stream(
-        spark, tmp_path, batches, lambda s, to: write_changes(summaries.running_centers(s, k, z), to)
-    )
 
+    def write(stream, table):
+        return write_changes(summaries.running_centers(stream, k, z), table)
+
+    published = run_stream(spark, tmp_path, batches, write)
     counts = published.history().select("version", "n_points").distinct()
     assert_same(counts, enumerate([4, 404, 804, 1204]))
     centers = points.with_ids([row.center_id for row in published.latest().collect()])
