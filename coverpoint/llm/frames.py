@@ -17,7 +17,7 @@ from coverpoint.runtime import BROADCAST_VALUES, work_folder
 TextKernel = Callable[[pa.Array], dict[str, Any]]
 
 CHUNK_BYTES = 4 << 20
-# A group is hot if it has more than one row in this many, so there are fewer hot ones than this.
+# A group is hot if it would fill a quarter of a partition, and has more than one row in this many.
 _HOT_GROUPS = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -130,8 +130,14 @@ class Workspace:
         keys, most = list(keys), min(_HOT_GROUPS, BROADCAST_VALUES.of(groups) // 10)
         if n_groups <= most:
             return rows.join(F.broadcast(groups), keys)
-        hot = F.broadcast(groups.where(F.col("n_rows") > total / (most + 1)))
-        return rows.join(hot, keys).union(rows.join(hot, keys, "left_anti").join(groups, keys))
+        most = min(most, 4 * int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        hot, spot = groups.where(F.col("n_rows") > total / (most + 1)), F.xxhash64(*keys)
+        spots = [value for (value,) in hot.select(spot).collect()]
+        if not spots:
+            return rows.join(groups, keys)
+        is_hot = spot.isin(spots)
+        copied = rows.where(is_hot).join(F.broadcast(groups.where(is_hot)), keys)
+        return copied.union(rows.where(~is_hot).join(groups, keys))
 
     def discard(self) -> None:
         context = self._spark.sparkContext
