@@ -91,13 +91,16 @@ def _memberships(docs: DataFrame, n: int, threshold: float, block_entries: int)
     bar = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(document_key().alias("key"), "text")
     with intermediates(docs.sparkSession, "jaccard") as workspace:
-        members = workspace.store(_summaries(texts, n, bar)).where("size > 0")
-        classes = workspace.store(
-            members.groupBy("digest", "size")
-            .agg(_first("key").alias("key"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        rows = _shared_rows(texts, _linkable(members, classes, bar), n, bar, workspace)
+        with intermediates(docs.sparkSession, "heads") as screening:
+            summaries = screening.store(_summaries(texts, n, bar)).where("size > 0")
+            members = workspace.store(summaries.select("key", "digest").distinct())
+            classes = workspace.store(
+                summaries.groupBy("digest", "size")
+                .agg(_first("key").alias("key"), F.count("*").alias("copies"))
+                .withColumn("node", F.monotonically_increasing_id())
+            )
+            linkable = workspace.store_and_sum(_linkable(summaries, classes, bar), "8")
+        rows = _shared_rows(texts, broadcast_if_small(*linkable), n, bar, workspace)
         found = workspace.store(_multiply(_block_pairs(rows, bar, block_entries, workspace), bar))
         return stored_findings(_labelled(members, classes, found, workspace), "components", "10")
 
@@ -116,8 +119,7 @@ def _labelled(
     labels = workspace.join_back(linked, firsts, "root").selectExpr(
         "digest", "size", "n_links", "first", "copies AS n_rows"
     )
-    labelled = workspace.join_back(members.select("key", "digest").distinct(), labels, "digest")
-    return labelled.drop("digest", "n_rows")
+    return workspace.join_back(members, labels, "digest").drop("digest", "n_rows")
 
 
 def _first(key: str) -> Column:
@@ -150,9 +152,9 @@ def _summaries(texts: DataFrame, n: int, bar: Fraction) -> DataFrame:
     return with_text_columns(texts, summarize, schema).drop("text")
 
 
-def _linkable(members: DataFrame, classes: DataFrame, bar: Fraction) -> DataFrame:
+def _linkable(summaries: DataFrame, classes: DataFrame, bar: Fraction) -> DataFrame:
     """The classes whose head has as many shingles in other heads as a link would put there."""
-    heads = members.select("key", "head").join(classes.select("key", "node"), "key")
+    heads = summaries.select("key", "head").join(classes.select("key", "node"), "key")
     lonely = (
         heads.select("node", F.explode("head").alias("shingle"))
         .groupBy("shingle")
@@ -180,7 +182,6 @@ def _shared_rows(
         sets = shingle_sets(strings, n)
         return {"shingles": to_lists(np.concatenate(sets), bounds_of(list(map(len, sets))))}
 
-    classes = broadcast_if_small(*workspace.store_and_sum(classes, "8"))
     chosen = texts.join(classes, "key").select("node", "text").distinct()
     sets = workspace.store(with_text_columns(chosen, shingle, "shingles array<long>").drop("text"))
     entries = sets.select("node", F.explode("shingles").alias("shingle"))
