@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverpoint.llm.frames import (
@@ -151,9 +151,9 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, workspace: Workspac
         return {"example": [int(s[0]) if len(s) else 0 for s in shingle_sets(strings, 3)]}
 
     named = with_text_columns(texts, least_shingle, "example bigint")
-    rank = F.row_number().over(Window.partitionBy("example").orderBy("doc_id"))
-    firsts = named.repartition(task_count(docs), "example").withColumn("rank", rank)
-    return workspace.store(firsts.where("rank = 1").select("example", "toxic", "text"))
+    firsts = named.groupBy("example").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first"))
+    kept = firsts.select("example", "first.toxic", "first.text")
+    return workspace.store(kept.repartition(task_count(docs), "example"))
 
 
 def _mine(examples: DataFrame) -> tuple[MinedLexicons, np.ndarray, np.ndarray]:
@@ -180,7 +180,7 @@ def _mine(examples: DataFrame) -> tuple[MinedLexicons, np.ndarray, np.ndarray]:
                 held_out = batch.filter(batch["example"].to_numpy() % _N_FOLDS == fold)
                 for part in by_bytes(held_out["text"], CHUNK_BYTES):
                     signals = _lists(voters.count_signals(held_out["text"][part], *lexicons))
-                    yield pa.record_batch({"example": held_out["example"][part], "signals": signals})
+                    yield held_out[part].select(["example"]).append_column("signals", signals)
 
     checked = examples.mapInArrow(check, "example bigint, signals array<bigint>").toArrow()
     return mine(folds >= 0), _matrix(checked.sort_by("example")["signals"]), is_toxic
