@@ -37,7 +37,6 @@ from coverpoint.llm.kernels.words import find_words
 from coverpoint.runtime import task_count
 
 _STEM_LENGTHS = range(3, 11)
-_MAX_CANDIDATES = 10_000
 _N_FOLDS = 5
 _N_SIGNALS = 1 + len(voters.LEXICONS) + len(voters.PATTERNS)
 _VOTE_BITS = np.arange(len(voters.VOTERS))
@@ -58,21 +57,25 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame | None = None, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    max_examples: int = 20_000,
+    max_terms: int = 10_000,
 ) -> ToxicityModel:
     """Learn from the votes on all `docs`, and from `labels` (doc_id, toxic) if there are any.
 
     `max_examples` bounds two samples, drawn by hash: the hand-labelled documents that lexicons are
     mined from, up to half of them toxic, and the weakly labelled ones that the classifier is
-    fitted on. The label model sees the counted vote patterns of the whole corpus. Null labels and
-    ids are ignored, and a document that is labelled both ways counts as toxic. With no documents
-    the model calls everything clean.
+    fitted on. `max_terms` bounds the words and stems that the lexicons are chosen from. The label
+    model sees the counted vote patterns of the whole corpus. Null labels and ids are ignored, and a
+    document that is labelled both ways counts as toxic. With no documents everything is clean.
     """
     with intermediates(docs.sparkSession, "toxicity") as workspace:
         if labels is None:
             lexicons, checked, truths = MinedLexicons([], []), _matrix(None), np.zeros(0, bool)
         else:
-            lexicons, checked, truths = _mine(_examples(docs, labels, max_examples, workspace))
+            examples = _examples(docs, labels, max_examples, workspace)
+            lexicons, checked, truths = _mine(examples, _candidate_terms(examples, max_terms))
         texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
         voted = workspace.store(_with_signals(texts, lexicons).drop("text"))
         patterns = voted.groupBy("votes").count().toArrow().sort_by("votes")
@@ -156,9 +159,10 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, workspace: Workspac
     return workspace.store(kept.repartition(task_count(docs), "example"))
 
 
-def _mine(examples: DataFrame) -> tuple[MinedLexicons, np.ndarray, np.ndarray]:
+def _mine(
+    examples: DataFrame, candidates: list[str]
+) -> tuple[MinedLexicons, np.ndarray, np.ndarray]:
     """The lexicons, and each example's label and its signals under lexicons mined without it."""
-    candidates = _candidate_terms(examples)
     table = _with_hits(examples, candidates).drop("text").toArrow().sort_by("example")
     terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
     rows = owners(bounds_of(terms.value_lengths().to_numpy()))
@@ -186,7 +190,7 @@ def _mine(examples: DataFrame) -> tuple[MinedLexicons, np.ndarray, np.ndarray]:
     return mine(folds >= 0), _matrix(checked.sort_by("example")["signals"]), is_toxic
 
 
-def _candidate_terms(examples: DataFrame) -> list[str]:
+def _candidate_terms(examples: DataFrame, most: int) -> list[str]:
     """The words and stems that lean clearly to the toxic examples, the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +218,7 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
         .where(f"toxic >= {MIN_HITS} AND toxic >= {odds}D * clean")
     )
     ranked = terms.orderBy(F.desc("toxic"), "term").select("term", "toxic")
-    return without_vague_stems(dict(ranked.take(_MAX_CANDIDATES)))
+    return without_vague_stems(dict(ranked.take(most)))
 
 
 def _with_hits(examples: DataFrame, candidates: list[str]) -> DataFrame:
