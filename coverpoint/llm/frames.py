@@ -16,10 +16,16 @@ from coverpoint.runtime import BROADCAST_VALUES, work_folder
 # Takes texts without nulls. Returns columns by name, with one value per text.
 TextKernel = Callable[[pa.Array], dict[str, Any]]
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# Tokenizing costs time per distinct piece of a chunk, so there larger chunks pay.
+TOKENIZED_BYTES = 4 << 20
 # A group is hot if it would fill a quarter of a partition, and has more than one row in this many.
 _HOT_GROUPS = 10_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is stored: free its shuffle files at once, and hand Python small batches.
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+}
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -75,6 +81,7 @@ def with_text_columns(
     @F.arrow_udf(struct)
     def of_texts(texts: pa.Array) -> pa.Array:
         parts = [kernel(texts[rows]) for rows in by_bytes(texts, chunk_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.record_batch(p, arrow_schema).to_struct_array() for p in parts])
 
     result = of_texts(whole_text())
@@ -102,15 +109,11 @@ class Workspace:
         self._spark, self._folder, self._n_tables = spark, work_folder(spark, name), 0
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Write `frame` and read it back. The shuffle files behind it are freed at once."""
+        """Write `frame` and read it back."""
         self._n_tables += 1
         path = f"{self._folder}/{self._n_tables}"
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _settings(self._spark, _STORING):
             frame.write.parquet(path)
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def store_and_sum(self, frame: DataFrame, *terms: str) -> tuple[DataFrame, *tuple[int, ...]]:
@@ -145,6 +148,18 @@ class Workspace:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def intermediates(spark: SparkSession, name: str) -> Iterator[Workspace]:
     """A workspace for tables that nothing reads after the block, and that are then removed."""

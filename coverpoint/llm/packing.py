@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coverpoint.llm.frames import CHUNK_BYTES, PerWorker, whole_text
+from coverpoint.llm.frames import TOKENIZED_BYTES, PerWorker, whole_text
 from coverpoint.llm.kernels.best_fit import best_fit_decreasing
 from coverpoint.llm.kernels.ragged import bounds_of, by_bytes, bytes_of, ranges, to_binary
 from coverpoint.llm.kernels.splitter import Splitter
@@ -57,6 +57,7 @@ def pack_sequences(
         starts = ranges(0, n_pieces) * capacity
         lengths = np.minimum(sizes[rows] - starts, capacity)
         windows, offsets = best_fit_decreasing(lengths, capacity)
+        pa.default_memory_pool().release_unused()
         return {
             "doc_id": pool["doc_id"].take(rows),
             "start": starts,
@@ -90,7 +91,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, with `end_id` after each text, and how many each has."""
         parts, sizes = [], []
-        for rows in by_bytes(texts, CHUNK_BYTES):
+        for rows in by_bytes(texts, TOKENIZED_BYTES):
             pieces, text_bounds = self._splitter.split(texts[rows])
             distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
             encoded = [self._ids.get(piece) or self._encode_piece(piece) for piece in distinct]

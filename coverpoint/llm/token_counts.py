@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from coverpoint.llm.frames import PerWorker, with_text_columns
+from coverpoint.llm.frames import TOKENIZED_BYTES, PerWorker, with_text_columns
 from coverpoint.llm.kernels.merges import MergeTransducer
 from coverpoint.llm.kernels.ragged import sum_between
 from coverpoint.llm.kernels.splitter import Splitter
@@ -24,9 +24,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | os.PathLike) -> DataFram
     no rows, and nothing is shuffled. Other kinds of tokenizers raise `ValueError`.
     """
     counter = PerWorker(docs.sparkSession, TokenCounter, read_definition(tokenizer_path))
-    return with_text_columns(
-        docs, lambda texts: {"n_tokens": counter.get().count(texts)}, "n_tokens bigint"
-    )
+
+    def count(texts: pa.Array) -> dict[str, np.ndarray]:
+        return {"n_tokens": counter.get().count(texts)}
+
+    return with_text_columns(docs, count, "n_tokens bigint", TOKENIZED_BYTES)
 
 
 class TokenCounter:
