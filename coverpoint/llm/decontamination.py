@@ -42,7 +42,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
-# A window with fewer ordinary words than this would match too much by chance.
+# With fewer ordinary words a window's template would match by chance, so its tokens must be equal.
 _MIN_LITERALS = 4
 
 
@@ -54,13 +54,15 @@ def flag_contamination(
     A passage counts if its matching windows of `window` tokens cover `min_tokens` tokens of the
     item, or four fifths of a shorter item, and its slots are filled consistently: what the item
     repeats the passage repeats, and different names stay different. Of an inconsistent passage only
-    the unchanged windows count. Punctuation, spacing and all upper or lower case do not matter.
+    the unchanged windows count, and a window with under four ordinary words matches only unchanged.
+    Punctuation, spacing and all upper or lower case do not matter.
 
     Sets `contaminated`, the sorted `item_ids`, the `matched_tokens` of the longest passage, and
     `reparameterized` if some item is found only with other slot values. Other columns pass
     through. Every row stays, and repeated rows get the same answer. Null and empty texts are clean.
-    Items that are null or have under four ordinary words match nothing; an item with a null id
-    contaminates but is not listed. With no items all is clean; no documents give no rows.
+    A whole copy of an item counts however short it is. Items that are null or have no tokens match
+    nothing; an item with a null id contaminates but is not listed. With no items all is clean; no
+    documents give no rows.
     """
     return attach(
         docs,
@@ -137,14 +139,25 @@ def _templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """A row per run of `width` tokens: its `position`, its template's hash and its `values`."""
+    """A row per run of `width` tokens: its `position`, its `values` and its hash, `window`.
+
+    The hash is of the template, or of the tokens in lower case if too few are ordinary words.
+    """
     last, position = F.array_size("tokens") - F.col("width"), F.col("position")
     placed = templates.withColumn(
         "position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     )
-    symbols = [F.when(F.col("width") > i, F.col("symbols")[position + i]) for i in range(max_width)]
+    symbols, tokens = (
+        [F.when(F.col("width") > i, F.col(name)[position + i]) for i in range(max_width)]
+        for name in ("symbols", "tokens")
+    )
+    n_literals = sum(F.when(~_is_slot(symbol), 1).otherwise(0) for symbol in symbols)
+    verbatim = F.xxhash64(*map(F.lower, tokens))
     return placed.withColumns(
-        {"window": F.xxhash64(*symbols), "values": F.slice("tokens", position + 1, F.col("width"))}
+        {
+            "window": F.when(n_literals >= _MIN_LITERALS, F.xxhash64(*symbols)).otherwise(verbatim),
+            "values": F.slice("tokens", position + 1, F.col("width")),
+        }
     )
 
 
@@ -164,7 +177,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.col("position").alias("item_position"),
         F.col("values").alias("item_values"),
         F.slice("symbols", F.col("position") + 1, F.col("width")).alias("symbols"),
-    ).where(F.size(F.filter("symbols", lambda symbol: ~_is_slot(symbol))) >= _MIN_LITERALS)
+    )
 
 
 def _is_slot(symbol: Column) -> Column:

@@ -27,8 +27,11 @@ CASES = [
     (" ".join(ASKED.split()[3:16]), [1], False),
     (" ".join(ASKED.split()[3:15]), [], False),
     (f"{SHORT.upper()} {ASKED}", [1, 2], False),
-    (" ".join(map(str, range(40))), [], False),
+    (" ".join(map(str, range(40))), [3], False),
+    (" ".join(map(str, range(40, 80))), [], False),
 ]
+MEAN = "What is the mean of 12, 15, 18, 22, 27, 31, 36, 40, 44, 52?"
+OLDER = "Who was older, George Washington, John Adams, Thomas Jefferson or James Madison?"
 
 
 @pytest.fixture
@@ -47,5 +50,32 @@ def test_passages_are_found_if_their_slots_are_consistent(spark, docs, configure
     )
 
 
+def assert_found(spark, items, cases):
+    """Each case is a passage, the items in it, the tokens matched, and whether values differ."""
+    docs = numbered(spark, [f"{prose(9, 1)} {case[0]} {prose(9, 2)}" for case in cases])
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    assert_same(
+        flag_contamination(docs, benchmark).drop("text"),
+        [(n, bool(case[1]), *case[1:]) for n, case in enumerate(cases)],
+    )
+    clean = [(n,) for n, case in enumerate(cases) if not case[1]]
+    assert_same(drop_contaminated(docs, benchmark).select("doc_id"), clean)
+
+
+def test_copies_of_items_rich_in_numbers_or_names_are_found(spark):
+    cases = [
+        (MEAN, [0], 15, False),
+        (f"7. {MEAN} 29.7", [0], 15, False),
+        (OLDER, [1], 12, False),
+        (OLDER.lower(), [1], 12, False),
+        (OLDER.upper(), [1], 12, False),
+        ("Compute 17 * 23.", [2], 3, False),
+        ("Compute 18 * 23.", [], 0, False),
+        ("What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10?", [], 0, False),
+        ("Ask Mary Lee, Tom Smith, Sue Park, Kim Young or James Madison.", [], 0, False),
+    ]
+    assert_found(spark, [MEAN, OLDER, "Compute 17 * 23."], cases)
+
+
 def test_without_items_every_document_is_clean(spark, docs):
     assert_same(drop_contaminated(docs, small_table(spark, [], "item_id long, text string")), docs)
