@@ -2,6 +2,7 @@
 
 DataFrame functions only. Both sides are rewritten as templates, so "Ann runs 5 km" and "Bob runs 8
 miles" both read "<name> runs <number> <unit>", and windows of the templates are joined by hash.
+Texts are read token by token, and also value by value, where "Mary Lee" or "two hundred" is a slot.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,10 @@ SENTENCE_OPENERS = """
     after before each every all some is are was were do does did can will
     find calculate compute determine solve suppose given let
 """.split()
+# Abbreviations whose full stop does not end a name.
+TITLES = "Mr Mrs Ms Dr Prof St".split()
+# What may stand between the tokens of one value: spaces, or one sign as in "Jean-Luc" or "3/4".
+WITHIN_VALUE = r"^(?:\s*|[^,;])\z"
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 # With fewer ordinary words a window's template would match by chance, so its tokens must be equal.
@@ -55,7 +60,8 @@ def flag_contamination(
     item, or four fifths of a shorter item, and its slots are filled consistently: what the item
     repeats the passage repeats, and different names stay different. Of an inconsistent passage only
     the unchanged windows count, and a window with under four ordinary words matches only unchanged.
-    Punctuation, spacing and all upper or lower case do not matter.
+    A value may be replaced by one with more or fewer tokens. Punctuation only tells where such a
+    value ends; otherwise it does not matter, nor do spacing and all upper or lower case.
 
     Sets `contaminated`, the sorted `item_ids`, the `matched_tokens` of the longest passage, and
     `reparameterized` if some item is found only with other slot values. Other columns pass
@@ -90,12 +96,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: in
     if not _MIN_LITERALS <= window <= min_tokens:
         raise ValueError(f"window must be between {_MIN_LITERALS} and min_tokens")
     with intermediates(docs.sparkSession, "benchmark") as workspace:
-        items, n_values = workspace.store_and_sum(_item_windows(benchmark, window), "width + 5")
+        items, n_values = workspace.store_and_sum(_item_windows(benchmark, window), "width + 7")
         widths = [width for (width,) in items.select("width").distinct().collect()] or [window]
         texts = _templates(docs.select(document_key().alias("key"), "text"))
         windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), window)
-        hits = windows.select("key", "window", "position", "values").join(
-            broadcast_if_small(items, n_values), "window"
+        hits = (
+            windows.select("key", "readings", "window", "position", "values")
+            .join(broadcast_if_small(items, n_values), "window")
+            .where(F.array_contains("readings", F.col("reading")))
         )
         per_item = (
             _consistent_passages(hits)
@@ -131,11 +139,57 @@ def _symbols(tokens: Column) -> Column:
     return F.transform(F.transform(tokens, by_shape), by_list)
 
 
+def _tokenized(texts: DataFrame) -> DataFrame:
+    """Add the `tokens` of `text`, their `symbols` and, if slots adjoin, the `starts` of values."""
+    tokens, symbols = F.col("tokens"), F.col("symbols")
+    return (
+        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
+        .withColumn("symbols", _symbols(tokens))
+        .withColumn("gaps", F.when(_has_run(symbols), F.split("text", TOKEN)))
+        .withColumn("starts", _value_starts(tokens, symbols, F.col("gaps")))
+        .drop("gaps")
+    )
+
+
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens` and their `symbols`."""
-    tokens = F.regexp_extract_all("text", F.lit(TOKEN), 0)
-    tokenized = texts.withColumn("tokens", tokens).drop("text")
-    return tokenized.withColumn("symbols", _symbols(F.col("tokens")))
+    """Replace `text` by its `tokens` and their `symbols`, with the `readings` in which they hold.
+
+    A text with values of several tokens gets a second row, in which each value is one token and
+    `starts` has their places in the first. The first still finds copies that end within a value.
+    """
+    tokens, symbols, starts = F.col("tokens"), F.col("symbols"), F.col("starts")
+
+    def value(start: Column, i: Column) -> Column:
+        end = F.coalesce(F.get(starts, i + 1), F.array_size(tokens))
+        return F.array_join(F.slice(tokens, start + 1, end - start), " ")
+
+    differ = F.array_size(starts) < F.array_size(tokens)
+    readings = F.when(differ, F.lit([["token"], ["value"]])).otherwise(F.lit([["token", "value"]]))
+    merged = F.col("readings")[0] == "value"
+    value_symbols = F.transform(starts, lambda start: symbols[start])
+    columns = {
+        "tokens": F.when(merged, F.transform(starts, value)).otherwise(tokens),
+        "symbols": F.when(merged, value_symbols).otherwise(symbols),
+        "starts": F.when(merged, starts),
+    }
+    read = _tokenized(texts).drop("text").withColumn("readings", F.explode(readings))
+    return read.withColumns(columns)
+
+
+def _has_run(symbols: Column) -> Column:
+    """Whether two placeholders stand side by side."""
+    return F.array_join(symbols, "").contains("><")
+
+
+def _value_starts(tokens: Column, symbols: Column, gaps: Column) -> Column:
+    """The places of the tokens that do not continue a value. `gaps` has the text before each."""
+
+    def continues(i: Column) -> Column:
+        is_joined = gaps[i].rlike(WITHIN_VALUE) | tokens[i - 1].isin(TITLES)
+        return (i > 0) & _is_slot(symbols[i]) & (symbols[i] == symbols[i - 1]) & is_joined
+
+    places = F.sequence(F.lit(0), F.array_size(tokens) - 1)
+    return F.when(gaps.isNotNull(), F.filter(places, lambda i: ~continues(i)))
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
@@ -144,19 +198,21 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     The hash is of the template, or of the tokens in lower case if too few are ordinary words.
     """
     last, position = F.array_size("tokens") - F.col("width"), F.col("position")
-    placed = templates.withColumn(
+    literals = F.transform("symbols", lambda symbol: (~_is_slot(symbol)).cast("int"))
+    placed = templates.withColumn("literals", literals).withColumn(
         "position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     )
-    symbols, tokens = (
-        [F.when(F.col("width") > i, F.col(name)[position + i]) for i in range(max_width)]
-        for name in ("symbols", "tokens")
+    symbols, flags = (
+        [F.when(F.col("width") > i, F.get(name, position + i)) for i in range(max_width)]
+        for name in ("symbols", "literals")
     )
-    n_literals = sum(F.when(~_is_slot(symbol), 1).otherwise(0) for symbol in symbols)
-    verbatim = F.xxhash64(*map(F.lower, tokens))
+    n_literals = sum(F.coalesce(flag, F.lit(0)) for flag in flags)
+    values = F.slice("tokens", position + 1, F.col("width"))
+    verbatim = F.xxhash64(F.split(F.lower(F.array_join(values, ";")), ";"))
     return placed.withColumns(
         {
             "window": F.when(n_literals >= _MIN_LITERALS, F.xxhash64(*symbols)).otherwise(verbatim),
-            "values": F.slice("tokens", position + 1, F.col("width")),
+            "values": values,
         }
     )
 
@@ -164,17 +220,24 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as written, and in the two cases in which names do not show."""
     forms = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
-    texts = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
-    templates = _templates(texts.withColumn("form", F.xxhash64("text")))
-    sized = templates.withColumn("n_tokens", F.array_size("tokens"))
-    windows = _windows(sized.withColumn("width", F.least("n_tokens", F.lit(window))), window)
-    return windows.select(
+    texts = _tokenized(benchmark.select("item_id", "text")).select(
+        "item_id", F.col("starts").alias("written_starts"), F.explode(forms).alias("text")
+    )
+    templates = _templates(texts.distinct().withColumn("form", F.xxhash64("text")))
+    width = F.when(F.array_size("tokens") > 0, F.least(F.array_size("tokens"), F.lit(window)))
+    sized = templates.withColumns({"n_tokens": _n_tokens(F.col("tokens")), "width": width})
+    offset = F.coalesce(F.get("starts", F.col("position")), F.col("position"))
+    values_before = F.array_size(F.filter("written_starts", lambda start: start < offset))
+    written_position = F.coalesce(F.when(F.col("reading") == "value", values_before), offset)
+    return _windows(sized.withColumn("reading", F.explode("readings")), window).select(
         "window",
         "width",
         "item_id",
         "form",
         "n_tokens",
+        "reading",
         F.col("position").alias("item_position"),
+        written_position.alias("written_position"),
         F.col("values").alias("item_values"),
         F.slice("symbols", F.col("position") + 1, F.col("width")).alias("symbols"),
     )
@@ -184,6 +247,25 @@ def _is_slot(symbol: Column) -> Column:
     return symbol.isin(_NUMBER, _NAME, _UNIT)
 
 
+def _n_tokens(values: Column) -> Column:
+    return F.regexp_count(F.array_join(values, " "), F.lit("[^ ]+"))
+
+
+def _without_overhang(slots: Column, places: Column) -> Column:
+    """Leave out a value at a passage's edge that is a repeat joined to the text around it."""
+
+    def overhangs(slot: Column) -> Column:
+        def extends(other: Column) -> Column:
+            before = is_first & slot["given"].endswith(F.concat(F.lit(" "), other["given"]))
+            after = is_last & slot["given"].startswith(F.concat(other["given"], F.lit(" ")))
+            return (slot["asked"] == other["asked"]) & (before | after)
+
+        is_first, is_last = slot["place"] == places["first"], slot["place"] == places["last"]
+        return (is_first | is_last) & F.exists(slots, extends)
+
+    return F.filter(slots, lambda slot: ~overhangs(slot))
+
+
 def _consistent_passages(hits: DataFrame) -> DataFrame:
     """Merge the windows that align a document with an item in the same way, and check its slots."""
 
@@ -200,25 +282,32 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(values))
 
     is_verbatim = F.lower(F.array_join("values", " ")) == F.lower(F.array_join("item_values", " "))
+    place = F.col("token.place")
     passages = (
         hits.withColumn("shift", F.col("position") - F.col("item_position"))
+        .withColumn("is_verbatim", is_verbatim)
         .withColumn("token", F.explode(F.transform("symbols", aligned)))
-        .groupBy("key", "item_id", "n_tokens", "shift", "form")
+        .groupBy("key", "item_id", "n_tokens", "reading", "shift", "form")
         .agg(
             F.collect_set("token").alias("covered"),
-            F.size(F.collect_set(F.when(is_verbatim, F.col("token.place")))).alias("n_verbatim"),
+            F.collect_set(F.when(F.col("is_verbatim"), F.col("token"))).alias("verbatim"),
+            F.struct(F.min(place).alias("first"), F.max(place).alias("last")).alias("places"),
+            F.min(F.col("position") - F.col("written_position")).alias("written_shift"),
         )
     )
-    slots = F.filter("covered", lambda token: _is_slot(token["symbol"]))
-    names = F.filter("covered", lambda token: token["symbol"] == _NAME)
+    all_slots = F.filter("covered", lambda token: _is_slot(token["symbol"]))
+    passages = passages.withColumn("slots", _without_overhang(all_slots, F.col("places")))
+    slots = F.col("slots")
+    names = F.filter(slots, lambda token: token["symbol"] == _NAME)
     repeats_agree = n_distinct(slots, "asked") == n_distinct(slots, "asked", "given")
     is_consistent = repeats_agree & (n_distinct(names, "asked") == n_distinct(names, "given"))
     has_new_values = F.exists(slots, lambda slot: slot["asked"] != slot["given"])
+    n_covered, n_verbatim = _n_tokens(F.col("covered.asked")), _n_tokens(F.col("verbatim.asked"))
     verdict = F.struct(
-        F.size("covered"),
-        F.when(is_consistent, F.size("covered")).otherwise(F.col("n_verbatim")).alias("n_covered"),
+        n_covered,
+        F.when(is_consistent, n_covered).otherwise(n_verbatim).alias("n_covered"),
         (is_consistent & has_new_values).alias("changed"),
     )
     # The form of the item that covers the most decides, since the others may miss its names.
-    alignments = passages.groupBy("key", "item_id", "n_tokens", "shift")
+    alignments = passages.groupBy("key", "item_id", "n_tokens", "reading", "written_shift")
     return alignments.agg(F.max(verdict).alias("best")).select("*", "best.*")

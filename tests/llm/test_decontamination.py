@@ -77,5 +77,24 @@ def test_copies_of_items_rich_in_numbers_or_names_are_found(spark):
     assert_found(spark, [MEAN, OLDER, "Compute 17 * 23."], cases)
 
 
+def test_values_may_have_another_number_of_tokens(spark):
+    gifts = "{} gives {} {} red apples and {} takes {} from the basket".format
+    longer = QUESTION("Mary Lee", 12, "km", "Tom Smith", "Mary Lee", 12, "km")
+    cases = [
+        (longer, [0], 28, True),
+        (f"Exercises\n{longer}", [0], 28, True),
+        (f"Exercises\n{ASKED}", [0], 28, False),
+        (QUESTION("Dr. Lee", "3/4", "km", "Jean-Luc", "Dr. Lee", "3/4", "km"), [0], 28, True),
+        (QUESTION("Mary Lee", 12, "km", "Tom Smith", "Sue Lee", 12, "km"), [0], 18, False),
+        (QUESTION("Mary Lee", 7, "km", "Tom Smith", "Sue Lee", 7, "km"), [], 0, False),
+        (QUESTION("Mary Lee", 7, "km", "Mary Lee", "Mary Lee", 7, "km"), [], 0, False),
+        (gifts("Ann", "Bob", 9, "Kim", "forty-two"), [1], 17, True),
+        (" ".join(longer.split()[:15]), [0], 13, True),
+        (" ".join(longer.split()[:14]), [], 0, False),
+    ]
+    items = [ASKED, gifts("Mary Lee", "Tom Smith", "two hundred", "Sue Park", 5), "", "?!"]
+    assert_found(spark, items, cases)
+
+
 def test_without_items_every_document_is_clean(spark, docs):
     assert_same(drop_contaminated(docs, small_table(spark, [], "item_id long, text string")), docs)
