@@ -7,11 +7,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coverpoint.llm.frames import TOKENIZED_BYTES, PerWorker, whole_text
+from coverpoint.llm.frames import PerWorker, whole_text
 from coverpoint.llm.kernels.best_fit import best_fit_decreasing
 from coverpoint.llm.kernels.ragged import bounds_of, by_bytes, bytes_of, ranges, to_binary
 from coverpoint.llm.kernels.splitter import Splitter
@@ -20,6 +21,9 @@ from coverpoint.operators.tasks import per_group
 
 _POOLS_PER_TASK = 8
 _CACHED_PIECES = 600_000
+_LONGEST_CACHED = 32
+# Splitting takes some 25 times the size of its text in memory.
+_SPLIT_BYTES = 1 << 18
 _ID = np.dtype("<u4")
 
 
@@ -75,7 +79,8 @@ def pack_sequences(
         "ids binary, sequence_id bigint, offset bigint"
     )
     n_tasks = max(spark.sparkContext.defaultParallelism, n_pools // _POOLS_PER_TASK)
-    return per_group(pooled, ["pool"], pack, schema, n_tasks).drop("pool")
+    # Pools travel to Python and back one by one. Shared batches would hold several at a time.
+    return per_group(pooled.repartition(n_tasks, "pool"), ["pool"], pack, schema).drop("pool")
 
 
 class Encoder:
@@ -85,27 +90,42 @@ class Encoder:
         tokenizer = Tokenizer.from_str(definition)
         added = tokenizer.get_added_tokens_decoder()
         self._model = tokenizer.model
-        self._ids = {token.content.encode(): _as_bytes([i]) for i, token in added.items()}
-        self._splitter = Splitter(list(self._ids))
+        ids = {token.content.encode(): _as_bytes([i]) for i, token in added.items()}
+        self._splitter = Splitter(list(ids))
+        # Pieces and their ids side by side, in a fraction of the memory that a dict would take.
+        self._pieces = pa.array(list(ids), pa.large_binary())
+        self._ids = pa.array(list(ids.values()), pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, with `end_id` after each text, and how many each has."""
+        splits = [self._splitter.split(texts[rows]) for rows in by_bytes(texts, _SPLIT_BYTES)]
+        chunks = pa.chunked_array([pieces for pieces, _ in splits]).unify_dictionaries().chunks
+        encoded = self._encode_distinct(chunks[0].dictionary)
         parts, sizes = [], []
-        for rows in by_bytes(texts, TOKENIZED_BYTES):
-            pieces, text_bounds = self._splitter.split(texts[rows])
-            distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-            encoded = [self._ids.get(piece) or self._encode_piece(piece) for piece in distinct]
-            data, piece_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        for pieces, (_, text_bounds) in zip(chunks, splits, strict=True):
+            data, piece_bounds = bytes_of(encoded.take(pieces.indices))
             bounds = piece_bounds[text_bounds] // _ID.itemsize
             parts.append(np.insert(data.view(_ID), bounds[1:], end_id))
             sizes.append(np.diff(bounds) + 1)
         return np.concatenate(parts), np.concatenate(sizes)
 
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. New short ones are remembered while there is room."""
+        places = pc.index_in(self._pieces, pieces)
+        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        unknown = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(unknown)
+        new_ids = pa.array(
+            map(self._encode_piece, new.to_numpy(zero_copy_only=False)), pa.large_binary()
+        )
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_CACHED)
+        if len(kept := short[: max(0, _CACHED_PIECES - len(self._pieces))]):
+            self._pieces = pa.concat_arrays([self._pieces, new.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(kept)])
+        return pa.concat_arrays([known_ids, new_ids]).take(np.append(known, unknown).argsort())
+
     def _encode_piece(self, piece: bytes) -> bytes:
-        ids = _as_bytes([token.id for token in self._model.tokenize(spell(piece))])
-        if len(self._ids) < _CACHED_PIECES and len(piece) <= 32:
-            self._ids[piece] = ids
-        return ids
+        return _as_bytes([token.id for token in self._model.tokenize(spell(piece))])
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -1,5 +1,6 @@
 """Token counts and packing, against the `tokenizers` library."""
 
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverpoint.llm import count_tokens, pack_sequences
+from coverpoint.llm import count_tokens, pack_sequences, packing
 from coverpoint.llm.kernels.best_fit import best_fit_decreasing
 from coverpoint.llm.kernels.merges import MergeTransducer
 from coverpoint.llm.kernels.vocabulary import read_definition
@@ -79,3 +80,32 @@ def test_sequences_give_back_every_document(spark, tokenizer_path, library_ids):
     sizes = list(map(len, sequences.values()))
     assert max(sizes) == 64 and np.mean(sizes) > 0.98 * 64
     assert_same(pack_sequences(docs.repartition(7), tokenizer_path, 1, 64, 40_000), packed)
+
+
+def test_encoding_a_pool_takes_a_small_multiple_of_its_size(tokenizer_path):
+    encoder = packing.Encoder(read_definition(tokenizer_path))
+    # Made-up words for the test: 50,000 different numbers, twelve times over.
+    texts = pa.array([" ".join(map(str, range(n, n + 250))) for n in range(0, 50_000, 250)] * 12)
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts, end_id=1)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+    assert kept + pa.total_allocated_bytes() - in_arrow < 50_000 * 80
+
+
+@pytest.mark.parametrize("n_cached", [0, 40, 10_000])
+def test_ids_do_not_depend_on_what_is_remembered(
+    tokenizer_path, library_ids, monkeypatch, n_cached
+):
+    monkeypatch.setattr(packing, "_CACHED_PIECES", n_cached)
+    monkeypatch.setattr(packing, "_SPLIT_BYTES", 50)
+    encoder = packing.Encoder(read_definition(tokenizer_path))
+    mixed = ["", *(prose(30, n) for n in range(9)), "a<|endoftext|>é", "=" * 99, ""]
+    for texts in ([""], mixed, mixed[::-1], ["".join(FRAGMENTS), *mixed]):
+        ids, sizes = encoder.encode(pa.array(texts), end_id=1)
+        documents = [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])]
+        assert documents == [[*expected, 1] for expected in library_ids(texts)]
