@@ -3,6 +3,7 @@ import pytest
 
 from coverpoint import farthest_first
 from coverpoint.operators import traversal
+from coverpoint.operators.learning import k_means
 from coverpoint.runtime import BROADCAST_VALUES, TASK_VALUES
 from tests import brute_force as brute
 from tests.brute_force import Points
@@ -16,6 +17,18 @@ def expected_picks(points: Points, size: int) -> list[tuple]:
     return list(zip(range(size), picks.ids, picks.weights, gaps, reaches))
 
 
+def allow_rows_at_once(monkeypatch: pytest.MonkeyPatch, most: int) -> None:
+    """Make every task fail that traverses more than `most` rows in one go."""
+    traverse = traversal.traverse
+
+    def bounded(points, *arguments):
+        if len(points) > most:
+            raise MemoryError(f"{len(points)} rows at once")
+        return traverse(points, *arguments)
+
+    monkeypatch.setattr(traversal, "traverse", bounded)
+
+
 @pytest.mark.parametrize(
     "limits", [{}, {BROADCAST_VALUES: 20, TASK_VALUES: 1000}], ids=["in place", "shuffled"]
 )
@@ -65,3 +78,12 @@ def test_partition_summaries_keep_the_weight_and_need_no_shuffle(spark):
 def test_small_groups_are_shuffled_once(spark):
     table = frame(spark, lattice(50, seed=5), team=np.arange(50) % 5)
     assert plan_of(farthest_first(table, 3, "team")).count("Exchange") == 1
+
+
+def test_k_means_holds_only_a_part_of_a_large_partition(spark, monkeypatch):
+    allow_rows_at_once(monkeypatch, 250_000)
+    table = spark.range(450_000, numPartitions=1).selectExpr(
+        "id", "array(double(id div 225000 * 100), double(id % 2 * 2)) AS coords"
+    )
+    clusters = k_means(table, 2).select("coords", "n_points", "radius")
+    assert_same(clusters, [((0, 1), 225_000, 1), ((100, 1), 225_000, 1)])
