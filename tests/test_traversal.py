@@ -87,3 +87,20 @@ def test_k_means_holds_only_a_part_of_a_large_partition(spark, monkeypatch):
     )
     clusters = k_means(table, 2).select("coords", "n_points", "radius")
     assert_same(clusters, [((0, 1), 225_000, 1), ((100, 1), 225_000, 1)])
+
+
+def test_wide_points_are_traversed_in_fewer_rows_at_once(spark, monkeypatch):
+    allow_rows_at_once(monkeypatch, 25_000)
+    table = spark.range(45_001, numPartitions=1).selectExpr(
+        "id", "concat(array(double(id)), array_repeat(0D, 47)) AS coords"
+    )
+    expected = [(0, 0, 22_501, None, 22_500), (1, 45_000, 22_500, 45_000, 22_499)]
+    assert_same(farthest_first(table, 2).select(*COLUMNS), expected)
+
+
+def test_proposals_do_not_pile_up_with_the_length_of_a_partition(spark, configure, monkeypatch):
+    configure({TASK_VALUES: 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    allow_rows_at_once(monkeypatch, 200)
+    points = lattice(1500, seed=6, width=60, weighted=True)
+    picks = farthest_first(frame(spark, points, weighted=True).coalesce(1), 25)
+    assert_same(picks.select(*COLUMNS), expected_picks(points, 25))
