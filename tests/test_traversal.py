@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from coverpoint import farthest_first
 from coverpoint.operators import traversal
 from coverpoint.operators.learning import k_means
-from coverpoint.runtime import BROADCAST_VALUES, TASK_VALUES
+from coverpoint.runtime import BROADCAST_VALUES, GROUPED_VALUES, TASK_VALUES
 from tests import brute_force as brute
 from tests.brute_force import Points
 from tests.helpers import assert_same, frame, lattice, plan_of, rows_of
@@ -17,6 +18,12 @@ def expected_picks(points: Points, size: int) -> list[tuple]:
     return list(zip(range(size), picks.ids, picks.weights, gaps, reaches))
 
 
+def rows_per_task(picks: DataFrame) -> np.ndarray:
+    """How many unweighted points each task had, judging by the picks that it made."""
+    tasks, weights = zip(*picks.selectExpr("spark_partition_id()", "weight").collect())
+    return np.bincount(tasks, weights)
+
+
 def allow_rows_at_once(monkeypatch: pytest.MonkeyPatch, most: int) -> None:
     """Make every task fail that traverses more than `most` rows in one go."""
     traverse = traversal.traverse
@@ -104,3 +111,21 @@ def test_proposals_do_not_pile_up_with_the_length_of_a_partition(spark, configur
     points = lattice(1500, seed=6, width=60, weighted=True)
     picks = farthest_first(frame(spark, points, weighted=True).coalesce(1), 25)
     assert_same(picks.select(*COLUMNS), expected_picks(points, 25))
+
+
+@pytest.mark.parametrize("n_rows", [1000, 4000])
+def test_more_keys_get_more_tasks_instead_of_larger_ones(spark, configure, n_rows):
+    configure({GROUPED_VALUES: 250 * 5})
+    table = spark.range(n_rows).selectExpr("id", "array(id, 0D) AS coords", "id div 10 AS team")
+    loads = rows_per_task(farthest_first(table, 2, "team"))
+    assert loads.sum() == n_rows and loads.max() <= 2 * 250
+
+
+def test_a_key_beyond_the_share_of_one_core_is_split(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "_QUICK_ROWS", 200)
+    monkeypatch.setattr(traversal, "task_count", lambda rows: 3)
+    allow_rows_at_once(monkeypatch, 1000)
+    points, keys = lattice(3000, seed=7, width=200), np.array([0, 0, 0, 1, 2, 3] * 500)
+    expected = [(key, *pick) for key in range(4) for pick in expected_picks(points[keys == key], 5)]
+    picks = farthest_first(frame(spark, points, team=keys), 5, "team")
+    assert_same(picks.select("team", *COLUMNS), expected)
