@@ -131,9 +131,9 @@ def _search_by_size(
     sizes, capacity = group_sizes(rows, keys), task_capacity(rows)
     n_tasks = tasks_for_groups(sizes, dimension(rows) + 3)
     if sizes.stats["largest"] <= capacity:
-        return per_group(rows, keys, kernel, _STEPS, n_tasks)
+        return per_group(rows, keys, kernel, _STEPS, n_tasks, evenly=True)
     large = sizes.only(f"group_size > {capacity}")
-    small = per_group(large.onto(rows, "left_anti"), keys, kernel, _STEPS, n_tasks)
+    small = per_group(large.onto(rows, "left_anti"), keys, kernel, _STEPS, n_tasks, evenly=True)
     return small.unionByName(by_joins(large.onto(rows, "left_semi")))
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from coverpoint import farthest_first
+from coverpoint import farthest_first, weighted_coreset
 from coverpoint.operators import traversal
 from coverpoint.operators.learning import k_means
 from coverpoint.runtime import BROADCAST_VALUES, GROUPED_VALUES, TASK_VALUES
@@ -129,3 +129,21 @@ def test_a_key_beyond_the_share_of_one_core_is_split(spark, monkeypatch):
     expected = [(key, *pick) for key in range(4) for pick in expected_picks(points[keys == key], 5)]
     picks = farthest_first(frame(spark, points, team=keys), 5, "team")
     assert_same(picks.select("team", *COLUMNS), expected)
+
+
+def test_large_buckets_get_a_task_each(spark, configure):
+    configure({GROUPED_VALUES: 50 * 5})
+    points = Points.of(lattice(1600, seed=8).coords)
+    picks = weighted_coreset(frame(spark, points), 4, 16)
+    assert rows_per_task(picks).max() == 100
+    buckets = points.ids % 16
+    expected = [(n, *pick) for n in range(16) for pick in expected_picks(points[buckets == n], 4)]
+    assert_same(picks.select("bucket", *COLUMNS), expected)
+
+
+@pytest.mark.parametrize("key", ["nullif(id % 5, 0)", "string(nullif(id % 5, 0))", "0"])
+def test_keys_of_any_kind_can_be_dealt_by_range(spark, configure, key):
+    table = frame(spark, lattice(300, seed=9)).selectExpr("*", f"{key} AS team")
+    expected = rows_of(farthest_first(table, 3, "team"))
+    configure({GROUPED_VALUES: 100})
+    assert_same(farthest_first(table, 3, "team"), expected)
